@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import category_kind, count_kinds
 from shoptrail.functions.times import SECOND_MS, day_text, period, second_text
-from shoptrail.operators.sequences import assign_sessions
+from shoptrail.operators.sequences import assign_sessions, match_latest
 from shoptrail.plans.visits import timed_visits
 
 # Where the bands of a session's duration and of its number of actions start.
@@ -88,6 +88,25 @@ def visits_by_inactivity(visits: DataFrame, longest_pause: int = 1800) -> DataFr
     )
 
 
+def order_payments(visits: DataFrame, longest_wait: int = 1800) -> DataFrame:
+    """Each order, with the wait until its session pays the same list within ``longest_wait``."""
+
+    def events(id_list: str) -> DataFrame:
+        # With time running backwards, the next payment is the latest one.
+        return timed_visits(visits.where(F.col(id_list).isNotNull())).select(
+            "session_id", F.col(id_list).alias("product_ids"), (-F.col("second")).alias("time")
+        )
+
+    orders, payments = events("order_product_ids"), events("pay_product_ids")
+    return match_latest(orders, payments, ["session_id", "product_ids"], longest_wait).select(
+        "session_id",
+        _written(-F.col("time")).alias("order_time"),
+        "product_ids",
+        F.col("lag").isNotNull().alias("is_paid"),
+        F.col("lag").alias("seconds_to_pay"),
+    )
+
+
 def _session_lengths(visits: DataFrame) -> DataFrame:
     return (
         timed_visits(visits)

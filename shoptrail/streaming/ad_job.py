@@ -21,6 +21,8 @@ from shoptrail.storage import Folder, cached
 from shoptrail.streaming.blacklist import Blacklist
 from shoptrail.streaming.runner import start_stream
 
+LIVE_INTERVAL = "2 seconds"
+
 
 @dataclass(frozen=True)
 class AdBatch:
@@ -37,6 +39,9 @@ class AdReport(Protocol):
     def update(self, batch: AdBatch) -> None:
         """Take in a batch. After a stop, the last batch may come again and must change nothing."""
 
+    def read(self) -> DataFrame:
+        """The report as it stands."""
+
 
 def start_ad_job(
     records: DataFrame,

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.sinks.batch_tables import BatchTable, MergeTable
 from shoptrail.sources.ad_log import ad_clicks, malformed_records, parse_records
 from shoptrail.sources.schemas import AD_LOG
 from shoptrail.storage import Folder, cached
-from shoptrail.streaming.ad_job import AdBatch
+from shoptrail.streaming.ad_job import LIVE_INTERVAL, AdBatch, start_ad_job
 
 _POSITION = "log_shard bigint, log_offset bigint"
 _FIELDS = "ts bigint, area string, city string, user_id string, ad_id string"
@@ -73,6 +74,23 @@ class TopicPositions:
         return self._shards.read()
 
 
+class TopicConsumer:
+    """Lands a live topic: its clicks, its malformed records, and how far each shard has come."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+        self._positions = TopicPositions(folder)
+        self.clicks = AdmittedClicks(folder)
+        self.quarantine = Quarantine(folder)
+
+    def start(self, records: DataFrame, interval: str | None = LIVE_INTERVAL) -> StreamingQuery:
+        reports = [self.clicks, self.quarantine, self._positions]
+        return start_ad_job(records, self._folder, reports, interval=interval)
+
+    def read(self) -> DataFrame:
+        return self._positions.read()
+
+
 class Archive:
     """Every record exactly once: clicks in folders by day, the others in a quarantine.
 

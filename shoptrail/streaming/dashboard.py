@@ -23,12 +23,10 @@ from shoptrail.operators.ranking import top_per_group
 from shoptrail.sinks.batch_tables import CounterTable, MergeTable
 from shoptrail.sinks.keyed_store import ENTRY_COLUMNS, KeyedStore
 from shoptrail.storage import Folder
-from shoptrail.streaming.ad_job import AdBatch, AdReport, start_ad_job
+from shoptrail.streaming.ad_job import LIVE_INTERVAL, AdBatch, AdReport, start_ad_job
 from shoptrail.streaming.ad_records import Quarantine
 from shoptrail.streaming.blacklist import Blacklist
 
-LIVE_INTERVAL = "2 seconds"
-
 # The keys under which the dashboard looks for the reports.
 CITY_COUNTS_KEY = "day:area:city:ads"
 AREA_TOP_KEY_PREFIX = "area:ads:top3:"

@@ -6,6 +6,7 @@ without one it works off the input that is there and ends.
 """
 
 from collections.abc import Callable
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +15,16 @@ from shoptrail.sinks.batch_tables import UpsertTable
 from shoptrail.storage import Folder
 
 
+class LiveReport(Protocol):
+    """A report that a stream of its own keeps up to date."""
+
+    def start(self, stream: DataFrame, /, interval: str | None = None) -> StreamingQuery:
+        """Start or resume the stream."""
+
+    def read(self) -> DataFrame:
+        """The report as it stands."""
+
+
 def start_stream(
     stream: DataFrame,
     on_batch: Callable[[DataFrame, int], None],
