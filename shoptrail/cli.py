@@ -1,0 +1,219 @@
+"""Run the shop's batch and streaming jobs."""
+
+import json
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from shoptrail.conditions import STANDARD_CONDITION, Condition
+from shoptrail.functions.actions import KINDS
+from shoptrail.functions.times import HOUR_MS
+from shoptrail.jobs.reports import TableNames, run_reports
+from shoptrail.jobs.validation import validate_visits
+from shoptrail.jobs.warehouse import DailyVisitLog, load_warehouse
+from shoptrail.queries import all_queries
+from shoptrail.session import build_session
+from shoptrail.sinks.keyed_store import RedisStore, TableStore
+from shoptrail.sinks.results import DatabaseTables, ParquetTables, ResultTables, WarehouseTables
+from shoptrail.sources import schemas
+from shoptrail.sources.ad_log import DEFAULT_TOPIC, stream_topic
+from shoptrail.sources.tables import Tables, read_table, stream_files
+from shoptrail.sources.text import stream_socket, stream_text_files
+from shoptrail.storage import Folder
+from shoptrail.streaming.ad_job import LIVE_INTERVAL
+from shoptrail.streaming.blacklist import Blacklist, DailyLimit
+from shoptrail.streaming.dashboard import start_dashboard
+from shoptrail.streaming.runner import start_console
+from shoptrail.streaming.words import window_word_counts, word_totals
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the command that ``argv`` names, in a session of its own unless one is given."""
+    args = _parser().parse_args(argv)
+    settings = dict(setting.split("=", 1) for setting in args.conf)
+    try:
+        args.run(spark or build_session(f"shoptrail {args.command}", settings), args)
+    except schemas.SchemaError as error:
+        raise SystemExit(str(error)) from error
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Replace the visit log and its three lookup tables in a warehouse database."""
+    load_warehouse(Tables(spark, args.data), WarehouseTables(spark, args.database, args.location))
+
+
+def _load_days(spark: SparkSession, args: Namespace) -> None:
+    """Replace the days that a delivery holds in the visit log that is stored by day."""
+    visits = read_table(spark, args.visits, schemas.VISITS)
+    DailyVisitLog(Folder(spark, args.folder)).load(visits, args.delivery)
+
+
+def _validate(spark: SparkSession, args: Namespace) -> None:
+    """Print how many visits fail each quality rule, and store those rows."""
+    validate_visits(*_inputs(spark, args), _results(spark, args)).show()
+
+
+def _reports(spark: SparkSession, args: Namespace) -> None:
+    """Replace the tables of the four standing reports, and print the run's task id."""
+    condition = STANDARD_CONDITION if args.request is None else Condition.from_request(args.request)
+    inputs, results = _inputs(spark, args), _results(spark, args)
+    print(run_reports(*inputs, results, condition, args.session_kinds, TableNames(*args.tables)))
+
+
+def _dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Keep the live ad reports in a keyed store."""
+    folder, listed = Folder(spark, args.folder), Folder(spark, args.blacklist)
+    store = RedisStore.at(args.redis_url) if args.redis_url else TableStore(folder / "store")
+    if args.brokers:
+        records = stream_topic(spark, args.brokers, args.topic, args.kafka_options)
+    else:
+        records = stream_files(spark, args.records, schemas.AD_LOG)
+    blacklist, streams = Blacklist(listed), []
+    if args.daily_limit is not None:
+        horizon_ms = args.horizon_hours * HOUR_MS
+        blacklist = DailyLimit(listed, folder / "daily_limit", args.daily_limit, horizon_ms)
+        streams.append(blacklist.start(records, args.interval))
+    _await_all([*streams, start_dashboard(records, blacklist, store, folder, args.interval)])
+
+
+def _words(spark: SparkSession, args: Namespace) -> None:
+    """Print the word counts of a text feed as they change, in total or in sliding windows."""
+    if args.socket:
+        host, port = args.socket.rsplit(":", 1)
+        lines = stream_socket(spark, host, int(port))
+    else:
+        lines = stream_text_files(spark, args.text)
+    counts = window_word_counts(lines, *args.window) if args.window else word_totals(lines)
+    _await_all([start_console(counts, Folder(spark, args.folder), args.interval)])
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the ready-made queries on a data folder."""
+    result = all_queries()[args.name](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
+
+
+def _inputs(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    wanted = (schemas.VISITS, schemas.USERS, schemas.CITIES, schemas.PRODUCTS)
+    if args.data:
+        return [Tables(spark, args.data).read(table) for table in wanted]
+    return [WarehouseTables(spark, args.database).read(table.name) for table in wanted]
+
+
+def _results(spark: SparkSession, args: Namespace) -> ResultTables:
+    if args.output:
+        return ParquetTables(Folder(spark, args.output))
+    return DatabaseTables(spark, args.jdbc_url, args.jdbc_options or {}, args.keep_definition)
+
+
+def _await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until every stream has ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([stream.awaitTermination(timeout=1) for stream in streams]):
+            continue
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
+def _json_file(path: str) -> dict:
+    return json.loads(Path(path).read_text("utf-8"))
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="shoptrail", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
+        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        options.add_argument("--conf", action="append", default=[], help="a Spark KEY=VALUE")
+        options.set_defaults(run=run)
+        return options
+
+    _add_load_options(command("load", _load))
+    _add_load_days_options(command("load-days", _load_days))
+    _add_batch_options(command("validate", _validate))
+    _add_report_options(command("reports", _reports))
+    _add_dashboard_options(command("dashboard", _dashboard))
+    _add_word_options(command("words", _words))
+    _add_query_options(command("query", _query))
+    return parser
+
+
+def _add_load_options(options: ArgumentParser) -> None:
+    options.add_argument("--data", required=True, help="the folder of <table>.parquet inputs")
+    options.add_argument("--database", required=True, help="the database to load into")
+    options.add_argument("--location", help="where to create the database if it is new")
+
+
+def _add_load_days_options(options: ArgumentParser) -> None:
+    options.add_argument("--visits", required=True, help="Parquet visits that hold whole days")
+    options.add_argument("--delivery", required=True, help="a name for their undated rows")
+    options.add_argument("--folder", required=True, help="the folder of the stored log")
+
+
+def _add_batch_options(options: ArgumentParser) -> None:
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="the folder of <table>.parquet inputs")
+    source.add_argument("--database", help="the warehouse database of the inputs")
+    target = options.add_mutually_exclusive_group(required=True)
+    target.add_argument("--output", help="the folder for Parquet result tables")
+    target.add_argument("--jdbc-url", help="the database for result tables")
+    options.add_argument("--jdbc-options", type=_json_file, help="a JSON file: user, password, ...")
+    options.add_argument("--keep-definition", action="store_true", help="empty tables, drop none")
+
+
+def _add_report_options(options: ArgumentParser) -> None:
+    _add_batch_options(options)
+    options.add_argument("--request", type=_json_file, help="a JSON file of filters and page flow")
+    options.add_argument(
+        "--session-kinds", nargs="+", choices=KINDS, default=KINDS, help="what ranks a session"
+    )
+    options.add_argument(
+        "--tables", nargs=4, default=(), metavar=TableNames._fields, help="result table names"
+    )
+
+
+def _add_stream_options(options: ArgumentParser) -> None:
+    options.add_argument("--folder", required=True, help="the job's folder on shared storage")
+    pace = options.add_mutually_exclusive_group()
+    pace.add_argument("--interval", default=LIVE_INTERVAL, help="the time between micro-batches")
+    pace.add_argument(
+        "--catch-up", dest="interval", action="store_const", help="read what is there, then end"
+    )
+
+
+def _add_dashboard_options(options: ArgumentParser) -> None:
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--brokers", help="the Kafka bootstrap servers")
+    source.add_argument("--records", help="a folder in which Parquet files of the ad log land")
+    options.add_argument("--topic", default=DEFAULT_TOPIC, help="the Kafka topic")
+    options.add_argument("--kafka-options", type=_json_file, help="a JSON file of source options")
+    options.add_argument("--blacklist", required=True, help="the Parquet table of blocked users")
+    options.add_argument("--redis-url", help="publish to Redis and not to a table in the folder")
+    options.add_argument("--daily-limit", type=int, help="block users with more clicks on one ad")
+    options.add_argument(
+        "--horizon-hours", type=int, default=72, help="how late a click counts towards that limit"
+    )
+    _add_stream_options(options)
+
+
+def _add_word_options(options: ArgumentParser) -> None:
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--text", help="a folder in which text files land")
+    source.add_argument("--socket", help="the HOST:PORT of a peer that sends lines")
+    options.add_argument("--window", nargs=2, metavar=("LENGTH", "SLIDE"), help='like "4 seconds"')
+    _add_stream_options(options)
+
+
+def _add_query_options(options: ArgumentParser) -> None:
+    options.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
+    options.add_argument("--data", required=True, help="the folder of <table>.parquet inputs")
+    options.add_argument("--output", help="a new folder for the result, instead of printing it")
+    options.add_argument("--rows", type=int, default=20, help="how many rows to print")

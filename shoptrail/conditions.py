@@ -1,16 +1,15 @@
 """What a report is asked for: which visits, by which users, along which flow of pages."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from functools import reduce
 from itertools import pairwise
-from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import named_categories
+from shoptrail.functions.logic import all_of, any_of
 
 _PLAIN_INTEGER = re.compile(r"0|-?[1-9][0-9]{0,18}")
 _PAGE_IDS = range(-(2**63), 2**63)
@@ -42,7 +41,7 @@ class PageFlow:
 
     def has_step(self) -> Column:
         """Whether a row's ``from_page`` and ``to_page`` are a step of the flow."""
-        return _any([(F.col("from_page") == a) & (F.col("to_page") == b) for a, b in self.steps])
+        return any_of((F.col("from_page") == a) & (F.col("to_page") == b) for a, b in self.steps)
 
 
 @dataclass(frozen=True)
@@ -94,10 +93,10 @@ class Condition:
         if self.cities:
             tests.append(F.col("city_id").cast("string").isin(*self.cities))
         if self.keywords:
-            tests.append(_any([F.col("search_keyword").contains(word) for word in self.keywords]))
+            tests.append(any_of(F.col("search_keyword").contains(word) for word in self.keywords))
         if self.categories:
             tests.append(F.arrays_overlap(named_categories(), F.lit(list(self.categories))))
-        return _all(tests)
+        return all_of(tests)
 
     def user_filter(self) -> Column:
         """The part of the condition that is about an account."""
@@ -110,7 +109,7 @@ class Condition:
             tests.append(F.col("professional").isin(*self.professionals))
         if self.genders:
             tests.append(F.col("gender").isin(*self.genders))
-        return _all(tests)
+        return all_of(tests)
 
 
 # The shop's standing report: the second half of July, ages 20 to 50, along the buying flow.
@@ -124,11 +123,3 @@ def _items(text: str | None) -> tuple[str, ...]:
 
 def _page_id(item: str) -> int | None:
     return int(item) if _PLAIN_INTEGER.fullmatch(item) and int(item) in _PAGE_IDS else None
-
-
-def _all(tests: Sequence[Column]) -> Column:
-    return reduce(and_, tests, F.lit(True))
-
-
-def _any(tests: Sequence[Column]) -> Column:
-    return reduce(or_, tests, F.lit(False))

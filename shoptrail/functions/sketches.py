@@ -1,4 +1,4 @@
-"""Distinct counts that can be stored and merged: HyperLogLog sketches."""
+"""Sets in a form that is small and can be merged: estimated as sketches, or exact as bitmaps."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,10 +8,21 @@ LOG_BUCKETS = 14
 
 
 def distinct_sketch(value: Column | str) -> Column:
-    """Aggregate a group's values into a sketch."""
+    """Aggregate a group's values into a HyperLogLog sketch."""
     return F.hll_sketch_agg(value, LOG_BUCKETS)
 
 
 def distinct_estimate(sketch: Column | str) -> Column:
     """Aggregate a group's sketches into the estimated number of different values in all of them."""
     return F.hll_sketch_estimate(F.hll_union_agg(sketch))
+
+
+def bitmap_word(number: Column | str) -> Column:
+    """Which 64-bit word of a bitmap stands for ``number``."""
+    return F.shiftright(number, 6)
+
+
+def bitmap_bit(number: Column | str) -> Column:
+    """That word, with only the bit of ``number`` set."""
+    place = F.pmod(number, F.lit(64)).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)

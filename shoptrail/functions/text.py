@@ -38,16 +38,19 @@ def normal_keyword(text: Column | str) -> Column:
 def percent_sql(part: str, whole: str) -> str:
     """SQL that writes one count as a percentage of another, like ``7.50%``.
 
-    Halves go to the even neighbour. The arithmetic is on integers, because a double cannot tell
-    an exact half from a near one.
+    Halves go to the even neighbour. The arithmetic is decimal, because a double cannot tell an
+    exact half from a near one.
     """
-    half_up = f"(20000L * ({part}) + ({whole})) DIV (2L * ({whole}))"
-    half_above_even = f"(20000L * ({part})) % (4L * ({whole})) = ({whole})"
-    return f"concat(CAST(({half_up} - IF({half_above_even}, 1, 0)) * 0.01 AS STRING), '%')"
+    share = f"bround(CAST({part} AS DECIMAL(18, 0)) / ({whole}), 4)"
+    return f"concat(CAST(100 * {share} AS DECIMAL(22, 2)), '%')"
 
 
 def counts_json(label: str, count: str, order: str) -> Column:
-    """Aggregate a small group into a JSON list like ``[{"4":27},{"1":26}]``, by ``order``."""
+    """Aggregate a small group into a JSON list like ``[{"4":27},{"1":26}]``, by ``order``.
+
+    Counts of 0 are left out, and a list without entries is null.
+    """
     entry = F.struct(F.col(order).alias("order"), F.col(label).alias("label"), count)
-    entries = F.sort_array(F.collect_list(entry))
-    return F.to_json(F.transform(entries, lambda item: F.create_map(item["label"], item[count])))
+    entries = F.sort_array(F.collect_list(F.when(F.col(count) != 0, entry)))
+    objects = F.transform(entries, lambda item: F.create_map(item["label"], item[count]))
+    return F.when(F.size(entries) > 0, F.to_json(objects))

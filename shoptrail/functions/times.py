@@ -13,15 +13,15 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 HOUR_SECONDS = HOUR_MS // SECOND_MS
-DAY_SECONDS = DAY_MS // SECOND_MS
 
-_DAY_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_CLOCK_PATTERN = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_EPOCH = date(1970, 1, 1)
+_DAY_PATTERN = r"\d{4}-\d\d-\d\d"
+_TIME_PATTERN = _DAY_PATTERN + r" \d\d:\d\d:\d\d"
 
 
 def day_start_ms(day: str) -> int:
     """The epoch milliseconds at which a ``yyyy-MM-dd`` day begins."""
-    return (date.fromisoformat(day) - date(1970, 1, 1)).days * DAY_MS
+    return (date.fromisoformat(day) - _EPOCH).days * DAY_MS
 
 
 def is_day(text: Column) -> Column:
@@ -31,15 +31,12 @@ def is_day(text: Column) -> Column:
 
 def is_time(text: Column) -> Column:
     """Whether ``text`` is a real time written exactly ``yyyy-MM-dd HH:mm:ss``."""
-    well_formed = text.rlike(rf"\A{_DAY_PATTERN} {_CLOCK_PATTERN}\z")
-    return well_formed & text.substr(1, 10).try_cast("date").isNotNull()
+    return text.rlike(rf"\A{_TIME_PATTERN}\z") & text.try_cast("timestamp_ntz").isNotNull()
 
 
 def epoch_seconds(text: Column) -> Column:
     """Seconds since the epoch of a text for which :func:`is_time` holds."""
-    days = F.unix_date(text.substr(1, 10).try_cast("date")).cast("long")
-    hours, minutes, seconds = (text.substr(start, 2).try_cast("int") for start in (12, 15, 18))
-    return days * DAY_SECONDS + hours * HOUR_SECONDS + minutes * 60 + seconds
+    return F.unix_timestamp(text.try_cast("timestamp_ntz"))
 
 
 def period(time: Column, length: int) -> Column:
@@ -54,7 +51,7 @@ def day_text(millis: Column) -> Column:
 
 def second_text(millis: Column) -> Column:
     """Epoch milliseconds as ``yyyy-MM-dd HH:mm:ss``."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    epoch = F.lit(_EPOCH.isoformat()).cast("timestamp_ntz")
     return F.timestamp_add("SECOND", period(millis, SECOND_MS), epoch).cast("string")
 
 

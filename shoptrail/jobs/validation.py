@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_category_click, is_product_click
+from shoptrail.functions.logic import any_of
 from shoptrail.functions.times import is_day, is_time
 from shoptrail.sinks.results import ResultTables
 from shoptrail.sources import schemas
@@ -66,16 +67,12 @@ def _row_rules() -> dict[str, Column]:
         "bad_date": ~is_day(F.col("date")),
         "bad_time": ~is_time(F.col("action_time")),
         "date_mismatch": F.col("date") != F.col("action_time").substr(1, 10),
-        "null_id": _how_many([F.col(column).isNull() for column in _REQUIRED_IDS]) > 0,
-        "several_kinds": _how_many(kinds) > 1,
-        "bad_list": _how_many([F.col(column).rlike(_LIST_FAULT) for column in _ID_LISTS]) > 0,
+        "null_id": any_of(F.col(column).isNull() for column in _REQUIRED_IDS),
+        "several_kinds": sum(F.when(kind, 1).otherwise(0) for kind in kinds) > 1,
+        "bad_list": any_of(F.col(column).rlike(_LIST_FAULT) for column in _ID_LISTS),
     }
 
 
-def _how_many(tests: list[Column]) -> Column:
-    return sum(F.when(test, 1).otherwise(0) for test in tests)
-
-
 def _with_unknown_ids(visits: DataFrame, rules: dict[str, tuple[Column, DataFrame]]) -> DataFrame:
     """Add a column per rule that holds the row's id if the lookup table lacks it.
 

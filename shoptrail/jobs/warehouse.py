@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.concurrency import run_together
 from shoptrail.functions.times import is_day
 from shoptrail.sinks.results import ResultTables
+from shoptrail.sources.literals import literal_rows
 from shoptrail.sources.schemas import CITIES, PRODUCTS, USERS, VISITS
 from shoptrail.sources.tables import Tables
 from shoptrail.storage import Folder
@@ -28,18 +29,26 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _profile(name: str, rows: DataFrame) -> DataFrame:
-    columns = [
-        F.struct(
-            F.lit(name).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.lit(position).alias("column_position"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(column).isNull()).alias("null_count"),
-            F.count_distinct(column).alias("distinct_count"),
+    # One narrow row per cell. A distinct count per column would copy the whole row for each.
+    cells = F.array(*(F.col(column).cast("string") for column in rows.columns))
+    counts = (
+        rows.select(F.posexplode(cells).alias("place", "value"))
+        .groupBy("place", "value")
+        .count()
+        .groupBy((F.col("place") + 1).alias("column_position"))
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
         )
-        for position, column in enumerate(rows.columns, start=1)
-    ]
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    )
+    columns = literal_rows(
+        rows.sparkSession,
+        [(name, column, position) for position, column in enumerate(rows.columns, start=1)],
+        "table_name string, column_name string, column_position int",
+    )
+    profile = columns.join(counts, "column_position", "left").fillna(0)
+    return profile.select("table_name", "column_name", *counts.columns)
 
 
 class DailyVisitLog:

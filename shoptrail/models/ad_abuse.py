@@ -64,7 +64,7 @@ def unusual_accounts(
     """
     clicks = drop_blocked(clicks, blocked)
     over_limit = clicks.groupBy("day", "user_id", "ad_id").count().where(F.col("count") > limit)
-    accounts = drop_blocked(click_behaviour(clicks), over_limit.select("user_id"))
+    accounts = click_behaviour(clicks).join(over_limit, "user_id", "left_anti")
     accounts = materialize(accounts.where(F.col("click_count") >= min_clicks), "behaviour")
     readings = accounts.unpivot(["user_id", "click_count"], list(SIGNALS), "signal", "value")
     norms = readings.groupBy("signal").agg(

@@ -7,7 +7,7 @@ from shoptrail.conditions import BUYING_FLOW, PageFlow
 from shoptrail.functions.actions import age_band, is_product_click
 from shoptrail.functions.times import SECOND_MS, day_start_ms
 from shoptrail.models.classifier import with_probability
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import lookup, salted_join
 from shoptrail.plans.visits import timed_visits
 from shoptrail.storage import materialize
 
@@ -77,7 +77,7 @@ def _openings(visits: DataFrame, users: DataFrame, seconds: int, flow: PageFlow)
     )
     flow_place = F.array_position(F.lit(list(flow.order)).cast("array<bigint>"), F.col("page_id"))
     openings = (
-        lookup(timed, undecided, "session_id")
+        salted_join(timed, undecided, "session_id", spread="second")
         .where(second <= opening_end)
         .groupBy("session_id", "start", "first_order")
         .agg(

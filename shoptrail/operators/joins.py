@@ -3,10 +3,35 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+# A key is salted if it may hold this share of the rows, as judged by a sample of this fraction.
+HOT_SHARE = 0.005
+SAMPLE_FRACTION = 0.01
+SALTS_PER_PARTITION = 4
 MAX_FILTER_VALUES = 100
 
 
+def salted_join(
+    facts: DataFrame, table: DataFrame, key: str, spread: str, how: str = "inner"
+) -> DataFrame:
+    """Join the rows of a log to a lookup ``table``; ``how`` is inner or one of the left joins.
+
+    While the table is small, Spark broadcasts it. Beyond that, the hot keys of ``facts`` are found
+    first, at most ``1 / HOT_SHARE`` of them. Their rows are dealt out over all tasks by the column
+    ``spread``, and only their rows of the table are copied. The sample steers nothing but that.
+    """
+    if _is_broadcast(table):
+        return facts.join(table, key, how)
+    sample = facts.select(key).sample(SAMPLE_FRACTION, seed=0)
+    is_hot = F.col(key).isin(sample.stat.freqItems([key], HOT_SHARE).first()[0])
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(is_hot, SALTS_PER_PARTITION * partitions).otherwise(1)
+    dealt = facts.withColumn("_salt", F.pmod(F.hash(spread), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+
+
 def lookup(
     facts: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -17,13 +42,21 @@ def lookup(
     though, and Spark would reuse the aggregate's partitioning instead of shuffling the summary.
     Rebalancing the summary, which is the cheap side, rules that out.
     """
-    return facts.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    if not _is_broadcast(summary):
+        summary = summary.hint("rebalance")
+    return facts.join(summary, on if isinstance(on, str) else list(on), how)
 
 
-def few_values(rows: DataFrame, value: Column) -> list | None:
+def few_values(rows: DataFrame, value: Column | str) -> list | None:
     """The different values in ``rows``, or ``None`` if there are too many to make a filter of.
 
     Such a filter is pushed into the scan of a join's other side, where it skips whole files.
     """
     found = rows.select(value).distinct().limit(MAX_FILTER_VALUES + 1).collect()
     return [row[0] for row in found] if len(found) <= MAX_FILTER_VALUES else None
+
+
+def _is_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

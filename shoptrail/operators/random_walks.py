@@ -10,7 +10,7 @@ from shoptrail.operators.joins import lookup
 from shoptrail.storage import cached, materialize
 
 # A node's outgoing edges are divided into lanes of about this many, so a hub fills many tasks.
-EDGES_PER_LANE = 10_000
+EDGES_PER_LANE = 200_000
 # Steps of the power iteration between two stored results.
 STEPS_PER_SWEEP = 6
 # Up to this many nodes, the equations of a walk are solved at once, in a matrix of at most 2 MB.
@@ -46,30 +46,36 @@ def page_rank(moves: DataFrame, nodes: DataFrame, damping: float, tolerance: flo
     loops = scores.select("node", F.lit(0).alias("lane"), F.col("node").alias("target"))
     edges = shares.unionByName(loops, allowMissingColumns=True)
 
+    # Without a hub, the scores come out of one step partitioned as the next one needs them.
+    key = ["node", "lane"] if state.lanes > 1 else ["node"]
     # A residual reaches a node along paths of at most about this length, and scaling the scores
     # to a sum of 1 can double the error.
     horizon = math.log(state.nodes / (1 - damping), 1 / damping) + 1 / (1 - damping)
-    with cached(edges.repartition("node", "lane").sortWithinPartitions("node", "lane")) as edges:
+    with cached(edges.repartition(*key).sortWithinPartitions(*key)) as edges:
         while 2 * horizon * state.change > tolerance:
             jump = ((1 - damping) * state.total + damping * state.stranded) / state.nodes
+            # In units of the jump, every sweep runs the code that Spark generated for the first.
+            scores = scores.withColumn("score", F.col("score") / jump)
             for _ in range(STEPS_PER_SWEEP):
-                scores = _step(scores, edges, jump)
+                scores = _step(scores, edges, key)
             scores = materialize(scores, "scores")
             state = _sweep_summary(scores)
     return scores.select("node", (F.col("score") / state.total).alias("score"))
 
 
-def _step(scores: DataFrame, edges: DataFrame, jump: float) -> DataFrame:
-    lanes = F.sequence(F.lit(0), F.greatest(F.col("lanes") - 1, F.lit(0)))
-    sent = scores.select("node", "lanes", "score", F.explode(lanes).alias("lane"))
+def _step(scores: DataFrame, edges: DataFrame, key: list[str]) -> DataFrame:
+    """Each node's new ``score``: 1 for the jump plus what it is sent. Keeps the ``previous``."""
+    if "lane" in key:
+        lanes = F.sequence(F.lit(0), F.greatest(F.col("lanes") - 1, F.lit(0)))
+        scores = scores.withColumn("lane", F.explode(lanes))
     is_loop = F.col("share").isNull()
     return (
-        edges.join(sent.hint("merge"), ["node", "lane"])
+        edges.join(scores.hint("merge"), key)
         .groupBy(F.col("target").alias("node"))
         .agg(
             F.max(F.when(is_loop, F.col("lanes"))).alias("lanes"),
             F.max(F.when(is_loop, F.col("score"))).alias("previous"),
-            F.sum(F.coalesce(F.col("score") * F.col("share"), F.lit(jump))).alias("score"),
+            F.sum(F.coalesce(F.col("score") * F.col("share"), F.lit(1.0))).alias("score"),
         )
     )
 
@@ -77,6 +83,7 @@ def _step(scores: DataFrame, edges: DataFrame, jump: float) -> DataFrame:
 def _sweep_summary(scores: DataFrame) -> Row:
     return scores.agg(
         F.count("*").alias("nodes"),
+        F.max("lanes").alias("lanes"),
         F.sum("score").alias("total"),
         F.sum(F.when(F.col("lanes") == 0, F.col("score")).otherwise(0.0)).alias("stranded"),
         F.max(F.abs(1 - F.col("previous") / F.col("score"))).alias("change"),

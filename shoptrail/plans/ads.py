@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import age_band
 from shoptrail.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, day_text, period
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import lookup, salted_join
 from shoptrail.operators.overlap import linked_components
 from shoptrail.operators.ranking import share_within
 from shoptrail.operators.sequences import match_latest
@@ -24,12 +24,13 @@ DELAY_BANDS = {
 }
 
 
-def drop_blocked(rows: DataFrame, blocked: DataFrame) -> DataFrame:
+def drop_blocked(rows: DataFrame, blocked: DataFrame, spread: str = "ts") -> DataFrame:
     """The rows whose ``user_id`` is not on the blacklist, by exact text.
 
-    The list grows with the shop, so it is left to Spark to broadcast it only while it is small.
+    The list grows with the shop, so it is broadcast only while it is small. After that, the rows
+    of a very busy user are dealt out by the column ``spread``.
     """
-    return rows.join(blocked, "user_id", "left_anti").select(*rows.columns)
+    return salted_join(rows, blocked, "user_id", spread, "left_anti").select(*rows.columns)
 
 
 def mark_blocked(rows: DataFrame, blocked: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ once for each request that it meets. More requests than a mask has bits take fur
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame
@@ -14,12 +15,14 @@ from pyspark.sql import functions as F
 
 from shoptrail.conditions import Condition
 from shoptrail.functions.actions import sum_kinds
+from shoptrail.functions.logic import any_of
+from shoptrail.operators.joins import salted_join
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.plans.categories import category_counts, hottest_first
 from shoptrail.plans.pages import page_moves, page_stops, step_counts
 from shoptrail.storage import materialize
 
-REQUESTS_PER_PASS = 32
+REQUESTS_PER_PASS = 31
 
 
 def request_audiences(requests: DataFrame, visits: DataFrame, users: DataFrame) -> DataFrame:
@@ -32,7 +35,7 @@ def request_audiences(requests: DataFrame, visits: DataFrame, users: DataFrame)
             .agg(F.count("*").alias("actions"))
         )
         return (
-            group.expand(sessions, users)
+            group.expand(sessions.join(group.accounts(users), "user_id"))
             .groupBy("condition_id")
             .agg(
                 F.sum("actions").alias("action_count"),
@@ -53,8 +56,12 @@ def request_top_categories(
     def report(group: _RequestGroup) -> DataFrame:
         group = group.bounds_only()
         per_user = category_counts(group.mark(visits, Condition.visit_filter), ["user_id", "mask"])
-        counts = group.expand(per_user, users).groupBy("condition_id", "category_id")
-        return top_per_group(counts.agg(*sum_kinds()), ["condition_id"], hottest_first(), n)
+        counts = (
+            group.expand(per_user.join(group.accounts(users), "user_id"))
+            .groupBy("condition_id", "category_id")
+            .agg(*sum_kinds())
+        )
+        return top_per_group(counts, ["condition_id"], hottest_first(), n)
 
     return _for_all(requests, report)
 
@@ -66,7 +73,8 @@ def request_conversion(requests: DataFrame, visits: DataFrame, users: DataFrame)
         group = group.bounds_only()
         by = ["condition_id"]
         on_flow = group.mark(visits, lambda wanted: wanted.visit_filter() & wanted.flow.has_page())
-        stops = page_stops(group.expand(on_flow, users), by)
+        joined = salted_join(on_flow, group.accounts(users), "user_id", spread="action_time")
+        stops = page_stops(group.expand(joined), by)
         return (
             step_counts(page_moves(stops, by), by)
             .where(group.own_test(lambda wanted: wanted.flow.has_step()))
@@ -87,32 +95,27 @@ class _RequestGroup:
 
     def mark(self, rows: DataFrame, test: Callable[[Condition], Column]) -> DataFrame:
         """The rows that pass the test of some request, with the ``mask`` of those they pass."""
-        bits = (
-            F.when(test(wanted), 1 << bit).otherwise(0)
-            for bit, wanted in enumerate(self.conditions.values())
-        )
-        return rows.withColumn("mask", sum(bits, F.lit(0).cast("bigint"))).where("mask != 0")
-
-    def expand(self, marked: DataFrame, users: DataFrame) -> DataFrame:
-        """Marked rows once for each account row and each ``condition_id`` that both meet."""
-        accounts = self.mark(users, Condition.user_filter).select(
-            "user_id", F.col("mask").alias("account_mask")
-        )
+        tests = [test(wanted) for wanted in self.conditions.values()]
+        bits = (F.when(passes, 1 << bit).otherwise(0) for bit, passes in enumerate(tests))
+        mask = reduce(lambda mask, bit: mask.bitwiseOR(bit), bits, F.lit(0))
+        return rows.where(any_of(tests)).withColumn("mask", mask)
+
+    def accounts(self, users: DataFrame) -> DataFrame:
+        """The accounts that some request wants, with the ``account_mask`` of those requests."""
+        marked = self.mark(users, Condition.user_filter)
+        return marked.select("user_id", F.col("mask").alias("account_mask"))
+
+    def expand(self, joined: DataFrame) -> DataFrame:
+        """Marked rows with their accounts, once for each ``condition_id`` that both meet."""
         met = F.col("mask").bitwiseAND(F.col("account_mask"))
-        ids = [F.when(met.bitwiseAND(1 << bit) != 0, key) for bit, key in enumerate(self.conditions)]
-        return (
-            marked.join(accounts, "user_id")
-            .withColumn("condition_id", F.explode(F.array(*ids).cast("array<bigint>")))
-            .where(F.col("condition_id").isNotNull())
-        )
+        ids = [F.when(F.getbit(met, F.lit(bit)) == 1, key) for bit, key in enumerate(self.conditions)]
+        expanded = joined.withColumn("condition_id", F.explode(F.array(*ids).cast("array<bigint>")))
+        return expanded.where(F.col("condition_id").isNotNull())
 
     def own_test(self, test: Callable[[Condition], Column]) -> Column:
         """Whether a row passes the test of the request that its ``condition_id`` names."""
-        cases = [
-            F.when(F.col("condition_id") == key, test(wanted))
-            for key, wanted in self.conditions.items()
-        ]
-        return F.coalesce(*cases, F.lit(False))
+        own = F.col("condition_id")
+        return any_of((own == key) & test(wanted) for key, wanted in self.conditions.items())
 
 
 def _for_all(requests: DataFrame, report: Callable[[_RequestGroup], DataFrame]) -> DataFrame:

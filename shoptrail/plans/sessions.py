@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import category_kind, count_kinds
+from shoptrail.functions.actions import category_kind, count_kinds, sum_kinds
+from shoptrail.functions.sketches import bitmap_bit, bitmap_word
 from shoptrail.functions.times import SECOND_MS, day_text, period, second_text
 from shoptrail.operators.sequences import assign_sessions, match_latest
 from shoptrail.plans.visits import timed_visits
@@ -14,21 +15,34 @@ DURATION_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.9
 
 
 def summarize_sessions(visits: DataFrame) -> DataFrame:
-    """One row per session with its user, its times and its actions of each kind."""
-    start, end = F.min("second"), F.max("second")
+    """One row per session with its user, its times and its actions of each kind.
+
+    The pages seen are gathered in bitmaps, so that a row or two of a session is shuffled.
+    """
+    start, end = F.min("start"), F.max("end")
     return (
         timed_visits(visits)
         .withColumn("kind", category_kind())
+        .groupBy("session_id", bitmap_word("page_id"))
+        .agg(
+            F.min("user_id").alias("user_id"),
+            F.min("second").alias("start"),
+            F.max("second").alias("end"),
+            F.count("*").alias("actions"),
+            F.bit_or(bitmap_bit("page_id")).alias("pages"),
+            F.count("search_keyword").alias("searches"),
+            *count_kinds(),
+        )
         .groupBy("session_id")
         .agg(
             F.min("user_id").alias("user_id"),
             _written(start).alias("start_time"),
             _written(end).alias("end_time"),
             (end - start).alias("duration_seconds"),
-            F.count("*").alias("action_count"),
-            F.count_distinct("page_id").alias("page_count"),
-            F.count("search_keyword").alias("search_count"),
-            *count_kinds(),
+            F.sum("actions").alias("action_count"),
+            F.sum(F.bit_count("pages")).alias("page_count"),
+            F.sum("searches").alias("search_count"),
+            *sum_kinds(),
         )
     )
 

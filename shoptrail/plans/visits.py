@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from shoptrail.conditions import Condition
 from shoptrail.functions.times import epoch_seconds, is_time
+from shoptrail.operators.joins import salted_join
 
 
 def filter_visits(visits: DataFrame, users: DataFrame, condition: Condition) -> DataFrame:
     """The visits that meet the condition, unchanged, once for each account row that meets it too.
 
     Visits without a known account never pass. Both sides are filtered before they are joined, and
-    adaptive execution splits the join for an account that holds much of the log.
+    the join is salted for an account that holds much of the log.
     """
+    selected = visits.where(condition.visit_filter())
     accounts = users.where(condition.user_filter()).select("user_id")
-    return visits.where(condition.visit_filter()).join(accounts, "user_id").select(*visits.columns)
+    return salted_join(selected, accounts, "user_id", spread="action_time").select(*visits.columns)
 
 
 def timed_visits(visits: DataFrame) -> DataFrame:

@@ -4,3 +4,20 @@ Each takes a session and a data folder (see :class:`shoptrail.sources.tables.Tab
 a DataFrame. One that writes tables or runs a stream does so in a new folder under
 ``spark.checkpoint.dir``, and returns what it stored.
 """
+
+from collections.abc import Callable
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shoptrail.queries import ad_streams, ads, behaviour, catalogue, loads, models, reports, streams
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name."""
+    return {
+        name: function
+        for module in (reports, loads, catalogue, behaviour, ads, ad_streams, streams, models)
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -1,6 +1,7 @@
 """The live ad reports, each run as a stream until it has caught up with the stored ad log."""
 
 from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from shoptrail.storage import Folder, scratch_folder
 from shoptrail.streaming import ad_traffic, ad_users, dashboard
 from shoptrail.streaming.ad_job import AdReport, start_ad_job
 from shoptrail.streaming.ad_records import AdmittedClicks, Archive, ParsedLog, Quarantine
-from shoptrail.streaming.blacklist import Blacklist, DailyLimit, TimedDailyLimit
+from shoptrail.streaming.blacklist import Blacklist, DailyLimit, FeedbackBlacklist
+
+Report = TypeVar("Report", bound=dashboard.DashboardReport)
 
 
 def realtime_ads_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,17 +28,17 @@ def realtime_ads_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_clicks_day_area_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running click counts per day, area, city and ad."""
-    return _dashboard_report(spark, data_dir, dashboard.CityAdCounts)
+    return _published(spark, data_dir, dashboard.DailyAdCounts).read()
 
 
 def ad_day_area_top3(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most clicked ads per day and area."""
-    return _dashboard_report(spark, data_dir, dashboard.AreaTopAds)
+    return _published(spark, data_dir, dashboard.DailyAdCounts).top_ads()
 
 
 def ad_clicks_last_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's clicks, minute by minute, in the last hour of the stream."""
-    return _dashboard_report(spark, data_dir, dashboard.LastHourClicks)
+    return _published(spark, data_dir, dashboard.LastHourClicks).read()
 
 
 def ad_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,23 +56,20 @@ def ad_blacklist_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_blacklist_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blacklist, with every user added who clicks one ad over 100 times in a day."""
-    records, listed, folder = _job_inputs(spark, data_dir)
-    blacklist = DailyLimit(listed, folder)
-    start_ad_job(records, folder, [], blacklist).awaitTermination()
-    return blacklist.read()
+    return _daily_limit(spark, data_dir).read()
 
 
 def ad_blacklist_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, the clicks kept and dropped when a block takes hold within two seconds."""
     records, listed, folder = _job_inputs(spark, data_dir)
-    blacklist = TimedDailyLimit(listed, folder)
+    blacklist = FeedbackBlacklist(listed, folder)
     start_ad_job(records, folder, [AdmittedClicks(folder)], blacklist).awaitTermination()
     return blacklist.read()
 
 
 def ad_user_daily_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click counters per day, user and ad on which blacklisting rests."""
-    return _report(spark, data_dir, ad_users.DailyCounters)
+    return _daily_limit(spark, data_dir).counters()
 
 
 def stream_ad_double_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +129,13 @@ def _job_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Folder,
     return tables.stream(AD_LOG), listed, scratch_folder(spark, "ad-job")
 
 
+def _daily_limit(spark: SparkSession, data_dir: str) -> DailyLimit:
+    records, listed, folder = _job_inputs(spark, data_dir)
+    blacklist = DailyLimit(listed, folder)
+    blacklist.start(records).awaitTermination()
+    return blacklist
+
+
 def _report(spark: SparkSession, data_dir: str, kind: Callable[[Folder], AdReport]) -> DataFrame:
     records, listed, folder = _job_inputs(spark, data_dir)
     report = kind(folder)
@@ -136,11 +143,9 @@ def _report(spark: SparkSession, data_dir: str, kind: Callable[[Folder], AdRepor
     return report.read()
 
 
-def _dashboard_report(
-    spark: SparkSession, data_dir: str, kind: Callable[[Folder], dashboard.DashboardReport]
-) -> DataFrame:
+def _published(spark: SparkSession, data_dir: str, kind: Callable[[Folder], Report]) -> Report:
     records, listed, folder = _job_inputs(spark, data_dir)
     report, store = kind(folder), TableStore(folder / "store")
     job = dashboard.start_dashboard(records, Blacklist(listed), store, folder, None, [report])
     job.awaitTermination()
-    return report.read()
+    return report

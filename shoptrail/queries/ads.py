@@ -3,15 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.plans import ads
+from shoptrail.queries.common import unlisted_clicks
 from shoptrail.sources.ad_log import ad_clicks
 from shoptrail.sources.tables import Tables
 
 
-def unlisted_clicks(tables: Tables) -> DataFrame:
-    """The ad clicks of the users who are not on the blacklist."""
-    return ads.drop_blocked(ad_clicks(tables.ad_log), tables.blocked_users)
-
-
 def ad_audience_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's clicks by the gender and age band of those who clicked."""
     tables = Tables(spark, data_dir)

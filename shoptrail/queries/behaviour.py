@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.conditions import BUYING_FLOW
 from shoptrail.plans import audience, pages, search, sessions
-from shoptrail.queries.reports import scratch_results, standard_base
+from shoptrail.queries.common import scratch_results, standard_base
 from shoptrail.sources.tables import Tables
 
 SESSIONS = "sessions"

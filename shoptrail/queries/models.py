@@ -8,7 +8,7 @@ from shoptrail.models.ad_forecast import hourly_forecast
 from shoptrail.models.order_propensity import order_propensity
 from shoptrail.models.recommendations import recommend_products
 from shoptrail.models.segments import interest_segments
-from shoptrail.queries.ads import unlisted_clicks
+from shoptrail.queries.common import unlisted_clicks
 from shoptrail.sources.ad_log import ad_clicks
 from shoptrail.sources.tables import Tables
 

@@ -5,35 +5,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.conditions import BUYING_FLOW, STANDARD_CONDITION
+from shoptrail.conditions import BUYING_FLOW
 from shoptrail.functions.actions import CLICK, KIND_COUNTS, KINDS, ORDER, PAY
-from shoptrail.jobs.reports import (
-    AREA_PRODUCTS,
-    CONVERSION,
-    TOP_CATEGORIES,
-    TOP_SESSIONS,
-    ReportRun,
-    run_reports,
-)
+from shoptrail.jobs.reports import STANDARD_NAMES, ReportRun, run_reports
 from shoptrail.plans import requests
 from shoptrail.plans.categories import top_categories, top_sessions
 from shoptrail.plans.pages import flow_conversion
 from shoptrail.plans.products import area_top_products
-from shoptrail.plans.visits import filter_visits
-from shoptrail.sinks.results import ParquetTables
+from shoptrail.queries.common import scratch_results, standard_base
 from shoptrail.sources.tables import Tables
-from shoptrail.storage import materialize, scratch_folder
-
-
-def standard_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visits that meet the standard condition, not yet computed."""
-    tables = Tables(spark, data_dir)
-    return filter_visits(tables.visits, tables.users, STANDARD_CONDITION)
-
-
-def scratch_results(spark: SparkSession) -> ParquetTables:
-    """A new, empty place for result tables."""
-    return ParquetTables(scratch_folder(spark, "results"))
+from shoptrail.storage import materialize
 
 
 def filtered_visit_base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,19 +25,19 @@ def filtered_visit_base(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ten hottest categories by clicks, then orders, then payments."""
     report = top_categories(standard_base(spark, data_dir))
-    return ReportRun(scratch_results(spark)).publish(TOP_CATEGORIES, report)
+    return ReportRun(scratch_results(spark)).publish(STANDARD_NAMES.categories, report)
 
 
 def hot_category_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each hot category's ten sessions with most clicks, orders and payments in it."""
     report = _hot_sessions(spark, data_dir, KINDS)
-    return ReportRun(scratch_results(spark)).publish(TOP_SESSIONS, report)
+    return ReportRun(scratch_results(spark)).publish(STANDARD_NAMES.sessions, report)
 
 
 def hot_category_buyer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each hot category's ten sessions with most orders and payments in it."""
     report = _hot_sessions(spark, data_dir, (ORDER, PAY))
-    return ReportRun(scratch_results(spark)).publish(TOP_SESSIONS, report)
+    return ReportRun(scratch_results(spark)).publish(STANDARD_NAMES.sessions, report)
 
 
 def hot_category_click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,14 +48,15 @@ def hot_category_click_sessions(spark: SparkSession, data_dir: str) -> DataFrame
 def page_conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish how often each page of the buying flow leads to the next, detours allowed."""
     report = flow_conversion(standard_base(spark, data_dir), BUYING_FLOW)
-    return ReportRun(scratch_results(spark)).publish(CONVERSION, report)
+    return ReportRun(scratch_results(spark)).publish(STANDARD_NAMES.conversion, report)
 
 
 def area_product_top3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each area's three most clicked products, with the shares of their leading cities."""
     tables, results = Tables(spark, data_dir), scratch_results(spark)
-    results.replace(AREA_PRODUCTS, area_top_products(tables.visits, tables.cities, tables.products))
-    return results.read(AREA_PRODUCTS)
+    report = area_top_products(tables.visits, tables.cities, tables.products)
+    results.replace(STANDARD_NAMES.products, report)
+    return results.read(STANDARD_NAMES.products)
 
 
 def offline_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,13 +65,16 @@ def offline_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = (tables.visits, tables.users, tables.cities, tables.products)
     run_reports(*inputs, results)
     run_reports(*inputs, results)
-    listing = {
-        TOP_CATEGORIES: ("category_id", F.lit(""), F.concat_ws(",", *KIND_COUNTS)),
-        TOP_SESSIONS: ("category_id", "session_id", F.col("action_count").cast("string")),
-        CONVERSION: ("flow", F.lit(""), "rate"),
-        AREA_PRODUCTS: ("area", "product_name", F.concat_ws("|", "click_count", "remark")),
-    }
-    lines = [results.read(name).select(F.lit(name), *columns) for name, columns in listing.items()]
+    keys_and_result = [
+        ("category_id", F.lit(""), F.concat_ws(",", *KIND_COUNTS)),
+        ("category_id", "session_id", F.col("action_count").cast("string")),
+        ("flow", F.lit(""), "rate"),
+        ("area", "product_name", F.concat_ws("|", "click_count", "remark")),
+    ]
+    lines = [
+        results.read(name).select(F.lit(name), *columns)
+        for name, columns in zip(STANDARD_NAMES, keys_and_result, strict=True)
+    ]
     return reduce(DataFrame.union, lines).toDF("report", "key1", "key2", "result")
 
 

@@ -10,6 +10,7 @@ read, and whenever small folders are merged into a larger one.
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -80,17 +81,20 @@ class BatchTable:
         """The rows that the newest batch, ``batch_id``, brought."""
         return self._scan([part for part in self._parts() if part.first == batch_id])
 
-    def earlier(self, keys: DataFrame, batch_id: int) -> DataFrame:
+    def earlier(self, batch_id: int, keys: DataFrame) -> DataFrame:
         """The entries, as they were before the batch, that agree with some row of ``keys``."""
+        return self.read(before=batch_id, select=partial(self._matching, keys))
 
-        def select(stored: DataFrame) -> DataFrame:
-            if self._cluster_by in keys.columns:
-                cluster = F.col(self._cluster_by)
-                if values := few_values(keys, cluster):
-                    stored = stored.where(cluster.isin(values))
-            return lookup(stored, keys.distinct(), keys.columns, "left_semi")
+    def touched(self, batch_id: int, keys: DataFrame, combined: bool = True) -> DataFrame:
+        """The same entries with the newest batch taken in. ``keys`` must cover all its rows.
 
-        return self.read(before=batch_id, select=select)
+        A caller that adds the rows up anyway saves a shuffle by not having them ``combined``.
+        """
+        new, parts = self.batch(batch_id), self._parts(before=batch_id)
+        if not parts:
+            return new
+        rows = new.unionByName(self._matching(keys, self._scan(parts)))
+        return self.combine(rows) if combined else rows
 
     def combine(self, rows: DataFrame) -> DataFrame:
         """What the table would hold if it were given ``rows``."""
@@ -99,6 +103,14 @@ class BatchTable:
     def _prepare(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return self.combine(rows)
 
+    def _matching(self, keys: DataFrame, stored: DataFrame) -> DataFrame:
+        cluster = self._cluster_by
+        if cluster in keys.columns and (values := few_values(keys, cluster)) is not None:
+            stored = stored.where(F.col(cluster).isin(values))
+            if keys.columns == [cluster]:
+                return stored
+        return lookup(stored, keys.distinct(), keys.columns, "left_semi")
+
     def _parts(self, before: int | None = None) -> list[_Part]:
         """The complete folders that no merged folder has replaced, oldest first."""
         matches = filter(None, map(_PART_NAME.fullmatch, self._folder.names()))
@@ -166,13 +178,6 @@ class MergeTable(BatchTable):
         self._measures = measures
         self.keys = [column for column in self.columns if column not in measures]
 
-    def touched(self, batch_id: int, by: Sequence[str] = ()) -> DataFrame:
-        """The entries that the newest batch changed, or all that agree with one in ``by``."""
-        new = self.batch(batch_id)
-        if not self._parts(batch_id):
-            return new
-        return self.combine(self.earlier(new.select(*(by or self.keys)), batch_id).union(new))
-
     def combine(self, rows: DataFrame) -> DataFrame:
         totals = [aggregate(name).alias(name) for name, aggregate in self._measures.items()]
         return rows.groupBy(*self.keys).agg(*totals).select(*self.columns)

@@ -1,7 +1,8 @@
 """The ad log: records from a message topic whose line is ``ts,area,city,user,ad``.
 
-Fields are neither quoted nor trimmed, and any after the fifth are ignored. The functions here
-work on batches and streams alike.
+Fields are neither quoted nor trimmed, and any after the fifth are ignored. A record is a click if
+its ``ts`` is 1 to 13 digits of epoch milliseconds and it names an ad. The functions here work on
+batches and streams alike.
 """
 
 from collections.abc import Mapping
@@ -23,7 +24,9 @@ def ad_clicks(records: DataFrame) -> DataFrame:
     """The well-formed records as typed clicks, with ``arrival_ms`` and the ``day`` of ``ts``."""
     return (
         records.where(_is_click())
-        .select("log_shard", "log_offset", "arrival_time", *_click_fields(F.col("line")))
+        # As a plain column, the split would be done again in every filter on a field.
+        .withColumn("fields", F.explode(F.array(_split_line())))
+        .select("log_shard", "log_offset", "arrival_time", *_typed(F.col("fields")))
         .withColumns({"arrival_ms": F.unix_millis("arrival_time"), "day": day_text(F.col("ts"))})
     )
 
@@ -39,7 +42,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         "log_shard",
         "log_offset",
         F.when(_is_click(), "ok").otherwise(_fault()).alias("status"),
-        *_click_fields(F.when(_is_click(), F.col("line"))),
+        *_typed(F.when(_is_click(), _split_line())),
     ).withColumns({"day": day_text(F.col("ts")), "minute": clock_text(F.col("ts"))})
 
 
@@ -77,8 +80,11 @@ def _is_click() -> Column:
     return F.col("line").rlike(_CLICK_PATTERN)
 
 
-def _click_fields(line: Column) -> list[Column]:
-    fields = F.split(line, ",", len(_TEXT_FIELDS) + 2)
+def _split_line() -> Column:
+    return F.split("line", ",", len(_TEXT_FIELDS) + 2)
+
+
+def _typed(fields: Column) -> list[Column]:
     return [
         F.get(fields, 0).try_cast("bigint").alias("ts"),
         *(F.get(fields, place).alias(name) for place, name in enumerate(_TEXT_FIELDS, start=1)),

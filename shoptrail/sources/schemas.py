@@ -4,9 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-# A timestamp that is stored without a zone is taken to be in UTC.
-_READ_AS = {"timestamp_ntz": "timestamp"}
-
 
 class SchemaError(ValueError):
     """An input lacks a declared column, or holds it with another type."""
@@ -25,7 +22,7 @@ class TableSchema:
 
     def check(self, rows: DataFrame) -> DataFrame:
         """The declared columns of ``rows``; raises a :class:`SchemaError` naming every fault."""
-        found = {column: _READ_AS.get(sql_type, sql_type) for column, sql_type in rows.dtypes}
+        found = dict(rows.dtypes)
         faults = [
             f"{column} is {found.get(column, 'missing')}, expected {sql_type}"
             for column, sql_type in self.columns.items()

@@ -10,13 +10,27 @@ from shoptrail.sources.schemas import TableSchema
 # A backlog of files is worked off in micro-batches of this many bytes for each core.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
+# A timestamp without a zone is read as UTC, and a folder name such as date=2019-07-20 as text.
+_READ_AS = {"timestamp_ntz": "timestamp", "date": "string"}
+
+
+def check_stored(spark: SparkSession, path: str, schema: TableSchema) -> None:
+    """Raise a ``SchemaError`` unless the Parquet data at ``path`` has the declared columns."""
+    stored = spark.read.parquet(path)
+    as_read = {
+        column: stored[column].cast(_READ_AS[sql_type])
+        for column, sql_type in stored.dtypes
+        if sql_type in _READ_AS
+    }
+    schema.check(stored.withColumns(as_read))
+
 
 def read_table(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
     """Read a Parquet file or folder with its declared schema.
 
     The stored schema is checked first, since Parquet would fill a missing column with nulls.
     """
-    schema.check(spark.read.parquet(path))
+    check_stored(spark, path, schema)
     return spark.read.schema(schema.ddl).parquet(path)
 
 
@@ -45,7 +59,7 @@ class Tables:
         return read_table(self.spark, self.path(schema), schema)
 
     def stream(self, schema: TableSchema) -> DataFrame:
-        schema.check(self.spark.read.parquet(self.path(schema)))
+        check_stored(self.spark, self.path(schema), schema)
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
         return stream_files(self.spark, f"{self.data_dir}/{{{schema.name}.parquet}}", schema)
 

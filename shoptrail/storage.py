@@ -41,11 +41,8 @@ class Folder:
         return self.spark.read.schema(schema).parquet(self.path)
 
     def replace_partitions(self, rows: DataFrame, *columns: str) -> None:
-        """Write ``rows`` in subfolders by ``columns``, replacing those and touching no others.
-
-        Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        """
-        writer = rows.hint("rebalance", *columns).write.partitionBy(*columns).mode("overwrite")
+        """Write ``rows`` in subfolders by ``columns``, replacing those and touching no others."""
+        writer = rows.write.partitionBy(*columns).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
 

@@ -54,11 +54,11 @@ def start_ad_job(
     """Feed a stream of ad log records to ``reports``, and then call ``after_batch``."""
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        clicks = ad_clicks(rows)
-        if blacklist:
-            clicks = blacklist.admit(clicks, batch_id)
-        batch = AdBatch(batch_id, rows, clicks)
-        with cached(clicks) if len(reports) > 1 else nullcontext():
+        # A live batch is small and may come from a broker, so it is fetched only once. A backlog
+        # is faster to read again for each report than to cache.
+        with cached(rows) if interval else nullcontext():
+            clicks = blacklist.admit(ad_clicks(rows), batch_id) if blacklist else ad_clicks(rows)
+            batch = AdBatch(batch_id, rows, clicks)
             run_together(rows.sparkSession, [partial(report.update, batch) for report in reports])
         if after_batch:
             after_batch(batch_id)

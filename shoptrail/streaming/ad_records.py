@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.functions.sketches import bitmap_bit, bitmap_word
+from shoptrail.operators.joins import lookup
 from shoptrail.sinks.batch_tables import BatchTable, MergeTable
 from shoptrail.sources.ad_log import ad_clicks, malformed_records, parse_records
 from shoptrail.sources.schemas import AD_LOG
-from shoptrail.storage import Folder, cached
+from shoptrail.storage import Folder
 from shoptrail.streaming.ad_job import LIVE_INTERVAL, AdBatch, start_ad_job
 
 _POSITION = "log_shard bigint, log_offset bigint"
 _FIELDS = "ts bigint, area string, city string, user_id string, ad_id string"
 CLICK_SCHEMA = f"{_POSITION}, {_FIELDS}"
+# Offsets that agree in all but this many bits are looked up together.
+_SEGMENT_BITS = 26
 
 
 class Quarantine:
@@ -109,22 +113,28 @@ class Archive:
         )
 
     def update(self, batch: AdBatch) -> None:
-        position = {
-            "segment": F.shiftright("log_offset", 26),
-            "word": F.shiftright("log_offset", 6),
-            "bits": F.expr("shiftleft(1L, CAST(log_offset & 63 AS INT))"),
-        }
-        records = batch.records.dropDuplicates(["log_shard", "log_offset"]).withColumns(position)
-        words = batch.records.withColumns(position).select(*self._seen.keys)
-        seen = self._seen.earlier(words, batch.id).withColumnRenamed("bits", "seen")
+        located = batch.records.withColumns(
+            {
+                "segment": F.shiftright("log_offset", _SEGMENT_BITS),
+                "word": bitmap_word("log_offset"),
+                "bits": bitmap_bit("log_offset"),
+            }
+        )
+        self._seen.add(located, batch.id)
+        words = self._seen.batch(batch.id).select(*self._seen.keys)
+        seen = self._seen.earlier(batch.id, words).withColumnRenamed("bits", "seen")
         is_new = F.coalesce(F.col("seen").bitwiseAND(F.col("bits")) == 0, F.lit(True))
-        with cached(records.join(seen, self._seen.keys, "left").where(is_new)) as new:
-            clicks = ad_clicks(new)
-            # A batch has its own folder within each day, so running it again replaces only that.
-            numbered = clicks.drop("arrival_ms").withColumn("batch_id", F.lit(batch.id))
-            self._clicks.replace_partitions(numbered, "day", "batch_id")
-            self.quarantine.update(AdBatch(batch.id, new, clicks))
-            self._seen.add(new, batch.id)
+        new = (
+            lookup(located, seen, self._seen.keys, "left")
+            .where(is_new)
+            .select(*batch.records.columns)
+            .distinct()
+        )
+        clicks = ad_clicks(new)
+        # A batch has its own folder within each day, so running it again replaces only that.
+        numbered = clicks.drop("arrival_ms").withColumn("batch_id", F.lit(batch.id))
+        self._clicks.replace_partitions(numbered, "day", "batch_id")
+        self.quarantine.update(AdBatch(batch.id, new, clicks))
 
     def clicks(self) -> DataFrame:
         schema = f"{CLICK_SCHEMA}, arrival_time timestamp, day string, batch_id bigint"

@@ -1,37 +1,19 @@
 """Reports of the ad job on how each user clicks.
 
-Most depend on the order of a user's clicks, and a late click takes its place by its own time. So
+They depend on the order of a user's clicks, and a late click takes its place by its own time. So
 a batch fetches the stored summaries that lie next to its clicks in time, and revises only those.
 """
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.logic import any_of
 from shoptrail.functions.times import DAY_MS, MINUTE_MS, SECOND_MS, day_text, period
 from shoptrail.operators.joins import few_values, lookup
 from shoptrail.operators.sequences import assign_sessions, trailing_totals
-from shoptrail.plans.ads import DAILY_CLICK_LIMIT
 from shoptrail.sinks.batch_tables import CounterTable, MergeTable
 from shoptrail.storage import Folder, cached
 from shoptrail.streaming.ad_job import AdBatch
-from shoptrail.streaming.blacklist import daily_counters
-
-
-class DailyCounters:
-    """The clicks per day, user and ad, and whether they are over the limit. Blocks nobody."""
-
-    def __init__(self, folder: Folder, limit: int = DAILY_CLICK_LIMIT):
-        self._limit = limit
-        self._counters = daily_counters(folder)
-
-    def update(self, batch: AdBatch) -> None:
-        self._counters.count(batch.clicks, batch.id)
-
-    def read(self) -> DataFrame:
-        return self._counters.read().withColumn("over_limit", F.col("click_count") > self._limit)
 
 
 class DoubleClicks:
@@ -39,7 +21,7 @@ class DoubleClicks:
 
     Time is cut into periods of that length. Within one, every click but the first is a double,
     and the first depends only on the last click of the period before. So three numbers per period
-    are enough, and no user's clicks are ever sorted. Clicks without a user are never doubles.
+    are enough, however many clicks it holds. Clicks without a user are never doubles.
     """
 
     def __init__(self, folder: Folder, gap_ms: int = 10 * SECOND_MS):
@@ -62,23 +44,26 @@ class DoubleClicks:
         measures = {"click_count": F.lit(1), "first_ts": ts, "last_ts": ts}
         clicks = batch.clicks.withColumns({"period": period(ts, self._gap_ms), **measures})
         self._periods.add(clicks, batch.id)
-        new = self._periods.batch(batch.id)
-        nearby = _adjacent_periods(new, ["user_id", "ad_id"], self._gap_ms)
-        with cached(self._periods.earlier(nearby, batch.id)) as known:
-            merged = self._periods.combine(known.union(new))
-            self._totals.revise(self._tally(known), self._tally(merged), batch.id)
+        nearby = _adjacent_periods(self._periods.batch(batch.id), ["user_id", "ad_id"], self._gap_ms)
+        before = self._tally(self._periods.earlier(batch.id, nearby))
+        after = self._tally(self._periods.touched(batch.id, nearby))
+        self._totals.revise(before, after, batch.id)
 
     def read(self) -> DataFrame:
         billable = F.col("click_count") - F.col("double_count")
         return self._totals.read().withColumn("billable_count", billable)
 
     def _tally(self, periods: DataFrame) -> DataFrame:
-        following = (F.col("period") + 1).alias("period")
-        previous = periods.select("user_id", "ad_id", following, F.col("last_ts").alias("before"))
-        starts_anew = F.coalesce(F.col("first_ts") - F.col("before") > self._gap_ms, F.lit(True))
-        doubles = F.col("click_count") - starts_anew.cast("int")
-        return periods.join(previous, ["user_id", "ad_id", "period"], "left").withColumn(
-            "double_count", F.when(F.col("user_id") != "", doubles).otherwise(0)
+        # A day holds a bounded number of periods, and each day's last also stands before the next.
+        per_day = DAY_MS // self._gap_ms
+        own_day, next_day = (period(F.col("period") + step, per_day) for step in (0, 1))
+        in_day = Window.partitionBy("user_id", "ad_id", "seen_from").orderBy("period")
+        pause = F.col("first_ts") - F.lag("last_ts").over(in_day)
+        doubles = F.col("click_count") - F.when(pause <= self._gap_ms, 0).otherwise(1)
+        return (
+            periods.withColumn("seen_from", F.explode(F.sequence(own_day, next_day)))
+            .withColumn("double_count", F.when(F.col("user_id") != "", doubles).otherwise(0))
+            .where(F.col("seen_from") == own_day)
         )
 
 
@@ -111,9 +96,8 @@ class RateLimit:
             .withColumn("day", day_text(F.col("period") * self._span_ms))
         )
         self._moments.count(clicks, batch.id)
-        new = self._moments.batch(batch.id)
-        known = self._moments.earlier(_adjacent_periods(new, ["user_id"], self._span_ms), batch.id)
-        moments = self._moments.combine(known.union(new))
+        nearby = _adjacent_periods(self._moments.batch(batch.id), ["user_id"], self._span_ms)
+        moments = self._moments.touched(batch.id, nearby)
         offences = (
             trailing_totals(moments, "user_id", "ts", "click_count", self._span_ms)
             .where(F.col("total") > self._limit)
@@ -180,8 +164,7 @@ class ClickSessions:
         def select(stored: DataFrame) -> DataFrame:
             own_days = F.sequence(period(start, DAY_MS), period(end, DAY_MS))
             if days := few_values(spans, F.explode(own_days)):
-                near_days = [near(day * DAY_MS, (day + 1) * DAY_MS) for day in days]
-                stored = stored.where(reduce(or_, near_days))
+                stored = stored.where(any_of(near(d * DAY_MS, (d + 1) * DAY_MS) for d in days))
             active = spans.groupBy("user_id").agg(F.min(start).alias("from"), F.max(end).alias("to"))
             return lookup(stored, active, "user_id").where(near(F.col("from"), F.col("to")))
 

@@ -1,39 +1,38 @@
-"""Who may click: the blacklist that people keep, and the users that the job adds to it.
+"""Who may click: the blacklist that people keep, and the users that the daily limit adds to it.
 
-The kept list is only ever read. Users whom the job catches are stored in its own folder, and the
+The kept list is only ever read. Users who are caught are stored in the job's own folder, and the
 blacklist is the two together. Users are compared as exact text, and a block is for good.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.functions.times import SECOND_MS, period, second_text
+from shoptrail.functions.times import SECOND_MS, day_text, period, second_text
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.plans.ads import DAILY_CLICK_LIMIT, drop_blocked, mark_blocked
-from shoptrail.sinks.batch_tables import BatchTable, CounterTable, MergeTable
-from shoptrail.sources.schemas import BLOCKED_USERS
-from shoptrail.sources.tables import read_table
+from shoptrail.sinks.batch_tables import BatchTable, CounterTable, MergeTable, UpsertTable
+from shoptrail.sources.ad_log import ad_clicks
+from shoptrail.sources.schemas import AD_LOG, BLOCKED_USERS
+from shoptrail.sources.tables import check_stored
 from shoptrail.storage import Folder
+from shoptrail.streaming.runner import start_aggregation
 
 _COUNTER = ("day", "user_id", "ad_id")
 _COUNTER_SCHEMA = "day string, user_id string, ad_id string"
 
 
-def daily_counters(folder: Folder) -> CounterTable:
-    """The table of clicks per day, user and ad, which the daily limit is about."""
-    return CounterTable(folder / "daily_counters", _COUNTER_SCHEMA, "click_count", cluster_by="day")
-
-
 class Blacklist:
     """Drops the clicks of the users in a Parquet file or folder, read anew for every batch."""
 
     def __init__(self, listed: Folder):
         self._listed = listed
         if self.listed().inputFiles():
-            read_table(listed.spark, listed.path, BLOCKED_USERS)
+            check_stored(listed.spark, listed.path, BLOCKED_USERS)
 
     def listed(self) -> DataFrame:
+        """The users on the kept list at this moment."""
         return self._listed.spark.read.schema(BLOCKED_USERS.ddl).parquet(self._listed.path)
 
     def admit(self, clicks: DataFrame, batch_id: int) -> DataFrame:
@@ -42,20 +41,47 @@ class Blacklist:
 
 
 class DailyLimit(Blacklist):
-    """Also blocks, from the next batch, whoever clicks one ad more than ``limit`` times in a day."""
+    """A blacklist that grows by whoever clicks one ad more than ``limit`` times in a day.
+
+    A stream of its own keeps the counters in Spark's state store and stores the users it catches.
+    An ad job that is given this blacklist drops their clicks from its next batch on.
+
+    By default a click counts for its day however late it comes, so no counter is ever let go. With
+    ``horizon_ms``, only clicks that arrive within that time of their ``ts`` are counted, and the
+    state of a day is dropped once no such click can follow.
+    """
 
-    def __init__(self, listed: Folder, folder: Folder, limit: int = DAILY_CLICK_LIMIT):
+    def __init__(
+        self,
+        listed: Folder,
+        folder: Folder,
+        limit: int = DAILY_CLICK_LIMIT,
+        horizon_ms: int | None = None,
+    ):
         super().__init__(listed)
+        self._folder = folder
         self._limit = limit
-        self._counters = daily_counters(folder)
+        self._horizon_ms = horizon_ms
+        self._counters = UpsertTable(folder / "counters", _COUNTER_SCHEMA, "click_count bigint")
         self._caught = BatchTable(folder / "caught_users", BLOCKED_USERS.ddl)
 
+    def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Count the clicks in a stream of ad log records, and catch the users over the limit."""
+        clicks = ad_clicks(AD_LOG.check(records)).withColumn("time", F.timestamp_millis("ts"))
+        if self._horizon_ms is not None:
+            timely = F.abs(F.col("arrival_ms") - F.col("ts")) <= self._horizon_ms
+            # One clock may be ahead by the horizon while another click is late by as much.
+            delay = f"{2 * self._horizon_ms} milliseconds"
+            clicks = clicks.where(timely).withWatermark("time", delay)
+        counters = (
+            clicks.groupBy(F.window("time", "1 day"), "user_id", "ad_id")
+            .agg(F.count("*").alias("click_count"))
+            .withColumn("day", day_text(F.unix_millis("window.start")))
+        )
+        return start_aggregation(counters, self._counters, self._folder, interval, self._catch)
+
     def admit(self, clicks: DataFrame, batch_id: int) -> DataFrame:
-        admitted = drop_blocked(clicks, self.listed().union(self._caught.read(before=batch_id)))
-        self._counters.count(admitted, batch_id)
-        exceeded = self._counters.touched(batch_id).where(F.col("click_count") > self._limit)
-        self._caught.add(exceeded.select("user_id").distinct(), batch_id)
-        return admitted
+        return drop_blocked(clicks, self.listed().union(self._caught.read()))
 
     def read(self) -> DataFrame:
         """The whole blacklist. ``is_new`` tells the caught users from the listed ones."""
@@ -63,9 +89,20 @@ class DailyLimit(Blacklist):
         caught = self._caught.read().withColumn("is_new", F.lit(True))
         return listed.union(caught).groupBy("user_id").agg(F.bool_and("is_new").alias("is_new"))
 
+    def counters(self) -> DataFrame:
+        """The counters of the users who are not on the kept list, and which are over the limit."""
+        return drop_blocked(self._counters.read(), self.listed(), spread="ad_id").select(
+            *_COUNTER, "click_count", (F.col("click_count") > self._limit).alias("over_limit")
+        )
+
+    def _catch(self, batch_id: int) -> None:
+        exceeded = self._counters.batch(batch_id).where(F.col("click_count") > self._limit)
+        known = self.listed().union(self._caught.read(before=batch_id))
+        self._caught.add(exceeded.select("user_id").subtract(known), batch_id)
+
 
-class TimedDailyLimit(Blacklist):
-    """Like :class:`DailyLimit`, but blocks from the end of a fixed slot of arrival time.
+class FeedbackBlacklist(Blacklist):
+    """Applies the daily limit inside the ad job: a block holds from the end of a slot of arrival.
 
     A backlog that is worked off in one large batch then loses the same clicks as it would have
     live, in batches of one slot. Should batches come out of arrival order, a block moves back to
@@ -97,7 +134,7 @@ class TimedDailyLimit(Blacklist):
         slotted = mark_blocked(clicks, self.listed()).withColumn("slot_end", slot_end)
         self._slots.count(slotted, batch_id)
         self._caught.add(self._slots_over_limit(batch_id), batch_id)
-        return self._judge(slotted).where("is_kept").select(*clicks.columns)
+        return self._with_verdict(slotted).where("is_kept").select(*clicks.columns)
 
     def read(self) -> DataFrame:
         """Per user, the clicks kept and dropped, and since when the job has blocked them."""
@@ -106,7 +143,7 @@ class TimedDailyLimit(Blacklist):
             return F.sum(F.when(F.col("is_kept") == kept, F.col("click_count")).otherwise(0))
 
         return (
-            self._judge(self._slots.read())
+            self._with_verdict(self._slots.read())
             .groupBy("user_id")
             .agg(
                 total(kept=True).alias("kept_count"),
@@ -116,7 +153,8 @@ class TimedDailyLimit(Blacklist):
         )
 
     def _slots_over_limit(self, batch_id: int) -> DataFrame:
-        slots = self._slots.touched(batch_id, by=_COUNTER).where(~F.col("is_listed"))
+        counters = self._slots.batch(batch_id).select(*_COUNTER)
+        slots = self._slots.touched(batch_id, counters).where(~F.col("is_listed"))
         totals = slots.groupBy(*_COUNTER).agg(F.sum("click_count").alias("total"))
         suspect = lookup(slots, totals.where(F.col("total") > self._limit), _COUNTER, "left_semi")
         # Every slot holds a click, so a counter passes the limit within this many.
@@ -128,7 +166,7 @@ class TimedDailyLimit(Blacklist):
             .select("user_id", F.col("slot_end").alias("blocked_from"))
         )
 
-    def _judge(self, slotted: DataFrame) -> DataFrame:
+    def _with_verdict(self, slotted: DataFrame) -> DataFrame:
         in_time = F.coalesce(F.col("slot_end") <= F.col("blocked_from"), F.lit(True))
-        judged = lookup(slotted, self._caught.read(), "user_id", "left")
-        return judged.withColumn("is_kept", in_time & ~F.col("is_listed"))
+        with_block = lookup(slotted, self._caught.read(), "user_id", "left")
+        return with_block.withColumn("is_kept", in_time & ~F.col("is_listed"))

@@ -10,18 +10,20 @@ last_hour_ads_click   <ad>                      clicks per minute, like ``[{"23:
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.concurrency import run_together
 from shoptrail.functions.text import counts_json
 from shoptrail.functions.times import HOUR_MS, SECOND_MS, clock_text, period
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.sinks.batch_tables import CounterTable, MergeTable
-from shoptrail.sinks.keyed_store import ENTRY_COLUMNS, KeyedStore
+from shoptrail.sinks.keyed_store import KeyedStore
+from shoptrail.sources.literals import literal_rows
 from shoptrail.storage import Folder
 from shoptrail.streaming.ad_job import LIVE_INTERVAL, AdBatch, AdReport, start_ad_job
 from shoptrail.streaming.ad_records import Quarantine
@@ -37,7 +39,7 @@ class DashboardReport(AdReport, Protocol):
     """An ad report that is published to a keyed store."""
 
     def changed_entries(self, batch_id: int) -> DataFrame:
-        """The store entries that the newest batch changed."""
+        """The ``store_key``, ``field`` and ``content`` of the entries that the batch changed."""
 
 
 def start_dashboard(
@@ -48,23 +50,24 @@ def start_dashboard(
     interval: str | None = LIVE_INTERVAL,
     reports: Sequence[DashboardReport] = (),
 ) -> StreamingQuery:
-    """Keep ``reports``, by default all three, in ``store``. Malformed lines are quarantined."""
-    reports = reports or [CityAdCounts(folder), AreaTopAds(folder), LastHourClicks(folder)]
+    """Keep ``reports``, by default all, in ``store``. Malformed lines are quarantined."""
+    reports = reports or [DailyAdCounts(folder), LastHourClicks(folder)]
 
     def publish(batch_id: int) -> None:
-        changes = [report.changed_entries(batch_id).select(*ENTRY_COLUMNS) for report in reports]
-        store.upsert(reduce(DataFrame.union, changes), batch_id)
+        planned = [partial(report.changed_entries, batch_id) for report in reports]
+        store.upsert(reduce(DataFrame.union, run_together(folder.spark, planned)), batch_id)
 
     fed = [*reports, Quarantine(folder)]
     return start_ad_job(records, folder, fed, blacklist, interval, after_batch=publish)
 
 
-class CityAdCounts:
-    """The clicks per day, area, city and ad."""
+class DailyAdCounts:
+    """The clicks per day, area, city and ad, and from those the top ``n`` ads per day and area."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, n: int = 3):
+        self._n = n
         self._counts = CounterTable(
-            folder / "city_counts",
+            folder / "daily_counts",
             "day string, area string, city string, ad_id string, field string",
             "click_count",
             cluster_by="day",
@@ -78,44 +81,33 @@ class CityAdCounts:
     def read(self) -> DataFrame:
         return self._counts.read().drop("field")
 
+    def top_ads(self) -> DataFrame:
+        """The leading ads with their rank. Ties go to the smaller ad as text."""
+        return self._leaders(self._counts.read())
+
     def changed_entries(self, batch_id: int) -> DataFrame:
+        new = self._counts.batch(batch_id)
+        counts = self._counts.touched(batch_id, new.select("day"), combined=False)
         # Names that hold a colon can give two counters the same field.
-        return (
-            self._counts.touched(batch_id, by=["day", "field"])
-            .groupBy("field")
+        city_entries = (
+            counts.join(new, "field", "left_semi")
+            .groupBy(F.lit(CITY_COUNTS_KEY).alias("store_key"), "field")
             .agg(F.sum("click_count").cast("string").alias("content"))
-            .withColumn("store_key", F.lit(CITY_COUNTS_KEY))
-        )
-
-
-class AreaTopAds:
-    """The three most clicked ads per day and area. Ties go to the smaller ad as text."""
-
-    def __init__(self, folder: Folder):
-        self._counts = CounterTable(
-            folder / "area_counts",
-            "day string, area string, ad_id string",
-            "click_count",
-            cluster_by="day",
         )
-
-    def update(self, batch: AdBatch) -> None:
-        self._counts.count(batch.clicks, batch.id)
-
-    def read(self) -> DataFrame:
-        return self._leaders(self._counts.read())
-
-    def changed_entries(self, batch_id: int) -> DataFrame:
-        return (
-            self._leaders(self._counts.touched(batch_id, by=["day", "area"]))
-            .groupBy("day", F.col("area").alias("field"))
+        day_key = F.concat(F.lit(AREA_TOP_KEY_PREFIX), "day")
+        area_entries = (
+            self._leaders(counts)
+            .groupBy("day", "area")
             .agg(counts_json("ad_id", "click_count", order="rank").alias("content"))
-            .withColumn("store_key", F.concat(F.lit(AREA_TOP_KEY_PREFIX), "day"))
+            .select(day_key, "area", "content")
         )
+        return city_entries.union(area_entries)
 
-    @staticmethod
-    def _leaders(counts: DataFrame) -> DataFrame:
-        return top_per_group(counts, ["day", "area"], [F.desc("click_count"), "ad_id"], 3)
+    def _leaders(self, counts: DataFrame) -> DataFrame:
+        totals = counts.groupBy("day", "area", "ad_id").agg(
+            F.sum("click_count").alias("click_count")
+        )
+        return top_per_group(totals, ["day", "area"], [F.desc("click_count"), "ad_id"], self._n)
 
 
 class LastHourClicks:
@@ -139,35 +131,38 @@ class LastHourClicks:
         self._window = CounterTable(folder / "last_hour", key, "click_count")
 
     def update(self, batch: AdBatch) -> None:
-        arrival_step = period(F.unix_millis("arrival_time"), self._slide_ms)
-        self._clock.add(batch.records.select(arrival_step.alias("step")), batch.id)
-        was_inside = self._inside(self._clock.read(before=batch.id))
-        is_inside = self._inside(self._clock.read())
-
-        stepped = batch.clicks.withColumn("step", period(F.col("arrival_ms"), self._slide_ms))
-        entering = stepped.where(is_inside).withColumn("minute", clock_text(F.col("ts")))
-        self._steps.count(entering, batch.id)
-        leaving = self._steps.read(before=batch.id).where(was_inside & ~is_inside)
-        self._window.revise(leaving, self._steps.batch(batch.id), batch.id)
+        spark = batch.records.sparkSession
+        step = period(F.unix_millis("arrival_time"), self._slide_ms)
+        previous = self._clock.read(before=batch.id).scalar()
+        was, now = batch.records.agg(previous, F.greatest(previous, F.max(step))).first()
+
+        entering = (
+            batch.clicks.withColumns({"step": step, "minute": clock_text(F.col("ts"))})
+            .where(self._inside(now))
+            .withColumn("click_count", F.lit(1))
+        )
+        leaving = self._steps.read(before=batch.id).where(self._inside(was) & ~self._inside(now))
+        writes = [
+            partial(self._clock.add, literal_rows(spark, [(now,)], "step bigint"), batch.id),
+            partial(self._steps.add, entering, batch.id),
+            partial(self._window.revise, leaving, entering, batch.id),
+        ]
+        run_together(spark, writes)
 
     def read(self) -> DataFrame:
         return self._window.read()
 
     def changed_entries(self, batch_id: int) -> DataFrame:
-        lists = (
-            self._window.touched(batch_id, by=["ad_id"])
-            .groupBy("ad_id")
+        # An ad whose last clicks have left the window gets no list, which removes its entry.
+        ads = self._window.batch(batch_id).select("ad_id")
+        return (
+            self._window.touched(batch_id, ads, combined=False)
+            .groupBy("ad_id", "minute")
+            .agg(F.sum("click_count").alias("click_count"))
+            .groupBy(F.lit(LAST_HOUR_KEY).alias("store_key"), F.col("ad_id").alias("field"))
             .agg(counts_json("minute", "click_count", order="minute").alias("content"))
         )
-        # An ad whose last clicks have left the window finds no list, which removes its entry.
-        changed_ads = self._window.batch(batch_id).select("ad_id").distinct()
-        return changed_ads.join(lists, "ad_id", "left").withColumns(
-            {"store_key": F.lit(LAST_HOUR_KEY), "field": F.col("ad_id")}
-        )
 
-    def _inside(self, clock: DataFrame) -> Column:
-        """Whether a row's ``step`` is inside the window that ends at the clock's step."""
-        now = clock.first()
-        if now is None or now.step is None:
-            return F.lit(False)
-        return F.col("step") > now.step - self._steps_inside
+    def _inside(self, last_step: int | None) -> Column:
+        """Whether a row's ``step`` is inside the window that ends with ``last_step``."""
+        return F.col("step") > F.lit(last_step) - self._steps_inside

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptrail.sinks.batch_tables import UpsertTable
 from shoptrail.storage import Folder
@@ -33,14 +33,7 @@ def start_stream(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch and its number to ``on_batch``. The last may come again on restart."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(on_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", (folder / "checkpoint").path)
-        .trigger(**trigger)
-        .start()
-    )
+    return _start(stream.writeStream.foreachBatch(on_batch).outputMode(output_mode), folder, interval)
 
 
 def start_aggregation(
@@ -60,3 +53,15 @@ def start_aggregation(
             after_batch(batch_id)
 
     return start_stream(aggregate, on_batch, folder, interval, output_mode="update")
+
+
+def start_console(
+    aggregate: DataFrame, folder: Folder, interval: str | None = None
+) -> StreamingQuery:
+    """Run a streaming aggregate and print some of the groups that each batch changes."""
+    return _start(aggregate.writeStream.format("console").outputMode("update"), folder, interval)
+
+
+def _start(writer: DataStreamWriter, folder: Folder, interval: str | None) -> StreamingQuery:
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.trigger(**trigger).start(checkpointLocation=(folder / "checkpoint").path)

@@ -41,7 +41,7 @@ class HourlyTopCategories:
         return self._ranking.read().drop("batch_id")
 
     def _rank(self, batch_id: int) -> None:
-        counts = self._counts.touched(batch_id, by=["hour"])
+        counts = self._counts.touched(batch_id, self._counts.batch(batch_id).select("hour"))
         self._ranking.add(top_per_group(counts, ["hour"], hottest_first(), self._n), batch_id)
 
 

@@ -1,4 +1,4 @@
-"""Live word counts of a text feed. Case matters."""
+"""Word counts of a text feed. Case matters. The counts work on batches and streams alike."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,54 +11,57 @@ from shoptrail.storage import Folder
 from shoptrail.streaming.runner import start_aggregation
 
 
+def word_totals(lines: DataFrame) -> DataFrame:
+    """The count of every word. Words are separated by ASCII white space."""
+    return (
+        lines.select(F.explode(tokens("line", WHITE_SPACE)).alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("word_count"))
+    )
+
+
+def window_word_counts(lines: DataFrame, length: str, slide: str) -> DataFrame:
+    """The count of every word in sliding windows of arrival time. A word is ``[A-Za-z0-9_]+``.
+
+    Give a live feed a watermark on ``arrival_time``, so that the state of past windows is let go.
+    Stored files are replayed without one, since they come in no particular order.
+    """
+    window_start = second_text(F.unix_millis("window.start")).alias("window_start")
+    return (
+        lines.select("arrival_time", F.explode(tokens("line", NON_WORD)).alias("word"))
+        .groupBy(F.window("arrival_time", length, slide), "word")
+        .agg(F.count("*").alias("word_count"))
+        .select(window_start, "word", "word_count")
+    )
+
+
 class RunningWordCount:
-    """The total of every word since the start. Words are separated by ASCII white space."""
+    """Keeps :func:`word_totals` since the start of the feed in a table."""
 
     def __init__(self, folder: Folder):
         self._folder = folder
         self._counts = UpsertTable(folder / "word_totals", "word string", "word_count bigint")
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
-        counts = (
-            lines.select(F.explode(tokens("line", WHITE_SPACE)).alias("word"))
-            .groupBy("word")
-            .agg(F.count("*").alias("word_count"))
-        )
-        return start_aggregation(counts, self._counts, self._folder, interval)
+        return start_aggregation(word_totals(lines), self._counts, self._folder, interval)
 
     def read(self) -> DataFrame:
         return self._counts.read().drop("batch_id")
 
 
 class WindowedWordCount:
-    """The words in sliding windows of arrival time. A word is a run of ``A-Za-z0-9_``.
+    """Keeps :func:`window_word_counts` in a table."""
 
-    Give ``lateness`` for a live feed: a window's state is then let go once the feed is that far
-    past its end. Leave it out to replay files in no particular order, which would look late.
-    """
-
-    def __init__(self, folder: Folder, length: str, slide: str, lateness: str | None = None):
+    def __init__(self, folder: Folder, length: str, slide: str):
         self._folder = folder
         self._length = length
         self._slide = slide
-        self._lateness = lateness
         self._counts = UpsertTable(
-            folder / "window_words",
-            "window_start string, word string",
-            "word_count bigint",
-            cluster_by="window_start",
+            folder / "window_words", "window_start string, word string", "word_count bigint"
         )
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
-        if self._lateness:
-            lines = lines.withWatermark("arrival_time", self._lateness)
-        window_start = second_text(F.unix_millis("window.start")).alias("window_start")
-        counts = (
-            lines.select("arrival_time", F.explode(tokens("line", NON_WORD)).alias("word"))
-            .groupBy(F.window("arrival_time", self._length, self._slide), "word")
-            .agg(F.count("*").alias("word_count"))
-            .select(window_start, "word", "word_count")
-        )
+        counts = window_word_counts(lines, self._length, self._slide)
         return start_aggregation(counts, self._counts, self._folder, interval)
 
     def read(self) -> DataFrame:
