@@ -5,26 +5,29 @@ selections that several of them share are in ``views``.
 """
 
 import re
+from functools import cache
 from importlib.resources import files
-from importlib.resources.abc import Traversable
 
 
 def definitions() -> dict[str, str]:
-    """Each query's SQL over the input tables, with the views and queries it reads written in."""
-    queries = _statements(files(__name__))
-    views = {**_statements(files(__name__) / "views"), **queries}
-    return {name: _with_views(sql, views) for name, sql in queries.items()}
+    """Each query's SQL over the input tables."""
+    return {name: _standalone(sql) for name, sql in _statements(".").items()}
 
 
-def _statements(folder: Traversable) -> dict[str, str]:
-    found = sorted((file for file in folder.iterdir() if file.name.endswith(".sql")), key=str)
-    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in found}
+def shared_views() -> dict[str, str]:
+    """Each view's SQL over the input tables."""
+    return {name: _standalone(sql) for name, sql in _statements("views").items()}
 
 
-def _with_views(sql: str, views: dict[str, str]) -> str:
-    used = [
-        f"{name} AS ({_with_views(view, views)})"
-        for name, view in views.items()
-        if re.search(rf"\b(FROM|JOIN) {name}\b", sql)
-    ]
-    return f"WITH {', '.join(used)}\nSELECT * FROM ({sql})" if used else sql
+@cache
+def _statements(folder: str) -> dict[str, str]:
+    found = [file for file in (files(__name__) / folder).iterdir() if file.name.endswith(".sql")]
+    return dict(sorted((file.name.removesuffix(".sql"), file.read_text("utf-8")) for file in found))
+
+
+def _standalone(sql: str) -> str:
+    """The statement with the views and queries that it reads written in."""
+    known = {**_statements("views"), **_statements(".")}
+    read = sorted(known.keys() & re.findall(r"\b(?:FROM|JOIN) (\w+)", sql))
+    written_in = ", ".join(f"{name} AS ({_standalone(known[name])})" for name in read)
+    return f"WITH {written_in}\nSELECT * FROM ({sql})" if read else sql

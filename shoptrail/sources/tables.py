@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame
     The stored schema is checked first, since Parquet would fill a missing column with nulls.
     """
     check_stored(spark, path, schema)
-    return spark.read.schema(schema.ddl).parquet(path)
+    return spark.read.schema(schema.ddl).parquet(path).select(*schema.columns)
 
 
 def stream_files(

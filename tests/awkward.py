@@ -38,7 +38,7 @@ _BAD_LINES = [
 _ODD_ITEMS = ["", " 3", "03", "n/a", "é"]
 _KEYWORDS = ["lamp", " Lamp ", "LAMP", "", "  ", "\tlamp", "Éclair", "éclair", "灯", "😀", "￮"]
 _WORDS = ["tea", "Tea", "a_1", "don't", "naïve", "灯", "😀", "-"]
-_SEPARATORS = [" ", " ", "  ", "\t", "\n", "\v", "\f", "\r", ", ", " ", "　", "\x85"]
+_SEPARATORS = [" ", " ", "  ", "\t", "\n", "\v", "\f", "\r", ", ", "\u00a0", "\u3000", "\x85"]
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
@@ -182,7 +182,11 @@ def _ad_log(random: Random) -> list[dict]:
     for user, clicks in (("30", 20), ("31", 85), ("32", 101), ("", 130), ("3", 110)):
         rows += [click(user, "7", NOON + 700 * number) for number in range(clicks)]
     rows += [click("33", "7", NOON + 12 * HOUR_MS + 2_900 * number) for number in range(-60, 60)]
-    return [*rows, click("2", "1", NOON // 1000, end), click("2", "1", "0000000000007", end)]
+    rows += [click("2", "1", NOON // 1000, end), click("2", "1", "0000000000007", end)]
+    return [
+        {**row, "log_shard": number % 3, "log_offset": 2**32 - 100 + number // 3}
+        for number, row in enumerate(rows)
+    ]
 
 
 def _text(random: Random) -> list[dict]:

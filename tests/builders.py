@@ -79,9 +79,11 @@ def deliver(path: Path | str, table: TableSchema, rows: list[dict]) -> str:
     """Add a file to a folder. A stream reads the files in the order of their delivery."""
     os.makedirs(path, exist_ok=True)
     number = len(os.listdir(path))
-    file = f"{path}/delivery-{number}.parquet"
-    pq.write_table(arrow_table(table, rows), file)
-    os.utime(file, (NOON // 1000 + number,) * 2)
+    # A running stream must not see the file before it is whole.
+    hidden = f"{path}/.delivery"
+    pq.write_table(arrow_table(table, rows), hidden)
+    os.utime(hidden, (NOON // 1000 + number,) * 2)
+    os.rename(hidden, f"{path}/delivery-{number}.parquet")
     return str(path)
 
 

@@ -8,7 +8,7 @@ from functools import cache
 import duckdb
 from pyspark.sql import DataFrame
 
-from shoptrail.queries.sql import definitions
+from shoptrail.queries.sql import definitions, shared_views
 from tests.builders import TABLES
 
 DEFINITIONS = definitions()
@@ -32,14 +32,20 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
 
 @cache
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view of each table of a data folder."""
+    """An in-process DuckDB with the tables of a data folder and the shared views on them."""
     connection = duckdb.connect()
     for table in TABLES:
         path = f"{data_dir}/{table.name}.parquet"
         connection.read_parquet(f"{path}/*" if os.path.isdir(path) else path).to_view(table.name)
+    for name, sql in shared_views().items():
+        connection.execute(f"CREATE VIEW {name} AS {sql}")
     return connection
 
 
+def fetch(data_dir: str, sql: str) -> list[tuple]:
+    return database(data_dir).sql(sql).fetchall()
+
+
 def assert_as_defined(result: DataFrame, query: str, data_dir: str) -> None:
     """Check the columns, their types and all rows against the query's SQL definition."""
     expected = database(data_dir).sql(DEFINITIONS[query])
