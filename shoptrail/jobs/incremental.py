@@ -74,7 +74,7 @@ class UserProfiles:
 
 
 class ActiveUsers:
-    """Estimated daily and weekly active users, from one stored sketch of a few kilobytes per day."""
+    """Estimated daily and weekly active users, from a stored sketch of at most 16 kB per day."""
 
     def __init__(self, folder: Folder):
         self._days = MergeTable(

@@ -1,13 +1,12 @@
 """Check the visit log's formats, markers and ids before the reports use it."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_category_click, is_product_click
 from shoptrail.functions.logic import any_of
 from shoptrail.functions.times import is_day, is_time
+from shoptrail.operators.joins import salted_join
 from shoptrail.sinks.results import ResultTables
 from shoptrail.sources import schemas
 from shoptrail.storage import materialize
@@ -16,12 +15,16 @@ FAILED_VISITS = "failed_visits"
 
 _REQUIRED_IDS = ("user_id", "click_category_id", "click_product_id", "city_id")
 _ID_LISTS = ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
-# Looks for a fault instead of matching the whole list, which could overflow the stack on a long one.
+# Looks for a fault, since matching a long list as a whole could overflow the stack.
 _LIST_FAULT = r"[^0-9,]|(?:\A|,)(?:,|\z)"
 
 
 def validate_visits(
-    visits: DataFrame, users: DataFrame, cities: DataFrame, products: DataFrame, results: ResultTables
+    visits: DataFrame,
+    users: DataFrame,
+    cities: DataFrame,
+    products: DataFrame,
+    results: ResultTables,
 ) -> DataFrame:
     """Count the rows that fail each rule, and replace the table of failing rows.
 
@@ -37,14 +40,14 @@ def validate_visits(
             schemas.PRODUCTS.check(products).select("product_id"),
         ),
     }
-    rules = {**_row_rules(), **{rule: F.col(rule).isNotNull() for rule in id_rules}}
+    flagged = visits
+    for rule, (value, known) in id_rules.items():
+        unknown = _unknown_ids(visits, value, known).withColumn(rule, F.lit(True))
+        flagged = salted_join(flagged.withColumn("id", value), unknown, "id", "left")
+    rules = {**_row_rules(), **{rule: F.col(rule) for rule in id_rules}}
     failed_rules = F.concat_ws(",", *(F.when(fails, rule) for rule, fails in rules.items()))
-    results.replace(
-        FAILED_VISITS,
-        _with_unknown_ids(visits, id_rules)
-        .select(*visits.columns, failed_rules.alias("failed_rules"))
-        .where(F.col("failed_rules") != ""),
-    )
+    checked = flagged.select(*visits.columns, failed_rules.alias("failed_rules"))
+    results.replace(FAILED_VISITS, checked.where(F.col("failed_rules") != ""))
 
     def tally(rule: str) -> Column:
         failed = F.count_if(F.find_in_set(F.lit(rule), "failed_rules") > 0)
@@ -73,22 +76,11 @@ def _row_rules() -> dict[str, Column]:
     }
 
 
-def _with_unknown_ids(visits: DataFrame, rules: dict[str, tuple[Column, DataFrame]]) -> DataFrame:
-    """Add a column per rule that holds the row's id if the lookup table lacks it.
+def _unknown_ids(visits: DataFrame, value: Column, known: DataFrame) -> DataFrame:
+    """Each ``id`` that the log holds as ``value`` and that is not ``known``.
 
-    The unknown ids are found from the different ids first. They are usually few even where the
-    lookup tables are large, and Spark then broadcasts them instead of shuffling the whole log.
+    They are usually few even where the lookup table is large, and joining them to the log then
+    takes a broadcast instead of a shuffle of all its columns.
     """
-    used = visits.select(*(value.alias(rule) for rule, (value, _) in rules.items()))
-    known = [ids.select(F.lit(rule), *ids.columns) for rule, (_, ids) in rules.items()]
-    unknown = materialize(
-        used.unpivot([], list(rules), "rule", "id")
-        .dropna()
-        .distinct()
-        .join(reduce(DataFrame.union, known).toDF("rule", "id"), ["rule", "id"], "left_anti"),
-        "unknown-ids",
-    )
-    for rule, (value, _) in rules.items():
-        ids = unknown.where(F.col("rule") == rule).select(F.col("id").alias(rule))
-        visits = visits.join(ids, value == F.col(rule), "left")
-    return visits
+    used = visits.select(value.alias("id")).dropna().distinct()
+    return materialize(used.join(known.toDF("id"), "id", "left_anti"), "unknown-ids")

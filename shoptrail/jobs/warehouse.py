@@ -77,7 +77,7 @@ class DailyVisitLog:
         return self._quarantine.read(f"{VISITS.ddl}, delivery string")
 
     def inventory(self) -> DataFrame:
-        """The stored rows, sessions and users of each date, and of the quarantine as a null date."""
+        """The rows, sessions and users of each date, and of the quarantine as a null date."""
         undated = self.quarantined().drop("date", "delivery")
         return (
             self.read()

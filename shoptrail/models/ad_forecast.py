@@ -15,7 +15,8 @@ def hourly_forecast(clicks: DataFrame, day: str, training_days: int = 5) -> Data
     """
     start = day_start_ms(day)
     arrival = F.col("arrival_time")
-    since, until = (F.timestamp_millis(F.lit(start + days * DAY_MS)) for days in (-training_days, 1))
+    since = F.timestamp_millis(F.lit(start - training_days * DAY_MS))
+    until = F.timestamp_millis(F.lit(start + DAY_MS))
     counts = materialize(
         clicks.where((arrival >= since) & (arrival < until))
         .groupBy("area", (period(F.col("arrival_ms"), HOUR_MS) % 24).cast("int").alias("hour"))

@@ -23,7 +23,7 @@ def with_probability(
     """
     if training.isEmpty():
         return rows.withColumn("probability", F.lit(0.5))
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS)
+    hasher = FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=FEATURE_SLOTS)
     learner = LogisticRegression(
         family="binomial", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, tol=1e-4
     )

@@ -52,7 +52,8 @@ def order_propensity(
     def with_past_odds(rows: DataFrame, own_orders: Column, own_misses: Column) -> DataFrame:
         orders = F.coalesce(F.col("orders") - own_orders, F.lit(0)) + _PRIOR_ORDERS
         misses = F.coalesce(F.col("misses") - own_misses, F.lit(0)) + _PRIOR_MISSES
-        return lookup(rows, records, "user_id", "left").withColumn("past_odds", F.ln(orders / misses))
+        with_record = lookup(rows, records, "user_id", "left")
+        return with_record.withColumn("past_odds", F.ln(orders / misses))
 
     # A training session must not see its own outcome in its user's record.
     own_order = F.col("ordered").cast("int")
@@ -77,7 +78,7 @@ def _openings(visits: DataFrame, users: DataFrame, seconds: int, flow: PageFlow)
     )
     flow_place = F.array_position(F.lit(list(flow.order)).cast("array<bigint>"), F.col("page_id"))
     openings = (
-        salted_join(timed, undecided, "session_id", spread="second")
+        salted_join(timed, undecided, "session_id")
         .where(second <= opening_end)
         .groupBy("session_id", "start", "first_order")
         .agg(

@@ -18,7 +18,7 @@ from shoptrail.storage import materialize
 _WHOLE_SHOP = "all"
 # The shop's shelf draws a user as much as this many clicks in a category.
 _SHOP_PULL = 1.0
-# Places on a shelf are listed in runs of this many, so a user who saw all of it needs no huge array.
+# Places are listed in runs of this many, so a user who saw a whole shelf needs no huge array.
 _PLACES_PER_RUN = 1000
 
 
@@ -52,7 +52,7 @@ def _shelves(clicks: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("users"))
         .groupBy("product_id")
         .agg(home.alias("home"), F.sum("users").alias("users"))
-        .select("product_id", "users", F.explode(F.array("home", F.lit(_WHOLE_SHOP))).alias("shelf"))
+        .withColumn("shelf", F.explode(F.array("home", F.lit(_WHOLE_SHOP))))
     )
     totals = products.groupBy("shelf").agg(F.sum("users").alias("total"))
     return lookup(number_rows(products, "shelf", "users", "product_id"), totals, "shelf").select(

@@ -40,7 +40,7 @@ def _axes(clicks: DataFrame) -> DataFrame:
 
 
 def _profiles(clicks: DataFrame, axes: DataFrame, min_clicks: int) -> DataFrame:
-    """Each user's ``profile``: an array of axis and share, no longer than the list of categories."""
+    """Each user's ``profile``: an array of axis and share, with one entry per category."""
 
     def as_share(entry: Column) -> Column:
         share = entry["clicks"] / F.col("click_count")

@@ -12,22 +12,24 @@ SALTS_PER_PARTITION = 4
 MAX_FILTER_VALUES = 100
 
 
-def salted_join(
-    facts: DataFrame, table: DataFrame, key: str, spread: str, how: str = "inner"
-) -> DataFrame:
+def salted_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join the rows of a log to a lookup ``table``; ``how`` is inner or one of the left joins.
 
-    While the table is small, Spark broadcasts it. Beyond that, the hot keys of ``facts`` are found
-    first, at most ``1 / HOT_SHARE`` of them. Their rows are dealt out over all tasks by the column
-    ``spread``, and only their rows of the table are copied. The sample steers nothing but that.
+    While the table is small, Spark broadcasts it. Beyond that, a sample names the hot keys of
+    ``facts``, at most ``1 / HOT_SHARE`` of them. Their rows are dealt out over all tasks, and only
+    their rows of the table are copied. The result does not depend on the sample.
+
+    The salt is a row's input partition. That parts even identical rows, and unlike a random number
+    it comes out the same when a lost partition is computed again.
     """
     if _is_broadcast(table):
         return facts.join(table, key, how)
     sample = facts.select(key).sample(SAMPLE_FRACTION, seed=0)
-    is_hot = F.col(key).isin(sample.stat.freqItems([key], HOT_SHARE).first()[0])
+    hot_keys = sample.stat.freqItems([key], HOT_SHARE).first()[0]
+    is_hot = F.col(key).isin(hot_keys) | F.col(key).isNull()
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(is_hot, SALTS_PER_PARTITION * partitions).otherwise(1)
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(spread), salts))
+    dealt = facts.withColumn("_salt", F.spark_partition_id() % salts)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 

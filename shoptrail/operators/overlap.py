@@ -60,8 +60,9 @@ def _shared_groups(members: DataFrame, min_weight: int) -> DataFrame:
     """As :func:`shared_groups`, but two ``settled`` members of a group do not meet in it."""
     in_large = members.where(F.col("size") > SMALL_GROUP)
     largest = top_per_group(in_large, ["item"], [F.desc("size"), "group"], min_weight - 1)
+    by_size = Window.partitionBy("item").orderBy("rank")
     set_aside = (
-        largest.withColumn("spent", F.sum("weight").over(Window.partitionBy("item").orderBy("rank")))
+        largest.withColumn("spent", F.sum("weight").over(by_size))
         .where(F.col("spent") < min_weight)
         .select("item", "group")
     )

@@ -135,13 +135,19 @@ def _solve_by_bounds(moves: DataFrame, nodes: DataFrame, tolerance: float) -> Da
         worth = F.coalesce(bound, F.col("is_goal").cast("double"))
         return (F.sum(F.col("weight") * worth) / F.sum("weight")).alias(bound)
 
+    # Staying on a node only delays the outcome, and would slow the iteration down.
+    leaving = moves.where(~F.col("source").eqNullSafe(F.col("target")))
     low, high = F.col("low"), F.col("high")
     bounds = nodes.select("node", F.lit(0.0).alias("low"), F.lit(1.0).alias("high"))
     hopeful_before = None
     while True:
-        onward = moves.join(bounds.withColumnRenamed("node", "target"), "target", "left")
-        by_node = onward.groupBy(F.col("source").alias("node"))
-        bounds = materialize(by_node.agg(mean_worth("low"), mean_worth("high")), "bounds")
+        for _ in range(STEPS_PER_SWEEP):
+            bounds = (
+                lookup(leaving, bounds.withColumnRenamed("node", "target"), "target", "left")
+                .groupBy(F.col("source").alias("node"))
+                .agg(mean_worth("low"), mean_worth("high"))
+            )
+        bounds = materialize(bounds, "bounds")
         hopeful, loose = bounds.agg(
             F.count_if(low > 0), F.count_if((low > 0) & (high - low > tolerance * low))
         ).first()

@@ -1,9 +1,12 @@
 """Batch reports on ad clicks, as :func:`shoptrail.sources.ad_log.ad_clicks` gives them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import age_band
+from shoptrail.functions.sketches import bitmap_bit, bitmap_word
 from shoptrail.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, day_text, period
 from shoptrail.operators.joins import lookup, salted_join
 from shoptrail.operators.overlap import linked_components
@@ -14,6 +17,7 @@ from shoptrail.storage import materialize
 
 # The clicks that one user may make on one ad in one day.
 DAILY_CLICK_LIMIT = 100
+CANDIDATE_LIMITS = (5, 10, 20, 50, 100, 200, 500)
 # Each band holds the delays below its bound that no earlier band holds.
 DELAY_BANDS = {
     "early": 0,
@@ -24,19 +28,18 @@ DELAY_BANDS = {
 }
 
 
-def drop_blocked(rows: DataFrame, blocked: DataFrame, spread: str = "ts") -> DataFrame:
+def drop_blocked(rows: DataFrame, blocked: DataFrame) -> DataFrame:
     """The rows whose ``user_id`` is not on the blacklist, by exact text.
 
-    The list grows with the shop, so it is broadcast only while it is small. After that, the rows
-    of a very busy user are dealt out by the column ``spread``.
+    The list grows with the shop, so it is broadcast only while it is small.
     """
-    return salted_join(rows, blocked, "user_id", spread, "left_anti").select(*rows.columns)
+    return salted_join(rows, blocked, "user_id", "left_anti").select(*rows.columns)
 
 
-def mark_blocked(rows: DataFrame, blocked: DataFrame) -> DataFrame:
-    """All rows, with ``is_listed``: whether their ``user_id`` is on the blacklist."""
+def mark_blocked(counts: DataFrame, blocked: DataFrame) -> DataFrame:
+    """Counts per user, with ``is_listed``: whether their ``user_id`` is on the blacklist."""
     listed = blocked.select("user_id").distinct().withColumn("is_listed", F.lit(True))
-    return lookup(rows, listed, "user_id", "left").fillna({"is_listed": False})
+    return lookup(counts, listed, "user_id", "left").fillna({"is_listed": False})
 
 
 def audience_profile(clicks: DataFrame, users: DataFrame) -> DataFrame:
@@ -72,6 +75,60 @@ def blacklist_impact(
     )
 
 
+def limit_sweep(
+    clicks: DataFrame, blocked: DataFrame, limits: Sequence[int] = CANDIDATE_LIMITS
+) -> DataFrame:
+    """For each candidate daily limit, the listed and the other users who exceed it.
+
+    ``listed_share`` is the part of all listed users with a click that the limit would have found.
+    """
+    peaks = (
+        clicks.groupBy("day", "user_id", "ad_id")
+        .count()
+        .groupBy("user_id")
+        .agg(F.max("count").alias("peak"))
+    )
+    is_listed = F.col("is_listed")
+
+    def outcome(limit: int) -> Column:
+        exceeds = F.col("peak") > limit
+        found = F.count_if(exceeds & is_listed)
+        return F.struct(
+            F.lit(limit).alias("daily_limit"),
+            found.alias("listed_users"),
+            F.count_if(exceeds & ~is_listed).alias("other_users"),
+            F.try_divide(found, F.count_if(is_listed)).alias("listed_share"),
+        )
+
+    outcomes = mark_blocked(peaks, blocked).agg(F.array(*map(outcome, limits)).alias("outcomes"))
+    return outcomes.select(F.inline("outcomes"))
+
+
+def delivery_audit(records: DataFrame) -> DataFrame:
+    """Per shard of the raw log: its span of offsets, and the records repeated or missing in it.
+
+    Offsets are gathered in bitmaps, so that one row in 64 is shuffled.
+    """
+    first, last, different = F.min("first"), F.max("last"), F.sum(F.bit_count("bits"))
+    return (
+        records.groupBy("log_shard", bitmap_word("log_offset"))
+        .agg(
+            F.min("log_offset").alias("first"),
+            F.max("log_offset").alias("last"),
+            F.bit_or(bitmap_bit("log_offset")).alias("bits"),
+            F.count("*").alias("deliveries"),
+        )
+        .groupBy("log_shard")
+        .agg(
+            first.alias("first_offset"),
+            last.alias("last_offset"),
+            different.alias("record_count"),
+            (F.sum("deliveries") - different).alias("repeat_count"),
+            (last - first + 1 - different).alias("missing_count"),
+        )
+    )
+
+
 def order_attribution(clicks: DataFrame, visits: DataFrame, lookback_ms: int = DAY_MS) -> DataFrame:
     """Per ad, its clicks and the orders and buyers for which it was the last ad clicked."""
     clicks = materialize(clicks.select("user_id", F.col("ts").alias("time"), "ad_id"), "clicks")

@@ -18,7 +18,9 @@ def area_traffic(visits: DataFrame, cities: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("actions"), F.count("pay_product_ids").alias("payments"))
     )
     level = (
-        F.when(F.grouping("date") == 1, "all").when(F.grouping("area") == 1, "day").otherwise("area")
+        F.when(F.grouping("date") == 1, "all")
+        .when(F.grouping("area") == 1, "day")
+        .otherwise("area")
     )
     counts = {
         "action_count": F.sum("actions"),

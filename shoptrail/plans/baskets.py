@@ -32,7 +32,7 @@ def weighted_baskets(visits: DataFrame, id_list: str) -> DataFrame:
 
 
 def bought_together(visits: DataFrame, n: int = 5, min_baskets: int = 2) -> DataFrame:
-    """For each product, the ``n`` others that share most baskets with it, with confidence and lift."""
+    """For each product, the ``n`` that share most baskets with it, with confidence and lift."""
     baskets = materialize(weighted_baskets(visits, "order_product_ids"), "baskets")
     members = _memberships(baskets, fingerprint("items"))
     pairs = (
@@ -60,7 +60,7 @@ def bought_together(visits: DataFrame, n: int = 5, min_baskets: int = 2) -> Data
 
 
 def copurchase_groups(visits: DataFrame, min_sessions: int = 3) -> DataFrame:
-    """Groups of products connected by links: being ordered together in ``min_sessions`` sessions."""
+    """Connected groups of products. Two are linked by joint orders in ``min_sessions``."""
     orders = (
         visits.where(F.col("order_product_ids").contains(","))
         .select(item_set("order_product_ids").alias("items"), "session_id")

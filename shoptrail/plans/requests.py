@@ -73,7 +73,7 @@ def request_conversion(requests: DataFrame, visits: DataFrame, users: DataFrame)
         group = group.bounds_only()
         by = ["condition_id"]
         on_flow = group.mark(visits, lambda wanted: wanted.visit_filter() & wanted.flow.has_page())
-        joined = salted_join(on_flow, group.accounts(users), "user_id", spread="action_time")
+        joined = salted_join(on_flow, group.accounts(users), "user_id")
         stops = page_stops(group.expand(joined), by)
         return (
             step_counts(page_moves(stops, by), by)
@@ -108,7 +108,9 @@ class _RequestGroup:
     def expand(self, joined: DataFrame) -> DataFrame:
         """Marked rows with their accounts, once for each ``condition_id`` that both meet."""
         met = F.col("mask").bitwiseAND(F.col("account_mask"))
-        ids = [F.when(F.getbit(met, F.lit(bit)) == 1, key) for bit, key in enumerate(self.conditions)]
+        ids = [
+            F.when(F.getbit(met, F.lit(bit)) == 1, key) for bit, key in enumerate(self.conditions)
+        ]
         expanded = joined.withColumn("condition_id", F.explode(F.array(*ids).cast("array<bigint>")))
         return expanded.where(F.col("condition_id").isNotNull())
 

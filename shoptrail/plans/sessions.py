@@ -88,7 +88,11 @@ def visits_by_inactivity(visits: DataFrame, longest_pause: int = 1800) -> DataFr
     spans = (
         timed_visits(visits.where(F.col("user_id").isNotNull()))
         .groupBy("user_id", "session_id", period(F.col("second"), longest_pause).alias("period"))
-        .agg(F.min("second").alias("start"), F.max("second").alias("end"), F.count("*").alias("rows"))
+        .agg(
+            F.min("second").alias("start"),
+            F.max("second").alias("end"),
+            F.count("*").alias("rows"),
+        )
     )
     return (
         assign_sessions(spans, "user_id", longest_pause)

@@ -16,7 +16,7 @@ def filter_visits(visits: DataFrame, users: DataFrame, condition: Condition) ->
     """
     selected = visits.where(condition.visit_filter())
     accounts = users.where(condition.user_filter()).select("user_id")
-    return salted_join(selected, accounts, "user_id", spread="action_time").select(*visits.columns)
+    return salted_join(selected, accounts, "user_id").select(*visits.columns)
 
 
 def timed_visits(visits: DataFrame) -> DataFrame:

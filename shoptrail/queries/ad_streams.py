@@ -49,6 +49,11 @@ def ad_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.read()
 
 
+def ad_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The malformed records with their raw line and the reason, for whoever sends them."""
+    return _report(spark, data_dir, Quarantine).drop("arrival_time")
+
+
 def ad_blacklist_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clicks of the users who are not on the blacklist."""
     return _report(spark, data_dir, AdmittedClicks)

@@ -20,6 +20,17 @@ def ad_blacklist_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.blacklist_impact(ad_clicks(tables.ad_log), tables.blocked_users)
 
 
+def ad_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom daily limits from 5 to 500 clicks would block, to choose one by."""
+    tables = Tables(spark, data_dir)
+    return ads.limit_sweep(ad_clicks(tables.ad_log), tables.blocked_users)
+
+
+def ad_log_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shard of the topic, the records that were delivered again or never."""
+    return ads.delivery_audit(Tables(spark, data_dir).ad_log)
+
+
 def ad_order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ad, the orders for which it was the last ad clicked in the 24 hours before."""
     tables = Tables(spark, data_dir)

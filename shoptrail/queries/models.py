@@ -18,7 +18,7 @@ FIRST_HELD_OUT_DAY = "2019-07-29"
 def session_order_model(
     spark: SparkSession, data_dir: str, first_day: str = FIRST_HELD_OUT_DAY
 ) -> DataFrame:
-    """For the sessions from ``first_day`` on, the chance of an order, told from the first minute."""
+    """The chance of an order in each session from ``first_day`` on, told from its first minute."""
     tables = Tables(spark, data_dir)
     return order_propensity(tables.visits, tables.users, first_day)
 

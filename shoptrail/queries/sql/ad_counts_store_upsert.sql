@@ -1,9 +1,13 @@
 WITH loaded AS (
-    SELECT
-        *,
-        CASE WHEN arrival_ms < epoch_ms(TIMESTAMP '2019-07-25 12:00:00') THEN 1 ELSE 2 END AS load_id
+    SELECT *, if(arrival_ms < epoch_ms(TIMESTAMP '2019-07-25 12:00:00'), 1, 2) AS load_id
     FROM ad_clicks
 )
-SELECT day, area, ad_id, count(*) AS click_count, min(load_id) AS first_load, max(load_id) AS last_load
+SELECT
+    day,
+    area,
+    ad_id,
+    count(*) AS click_count,
+    min(load_id) AS first_load,
+    max(load_id) AS last_load
 FROM loaded
 GROUP BY ALL

@@ -13,7 +13,8 @@ ranked AS (
     SELECT
         *,
         row_number() OVER (
-            PARTITION BY date ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id
+            PARTITION BY date
+            ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id
         )::INT AS rank
     FROM counts
 )

@@ -1,11 +1,8 @@
 WITH contents AS (
-    SELECT basket, unnest(list_distinct(regexp_extract_all(order_product_ids, '[^,]+'))) AS item
-    FROM (
-        SELECT order_product_ids, row_number() OVER (ORDER BY session_id, action_time, order_product_ids) AS basket
-        FROM user_visit_action
-        WHERE order_product_ids IS NOT NULL
-        GROUP BY session_id, action_time, order_product_ids
-    )
+    SELECT DISTINCT
+        [session_id, action_time, order_product_ids] AS basket,
+        unnest(regexp_extract_all(order_product_ids, '[^,]+')) AS item
+    FROM user_visit_action
 ),
 holding AS (SELECT item, count(*) AS baskets FROM contents GROUP BY ALL),
 pairs AS (

@@ -2,7 +2,8 @@ WITH moments AS (
     SELECT
         user_id,
         moment,
-        coalesce(moment - lag(moment) OVER (PARTITION BY user_id ORDER BY moment) > 1800, true) AS opens
+        coalesce(moment - lag(moment) OVER (PARTITION BY user_id ORDER BY moment) > 1800, true)
+            AS opens
     FROM (SELECT DISTINCT user_id, moment FROM timed_visits)
 ),
 numbered AS (

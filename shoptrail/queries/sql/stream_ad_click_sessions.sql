@@ -9,6 +9,11 @@ started AS (
     SELECT *, max(ts) FILTER (opens) OVER (PARTITION BY user_id ORDER BY ts) AS start_ts
     FROM moments
 )
-SELECT user_id, start_ts, max(ts) AS end_ts, count(*) AS click_count, count(DISTINCT ad_id) AS ad_count
+SELECT
+    user_id,
+    start_ts,
+    max(ts) AS end_ts,
+    count(*) AS click_count,
+    count(DISTINCT ad_id) AS ad_count
 FROM unlisted_clicks JOIN started USING (user_id, ts)
 GROUP BY ALL

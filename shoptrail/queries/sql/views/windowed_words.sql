@@ -1,5 +1,8 @@
--- Every word with the starts of its three latest 4-second steps, and its age at each in microseconds.
-SELECT word, strftime(make_timestamp(start), '%Y-%m-%d %H:%M:%S') AS window_start, arrival - start AS age
+-- Every word with the starts of its three latest 4-second steps, and its microseconds since each.
+SELECT
+    word,
+    strftime(make_timestamp(start), '%Y-%m-%d %H:%M:%S') AS window_start,
+    arrival - start AS age
 FROM (
     SELECT word, arrival, (arrival // 4000000 - unnest([0, 1, 2])) * 4000000 AS start
     FROM (

@@ -17,7 +17,9 @@ WITH tallies AS (
         count(*) FILTER (
             NOT list_bool_and([
                 regexp_full_match(ids, '[0-9]+(,[0-9]+)*')
-                FOR ids IN [order_category_ids, order_product_ids, pay_category_ids, pay_product_ids]
+                FOR ids IN [
+                    order_category_ids, order_product_ids, pay_category_ids, pay_product_ids
+                ]
             ])
         ) AS bad_list,
         count(*) FILTER (

@@ -128,7 +128,10 @@ class Reach:
             self._days.read()
             .withColumn("day", F.explode(F.array("day", F.lit("all"))))
             .groupBy("ad_id", "day")
-            .agg(F.sum("click_count").alias("click_count"), distinct_estimate("users").alias("reach"))
+            .agg(
+                F.sum("click_count").alias("click_count"),
+                distinct_estimate("users").alias("reach"),
+            )
         )
 
 

@@ -44,7 +44,8 @@ class DoubleClicks:
         measures = {"click_count": F.lit(1), "first_ts": ts, "last_ts": ts}
         clicks = batch.clicks.withColumns({"period": period(ts, self._gap_ms), **measures})
         self._periods.add(clicks, batch.id)
-        nearby = _adjacent_periods(self._periods.batch(batch.id), ["user_id", "ad_id"], self._gap_ms)
+        new = self._periods.batch(batch.id)
+        nearby = _adjacent_periods(new, ["user_id", "ad_id"], self._gap_ms)
         before = self._tally(self._periods.earlier(batch.id, nearby))
         after = self._tally(self._periods.touched(batch.id, nearby))
         self._totals.revise(before, after, batch.id)
@@ -165,7 +166,9 @@ class ClickSessions:
             own_days = F.sequence(period(start, DAY_MS), period(end, DAY_MS))
             if days := few_values(spans, F.explode(own_days)):
                 stored = stored.where(any_of(near(d * DAY_MS, (d + 1) * DAY_MS) for d in days))
-            active = spans.groupBy("user_id").agg(F.min(start).alias("from"), F.max(end).alias("to"))
+            active = spans.groupBy("user_id").agg(
+                F.min(start).alias("from"), F.max(end).alias("to")
+            )
             return lookup(stored, active, "user_id").where(near(F.col("from"), F.col("to")))
 
         return self._sessions.read(before=batch_id, select=select)

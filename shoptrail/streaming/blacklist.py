@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.times import SECOND_MS, day_text, period, second_text
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import lookup, salted_join
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.plans.ads import DAILY_CLICK_LIMIT, drop_blocked, mark_blocked
 from shoptrail.sinks.batch_tables import BatchTable, CounterTable, MergeTable, UpsertTable
@@ -91,9 +91,9 @@ class DailyLimit(Blacklist):
 
     def counters(self) -> DataFrame:
         """The counters of the users who are not on the kept list, and which are over the limit."""
-        return drop_blocked(self._counters.read(), self.listed(), spread="ad_id").select(
-            *_COUNTER, "click_count", (F.col("click_count") > self._limit).alias("over_limit")
-        )
+        over_limit = (F.col("click_count") > self._limit).alias("over_limit")
+        unlisted = self._counters.read().join(self.listed(), "user_id", "left_anti")
+        return unlisted.select(*_COUNTER, "click_count", over_limit)
 
     def _catch(self, batch_id: int) -> None:
         exceeded = self._counters.batch(batch_id).where(F.col("click_count") > self._limit)
@@ -131,23 +131,23 @@ class FeedbackBlacklist(Blacklist):
 
     def admit(self, clicks: DataFrame, batch_id: int) -> DataFrame:
         slot_end = (period(F.col("arrival_ms"), self._slot_ms) + 1) * self._slot_ms
-        slotted = mark_blocked(clicks, self.listed()).withColumn("slot_end", slot_end)
-        self._slots.count(slotted, batch_id)
+        slotted, listed = clicks.withColumn("slot_end", slot_end), self.listed()
+        counts = slotted.groupBy(*_COUNTER, "slot_end").agg(F.count("*").alias("click_count"))
+        self._slots.add(mark_blocked(counts, listed), batch_id)
         self._caught.add(self._slots_over_limit(batch_id), batch_id)
-        return self._with_verdict(slotted).where("is_kept").select(*clicks.columns)
+        marked = salted_join(drop_blocked(slotted, listed), self._caught.read(), "user_id", "left")
+        return marked.where(_before_block()).select(*clicks.columns)
 
     def read(self) -> DataFrame:
         """Per user, the clicks kept and dropped, and since when the job has blocked them."""
-
-        def total(kept: bool) -> Column:
-            return F.sum(F.when(F.col("is_kept") == kept, F.col("click_count")).otherwise(0))
-
+        clicks = F.col("click_count")
+        kept = F.when(_before_block() & ~F.col("is_listed"), clicks).otherwise(0)
         return (
-            self._with_verdict(self._slots.read())
+            lookup(self._slots.read(), self._caught.read(), "user_id", "left")
             .groupBy("user_id")
             .agg(
-                total(kept=True).alias("kept_count"),
-                total(kept=False).alias("dropped_count"),
+                F.sum(kept).alias("kept_count"),
+                F.sum(clicks - kept).alias("dropped_count"),
                 second_text(F.min("blocked_from")).alias("blocked_from"),
             )
         )
@@ -166,7 +166,6 @@ class FeedbackBlacklist(Blacklist):
             .select("user_id", F.col("slot_end").alias("blocked_from"))
         )
 
-    def _with_verdict(self, slotted: DataFrame) -> DataFrame:
-        in_time = F.coalesce(F.col("slot_end") <= F.col("blocked_from"), F.lit(True))
-        with_block = lookup(slotted, self._caught.read(), "user_id", "left")
-        return with_block.withColumn("is_kept", in_time & ~F.col("is_listed"))
+
+def _before_block() -> Column:
+    return F.col("blocked_from").isNull() | (F.col("slot_end") <= F.col("blocked_from"))

@@ -33,7 +33,8 @@ def start_stream(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch and its number to ``on_batch``. The last may come again on restart."""
-    return _start(stream.writeStream.foreachBatch(on_batch).outputMode(output_mode), folder, interval)
+    writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
+    return _start(writer, folder, interval)
 
 
 def start_aggregation(

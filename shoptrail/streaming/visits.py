@@ -97,7 +97,10 @@ class DailyConversion:
             "date string, session_id string, action_time string, page_id bigint, views bigint",
         )
         self._totals = CounterTable(
-            folder / "flow_totals", "date string, from_page bigint", "view_count", "transition_count"
+            folder / "flow_totals",
+            "date string, from_page bigint",
+            "view_count",
+            "transition_count",
         )
 
     def start(self, visits: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -76,4 +76,5 @@ def test_a_caught_user_keeps_the_slot_and_loses_all_later_clicks(folder, listed)
         blacklist.read(),
         [("ann", 4, 2, "2019-07-22 12:00:04"), ("bea", 1, 0, None), ("7", 0, 1, None)],
     )
-    assert sorted(row.ts - NOON for row in kept.read().collect()) == [0, 2_000, 2_001, 3_999, DAY_MS]
+    passed_on = sorted(row.ts - NOON for row in kept.read().collect())
+    assert passed_on == [0, 2_000, 2_001, 3_999, DAY_MS]

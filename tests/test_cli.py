@@ -21,8 +21,14 @@ def run(spark):
 def test_load_the_warehouse_and_publish_reports_to_a_database(spark, run, awkward_data, tmp_path):
     warehouse = f"shop_{uuid.uuid4().hex}"
     url = f"jdbc:derby:memory:{warehouse};create=true"
-    bounds = {"start_date": "2019-07-15", "end_date": "2019-07-29", "start_age": "20", "end_age": 50}
-    (tmp_path / "request.json").write_text(json.dumps({**bounds, "target_page_flow": "2,3"}))
+    request = {
+        "start_date": "2019-07-15",
+        "end_date": "2019-07-29",
+        "start_age": "20",
+        "end_age": 50,
+        "target_page_flow": "2,3",
+    }
+    (tmp_path / "request.json").write_text(json.dumps(request))
 
     run(f"load --data {awkward_data} --database {warehouse} --location {tmp_path}/warehouse")
     run(
@@ -30,9 +36,11 @@ def test_load_the_warehouse_and_publish_reports_to_a_database(spark, run, awkwar
         "--session-kinds order pay --tables hot buyers steps products"
     )
 
-    published = DatabaseTables(spark, url).read
-    assert_as_defined(published("hot").drop("task_id"), "category_top10", awkward_data)
-    assert_as_defined(published("buyers").drop("task_id"), "hot_category_buyer_sessions", awkward_data)
+    def published(name):
+        return DatabaseTables(spark, url).read(name).drop("task_id")
+
+    assert_as_defined(published("hot"), "category_top10", awkward_data)
+    assert_as_defined(published("buyers"), "hot_category_buyer_sessions", awkward_data)
     assert_as_defined(published("products"), "area_product_top3", awkward_data)
     assert_rows(published("steps").select("flow"), [("2->3",)])
 

@@ -23,7 +23,8 @@ def publish(folder):
             entries.setdefault(store_key, {})[field] = content
         return entries
 
-    with running(start_dashboard(feed.stream(), Blacklist(listed), store, folder, "0 seconds")) as job:
+    job = start_dashboard(feed.stream(), Blacklist(listed), store, folder, interval="0 seconds")
+    with running(job):
         yield send
 
 

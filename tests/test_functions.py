@@ -46,7 +46,9 @@ def test_only_real_times_written_exactly_have_epoch_seconds(spark):
     # The first of these falls into the hour that the session's zone skips in spring.
     texts = near_misses("2019-03-10 02:30:59") | near_misses("1969-12-31 23:59:59")
     moments = {written: parsed(written, r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d") for written in texts}
-    found = results(spark, "string", texts, lambda t: F.when(times.is_time(t), times.epoch_seconds(t)))
+    found = results(
+        spark, "string", texts, lambda time: F.when(times.is_time(time), times.epoch_seconds(time))
+    )
     assert found == {
         written: moment and moment.replace(tzinfo=UTC).timestamp()
         for written, moment in moments.items()

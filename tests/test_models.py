@@ -131,7 +131,8 @@ def test_held_out_users_are_scored_without_their_labels(spark, awkward_data, tmp
     tables = awkward_tables()
     tables["blocked_users"] += [{"user_id": "32"}, {"user_id": "11"}]
     relabelled = models.ad_fraud_model(spark, write_tables(tmp_path, **tables))
-    before, after = (dict(rows.select("user_id", "score").collect()) for rows in (scored, relabelled))
+    before = dict(scored.select("user_id", "score").collect())
+    after = dict(relabelled.select("user_id", "score").collect())
     assert after == pytest.approx(before, abs=1e-6)
     assert all(0 <= score <= 1 for score in before.values())
 
@@ -155,7 +156,8 @@ def test_an_account_that_hops_between_cities_stands_out(spark, tmp_path):
 
 
 def test_the_forecast_beats_a_flat_one(spark, large_data):
-    hours = f"SELECT area, (arrival_ms - {day_start_ms('2019-07-22')}) // {HOUR_MS} FROM unlisted_clicks"
+    start = day_start_ms("2019-07-22")
+    hours = f"SELECT area, (arrival_ms - {start}) // {HOUR_MS} FROM unlisted_clicks"
     clicks = Counter(fetch(large_data, hours))
     learned = Counter(area for area, hour in clicks.elements() if hour < 120)
 

@@ -59,7 +59,7 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     facts = frame(spark, EVENTS, [*events(3_000), (None, 0, 1), ("a", None, 1)])
     table = frame(spark, "key string, label int", [("a", 1), ("a", 2), ("b", 3), (None, 4)])
     expected = facts.join(table, "key", how).collect()
-    assert_rows(salted_join(facts, table, "key", "time", how), expected)
+    assert_rows(salted_join(facts, table, "key", how), expected)
 
 
 def test_few_values_gives_up_beyond_its_bound(spark):
@@ -106,8 +106,8 @@ def test_next_values_do_not_depend_on_the_blocks(spark, block):
         for key, own in by_key(rows).items()
         for row, following in zip_longest(own, own[1:])
     ]
-    blocks = period(F.col("time"), block)
-    found = sequences.with_next(frame(spark, EVENTS, rows), ["key"], ["time", "value"], blocks, "value")
+    table, blocks = frame(spark, EVENTS, rows), period(F.col("time"), block)
+    found = sequences.with_next(table, ["key"], ["time", "value"], blocks, "value")
     assert_rows(found, expected)
 
 
@@ -117,8 +117,8 @@ def test_funnel_depth(spark, steps):
     depths = Counter()
     for key, _, value in sorted(set(rows)):
         depths[key] += steps[depths[key] : depths[key] + 1] == (value,)
-    blocks = period(F.col("time"), 40)
-    found = sequences.funnel_depth(frame(spark, EVENTS, rows), "key", "time", blocks, "value", steps)
+    table, blocks = frame(spark, EVENTS, rows), period(F.col("time"), 40)
+    found = sequences.funnel_depth(table, "key", "time", blocks, "value", steps)
     assert_rows(found, depths.items())
 
 
@@ -172,7 +172,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
 
 def test_frequent_itemsets(spark):
     random = Random(0)
-    baskets = Counter(tuple(sorted(random.sample("abcdefgh", random.randint(1, 6)))) for _ in range(80))
+    drawn = [random.sample("abcdefgh", random.randint(1, 6)) for _ in range(80)]
+    baskets = Counter(tuple(sorted(items)) for items in drawn)
     weights = Counter(
         itemset
         for items in baskets.elements()
@@ -207,7 +208,8 @@ def test_heavy_pairs_come_with_all_their_groups(spark, min_weight):
     for item, other, group, weight in sorted(rows):
         found[item, other].append((group, weight))
     assert found == {pair: shared[pair] for pair in found}
-    assert all(sum(weight for _, weight in shared[pair]) < min_weight for pair in shared.keys() - found)
+    for pair in shared.keys() - found:
+        assert sum(weight for _, weight in shared[pair]) < min_weight
 
 
 def test_a_group_of_everyone_yields_no_pairs(spark):
@@ -245,8 +247,9 @@ def test_page_rank_with_a_hub_in_several_lanes(spark, monkeypatch):
 
 @pytest.mark.parametrize("direct_limit", [0, 100], ids=["iterated", "solved"])
 def test_goal_probability(spark, direct_limit):
-    onward = [(1, 1, False, 40), (1, 2, False, 1), (2, 1, False, 1), (3, 4, False, 1), (4, 3, False, 1)]
-    ending = [(1, None, False, 3), (2, None, True, 3), (4, None, False, 1)]
-    moves = frame(spark, "source bigint, target bigint, is_goal boolean, weight bigint", onward + ending)
+    hopeful = [(1, 1, False, 40), (1, 2, False, 1), (2, 1, False, 1), (2, None, True, 3)]
+    hopeless = [(1, 3, False, 3), (3, 4, False, 1), (4, 3, False, 1), (4, None, False, 1)]
+    schema = "source bigint, target bigint, is_goal boolean, weight bigint"
+    moves = frame(spark, schema, hopeful + hopeless)
     found = random_walks.goal_probability(moves, 1e-3, direct_limit).drop("weight")
     assert dict(found.collect()) == pytest.approx({1: 0.2, 2: 0.8, 3: 0, 4: 0}, rel=1e-3, abs=0)

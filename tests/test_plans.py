@@ -46,7 +46,8 @@ def skewed(spark, configure, no_broadcast):
     configure("spark.sql.shuffle.partitions", "32")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     user = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5_000)
-    return spark.range(ROWS).select(user.alias("user_id"), F.col("id").alias("action_time"))
+    rows = spark.range(0, ROWS, numPartitions=32)
+    return rows.select(user.alias("user_id"), F.col("id").alias("action_time"))
 
 
 def largest_share(rows):
@@ -72,7 +73,7 @@ def test_top_lists_are_cut_before_their_shuffle(reports, plan_of):
         assert re.search(r"WindowGroupLimit\n.*\nArguments: .*Partial", plan_of(reports[name]))
 
 
-def test_a_log_that_is_stored_by_day_is_read_only_for_the_days_asked(spark, folder, awkward_data, plan_of):
+def test_only_the_folders_of_the_days_asked_for_are_read(spark, folder, awkward_data, plan_of):
     tables, log = Tables(spark, awkward_data), DailyVisitLog(folder)
     log.load(tables.visits, "history")
     plan = plan_of(filter_visits(log.read(), tables.users, STANDARD_CONDITION))
@@ -80,7 +81,8 @@ def test_a_log_that_is_stored_by_day_is_read_only_for_the_days_asked(spark, fold
 
 
 def test_a_hot_account_is_joined_in_many_tasks(spark, skewed):
-    assert largest_share(filter_visits(skewed, spark.range(5_000).toDF("user_id"), Condition())) < 0.1
+    users = spark.range(5_000).toDF("user_id")
+    assert largest_share(filter_visits(skewed, users, Condition())) < 0.1
 
 
 def test_a_hot_sequence_is_ordered_in_many_tasks(skewed):
@@ -92,5 +94,4 @@ def test_a_hot_sequence_is_ordered_in_many_tasks(skewed):
 def test_adaptive_execution_can_split_a_join_to_a_summary(skewed, configure):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = skewed.repartition(8)
-    assert largest_share(lookup(rows, rows.groupBy("user_id").count(), "user_id")) < 0.1
+    assert largest_share(lookup(skewed, skewed.groupBy("user_id").count(), "user_id")) < 0.1

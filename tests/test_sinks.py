@@ -135,4 +135,5 @@ def test_redis_gets_bulk_requests_over_one_connection_per_task(spark, tmp_path):
 
     (connection,) = tmp_path.iterdir()
     first, second = json.loads(connection.read_text())
-    assert sorted(first + second) == [["hdel", "k", "b"], ["hset", "k", "a", "1"], ["hset", "l", "a", "2"]]
+    expected = [["hdel", "k", "b"], ["hset", "k", "a", "1"], ["hset", "l", "a", "2"]]
+    assert sorted(first + second) == expected
