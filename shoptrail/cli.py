@@ -114,9 +114,10 @@ def _results(spark: SparkSession, args: Namespace) -> ResultTables:
 
 def _await_all(streams: Sequence[StreamingQuery]) -> None:
     """Wait until every stream has ended. If one fails, stop the others and raise its error."""
+    running = streams
     try:
-        while not all([stream.awaitTermination(timeout=1) for stream in streams]):
-            continue
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
     finally:
         for stream in streams:
             stream.stop()

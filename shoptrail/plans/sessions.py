@@ -8,6 +8,7 @@ from shoptrail.functions.sketches import bitmap_bit, bitmap_word
 from shoptrail.functions.times import SECOND_MS, day_text, period, second_text
 from shoptrail.operators.sequences import assign_sessions, match_latest
 from shoptrail.plans.visits import timed_visits
+from shoptrail.storage import materialize
 
 # Where the bands of a session's duration and of its number of actions start.
 LENGTH_BANDS = {"seconds": (0, 1, 10, 60, 300, 1800), "actions": (1, 2, 4, 10, 30)}
@@ -95,7 +96,7 @@ def visits_by_inactivity(visits: DataFrame, longest_pause: int = 1800) -> DataFr
         )
     )
     return (
-        assign_sessions(spans, "user_id", longest_pause)
+        assign_sessions(materialize(spans, "spans"), "user_id", longest_pause)
         .groupBy("user_id", F.col("session_number").alias("visit_number"))
         .agg(
             _written(F.min("start")).alias("start_time"),

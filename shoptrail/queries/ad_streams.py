@@ -51,7 +51,10 @@ def ad_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The malformed records with their raw line and the reason, for whoever sends them."""
-    return _report(spark, data_dir, Quarantine).drop("arrival_time")
+    records, _, folder = _job_inputs(spark, data_dir)
+    quarantine = Quarantine(folder)
+    start_ad_job(records, folder, [quarantine]).awaitTermination()
+    return quarantine.read().drop("arrival_time")
 
 
 def ad_blacklist_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,9 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let every micro-batch and every stream reuse the code that was generated for earlier ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 _RECOMMENDED_SETTINGS = {
     # Split a skewed join even where the step after it then needs a shuffle of its own.

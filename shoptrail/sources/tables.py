@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.sources import schemas
 from shoptrail.sources.schemas import TableSchema
+from shoptrail.storage import Folder
 
 # A backlog of files is worked off in micro-batches of this many bytes for each core.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
@@ -59,9 +60,12 @@ class Tables:
         return read_table(self.spark, self.path(schema), schema)
 
     def stream(self, schema: TableSchema) -> DataFrame:
-        check_stored(self.spark, self.path(schema), schema)
-        # A file stream refuses the path of a single file, but takes a pattern that matches one.
-        return stream_files(self.spark, f"{self.data_dir}/{{{schema.name}.parquet}}", schema)
+        path = self.path(schema)
+        check_stored(self.spark, path, schema)
+        if Folder(self.spark, path).is_file():
+            # A file stream refuses the path of a single file, but takes a pattern that matches one.
+            path = f"{self.data_dir}/{{{schema.name}.parquet}}"
+        return stream_files(self.spark, path, schema)
 
     @property
     def visits(self) -> DataFrame:

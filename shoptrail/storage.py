@@ -27,6 +27,10 @@ class Folder:
         file_system, path = hadoop_path(self)
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        file_system, path = hadoop_path(self)
+        return file_system.getFileStatus(path).isFile()
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist yet."""
         file_system, path = hadoop_path(self)

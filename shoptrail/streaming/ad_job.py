@@ -1,4 +1,4 @@
-"""The ad-click job: parse each micro-batch once, apply the blacklist, and feed the reports.
+"""The ad-click job: parse each micro-batch, apply the blacklist, and feed the reports.
 
 The work is done in ``foreachBatch``, because a stream-static join would not notice a change to the
 blacklist's files. The reports keep their totals in tables and not in Spark's state store. A click

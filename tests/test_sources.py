@@ -3,11 +3,13 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.sinks.batch_tables import BatchTable
 from shoptrail.sources.ad_log import ad_clicks, malformed_records, parse_records, stream_topic
 from shoptrail.sources.schemas import AD_LOG, TEXT_LINES, VISITS, SchemaError
-from shoptrail.sources.tables import read_table
+from shoptrail.sources.tables import Tables, read_table
 from shoptrail.sources.text import stream_socket
 from shoptrail.streaming.ad_records import TopicConsumer
+from shoptrail.streaming.runner import start_stream
 from tests.builders import NOON, click, frame, instant, record, table_of, visit
 from tests.comparing import assert_rows
 from tests.feeding import Feed, running
@@ -43,10 +45,14 @@ def test_all_faults_of_a_schema_are_named(spark, tmp_path):
         read_table(spark, f"{tmp_path}/visits", VISITS)
 
 
-def test_a_table_may_have_more_columns_and_be_stored_by_date(spark, tmp_path):
+def test_a_table_may_have_more_columns_and_be_stored_by_date(spark, folder):
     visits = table_of(spark, VISITS, [visit(), visit(second=86_400)])
-    visits.withColumn("note", F.lit(1)).write.partitionBy("date").parquet(f"{tmp_path}/visits")
-    assert_rows(read_table(spark, f"{tmp_path}/visits", VISITS), visits.collect())
+    tables, streamed = Tables(spark, folder.path), BatchTable(folder / "streamed", VISITS.ddl)
+    visits.withColumn("note", F.lit(1)).write.partitionBy("date").parquet(tables.path(VISITS))
+    start_stream(tables.stream(VISITS), streamed.add, folder, interval=None).awaitTermination()
+
+    assert_rows(tables.visits, visits.collect())
+    assert_rows(streamed.read(), visits.collect())
 
 
 def test_a_timestamp_without_a_zone_is_in_utc(spark, tmp_path):
