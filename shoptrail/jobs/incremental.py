@@ -3,43 +3,61 @@
 Loads are numbered consecutively. Applying a load a second time changes nothing.
 """
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import KIND_COUNTS, category_kind, count_kinds
 from shoptrail.functions.sketches import distinct_estimate, distinct_sketch
 from shoptrail.functions.times import is_day
-from shoptrail.sinks.batch_tables import MergeTable
+from shoptrail.sinks.batch_tables import Measures, MergeTable
 from shoptrail.sources.ad_log import ad_clicks
 from shoptrail.storage import Folder
 
 
-class AdTotals:
+class LoadedTable(ABC):
+    """A table into which the summary of each load is merged."""
+
+    def __init__(self, folder: Folder, schema: str, measures: Measures):
+        self._table = MergeTable(folder, schema, measures)
+
+    def apply(self, rows: DataFrame, load: int) -> None:
+        """Insert the load's new keys and update its known ones, unless it was applied before."""
+        if not self._table.has(load):
+            self._table.add(self._summarize(rows, load), load)
+
+    def read(self) -> DataFrame:
+        """The table after all loads so far."""
+        return self._table.read()
+
+    @abstractmethod
+    def _summarize(self, rows: DataFrame, load: int, /) -> DataFrame:
+        """The load in the columns of the table."""
+
+
+class AdTotals(LoadedTable):
     """The clicks per day, area and ad, with the first and last load that brought one."""
 
     def __init__(self, folder: Folder):
-        self._table = MergeTable(
+        super().__init__(
             folder / "ad_totals",
             "day string, area string, ad_id string, "
             "click_count bigint, first_load int, last_load int",
             {"click_count": F.sum, "first_load": F.min, "last_load": F.max},
-            cluster_by="day",
         )
 
-    def apply(self, records: DataFrame, load: int) -> None:
+    def _summarize(self, records: DataFrame, load: int) -> DataFrame:
         measures = {"click_count": F.lit(1), "first_load": F.lit(load), "last_load": F.lit(load)}
-        self._table.add(ad_clicks(records).withColumns(measures), load)
+        return ad_clicks(records).withColumns(measures)
 
-    def read(self) -> DataFrame:
-        return self._table.read()
 
-
-class UserProfiles:
+class UserProfiles(LoadedTable):
     """Each user's first and last time, actions of each kind, last city and last load."""
 
     def __init__(self, folder: Folder):
         counts = ["action_count", *KIND_COUNTS]
-        self._table = MergeTable(
+        super().__init__(
             folder / "user_profiles",
             "user_id bigint, first_time string, last_time string, "
             + "".join(f"{count} bigint, " for count in counts)
@@ -51,10 +69,10 @@ class UserProfiles:
             },
         )
 
-    def apply(self, visits: DataFrame, load: int) -> None:
+    def _summarize(self, visits: DataFrame, load: int) -> DataFrame:
         # The city keeps its time, since a later load may hold earlier actions.
         sighting = F.when(F.col("city_id").isNotNull(), F.struct("action_time", "city_id"))
-        profiles = (
+        return (
             visits.where(F.col("user_id").isNotNull())
             .withColumn("kind", category_kind())
             .groupBy("user_id")
@@ -64,39 +82,38 @@ class UserProfiles:
                 F.count("*").alias("action_count"),
                 *count_kinds(),
                 F.max(sighting).alias("last_city"),
+                F.lit(load).alias("last_load"),
             )
         )
-        self._table.add(profiles.withColumn("last_load", F.lit(load)), load)
 
     def read(self) -> DataFrame:
-        profiles = self._table.read().withColumn("last_city", F.col("last_city.city_id"))
+        profiles = super().read().withColumn("last_city", F.col("last_city.city_id"))
         return profiles.withColumnRenamed("last_city", "last_city_id")
 
 
-class ActiveUsers:
+class ActiveUsers(LoadedTable):
     """Estimated daily and weekly active users, from a stored sketch of at most 16 kB per day."""
 
     def __init__(self, folder: Folder):
-        self._days = MergeTable(
+        super().__init__(
             folder / "active_users",
             "date string, action_count bigint, users binary",
             {"action_count": F.sum, "users": F.hll_union_agg},
         )
 
-    def apply(self, visits: DataFrame, load: int) -> None:
-        days = (
+    def _summarize(self, visits: DataFrame, load: int) -> DataFrame:
+        return (
             visits.where(F.col("user_id").isNotNull() & is_day(F.col("date")))
             .groupBy("date")
             .agg(F.count("*").alias("action_count"), distinct_sketch("user_id").alias("users"))
         )
-        self._days.add(days, load)
 
     def read(self) -> DataFrame:
         """One row per stored day; its week is the seven calendar days that end on it."""
         own_day = F.col("ahead") == 0
         week_end = F.date_add(F.col("date").cast("date"), "ahead").cast("string")
         return (
-            self._days.read()
+            self._table.read()
             .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(6))))
             .groupBy(week_end.alias("date"))
             .agg(

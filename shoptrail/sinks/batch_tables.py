@@ -1,10 +1,13 @@
 """Parquet tables that take numbered batches, each exactly once.
 
-They are the sinks of the streaming jobs and of the incremental loads. A batch is written to a new
-folder of its own and counts from the moment Spark marks that folder complete. So a write costs what
-the batch holds and not what the table holds, a failed write leaves no trace in the table, and a
-batch that is run again is recognised by its number. Rows of one key are combined when the table is
-read, and whenever small folders are merged into a larger one.
+They are the sinks of the streaming jobs and of the incremental loads, and stand in for a ``MERGE``,
+which plain Parquet lacks. A batch is written to a new folder of its own and counts from the moment
+Spark marks that folder complete. So a write costs what the batch holds and not what the table
+holds, a failed write leaves no trace in the table, and a batch that is run again is recognised by
+its number. Rows of one key are combined when the table is read, and whenever small folders are
+merged into a larger one.
+
+What is read from a live table should be used soon: its folders are gone two merges later.
 """
 
 import re
@@ -21,6 +24,8 @@ from shoptrail.operators.joins import few_values, lookup
 from shoptrail.sources.literals import literal_rows
 from shoptrail.storage import Folder, hadoop_path
 
+Measures = Mapping[str, Callable[[str], Column]]
+
 # Folders are merged once a table has this many.
 MAX_PARTS = 24
 
@@ -50,10 +55,17 @@ class BatchTable:
         self._own_parts: set[_Part] = set()
         self.columns = [field.name for field in self._fields]
 
+    def has(self, batch_id: int) -> bool:
+        """Whether the batch is stored."""
+        return any(part.first <= batch_id <= part.last for part in self._parts())
+
     def add(self, rows: DataFrame, batch_id: int) -> bool:
-        """Store the next batch. If it is stored already, change nothing and return false."""
+        """Store the next batch. If it is the newest one again, change nothing and return false.
+
+        Any other number is refused. It means that a batch was lost or a checkpoint was reset.
+        """
         parts = self._parts()
-        if parts and parts[0].first <= batch_id <= parts[-1].last:
+        if parts and batch_id == parts[-1].last:
             return False
         if parts and batch_id != parts[-1].last + 1:
             raise ValueError(
@@ -168,11 +180,7 @@ class MergeTable(BatchTable):
     """
 
     def __init__(
-        self,
-        folder: Folder,
-        schema: str,
-        measures: Mapping[str, Callable[[str], Column]],
-        cluster_by: str | None = None,
+        self, folder: Folder, schema: str, measures: Measures, cluster_by: str | None = None
     ):
         super().__init__(folder, schema, cluster_by)
         self._measures = measures

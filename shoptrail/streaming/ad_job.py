@@ -5,7 +5,7 @@ blacklist's files. The reports keep their totals in tables and not in Spark's st
 can thus count for its own day however late it comes, while executors hold no state that grows.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
@@ -33,12 +33,16 @@ class AdBatch:
     clicks: DataFrame
 
 
-class AdReport(Protocol):
-    """Something that the ad job keeps up to date."""
+class AdSink(Protocol):
+    """Something that the ad job feeds."""
 
     def update(self, batch: AdBatch) -> None:
         """Take in a batch. After a stop, the last batch may come again and must change nothing."""
 
+
+class AdReport(AdSink, Protocol):
+    """A sink that keeps a report."""
+
     def read(self) -> DataFrame:
         """The report as it stands."""
 
@@ -46,21 +50,18 @@ class AdReport(Protocol):
 def start_ad_job(
     records: DataFrame,
     folder: Folder,
-    reports: Sequence[AdReport],
+    sinks: Sequence[AdSink],
     blacklist: Blacklist | None = None,
     interval: str | None = None,
-    after_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
-    """Feed a stream of ad log records to ``reports``, and then call ``after_batch``."""
+    """Feed a stream of ad log records to ``sinks``, which take each batch side by side."""
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         # A live batch is small and may come from a broker, so it is fetched only once. A backlog
-        # is faster to read again for each report than to cache.
+        # is faster to read again for each sink than to cache.
         with cached(rows) if interval else nullcontext():
             clicks = blacklist.admit(ad_clicks(rows), batch_id) if blacklist else ad_clicks(rows)
             batch = AdBatch(batch_id, rows, clicks)
-            run_together(rows.sparkSession, [partial(report.update, batch) for report in reports])
-        if after_batch:
-            after_batch(batch_id)
+            run_together(rows.sparkSession, [partial(sink.update, batch) for sink in sinks])
 
     return start_stream(AD_LOG.check(records), on_batch, folder, interval)

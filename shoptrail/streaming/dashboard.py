@@ -10,6 +10,7 @@ last_hour_ads_click   <ad>                      clicks per minute, like ``[{"23:
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Protocol
 
@@ -21,7 +22,7 @@ from shoptrail.concurrency import run_together
 from shoptrail.functions.text import counts_json
 from shoptrail.functions.times import HOUR_MS, SECOND_MS, clock_text, period
 from shoptrail.operators.ranking import top_per_group
-from shoptrail.sinks.batch_tables import CounterTable, MergeTable
+from shoptrail.sinks.batch_tables import BatchTable, CounterTable
 from shoptrail.sinks.keyed_store import KeyedStore
 from shoptrail.sources.literals import literal_rows
 from shoptrail.storage import Folder
@@ -51,21 +52,33 @@ def start_dashboard(
     reports: Sequence[DashboardReport] = (),
 ) -> StreamingQuery:
     """Keep ``reports``, by default all, in ``store``. Malformed lines are quarantined."""
-    reports = reports or [DailyAdCounts(folder), LastHourClicks(folder)]
+    publisher = _Publisher(reports or [DailyAdCounts(folder), LastHourClicks(folder)], store)
+    return start_ad_job(records, folder, [publisher, Quarantine(folder)], blacklist, interval)
 
-    def publish(batch_id: int) -> None:
-        planned = [partial(report.changed_entries, batch_id) for report in reports]
-        store.upsert(reduce(DataFrame.union, run_together(folder.spark, planned)), batch_id)
 
-    fed = [*reports, Quarantine(folder)]
-    return start_ad_job(records, folder, fed, blacklist, interval, after_batch=publish)
+@dataclass(frozen=True)
+class _Publisher:
+    """Updates reports, and sends all that a batch changed to the store in one write."""
+
+    reports: Sequence[DashboardReport]
+    store: KeyedStore
+
+    def update(self, batch: AdBatch) -> None:
+        def changes(report: DashboardReport) -> DataFrame:
+            report.update(batch)
+            return report.changed_entries(batch.id)
+
+        spark = batch.records.sparkSession
+        entries = run_together(spark, [partial(changes, report) for report in self.reports])
+        self.store.upsert(reduce(DataFrame.unionByName, entries), batch.id)
 
 
 class DailyAdCounts:
     """The clicks per day, area, city and ad, and from those the top ``n`` ads per day and area."""
 
-    def __init__(self, folder: Folder, n: int = 3):
+    def __init__(self, folder: Folder, n: int = 3, top_key_prefix: str = AREA_TOP_KEY_PREFIX):
         self._n = n
+        self._top_key_prefix = top_key_prefix
         self._counts = CounterTable(
             folder / "daily_counts",
             "day string, area string, city string, ad_id string, field string",
@@ -94,7 +107,7 @@ class DailyAdCounts:
             .groupBy(F.lit(CITY_COUNTS_KEY).alias("store_key"), "field")
             .agg(F.sum("click_count").cast("string").alias("content"))
         )
-        day_key = F.concat(F.lit(AREA_TOP_KEY_PREFIX), "day")
+        day_key = F.concat(F.lit(self._top_key_prefix), "day")
         area_entries = (
             self._leaders(counts)
             .groupBy("day", "area")
@@ -124,30 +137,29 @@ class LastHourClicks:
         key = "ad_id string, minute string"
         self._slide_ms = slide_ms
         self._steps_inside = length_ms // slide_ms
-        self._clock = MergeTable(folder / "last_hour_clock", "step bigint", {"step": F.max})
+        self._clock = BatchTable(folder / "last_hour_clock", "step bigint")
         self._steps = CounterTable(
             folder / "last_hour_steps", f"step bigint, {key}", "click_count", cluster_by="step"
         )
         self._window = CounterTable(folder / "last_hour", key, "click_count")
 
     def update(self, batch: AdBatch) -> None:
+        step = period(F.unix_millis("arrival_time"), self._slide_ms).alias("step")
+        clock = self._clock.read(before=batch.id).withColumn("was", F.col("step"))
+        times = clock.unionByName(batch.records.select(step), allowMissingColumns=True)
+        was, now = times.agg(F.max("was"), F.max("step")).first()
+
+        def move_window() -> None:
+            clicks = batch.clicks.select(step, "ad_id", clock_text(F.col("ts")).alias("minute"))
+            self._steps.count(clicks.where(self._inside(now)), batch.id)
+            # Only stored steps enter, so that the same counts leave, even after a crash in between.
+            entering, earlier = self._steps.batch(batch.id), self._steps.read(before=batch.id)
+            leaving = earlier.where(self._inside(was) & ~self._inside(now))
+            self._window.revise(leaving, entering, batch.id)
+
         spark = batch.records.sparkSession
-        step = period(F.unix_millis("arrival_time"), self._slide_ms)
-        previous = self._clock.read(before=batch.id).scalar()
-        was, now = batch.records.agg(previous, F.greatest(previous, F.max(step))).first()
-
-        entering = (
-            batch.clicks.withColumns({"step": step, "minute": clock_text(F.col("ts"))})
-            .where(self._inside(now))
-            .withColumn("click_count", F.lit(1))
-        )
-        leaving = self._steps.read(before=batch.id).where(self._inside(was) & ~self._inside(now))
-        writes = [
-            partial(self._clock.add, literal_rows(spark, [(now,)], "step bigint"), batch.id),
-            partial(self._steps.add, entering, batch.id),
-            partial(self._window.revise, leaving, entering, batch.id),
-        ]
-        run_together(spark, writes)
+        set_clock = partial(self._clock.add, literal_rows(spark, [(now,)], "step bigint"), batch.id)
+        run_together(spark, [set_clock, move_window])
 
     def read(self) -> DataFrame:
         return self._window.read()

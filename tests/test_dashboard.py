@@ -1,11 +1,16 @@
+from pathlib import Path
+
 import pytest
 
 from shoptrail.functions.times import DAY_MS, HOUR_MS
 from shoptrail.sinks.keyed_store import TableStore
+from shoptrail.sources.ad_log import ad_clicks
 from shoptrail.sources.schemas import AD_LOG, BLOCKED_USERS
+from shoptrail.streaming.ad_job import AdBatch
 from shoptrail.streaming.blacklist import Blacklist
 from shoptrail.streaming.dashboard import LastHourClicks, start_dashboard
-from tests.builders import NOON, click, deliver, record
+from tests.builders import NOON, click, deliver, record, table_of
+from tests.comparing import assert_rows
 from tests.feeding import Feed, running
 
 
@@ -65,6 +70,20 @@ def test_names_that_join_to_the_same_field_add_up(publish):
     assert publish(click(area="a", city="b:c"))["day:area:city:ads"] == {"2019-07-22:a:b:c:1": "2"}
 
 
+def test_a_user_listed_during_a_crash_leaves_no_trace_in_a_later_hour(spark, folder):
+    def batch(number, *records):
+        rows = table_of(spark, AD_LOG, list(records))
+        return AdBatch(number, rows, ad_clicks(rows))
+
+    LastHourClicks(folder).update(batch(0, click("ann"), click("bea")))
+    next(Path(folder.path).glob("last_hour/*/_SUCCESS")).unlink()
+
+    restarted = LastHourClicks(folder)
+    restarted.update(batch(0, click("ann")))
+    restarted.update(batch(1, click("ann", ad="2", ts=NOON + HOUR_MS)))
+    assert_rows(restarted.read(), [("2", "13:00", 1)])
+
+
 def test_the_window_must_be_whole_slides(folder):
     with pytest.raises(ValueError, match="multiple"):
         LastHourClicks(folder, length_ms=10_000, slide_ms=6_000)

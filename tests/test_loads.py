@@ -44,11 +44,11 @@ def test_failing_visits_are_set_aside_with_their_rules(spark, folder):
     }
 
 
-def test_a_later_load_may_hold_earlier_actions(spark, folder):
+def test_a_later_load_may_hold_earlier_actions_and_any_load_may_come_again(spark, folder):
     profiles = UserProfiles(folder)
     loads = [[visit(second=5, city_id=2)], [visit(city_id=3), visit(second=9, city_id=None)]]
-    for load, visits in enumerate(loads, start=1):
-        profiles.apply(table_of(spark, VISITS, visits), load)
+    for load in (1, 2, 1, 2):
+        profiles.apply(table_of(spark, VISITS, loads[load - 1]), load)
     expected = (1, "2019-07-22 12:00:00", "2019-07-22 12:00:09", 3, 0, 0, 0, 2, 2)
     assert_rows(profiles.read(), [expected])
 

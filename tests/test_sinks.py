@@ -64,8 +64,9 @@ def test_a_batch_is_taken_once_and_none_is_skipped(spark, folder):
     assert BatchTable(folder, "word string").add(words(spark, "a"), 5)
     table = BatchTable(folder, "word string")
     assert not table.add(words(spark, "again"), 5)
-    with pytest.raises(ValueError, match="expects batch 6, not 7"):
-        table.add(words(spark, "b"), 7)
+    for out_of_turn in (0, 7):
+        with pytest.raises(ValueError, match=f"expects batch 6, not {out_of_turn}"):
+            table.add(words(spark, "b"), out_of_turn)
     assert_rows(table.read(), [("a",)])
 
 
