@@ -50,10 +50,10 @@ class BatchTable:
     def __init__(self, folder: Folder, schema: str, cluster_by: str | None = None):
         self._folder = folder
         self._schema = schema
-        self._fields = StructType.fromDDL(schema).fields
+        self._struct = StructType.fromDDL(schema)
         self._cluster_by = cluster_by
         self._own_parts: set[_Part] = set()
-        self.columns = [field.name for field in self._fields]
+        self.columns = self._struct.names
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch is stored."""
@@ -86,7 +86,7 @@ class BatchTable:
         parts = self._parts(before)
         rows = self._scan(parts)
         if parts and select:
-            rows = select(rows).select(*self.columns)
+            rows = select(rows).to(self._struct)
         return self.combine(rows) if len(parts) > 1 else rows
 
     def batch(self, batch_id: int) -> DataFrame:
@@ -146,7 +146,7 @@ class BatchTable:
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         part = _Part(first, last, f"batches-{first:09d}-{last:09d}-{uuid.uuid4().hex[:12]}")
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields))
+        rows = rows.to(self._struct)
         if self._cluster_by:
             rows = rows.sortWithinPartitions(self._cluster_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
@@ -188,7 +188,7 @@ class MergeTable(BatchTable):
 
     def combine(self, rows: DataFrame) -> DataFrame:
         totals = [aggregate(name).alias(name) for name, aggregate in self._measures.items()]
-        return rows.groupBy(*self.keys).agg(*totals).select(*self.columns)
+        return rows.groupBy(*self.keys).agg(*totals).to(self._struct)
 
 
 class CounterTable(MergeTable):
@@ -207,7 +207,7 @@ class CounterTable(MergeTable):
     def revise(self, removed: DataFrame, added: DataFrame, batch_id: int) -> None:
         """Take back the counts of ``removed`` and add those of ``added``."""
         negated = removed.withColumns({counter: -F.col(counter) for counter in self._measures})
-        self.add(added.select(*self.columns).union(negated.select(*self.columns)), batch_id)
+        self.add(added.to(self._struct).union(negated.to(self._struct)), batch_id)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         magnitude = sum(F.abs(counter) for counter in self._measures)

@@ -1,5 +1,6 @@
 """The declared columns of every input, and the check that an input has them."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,8 +22,12 @@ class TableSchema:
         return ", ".join(f"{column} {sql_type}" for column, sql_type in self.columns.items())
 
     def check(self, rows: DataFrame) -> DataFrame:
-        """The declared columns of ``rows``; raises a :class:`SchemaError` naming every fault."""
-        found = dict(rows.dtypes)
+        """The declared columns of ``rows``, after :meth:`check_types`."""
+        self.check_types(dict(rows.dtypes))
+        return rows.selectExpr(*self.columns)
+
+    def check_types(self, found: Mapping[str, str]) -> None:
+        """Raise a :class:`SchemaError` naming each declared column that is missing or mistyped."""
         faults = [
             f"{column} is {found.get(column, 'missing')}, expected {sql_type}"
             for column, sql_type in self.columns.items()
@@ -30,7 +35,6 @@ class TableSchema:
         ]
         if faults:
             raise SchemaError(f"Table {self.name}: {'; '.join(faults)}")
-        return rows.select(*self.columns)
 
 
 VISITS = TableSchema(

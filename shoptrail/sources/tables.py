@@ -17,13 +17,8 @@ _READ_AS = {"timestamp_ntz": "timestamp", "date": "string"}
 
 def check_stored(spark: SparkSession, path: str, schema: TableSchema) -> None:
     """Raise a ``SchemaError`` unless the Parquet data at ``path`` has the declared columns."""
-    stored = spark.read.parquet(path)
-    as_read = {
-        column: stored[column].cast(_READ_AS[sql_type])
-        for column, sql_type in stored.dtypes
-        if sql_type in _READ_AS
-    }
-    schema.check(stored.withColumns(as_read))
+    stored = spark.read.parquet(path).dtypes
+    schema.check_types({column: _READ_AS.get(sql_type, sql_type) for column, sql_type in stored})
 
 
 def read_table(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
@@ -32,7 +27,7 @@ def read_table(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame
     The stored schema is checked first, since Parquet would fill a missing column with nulls.
     """
     check_stored(spark, path, schema)
-    return spark.read.schema(schema.ddl).parquet(path).select(*schema.columns)
+    return spark.read.schema(schema.ddl).parquet(path).selectExpr(*schema.columns)
 
 
 def stream_files(

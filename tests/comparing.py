@@ -43,12 +43,12 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def fetch(data_dir: str, sql: str) -> list[tuple]:
-    return database(data_dir).sql(sql).fetchall()
+    return database(data_dir).cursor().sql(sql).fetchall()
 
 
 def assert_as_defined(result: DataFrame, query: str, data_dir: str) -> None:
     """Check the columns, their types and all rows against the query's SQL definition."""
-    expected = database(data_dir).sql(DEFINITIONS[query])
+    expected = database(data_dir).cursor().sql(DEFINITIONS[query])
     types = [_SPARK_TYPES.get(str(sql_type), str(sql_type).lower()) for sql_type in expected.types]
     assert result.dtypes == list(zip(expected.columns, types, strict=True))
     assert_rows(result, expected.fetchall())

@@ -1,29 +1,49 @@
 """Every query with an exact result gives what its SQL definition gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shoptrail.queries import all_queries
-from tests.comparing import DEFINITIONS, assert_as_defined, database
+from tests.comparing import DEFINITIONS, assert_as_defined, fetch
 
 QUERIES = all_queries()
+CASES = [
+    *((name, data) for name in DEFINITIONS for data in ("awkward", "sample", "empty")),
+    *((name, "empty") for name in QUERIES if name not in DEFINITIONS),
+]
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_awkward_rows(spark, awkward_data, name):
-    assert database(awkward_data).sql(DEFINITIONS[name]).fetchall()
-    assert_as_defined(QUERIES[name](spark, awkward_data), name, awkward_data)
+def check(name, spark, data_dir):
+    result = QUERIES[name](spark, data_dir)
+    if name in DEFINITIONS:
+        assert_as_defined(result, name, data_dir)
+    else:
+        assert result.collect() == []
 
 
-@pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_sample_data_with_the_joins_of_large_tables(spark, sample_data, name):
-    assert_as_defined(QUERIES[name](spark, sample_data), name, sample_data)
+@pytest.fixture(scope="module")
+def checks(request, spark, awkward_data, sample_data, empty_data):
+    """Runs the selected cases four at a time, since each spends most of its time in planning."""
+    # The sample is joined as if all its tables were too large to broadcast.
+    at_scale = spark.newSession()
+    at_scale.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setups = {
+        "awkward": (spark, awkward_data),
+        "sample": (at_scale, sample_data),
+        "empty": (spark, empty_data),
+    }
+    items = [item for item in request.session.items if "checks" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in items]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, data): pool.submit(check, name, *setups[data]) for name, data in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_data, name):
-    result = QUERIES[name](spark, empty_data)
-    if name in DEFINITIONS:
-        assert_as_defined(result, name, empty_data)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_query(checks, name, data):
+    checks[name, data].result()
+
+
+def test_the_awkward_rows_give_every_query_something_to_find(awkward_data):
+    assert [name for name, sql in DEFINITIONS.items() if not fetch(awkward_data, sql)] == []
