@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import named_categories
 from shoptrail.functions.logic import all_of, any_of
+from shoptrail.sources.schemas import REQUESTS, SchemaError
 
 _PLAIN_INTEGER = re.compile(r"0|-?[1-9][0-9]{0,18}")
 _PAGE_IDS = range(-(2**63), 2**63)
@@ -66,6 +67,8 @@ class Condition:
     @classmethod
     def from_request(cls, request: Mapping) -> "Condition":
         """Read a saved request: a mapping with any of the columns of ``report_conditions``."""
+        if unknown := request.keys() - REQUESTS.columns.keys():
+            raise SchemaError(f"A request has no field {', '.join(sorted(unknown))}")
         return cls(
             start_date=request.get("start_date"),
             end_date=request.get("end_date"),

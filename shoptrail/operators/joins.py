@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is salted if it may hold this share of the rows, as judged by a sample of this fraction.
+# A key is salted if it may hold this share of the rows, going by a sample of this fraction.
 HOT_SHARE = 0.005
 SAMPLE_FRACTION = 0.01
 SALTS_PER_PARTITION = 4

@@ -21,7 +21,7 @@ Report = TypeVar("Report", bound=dashboard.DashboardReport)
 def realtime_ads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the three dashboard reports in a keyed store, and return the store's entries."""
     records, listed, folder = _job_inputs(spark, data_dir)
-    store = TableStore(folder / "store")
+    store = TableStore(folder)
     dashboard.start_dashboard(records, Blacklist(listed), store, folder, None).awaitTermination()
     return store.read()
 
@@ -153,7 +153,7 @@ def _report(spark: SparkSession, data_dir: str, kind: Callable[[Folder], AdRepor
 
 def _published(spark: SparkSession, data_dir: str, kind: Callable[[Folder], Report]) -> Report:
     records, listed, folder = _job_inputs(spark, data_dir)
-    report, store = kind(folder), TableStore(folder / "store")
+    report, store = kind(folder), TableStore(folder)
     job = dashboard.start_dashboard(records, Blacklist(listed), store, folder, None, [report])
     job.awaitTermination()
     return report

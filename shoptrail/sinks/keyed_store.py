@@ -27,10 +27,12 @@ class KeyedStore(Protocol):
 
 
 class TableStore:
-    """A keyed store that is kept as a Parquet table."""
+    """A keyed store that is kept as a Parquet table in the folder of the job that feeds it."""
 
     def __init__(self, folder: Folder):
-        self._table = UpsertTable(folder, "store_key string, field string", "content string")
+        self._table = UpsertTable(
+            folder / "store", "store_key string, field string", "content string"
+        )
 
     def upsert(self, entries: DataFrame, batch_id: int) -> None:
         self._table.add(entries, batch_id)

@@ -27,6 +27,12 @@ class Folder:
         file_system, path = hadoop_path(self)
         return file_system.exists(path)
 
+    def required(self) -> "Folder":
+        """The folder itself, if it exists. A mistyped path would otherwise read as empty."""
+        if not self.exists():
+            raise FileNotFoundError(f"There is no folder {self.path}.")
+        return self
+
     def is_file(self) -> bool:
         file_system, path = hadoop_path(self)
         return file_system.getFileStatus(path).isFile()

@@ -4,12 +4,10 @@ import uuid
 import pytest
 
 from shoptrail.cli import main
-from shoptrail.jobs.warehouse import DailyVisitLog
-from shoptrail.sinks.keyed_store import TableStore
 from shoptrail.sinks.results import DatabaseTables
-from shoptrail.sources.schemas import USERS
+from shoptrail.sources.schemas import AD_LOG, USERS, VISITS
 from shoptrail.streaming.blacklist import DailyLimit
-from tests.builders import click, deliver, write_tables
+from tests.builders import click, deliver, visit, write_tables
 from tests.comparing import assert_as_defined, assert_rows
 
 
@@ -18,6 +16,15 @@ def run(spark):
     return lambda command, *more: main([*command.split(), *more], spark)
 
 
+@pytest.fixture
+def shown(spark, run, tmp_path):
+    def export(name):
+        run(f"show {name} --folder {tmp_path} --output {tmp_path}/shown-{name}")
+        return spark.read.parquet(f"{tmp_path}/shown-{name}")
+
+    return export
+
+
 def test_load_the_warehouse_and_publish_reports_to_a_database(spark, run, awkward_data, tmp_path):
     warehouse = f"shop_{uuid.uuid4().hex}"
     url = f"jdbc:derby:memory:{warehouse};create=true"
@@ -45,10 +52,26 @@ def test_load_the_warehouse_and_publish_reports_to_a_database(spark, run, awkwar
     assert_rows(published("steps").select("flow"), [("2->3",)])
 
 
-def test_load_days(run, awkward_data, folder):
-    visits = f"{awkward_data}/user_visit_action.parquet"
-    run(f"load-days --visits {visits} --delivery history --folder {folder.path}")
-    assert_as_defined(DailyVisitLog(folder).inventory(), "visit_log_daily_load", awkward_data)
+def test_reports_on_the_log_that_is_stored_by_day(spark, run, tmp_path):
+    data = write_tables(tmp_path / "data", user_info=[{"user_id": 1, "age": 30}])
+    day = deliver(tmp_path / "day", VISITS, [visit(click_category_id=4)])
+    run(f"load-days --input {day} --delivery monday --folder {tmp_path}/log")
+    run(f"reports --data {data} --daily-log {tmp_path}/log --output {tmp_path}/out")
+    hottest = spark.read.parquet(f"{tmp_path}/out/category_top10")
+    assert_rows(hottest.drop("task_id"), [(1, "4", 1, 0, 0)])
+
+
+def test_a_misspelt_filter_is_refused(run, awkward_data, tmp_path):
+    (tmp_path / "request.json").write_text(json.dumps({"first_date": "2019-07-15"}))
+    with pytest.raises(SystemExit, match="no field first_date"):
+        run(f"reports --data {awkward_data} --output {tmp_path} --request {tmp_path}/request.json")
+
+
+def test_a_load_is_merged_once(run, shown, tmp_path):
+    load = deliver(tmp_path / "load", AD_LOG, [click()])
+    for number in (1, 2, 2):
+        run(f"merge ad-totals --input {load} --load {number} --folder {tmp_path}")
+    assert_rows(shown("ad-totals"), [("2019-07-22", "North", "1", 2, 1, 2)])
 
 
 def test_validate_prints_the_rules(run, awkward_data, tmp_path, capsys):
@@ -62,29 +85,49 @@ def test_a_wrong_input_ends_with_a_plain_message(run, tmp_path):
         run(f"reports --data {tmp_path} --output {tmp_path}/out")
 
 
-def test_dashboard(run, awkward_data, folder):
+def test_dashboard(run, shown, awkward_data, folder):
     run(
-        f"dashboard --records {awkward_data}/ads_log.parquet --folder {folder.path} --catch-up "
+        f"dashboard --input {awkward_data}/ads_log.parquet --folder {folder.path} --catch-up "
         f"--blacklist {awkward_data}/blocked_users.parquet"
     )
-    assert_as_defined(TableStore(folder / "store").read(), "realtime_ads_job", awkward_data)
+    assert_as_defined(shown("dashboard"), "realtime_ads_job", awkward_data)
 
 
 def test_dashboard_with_a_daily_limit(run, tmp_path, folder):
     data = write_tables(tmp_path, ads_log=[click("ann"), click("ann"), click("bea")])
     run(
-        f"dashboard --records {data}/ads_log.parquet --folder {folder.path} --catch-up "
+        f"dashboard --input {data}/ads_log.parquet --folder {folder.path} --catch-up "
         f"--blacklist {data}/blocked_users.parquet --daily-limit 1"
     )
     blacklist = DailyLimit(folder / "blocked_users.parquet", folder / "daily_limit")
     assert_rows(blacklist.read(), [("ann", True)])
 
 
+def test_further_ad_reports(run, shown, awkward_data, tmp_path):
+    run(
+        f"ads spikes rate-limit --input {awkward_data}/ads_log.parquet --folder {tmp_path} "
+        f"--blacklist {awkward_data}/blocked_users.parquet --catch-up"
+    )
+    assert_as_defined(shown("spikes"), "stream_ad_spike_alerts", awkward_data)
+    assert_as_defined(shown("rate-limit"), "stream_ad_rate_limit", awkward_data)
+
+
+def test_a_live_report_on_visits(run, shown, awkward_data, tmp_path):
+    visits = f"{awkward_data}/user_visit_action.parquet"
+    run(f"visits conversion --input {visits} --folder {tmp_path} --catch-up")
+    assert_as_defined(shown("conversion"), "stream_page_conversion", awkward_data)
+
+
+def test_a_missing_folder_is_not_shown_as_empty(run, tmp_path):
+    with pytest.raises(SystemExit, match="There is no folder"):
+        run(f"show spikes --folder {tmp_path}/mistyped")
+
+
 @pytest.mark.parametrize("window", [(), ("--window", "12 seconds", "4 seconds")])
 def test_words_are_counted_with_a_checkpoint(run, tmp_path, window):
     (tmp_path / "feed").mkdir()
     (tmp_path / "feed" / "lines.txt").write_text("tea for two\ntea\n")
-    run(f"words --text {tmp_path}/feed --folder {tmp_path} --catch-up", *window)
+    run(f"words --input {tmp_path}/feed --folder {tmp_path} --catch-up", *window)
     assert (tmp_path / "checkpoint" / "commits" / "0").exists()
 
 

@@ -17,7 +17,7 @@ from tests.feeding import Feed, running
 @pytest.fixture
 def publish(folder):
     """Send a batch through a live dashboard, and give the store as a dict of dicts."""
-    feed, store, listed = Feed(folder, AD_LOG), TableStore(folder / "store"), folder / "listed"
+    feed, store, listed = Feed(folder, AD_LOG), TableStore(folder), folder / "listed"
     deliver(listed.path, BLOCKED_USERS, [{"user_id": "bot"}])
 
     def send(*records):
