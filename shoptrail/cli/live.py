@@ -18,7 +18,7 @@ from shoptrail.sources.text import stream_socket, stream_text_files
 from shoptrail.storage import Folder
 from shoptrail.streaming import ad_records, ad_traffic, ad_users
 from shoptrail.streaming.ad_job import LIVE_INTERVAL, start_ad_job
-from shoptrail.streaming.blacklist import Blacklist, DailyLimit
+from shoptrail.streaming.blacklist import Blacklist, DailyLimit, FeedbackBlacklist
 from shoptrail.streaming.dashboard import start_dashboard
 from shoptrail.streaming.runner import start_console
 from shoptrail.streaming.visits import DailyConversion, HotProducts, HourlyTopCategories
@@ -112,6 +112,9 @@ def _ad_options(options: ArgumentParser) -> None:
     options.add_argument(
         "--horizon-hours", type=int, default=72, help="how late a click counts towards that limit"
     )
+    options.add_argument(
+        "--block-within-batch", action="store_true", help="apply it even inside one batch"
+    )
     _stream_options(options)
 
 
@@ -137,6 +140,8 @@ def _start_blacklist(
     listed = Folder(folder.spark, args.blacklist)
     if args.daily_limit is None:
         return Blacklist(listed), []
+    if args.block_within_batch:
+        return FeedbackBlacklist(listed, folder, args.daily_limit), []
     horizon_ms = args.horizon_hours * HOUR_MS
     blacklist = DailyLimit(listed, folder / "daily_limit", args.daily_limit, horizon_ms)
     return blacklist, [blacklist.start(records, args.interval)]

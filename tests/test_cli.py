@@ -7,7 +7,7 @@ from shoptrail.cli import main
 from shoptrail.sinks.results import DatabaseTables
 from shoptrail.sources.schemas import AD_LOG, USERS, VISITS
 from shoptrail.streaming.blacklist import DailyLimit
-from tests.builders import click, deliver, visit, write_tables
+from tests.builders import NOON, click, deliver, visit, write_tables
 from tests.comparing import assert_as_defined, assert_rows
 
 
@@ -103,6 +103,15 @@ def test_dashboard_with_a_daily_limit(run, tmp_path, folder):
     assert_rows(blacklist.read(), [("ann", True)])
 
 
+def test_a_backlog_loses_the_clicks_that_follow_a_block(run, shown, tmp_path):
+    data = write_tables(tmp_path, ads_log=[click(ts=NOON + 2_000 * slot) for slot in range(4)])
+    run(
+        f"ads clicks --input {data}/ads_log.parquet --folder {tmp_path} --catch-up "
+        f"--blacklist {data}/blocked_users.parquet --daily-limit 1 --block-within-batch"
+    )
+    assert_rows(shown("clicks").select("ts"), [(NOON,), (NOON + 2_000,)])
+
+
 def test_further_ad_reports(run, shown, awkward_data, tmp_path):
     run(
         f"ads spikes rate-limit --input {awkward_data}/ads_log.parquet --folder {tmp_path} "

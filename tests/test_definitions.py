@@ -1,6 +1,7 @@
 """Every query with an exact result gives what its SQL definition gives."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -47,3 +48,8 @@ def test_query(checks, name, data):
 
 def test_the_awkward_rows_give_every_query_something_to_find(awkward_data):
     assert [name for name, sql in DEFINITIONS.items() if not fetch(awkward_data, sql)] == []
+
+
+def test_the_list_of_queries_is_complete():
+    listing = (Path(__file__).parents[1] / "QUERIES.md").read_text("utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in listing] == []

@@ -122,3 +122,14 @@ def test_city_remark_in_sql(spark, counts, remark):
         counts=frame(spark, "town string, hits int", counts),
     )
     assert_rows(found, [(remark,)])
+
+
+def test_city_remark_for_any_grouping_and_with_its_own_wording(spark):
+    register_city_remark(spark)
+    rows = [("mon", "A"), ("mon", "B"), ("mon", "B"), ("mon", "C"), ("tue", "A")]
+    found = spark.sql(
+        """SELECT day, city_remark(collect_list(struct(city, clicks)), 1, 'rest')
+        FROM (SELECT day, city, count(*) AS clicks FROM {clicks} GROUP BY ALL) GROUP BY day""",
+        clicks=frame(spark, "day string, city string", rows),
+    )
+    assert_rows(found, [("mon", "B:50.00%, rest:50.00%"), ("tue", "A:100.00%, rest:0.00%")])
