@@ -24,7 +24,11 @@ _COUNTER_SCHEMA = "day string, user_id string, ad_id string"
 
 
 class Blacklist:
-    """Drops the clicks of the users in a Parquet file or folder, read anew for every batch."""
+    """Drops the clicks of the users in a Parquet file or folder, read anew for every batch.
+
+    Files may be added at any time. Removing one while a batch reads it fails that batch, which is
+    then run again on restart.
+    """
 
     def __init__(self, listed: Folder):
         self._listed = listed

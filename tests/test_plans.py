@@ -80,9 +80,10 @@ def test_only_the_folders_of_the_days_asked_for_are_read(spark, folder, awkward_
     assert re.search(r"PartitionFilters: .*date#\d+ >= 2019-07-15", plan)
 
 
-def test_a_hot_account_is_joined_in_many_tasks(spark, skewed):
-    users = spark.range(5_000).toDF("user_id")
-    assert largest_share(filter_visits(skewed, users, Condition())) < 0.1
+def test_even_identical_rows_of_a_hot_account_are_joined_in_many_tasks(spark, skewed):
+    copies, users = skewed.select("user_id"), spark.range(5_000).toDF("user_id")
+    assert largest_share(copies.join(users, "user_id")) > 0.3
+    assert largest_share(filter_visits(copies, users, Condition())) < 0.1
 
 
 def test_a_hot_sequence_is_ordered_in_many_tasks(skewed):
