@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
-from shoptrail.storage import materialize
+from shoptrail.storage import Workspace
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,8 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(F.col("item") != F.col("other")).select(
         F.greatest("item", "other").alias("high"), F.least("item", "other").alias("low")
     )
+    steps = Workspace()
     while True:
-        edges = materialize(_small_star(_large_star(edges)), "component-edges")
+        edges = steps.store(_small_star(_large_star(edges)), "component-edges")
         if _only_stars(edges):
             break
     leaves = edges.select(F.col("high").alias("item"), F.col("low").alias("component"))

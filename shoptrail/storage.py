@@ -77,9 +77,30 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Besides cutting the lineage, this tells the optimizer the true size of the rows, so that it
     broadcasts them exactly when they are small.
     """
-    path = (scratch_folder(rows.sparkSession, label) / "rows").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_scan(rows, scratch_folder(rows.sparkSession, label))
+
+
+class Workspace:
+    """Intermediate results that are removed when they are replaced or their ``with`` block ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[str, Folder] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        while self._folders:
+            _remove_scratch(self._folders.popitem()[1])
+
+    def store(self, rows: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
+        """Like :func:`materialize`. What was stored under ``label`` before is then removed."""
+        folder = scratch_folder(rows.sparkSession, label)
+        stored = _write_and_scan(rows, folder, compression)
+        if label in self._folders:
+            _remove_scratch(self._folders[label])
+        self._folders[label] = folder
+        return stored
 
 
 @contextmanager
@@ -92,6 +113,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _write_and_scan(rows: DataFrame, folder: Folder, compression: str = "snappy") -> DataFrame:
+    path = (folder / "rows").path
+    rows.write.parquet(path, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _remove_scratch(folder: Folder) -> None:
+    """Remove a folder that :func:`scratch_folder` made."""
+    file_system, path = hadoop_path(folder)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
