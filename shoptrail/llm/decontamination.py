@@ -32,15 +32,17 @@ BITMAP_BITS = 1 << 26
 class Matching:
     """What makes a seed, and what makes a copy.
 
-    A seed has ``seed_words`` whose frequencies multiply to at most ``seed_chance``, or is one of its
-    item's ``least_seeds`` rarest n-grams. An alignment is a copy if it scores ``share`` of what the
-    whole item would, or as much as ``sure_words`` verbatim words. It must in any case score as much
-    as ``least_words`` do, or the whole item if that is shorter.
+    A seed has ``seed_words`` whose frequencies multiply to at most ``seed_chance``. So that an item
+    of common words has seeds all along it too, the rarest n-gram in each of its ``sections`` is one.
+
+    An alignment is a copy if it scores ``share`` of what the whole item would, or as much as
+    ``sure_words`` verbatim words. It must in any case score as much as ``least_words`` do, or the
+    whole item if that is shorter.
     """
 
     seed_words: int = 3
     seed_chance: float = 1e-8
-    least_seeds: int = 3
+    sections: int = 4
     share: float = 0.5
     sure_words: int = 13
     least_words: int = 8
@@ -140,9 +142,11 @@ def _seeded_items(benchmark: DataFrame, word_chances: np.ndarray, matching: Matc
         chances = word_chances[_slots(hashes)]
         chances = np.prod([chances[starts + at] for at in range(matching.seed_words)], axis=0)
         item = words.text_of(starts)
-        ranks = np.empty(len(starts), np.int64)
-        ranks[np.lexsort((chances, item))] = ranges(0, np.bincount(item))
-        starts = starts[(chances <= matching.seed_chance) | (ranks < matching.least_seeds)]
+        along = (starts - words.offsets[item]) * matching.sections // np.bincount(item)[item]
+        section = item * matching.sections + along
+        is_seed = chances <= matching.seed_chance
+        is_seed[np.lexsort((chances, section))[run_starts(section)]] = True
+        starts = starts[is_seed]
         seeds = run_hashes(hashes, starts, matching.seed_words)
         return (
             as_lists(words.offsets, hashes.view(np.int64)),
