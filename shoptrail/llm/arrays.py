@@ -1,18 +1,12 @@
 """NumPy helpers for hashes and for lists that are stored end to end with their offsets."""
 
-import struct
-
 import numpy as np
 import pyarrow as pa
-import zstandard
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
-# A packed list starts with its first number and the number of bytes in each gap.
-_PACK_HEADER = "<qB"
-
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
@@ -57,6 +51,11 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def run_offsets(values: np.ndarray) -> np.ndarray:
+    """The offsets of the runs of equal values."""
+    return np.append(np.flatnonzero(run_starts(values)), len(values))
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The different values, ascending."""
     ordered = np.sort(values)
@@ -71,32 +70,3 @@ def as_binaries(offsets: np.ndarray, data: np.ndarray | bytes | pa.Buffer) -> pa
     """The pieces of ``data`` between byte offsets, without copying them."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-
-
-def pack(ascending: np.ndarray) -> bytes:
-    """Compress ascending 64-bit integers to little more than the entropy of their gaps."""
-    if not len(ascending):
-        return b""
-    gaps = np.diff(ascending).astype("<u8")
-    width = max(1, (int(gaps.max(initial=0)).bit_length() + 7) // 8)
-    planes = gaps.view(np.uint8).reshape(-1, 8)
-    compressor = zstandard.ZstdCompressor(level=1).compressobj(len(gaps) * width)
-    parts = [struct.pack(_PACK_HEADER, ascending[0], width)]
-    for plane in range(width):
-        parts.append(compressor.compress(planes[:, plane].tobytes()))
-        parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-    return b"".join([*parts, compressor.flush()])
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    """The integers that :func:`pack` was given."""
-    if not packed:
-        return np.zeros(0, np.int64)
-    first, width = struct.unpack_from(_PACK_HEADER, packed)
-    body = zstandard.decompress(packed[struct.calcsize(_PACK_HEADER) :])
-    planes = np.frombuffer(body, np.uint8).reshape(width, -1)
-    gaps = np.zeros(planes.shape[1] + 1, np.int64)
-    gaps[0] = first
-    for place, plane in enumerate(planes):
-        gaps[1:] |= plane.astype(np.int64) << (8 * place)
-    return np.cumsum(gaps)

@@ -7,17 +7,18 @@ the sketch may call a single item repeated, but never a repeated one single (Cor
 Muthukrishnan, "An Improved Data Stream Summary", 2005).
 """
 
-from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
-from shoptrail.llm.arrays import GOLDEN, mix, pack, run_starts, unpack
+from shoptrail.llm.arrays import GOLDEN, mix, offsets_of, run_offsets, run_starts
+from shoptrail.llm.packing import pack_flags, pack_numbers, unpack_flags, unpack_numbers
 
 # With two rows of eight cells for each item, about one single item in seventy seems repeated.
 DEPTH = 2
 CELLS_PER_ITEM = 8
-MAX_SHARD_CELLS = 1 << 26
+MAX_SHARD_CELLS = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -36,36 +37,30 @@ class CountMin:
     def shards(self) -> int:
         return -(-DEPTH * self.width // self.shard_cells)
 
-    def sketch(self, items: np.ndarray) -> Iterator[tuple[int, bytes]]:
-        """A partition's sketch by shard. A cell is listed twice at most, however hot its item."""
+    def sketch(self, items: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """The shards of a partition's sketch, and their cells. However hot, a cell comes twice."""
         cells = np.sort(self._cells(items), axis=None)
         is_counted = np.ones(len(cells), bool)
         is_counted[2:] = cells[2:] != cells[:-2]
-        for shard, own in self._by_shard(cells[is_counted]):
-            yield shard, pack(own - shard * self.shard_cells)
+        shards, cells = np.divmod(cells[is_counted], self.shard_cells)
+        offsets = run_offsets(shards)
+        return shards[offsets[:-1]], pack_numbers(cells, offsets)
 
-    def merge(self, sketches: Sequence[bytes]) -> list[bytes]:
+    def merge(self, sketches: pa.Array) -> pa.Array:
         """Add up one shard of all sketches. For each, a bitmap of its cells that reach two."""
-        counters = np.zeros(self.shard_cells, np.uint8)
-        for cells in map(unpack, sketches):
-            counters[cells] = np.minimum(counters[cells] + 1, 2)
-            counters[cells[~run_starts(cells)]] = 2
-        listed = (cells[run_starts(cells)] for cells in map(unpack, sketches))
-        return [np.packbits(counters[cells] == 2).tobytes() for cells in listed]
+        cells, offsets = unpack_numbers(sketches)
+        counters = np.zeros(self.shard_cells, np.uint32)
+        np.add.at(counters, cells, np.uint32(1))
+        is_new = run_starts(cells)
+        is_new[offsets[:-1]] = True
+        return pack_flags(counters[cells[is_new]] > 1, offsets_of(is_new)[offsets])
 
-    def seem_repeated(self, items: np.ndarray, bitmaps: Mapping[int, bytes]) -> np.ndarray:
+    def seem_repeated(self, items: np.ndarray, bitmaps: pa.Array) -> np.ndarray:
         """Whether each of a partition's items is estimated at two, given its bitmaps by shard."""
         cells, places = np.unique(self._cells(items).ravel(), return_inverse=True)
-        is_two = [np.zeros(0, np.uint8)]
-        for shard, own in self._by_shard(cells):
-            is_two.append(np.unpackbits(np.frombuffer(bitmaps[shard], np.uint8), count=len(own)))
-        return np.concatenate(is_two)[places].reshape(DEPTH, -1).all(axis=0)
+        is_two = unpack_flags(bitmaps, run_offsets(cells // self.shard_cells))
+        return is_two[places].reshape(DEPTH, -1).all(axis=0)
 
     def _cells(self, items: np.ndarray) -> np.ndarray:
         rows = np.arange(DEPTH, dtype=np.uint64)[:, None]
         return (mix(items + rows * GOLDEN) % self.width + rows * self.width).view(np.int64)
-
-    def _by_shard(self, ascending: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        shards = ascending // self.shard_cells
-        starts = np.flatnonzero(run_starts(shards))
-        return zip(shards[starts].tolist(), np.split(ascending, starts[1:]))

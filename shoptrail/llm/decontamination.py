@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.alignment import MATCH, align
 from shoptrail.llm.arrays import as_lists, offsets_of, ranges, run_starts
+from shoptrail.llm.selection import without_ids
 from shoptrail.llm.texts import annotate, blocks, text_or_empty
 from shoptrail.llm.words import ALPHANUMERIC, Words, run_hashes
 from shoptrail.operators.joins import salted_join
@@ -71,8 +72,8 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matc
         passages = work.store(passages, "passages")
         hits = passages.select("doc_id", "start", F.explode(F.array_distinct("seeds")).alias("seed"))
         pairs = salted_join(hits, seeds, "seed").drop("seed").distinct()
+        pairs = salted_join(pairs, items.drop("seeds"), "item_id")
         pairs = pairs.join(passages.drop("seeds"), ["doc_id", "start"])
-        pairs = pairs.join(items.drop("seeds"), "item_id")
         return materialize(_best_copies(pairs, matching), "copies")
 
 
@@ -113,8 +114,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows of ``docs`` in whose document :func:`find_copies` finds nothing."""
-    contaminated = find_copies(docs, benchmark, matching).select("doc_id").distinct()
-    return docs.join(contaminated, docs["doc_id"] == contaminated["doc_id"], "left_anti")
+    return without_ids(docs, find_copies(docs, benchmark, matching))
 
 
 def _word_chances(texts: DataFrame) -> np.ndarray:

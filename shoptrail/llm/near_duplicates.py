@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import as_lists
-from shoptrail.llm.selection import with_ids
+from shoptrail.llm.selection import split_by_ids, with_ids
 from shoptrail.llm.set_links import TILE_ELEMENTS, component_links, is_similar
 from shoptrail.llm.similarity_sketch import Banding, ShingleSets
 from shoptrail.llm.texts import annotate, spare_name
@@ -79,19 +79,18 @@ def drop_near_duplicates(
 
     A repeated row is kept once. Rows without an id cannot be grouped, and stay.
     """
-    kept = near_duplicate_components(docs, shingle_words, threshold).where("kept").select("doc_id")
+    dropped = near_duplicate_components(docs, shingle_words, threshold).where("NOT kept")
+    repeated = docs.groupBy("doc_id").count().where("count > 1")
+    likely, others = split_by_ids(docs, dropped.select("doc_id").union(repeated.select("doc_id")))
+    longest_first = Window.partitionBy("doc_id").orderBy(F.octet_length("text").desc(), "text")
     copy = spare_name()
     firsts = (
-        docs.join(kept, "doc_id", "left_semi")
-        .withColumn(copy, F.row_number().over(_longest_text_first()))
+        likely.join(dropped, "doc_id", "left_anti")
+        .withColumn(copy, F.row_number().over(longest_first))
         .where(F.col(copy) == 1)
         .drop(copy)
     )
-    return docs.where(F.col("doc_id").isNull()).unionByName(firsts)
-
-
-def _longest_text_first() -> Window:
-    return Window.partitionBy("doc_id").orderBy(F.octet_length("text").desc(), "text")
+    return others.unionByName(firsts)
 
 
 def _sketches(texts: DataFrame, shingle_words: int, banding: Banding) -> DataFrame:
@@ -140,10 +139,10 @@ def _shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _linkable_members(buckets: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The members of each bucket that could have a link in it, with the bucket's ``centre``.
+    """The members of each bucket that could have a link in it, with their size and oddness.
 
     A set shares at most its shingles that some other set holds too. That bounds the size of any set
-    similar to it, its ``reach``. The centre has the least share of shingles that are its own.
+    similar to it, its ``reach``. Its ``oddness`` is the share of shingles that are its own.
     """
     sized = sets.withColumn("size", F.size("shingles").cast("long"))
     own_counts = (
@@ -178,7 +177,7 @@ def _linkable_members(buckets: DataFrame, sets: DataFrame, threshold: Fraction)
 
 
 def _centre_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Compare each document with the least odd centre of its buckets, and keep the links."""
+    """Compare each document with the best centre of its buckets, a bucket's least odd member."""
     centres = members.groupBy("bucket").agg(F.min(F.struct("oddness", "doc_id")).alias("centre"))
     pairs = (
         lookup(members, centres, "bucket")

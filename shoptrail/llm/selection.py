@@ -1,22 +1,38 @@
-"""Pick some documents out of a corpus without shuffling the texts of all the others."""
+"""Pick or drop some documents of a corpus without shuffling the texts of all the others."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The broadcast filter has at most this many rows of 64 bits, however many ids are wanted.
+# The broadcast bitmap has at most this many rows of 64 bits, however many ids there are.
 FILTER_WORDS = 1 << 20
 
 
-def with_ids(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``wanted``.
+def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``doc_id`` may be in ``ids``, and those whose id is null or surely is not.
 
-    A broadcast bitmap of hashed ids drops most other rows at the scan, and a join drops the rest.
-    With very many ids the bitmap fills up, and the join does all the work.
+    A bitmap of hashed ids decides at the scan. With very many ids it fills up, and all rows may be.
     """
-    hashed = F.xxhash64(F.col("doc_id").cast("long"))
-    word = F.pmod(F.shiftright(hashed, 6), FILTER_WORDS)
+    hashed = F.when(F.col("doc_id").isNotNull(), F.xxhash64(F.col("doc_id").cast("long")))
+    word = F.pmod(F.shiftright(hashed, 6), FILTER_WORDS).alias("word")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
-    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    probing = docs.select(F.struct("*").alias("doc"), word.alias("word"), bit.alias("bit"))
-    likely = probing.join(F.broadcast(bitmap), "word").where("bits & bit != 0").select("doc.*")
-    return likely.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+    bitmap = ids.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    probes = docs.select(F.struct("*").alias("doc"), word, bit.alias("bit"))
+    probed = probes.join(F.broadcast(bitmap), "word", "left")
+    is_set = F.expr("coalesce(bits & bit, 0) != 0")
+    return probed.where(is_set).select("doc.*"), probed.where(~is_set).select("doc.*")
+
+
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``."""
+    return _join_ids(split_by_ids(docs, ids)[0], ids, "left_semi")
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The other rows."""
+    likely, others = split_by_ids(docs, ids)
+    return others.union(_join_ids(likely, ids, "left_anti"))
+
+
+def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    listed = ids.select(F.col("doc_id").alias("listed")).distinct()
+    return docs.join(listed, docs["doc_id"] == listed["listed"], how)

@@ -11,7 +11,7 @@ Documents are dealt into buckets of bounded size by one shuffle, which three pas
 The sketch is as wide as the corpus needs and stays spread over the cluster. Nothing is broadcast.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -22,12 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from shoptrail.llm.arrays import as_binaries, list_sums, offsets_of, pack, run_starts, unpack
+from shoptrail.llm.arrays import as_binaries, list_sums, offsets_of, run_offsets
 from shoptrail.llm.count_min import CountMin
-from shoptrail.llm.texts import shuffle_partitions, spare_name
+from shoptrail.llm.packing import pack_numbers, unpack_numbers
+from shoptrail.llm.texts import shuffle_partitions, spare_name, text_bytes
 from shoptrail.llm.words import VERBATIM, Words, run_hashes
 
 BUCKET_BYTES = 4 << 20
+# A task works on one bucket or shard at a time, and on about this many at most.
+GROUPS_PER_TASK = 32
 
 # These size the buckets and the sketch, and have no bearing on the result.
 _BYTES_PER_WORD = 6
@@ -105,9 +108,8 @@ class _Bucket:
         self.words = Words(self.rows["text"].combine_chunks().fill_null(""), VERBATIM)
 
     def add_to(self, sketch: CountMin) -> pa.Table:
-        parts = sketch.sketch(self._windows()[1])
-        rows = [{"shard": shard, "bucket": self.number, "cells": cells} for shard, cells in parts]
-        return pa.Table.from_pylist(rows, _CELLS)
+        shards, cells = sketch.sketch(self._windows()[1])
+        return self._messages(_CELLS, shards, cells=cells)
 
     def claim(self, estimates: pa.Table, sketch: CountMin) -> pa.Table:
         """Claim the first place of each window that seems repeated.
@@ -116,27 +118,32 @@ class _Bucket:
         document as following that first place, their leader.
         """
         starts, hashes = self._windows()
-        bitmaps = dict(zip(estimates["shard"].to_pylist(), estimates["cells"].to_pylist()))
-        starts = starts[sketch.seem_repeated(hashes, bitmaps)]
+        starts = starts[sketch.seem_repeated(hashes, estimates.sort_by("shard")["cells"])]
         digests = self._digests(starts)
         doc_ids = self.rows["doc_id"].to_numpy()[self.words.text_of(starts)]
         leaders = _least_of_equals(digests, np.arange(len(starts)))
         leads, is_lost = starts == starts[leaders], doc_ids > doc_ids[leaders]
         follows = ~leads & ~is_lost
-        passed_along = [
-            {"starts": pack(starts[is_lost])},
-            {"starts": pack(starts[follows]), "leaders": starts[leaders[follows]].tobytes()},
-        ]
-        rows = [{"shard": self.number % sketch.shards, **row} for row in passed_along]
-        rows += _claims_by_shard(starts[leads], digests[leads], doc_ids[leads], sketch.shards)
-        return pa.Table.from_pylist([{"bucket": self.number, **row} for row in rows], _CLAIMS)
+        shards = digests.view(np.int64)[::2] % sketch.shards
+        claimed = np.flatnonzero(leads)[np.argsort(shards[leads], kind="stable")]
+        offsets = run_offsets(shards[claimed])
+        claims = self._messages(
+            _CLAIMS,
+            shards[claimed[offsets[:-1]]],
+            starts=pack_numbers(starts[claimed], offsets),
+            doc_ids=pack_numbers(doc_ids[claimed], offsets),
+            digests=as_binaries(offsets * digests.itemsize, digests[claimed].tobytes()),
+        )
+        pass_along = partial(self._messages, _CLAIMS, [self.number % sketch.shards])
+        lost = pass_along(starts=_one_list(starts[is_lost]))
+        led = pass_along(starts=_one_list(starts[follows]), leaders=_one_list(starts[leaders[follows]]))
+        return pa.concat_tables([claims, lost, led])
 
     def cut(self, losses: pa.Table) -> pa.Table:
-        words = self.words
+        words, led = self.words, losses.filter(losses["leaders"].is_valid())
         is_lost = np.zeros(len(words), bool)
-        for row in sorted(losses.to_pylist(), key=lambda row: row["leaders"] is not None):
-            fate = row["leaders"] is None or is_lost[np.frombuffer(row["leaders"], np.int64)]
-            is_lost[unpack(row["starts"])] = fate
+        is_lost[unpack_numbers(losses["starts"].filter(losses["leaders"].is_null()))[0]] = True
+        is_lost[unpack_numbers(led["starts"])[0]] = is_lost[unpack_numbers(led["leaders"])[0]]
         covering = np.cumsum(is_lost)
         covering[self.window :] -= covering[: -self.window].copy()
         removed = np.flatnonzero(covering)
@@ -154,6 +161,12 @@ class _Bucket:
         columns = [texts, words.counts, list_sums(covering > 0, words.offsets), self.rows["others"]]
         return pa.table(columns, [*_CUT.names, "others"])
 
+    def _messages(self, schema: pa.Schema, shards: Sequence[int], **contents: pa.Array) -> pa.Table:
+        """A row from this bucket to each of ``shards``. Columns without contents are null."""
+        columns = {"shard": shards, "bucket": np.full(len(shards), self.number), **contents}
+        nothing = pa.nulls(len(shards), _BYTES)
+        return pa.table([columns.get(name, nothing) for name in schema.names], schema=schema)
+
     def _windows(self) -> tuple[np.ndarray, np.ndarray]:
         starts = self.words.windows(self.window)
         return starts, run_hashes(self.words.hashes(), starts, self.window)
@@ -165,31 +178,20 @@ class _Bucket:
         return np.fromiter(digests, "V16", len(starts))
 
 
-def _claims_by_shard(
-    starts: np.ndarray, digests: np.ndarray, doc_ids: np.ndarray, shard_count: int
-) -> Iterator[dict]:
-    shards = digests.view("<u8")[::2] % shard_count
-    order = np.argsort(shards, kind="stable")
-    firsts = np.flatnonzero(run_starts(shards[order]))
-    for shard, own in zip(shards[order[firsts]].tolist(), np.split(order, firsts[1:])):
-        packed = {"starts": pack(starts[own]), "doc_ids": pack(doc_ids[own])}
-        yield {"shard": shard, "digests": digests[own].tobytes(), **packed}
+def _one_list(numbers: np.ndarray) -> pa.Array:
+    return pack_numbers(numbers, np.array([0, len(numbers)]))
 
 
 def _merge_sketches(sketch: CountMin, parts: pa.Table) -> pa.Table:
-    bitmaps = sketch.merge(parts["cells"].to_pylist())
-    return pa.table([parts["shard"], parts["bucket"], bitmaps], schema=_CELLS)
+    return pa.table([parts["shard"], parts["bucket"], sketch.merge(parts["cells"])], schema=_CELLS)
 
 
 def _judge_claims(sent: pa.Table) -> pa.Table:
     """The claims of one shard that lose, and the rows that are only passed along."""
-    claims = sent.filter(sent["digests"].is_valid()).to_pydict()
-    starts = list(map(unpack, claims["starts"]))
-    doc_ids = np.concatenate([unpack(packed) for packed in [b"", *claims["doc_ids"]]])
-    digests = np.frombuffer(b"".join(claims.pop("digests")), "V16")
-    is_lost = doc_ids > _least_of_equals(digests, doc_ids)
-    verdicts = np.split(is_lost, offsets_of(list(map(len, starts)))[1:-1])
-    lost = [pack(own[verdict]) for own, verdict in zip(starts, verdicts)]
+    claims = sent.filter(sent["digests"].is_valid())
+    (starts, offsets), (doc_ids, _) = map(unpack_numbers, (claims["starts"], claims["doc_ids"]))
+    is_lost = doc_ids > _least_of_equals(text_bytes(claims["digests"])[0].view("V16"), doc_ids)
+    lost = pack_numbers(starts[is_lost], offsets_of(is_lost)[offsets])
     judged = pa.table([claims["bucket"], lost, claims["leaders"]], schema=_LOSSES)
     return pa.concat_tables([judged, sent.filter(sent["digests"].is_null()).select(_LOSSES.names)])
 
@@ -203,7 +205,8 @@ def _least_of_equals(digests: np.ndarray, values: np.ndarray) -> np.ndarray:
     return least[groups]
 
 
-def _grouped(rows: DataFrame, key: str, tasks: int) -> GroupedData:
+def _grouped(rows: DataFrame, key: str, groups: int) -> GroupedData:
+    tasks = max(shuffle_partitions(rows), groups // GROUPS_PER_TASK)
     return rows.repartition(tasks, key).groupBy(key)
 
 

@@ -3,6 +3,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,10 +34,9 @@ def brute_force(ids, texts, window):
 def test_the_merged_sketch_misses_no_repeat_however_small_it_is(expected, most_false):
     items = np.random.default_rng(0).integers(0, 100_000, (4, 5000)).astype(np.uint64)
     sketch = CountMin.for_items(expected, least_shards=7)
-    parts, bitmaps = [dict(sketch.sketch(own)) for own in items], [{} for _ in items]
-    for shard in range(sketch.shards):
-        for own, bitmap in zip(bitmaps, sketch.merge([part[shard] for part in parts])):
-            own[shard] = bitmap
+    parts = [sketch.sketch(own)[1].to_pylist() for own in items]
+    merged = [sketch.merge(pa.array(shard)).to_pylist() for shard in zip(*parts, strict=True)]
+    bitmaps = map(pa.array, zip(*merged))
     seem = np.array([sketch.seem_repeated(*pair) for pair in zip(items, bitmaps)])
     are = np.bincount(items.ravel().astype(int))[items] > 1
     assert seem[are].all() and seem[~are].mean() <= most_false

@@ -2,12 +2,14 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shoptrail.llm.arrays import pack, unpack
-from shoptrail.llm.selection import with_ids
+from shoptrail.llm.arrays import offsets_of
+from shoptrail.llm.packing import pack_flags, pack_numbers, unpack_flags, unpack_numbers
+from shoptrail.llm.selection import with_ids, without_ids
 from shoptrail.llm.texts import annotate, blocks
 from shoptrail.llm.words import ALPHANUMERIC, VERBATIM, Words, run_hashes
 from tests.comparing import assert_rows
@@ -37,10 +39,12 @@ def test_runs_hash_alike_exactly_if_their_words_are_alike(texts, size):
     assert len(set(runs)) == len(set(hashes)) == len(set(zip(runs, hashes)))
 
 
-@given(st.lists(st.integers(-(2**63), 2**63 - 1)))
+@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1))))
 @settings(deadline=None)
-def test_packing_loses_nothing(numbers):
-    assert unpack(pack(np.array(sorted(numbers), np.int64))).tolist() == sorted(numbers)
+def test_packing_loses_nothing(lists):
+    numbers, offsets = np.array(sum(lists, []), np.int64), offsets_of(list(map(len, lists)))
+    assert all(map(np.array_equal, unpack_numbers(pack_numbers(numbers, offsets)), (numbers, offsets)))
+    assert np.array_equal(unpack_flags(pack_flags(numbers > 0, offsets), offsets), numbers > 0)
 
 
 def test_blocks_are_bounded_but_never_cut_a_text():
@@ -55,8 +59,11 @@ def test_null_and_broken_texts_reach_python_as_valid_text(spark):
     assert_rows(seen.select("seen"), [("",), ("a\ufffd",)])
 
 
-def test_documents_are_picked_exactly_even_by_a_full_bitmap(spark, monkeypatch):
-    monkeypatch.setattr("shoptrail.llm.selection.FILTER_WORDS", 1)
-    wanted = spark.range(0, 900, 3).toDF("doc_id")
-    picked = with_ids(documents(spark, ["t"] * 900), wanted.union(wanted))
-    assert_rows(picked, [(doc_id, "t") for doc_id in range(0, 900, 3)])
+@pytest.mark.parametrize("words", [1, 10, 1 << 20])
+def test_documents_are_picked_exactly_however_full_the_bitmap(spark, monkeypatch, words):
+    monkeypatch.setattr("shoptrail.llm.selection.FILTER_WORDS", words)
+    ids, wanted = [None, *range(900)], range(0, 900, 3)
+    docs = documents(spark, ["t"] * len(ids), ids).select("text", "doc_id")
+    listed = documents(spark, ["t"] * 601, [None, *wanted, *wanted])
+    assert_rows(with_ids(docs, listed), [("t", doc_id) for doc_id in wanted])
+    assert_rows(without_ids(docs, listed), [("t", doc_id) for doc_id in ids if doc_id not in wanted])
