@@ -14,6 +14,9 @@ NIGHT_ENDS = 6
 # What is measured of each account. Each grows with suspicion.
 SIGNALS = ("volume", "bursts", "long_runs", "same_ads", "city_hopping", "night", "wrong_clock")
 
+# Below this, a signal is the same for all accounts but for rounding errors.
+_LEAST_VARIANCE = 1e-12
+
 
 def click_behaviour(clicks: DataFrame) -> DataFrame:
     """One row per user with their ``click_count`` and the :data:`SIGNALS`."""
@@ -53,28 +56,32 @@ def abuse_scores(clicks: DataFrame, blocked: DataFrame, held_out: Column) -> Dat
 def unusual_accounts(
     clicks: DataFrame,
     blocked: DataFrame,
-    min_clicks: int = 10,
+    prior_clicks: int = 10,
     min_score: float = 3.0,
     limit: int = DAILY_CLICK_LIMIT,
 ) -> DataFrame:
-    """The accounts that stand out although they are not listed and keep to the daily limit.
+    """Score every account that is not listed and keeps to the daily limit, and mark the unusual.
 
-    Accounts with ``min_clicks`` are compared with each other. One is reported with its strongest
-    ``signal`` if that lies ``min_score`` standard deviations above the ``typical`` value.
+    An account's ``score`` says by how many standard deviations its strongest ``signal`` lies above
+    the ``typical`` value. Few clicks say little, so it is judged as if it had ``prior_clicks``
+    typical clicks besides its own. It ``is_unusual`` from ``min_score`` on.
     """
     clicks = drop_blocked(clicks, blocked)
     over_limit = clicks.groupBy("day", "user_id", "ad_id").count().where(F.col("count") > limit)
     accounts = click_behaviour(clicks).join(over_limit, "user_id", "left_anti")
-    accounts = materialize(accounts.where(F.col("click_count") >= min_clicks), "behaviour")
-    readings = accounts.unpivot(["user_id", "click_count"], list(SIGNALS), "signal", "value")
-    norms = readings.groupBy("signal").agg(
-        F.avg("value").alias("typical"), F.stddev_pop("value").alias("spread")
-    )
-    outliers = (
-        readings.join(F.broadcast(norms), "signal")
-        .withColumn("score", F.try_divide(F.col("value") - F.col("typical"), "spread"))
-        .where(F.col("score") >= min_score)
+    trust, value = F.col("click_count") / (F.col("click_count") + prior_clicks), F.col("value")
+    readings = materialize(accounts, "behaviour").unpivot(
+        ["user_id", "click_count"], list(SIGNALS), "signal", "value"
     )
-    return top_per_group(outliers, ["user_id"], [F.desc("score"), "signal"], 1).select(
-        "user_id", "click_count", "signal", "value", "typical", "score"
+    typical = F.sum(trust * value) / F.sum(trust)
+    variance = F.sum(trust * value * value) / F.sum(trust) - typical * typical
+    # Deviations are shrunk, so the spread is shrunk as much as a usual account's deviation.
+    spread = F.sqrt(F.greatest(variance, F.lit(_LEAST_VARIANCE))) * F.sum(trust**2) / F.sum(trust)
+    norms = readings.groupBy("signal").agg(typical.alias("typical"), spread.alias("spread"))
+    score = trust * (value - F.col("typical")) / F.col("spread")
+    scored = readings.join(F.broadcast(norms), "signal").withColumn("score", score)
+    return (
+        top_per_group(scored, ["user_id"], [F.desc("score"), "signal"], 1)
+        .select("user_id", "click_count", "signal", "value", "typical", "score")
+        .withColumn("is_unusual", F.col("score") >= min_score)
     )

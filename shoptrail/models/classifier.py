@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 FEATURE_SLOTS = 1024
 REGULARIZATION = 0.02
-MAX_ITERATIONS = 20
+MAX_ITERATIONS = 500
 
 
 def with_probability(
@@ -28,5 +28,7 @@ def with_probability(
         family="binomial", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, tol=1e-4
     )
     model = learner.fit(hasher.transform(training).withColumn("label", F.col(label).cast("double")))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"The classifier has not converged in {MAX_ITERATIONS} iterations.")
     probability = vector_to_array(F.col("probability"))[1].alias("probability")
     return model.transform(hasher.transform(rows)).select(*rows.columns, probability)

@@ -3,15 +3,16 @@
 Products stand on *shelves*, most popular first: each on the shelf of the category it is mostly
 clicked in, and on a shelf for the whole shop. A user is drawn to a category's shelf by their clicks
 in it, and a little to the shop's. A product's score is that pull times its share of the shelf's
-popularity, so the best new products are the first ones on a shelf that the user has not seen. The
-work thus follows the number of clicks, and users are never compared with the whole catalogue.
+popularity, on whichever shelf that is more. All that stands before it there scores at least as
+much, so the best new products are among the first that the user has not seen on their shelves. The
+work thus follows the number of clicks, and the result is that of scoring the whole catalogue.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import NO_CLICK, is_product_click
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import lookup, salted_join
 from shoptrail.operators.ranking import number_rows, top_per_group
 from shoptrail.storage import materialize
 
@@ -34,25 +35,30 @@ def recommend_products(visits: DataFrame, n: int = 10) -> DataFrame:
         "product-clicks",
     )
     shelves = materialize(_shelves(clicks), "shelves")
+    places = _places_to_look(clicks, shelves, n).select("user_id", "pull", _position())
     scores = (
-        _places_to_look(clicks, shelves, n)
-        .join(shelves, ["shelf", "place"])
+        salted_join(places, shelves.select(_position(), "product_id", "share"), "position")
         .groupBy("user_id", "product_id")
-        .agg(F.sum(F.col("pull") * F.col("share")).alias("score"))
+        .agg(F.max(F.col("pull") * F.col("share")).alias("score"))
         .join(clicks, ["user_id", "product_id"], "left_anti")
     )
     return top_per_group(scores, ["user_id"], [F.desc("score"), "product_id"], n)
 
 
+def _position() -> Column:
+    return F.concat_ws(":", "shelf", "place").alias("position")
+
+
 def _shelves(clicks: DataFrame) -> DataFrame:
     """Each product's ``place`` on its two shelves, and its ``share`` of their users."""
     home = F.max(F.struct("users", "category"))["category"].cast("string")
-    products = (
+    products = materialize(
         clicks.groupBy("product_id", "category")
         .agg(F.count("*").alias("users"))
         .groupBy("product_id")
         .agg(home.alias("home"), F.sum("users").alias("users"))
-        .withColumn("shelf", F.explode(F.array("home", F.lit(_WHOLE_SHOP))))
+        .withColumn("shelf", F.explode(F.array("home", F.lit(_WHOLE_SHOP)))),
+        "products",
     )
     totals = products.groupBy("shelf").agg(F.sum("users").alias("total"))
     return lookup(number_rows(products, "shelf", "users", "product_id"), totals, "shelf").select(
@@ -64,10 +70,13 @@ def _places_to_look(clicks: DataFrame, shelves: DataFrame, n: int) -> DataFrame:
     """Per user and shelf, enough leading places to hold ``n`` products that they have not seen."""
     pull = F.when(F.col("shelf") == _WHOLE_SHOP, _SHOP_PULL).otherwise(F.sum("clicks"))
     run_end = F.least(F.col("run") + _PLACES_PER_RUN - 1, "depth")
-    return (
-        clicks.join(shelves, "product_id")
+    interests = (
+        salted_join(clicks, shelves, "product_id")
         .groupBy("user_id", "shelf")
         .agg(pull.alias("pull"), (F.count("*") + n).alias("depth"))
+    )
+    return (
+        materialize(interests, "interests")
         .withColumn("run", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PLACES_PER_RUN))))
         .select("user_id", "shelf", "pull", F.explode(F.sequence("run", run_end)).alias("place"))
     )

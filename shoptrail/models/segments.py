@@ -11,7 +11,7 @@ from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import number_rows
 from shoptrail.storage import materialize
 
-MAX_ITERATIONS = 50
+MAX_ITERATIONS = 1000
 MAX_STARTS = 20
 
 
@@ -35,7 +35,7 @@ def interest_segments(visits: DataFrame, segments: int = 8, min_clicks: int = 5)
 def _axes(clicks: DataFrame) -> DataFrame:
     """The ``axis`` of each category in a profile, from 0."""
     categories = clicks.groupBy("category").count().withColumn("scope", F.lit("all"))
-    numbered = number_rows(categories, "scope", "count", "category")
+    numbered = number_rows(materialize(categories, "categories"), "scope", "count", "category")
     return numbered.select("category", (F.col("place") - 1).cast("int").alias("axis"))
 
 
@@ -69,9 +69,9 @@ def _cluster(users: DataFrame, dimensions: int, segments: int) -> DataFrame:
     learner = KMeans(k=k, weightCol="count", predictionCol="segment", maxIter=MAX_ITERATIONS)
     for start in range(MAX_STARTS):
         model = learner.setSeed(start).setInitMode("random" if start else "k-means||").fit(profiles)
-        if all(model.summary.clusterSizes):
-            break
-    return model.transform(users.withColumn("features", features)).drop("features")
+        if all(model.summary.clusterSizes) and model.summary.numIter < MAX_ITERATIONS:
+            return model.transform(users.withColumn("features", features)).drop("features")
+    raise RuntimeError(f"None of {MAX_STARTS} starts converged to {k} segments with users.")
 
 
 def _with_distance(users: DataFrame) -> DataFrame:

@@ -2,19 +2,16 @@
 
 import math
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
-from shoptrail.storage import cached, materialize
+from shoptrail.storage import Workspace, cached, materialize
 
 # A node's outgoing edges are divided into lanes of about this many, so a hub fills many tasks.
 EDGES_PER_LANE = 200_000
 # Steps of the power iteration between two stored results.
 STEPS_PER_SWEEP = 6
-# Up to this many nodes, the equations of a walk are solved at once, in a matrix of at most 2 MB.
-DIRECT_SOLVE_NODES = 500
 
 
 def page_rank(moves: DataFrame, nodes: DataFrame, damping: float, tolerance: float) -> DataFrame:
@@ -26,7 +23,8 @@ def page_rank(moves: DataFrame, nodes: DataFrame, damping: float, tolerance: flo
     outgoing = moves.groupBy("source").agg(
         F.sum("weight").alias("total"), F.ceil(F.count("*") / EDGES_PER_LANE).alias("lanes")
     )
-    scores = materialize(
+    sweeps = Workspace()
+    scores = sweeps.store(
         nodes.join(outgoing, nodes.node == outgoing.source, "left").select(
             "node", F.coalesce("lanes", F.lit(0)).alias("lanes"), F.lit(1.0).alias("score")
         ),
@@ -58,7 +56,7 @@ def page_rank(moves: DataFrame, nodes: DataFrame, damping: float, tolerance: flo
             scores = scores.withColumn("score", F.col("score") / jump)
             for _ in range(STEPS_PER_SWEEP):
                 scores = _step(scores, edges, key)
-            scores = materialize(scores, "scores")
+            scores = sweeps.store(scores, "scores")
             state = _sweep_summary(scores)
     return scores.select("node", (F.col("score") / state.total).alias("score"))
 
@@ -90,67 +88,71 @@ def _sweep_summary(scores: DataFrame) -> Row:
     ).first()
 
 
-def goal_probability(
-    moves: DataFrame, tolerance: float, direct_limit: int = DIRECT_SOLVE_NODES
-) -> DataFrame:
+def goal_probability(moves: DataFrame, tolerance: float) -> DataFrame:
     """For each ``node``, the ``weight`` of its moves and the ``probability`` of ending at the goal.
 
-    Nodes are numbers. A move without a target ends the walk, at the goal if ``is_goal``. Every
-    walk must be able to end. A graph of more than ``direct_limit`` nodes is solved by iteration on
-    the cluster, to within a relative ``tolerance``.
+    A move without a target ends the walk, at the goal if ``is_goal``. Every walk must be able to
+    end. Each step adds the chance of reaching the goal in exactly that many moves, its gain. What
+    is still to come is bounded on both sides, and the sum ends within a relative ``tolerance``.
     """
     moves = materialize(moves, "moves")
-    nodes = moves.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("weight"))
-    if nodes.count() <= direct_limit:
-        return nodes.withColumn("probability", _solve_directly(moves.collect())[F.col("node")])
-    return nodes.join(_solve_by_bounds(moves, nodes, tolerance), "node")
-
-
-def _solve_directly(moves: list[Row]) -> Column:
-    """A literal map from node to probability."""
-    place = {node: at for at, node in enumerate(sorted({move.source for move in moves}))}
-    equations, goals = np.zeros((len(place), len(place))), np.zeros(len(place))
-    for move in moves:
-        row = place[move.source]
-        equations[row, row] += move.weight
-        if move.is_goal:
-            goals[row] += move.weight
-        elif move.target is not None:
-            equations[row, place[move.target]] -= move.weight
-
-    # Nodes that cannot reach the goal are left out, so that they get 0 and not a rounding error.
-    hopeful = goals > 0
-    for _ in place:
-        hopeful |= (equations[:, hopeful] != 0).any(axis=1)
-    chances = np.zeros(len(place))
-    chances[hopeful] = np.linalg.solve(equations[np.ix_(hopeful, hopeful)], goals[hopeful])
-    entries = ", ".join(f"{node}L, {chance!r}D" for node, chance in zip(place, chances.tolist()))
-    return F.expr(f"CAST(map({entries}) AS MAP<BIGINT, DOUBLE>)")
-
-
-def _solve_by_bounds(moves: DataFrame, nodes: DataFrame, tolerance: float) -> DataFrame:
-    """Iterate upwards from 0 and downwards from 1 until the two bounds agree."""
-
-    def mean_worth(bound: str) -> Column:
-        worth = F.coalesce(bound, F.col("is_goal").cast("double"))
-        return (F.sum(F.col("weight") * worth) / F.sum("weight")).alias(bound)
-
-    # Staying on a node only delays the outcome, and would slow the iteration down.
-    leaving = moves.where(~F.col("source").eqNullSafe(F.col("target")))
-    low, high = F.col("low"), F.col("high")
-    bounds = nodes.select("node", F.lit(0.0).alias("low"), F.lit(1.0).alias("high"))
-    hopeful_before = None
+    weight, total = F.col("weight"), F.sum("weight")
+    gain = F.sum(F.when(F.col("is_goal"), weight).otherwise(0)) / total
+    sweeps = Workspace()
+    first_step = moves.groupBy(F.col("source").alias("node")).agg(
+        total.alias("total"),
+        gain.alias("reached"),
+        gain.alias("gain"),
+        (F.sum(F.when(F.col("target").isNotNull(), weight).otherwise(0)) / total).alias("walking"),
+    )
+    chances = sweeps.store(first_step, "chances")
+    # An edge without a weight from each node to itself carries the node's own sums along.
+    loops = chances.select(F.col("node").alias("source"), "node")
+    onward = moves.select("source", F.col("target").alias("node"), "weight").dropna(subset="node")
+    edges = materialize(onward.unionByName(loops, allowMissingColumns=True), "edges")
     while True:
         for _ in range(STEPS_PER_SWEEP):
-            bounds = (
-                lookup(leaving, bounds.withColumnRenamed("node", "target"), "target", "left")
-                .groupBy(F.col("source").alias("node"))
-                .agg(mean_worth("low"), mean_worth("high"))
-            )
-        bounds = materialize(bounds, "bounds")
-        hopeful, loose = bounds.agg(
-            F.count_if(low > 0), F.count_if((low > 0) & (high - low > tolerance * low))
-        ).first()
-        if hopeful == hopeful_before and not loose:
-            return bounds.select("node", low.alias("probability"))
-        hopeful_before = hopeful
+            chances = _walk_on(chances, edges)
+        chances = sweeps.store(chances, "chances")
+        if (settled := _settled(chances, tolerance)) is not None:
+            return settled
+
+
+def _walk_on(chances: DataFrame, edges: DataFrame) -> DataFrame:
+    def own(column: str) -> Column:
+        return F.max(F.when(F.col("weight").isNull(), F.col(column)))
+
+    def mean(column: str) -> Column:
+        return F.coalesce(F.sum(F.col("weight") * F.col(column)), F.lit(0.0)) / own("total")
+
+    return (
+        lookup(edges, chances, "node")
+        .groupBy(F.col("source").alias("node"))
+        .agg(
+            own("total").alias("total"),
+            (own("reached") + mean("gain")).alias("reached"),
+            own("gain").alias("previous"),
+            mean("gain").alias("gain"),
+            mean("walking").alias("walking"),
+        )
+    )
+
+
+def _settled(chances: DataFrame, tolerance: float) -> DataFrame | None:
+    """The result, if the bounds agree and the last step led no further node to the goal.
+
+    If all gains shrank by factors within some range, so will all later ones, which bounds their sum
+    by two geometric series. It is also at most the chance that the walk has not ended.
+    """
+    reached, gain, previous = F.col("reached"), F.col("gain"), F.col("previous")
+    factor = F.when(previous > 0, gain / previous).when(gain > 0, 1.0)
+    least, most, newcomers = chances.agg(
+        F.min(factor), F.max(factor), F.count_if((gain > 0) & (gain == reached))
+    ).first()
+    least, most = least or 0.0, most or 0.0
+    low = reached + gain * (least / (1 - least) if least < 1 else 0)
+    high = reached + F.least("walking", gain * (most / (1 - most)) if most < 1 else F.lit(1.0))
+    if newcomers or not chances.where((low > 0) & (high - low > tolerance * low)).isEmpty():
+        return None
+    probability = F.when(low > 0, (low + high) / 2).otherwise(0.0).alias("probability")
+    return chances.select("node", F.col("total").alias("weight"), probability)

@@ -43,11 +43,14 @@ def top_per_group(
 def number_rows(rows: DataFrame, group: str, count: str, tie_break: str) -> DataFrame:
     """Number all rows of each group, as ``place`` from 1, by falling ``count``.
 
-    Ties are in an arbitrary but repeatable order. No group is sorted whole: rows are numbered
+    Ties go to the smaller number in ``tie_break``. No group is sorted whole: rows are numbered
     within small runs of equal count, and only the lengths of the runs are added up in order.
+    ``rows`` is read several times and should be a stored table.
     """
     run = [group, count, "_bucket"]
-    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(tie_break), F.lit(TIE_BUCKETS)))
+    least, most = (bound or 0 for bound in rows.agg(F.min(tie_break), F.max(tie_break)).first())
+    width = (most - least) / TIE_BUCKETS + 1
+    rows = rows.withColumn("_bucket", F.floor(F.col(tie_break) / width))
     runs_in_order = Window.partitionBy(group).orderBy(F.desc(count), "_bucket")
     offsets = (
         rows.groupBy(*run)

@@ -73,6 +73,48 @@ def test_recommendations_are_new_ranked_and_as_many_as_possible(spark, any_data)
         assert np.all(np.diff([row.score for row in lists[user]]) <= 0)
 
 
+def test_recommendations_are_the_top_ten_of_the_whole_catalogue(spark, any_data, no_broadcast):
+    every_product_scored = """
+        WITH clicks AS (
+            SELECT user_id, click_product_id AS product_id, count(*) AS clicks,
+                max(coalesce(click_category_id, -1)) AS category
+            FROM user_visit_action
+            WHERE user_id IS NOT NULL AND click_product_id > -1 AND date < '2019-07-29' GROUP BY ALL
+        ), products AS (
+            SELECT product_id, sum(n) AS fans,
+                first(category ORDER BY n DESC, category DESC) AS home
+            FROM (SELECT product_id, category, count(*) AS n FROM clicks GROUP BY ALL) GROUP BY ALL
+        ), shares AS (
+            SELECT product_id, home, fans / sum(fans) OVER (PARTITION BY home) AS at_home,
+                fans / sum(fans) OVER () AS in_shop
+            FROM products
+        ), pulls AS (
+            SELECT user_id, home, sum(clicks) AS pull
+            FROM clicks JOIN products USING (product_id) GROUP BY ALL
+        ), scores AS (
+            SELECT user_id, product_id, greatest(in_shop, pull * at_home) AS score
+            FROM (SELECT DISTINCT user_id FROM clicks) CROSS JOIN shares
+            LEFT JOIN pulls USING (user_id, home) ANTI JOIN clicks USING (user_id, product_id)
+        )
+        SELECT user_id,
+            row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product_id) AS n,
+            product_id, score
+        FROM scores QUALIFY n <= 10"""
+    found = models.product_recommendations(spark, any_data)
+    assert_rows(found, fetch(any_data, every_product_scored))
+
+
+@pytest.mark.parametrize(
+    ("module", "query"),
+    [("classifier", models.ad_fraud_model), ("segments", models.user_interest_segments)],
+)
+def test_a_fit_that_does_not_converge_fails(spark, awkward_data, monkeypatch, module, query):
+    monkeypatch.setattr(f"shoptrail.models.{module}.MAX_ITERATIONS", 1)
+    monkeypatch.setattr("shoptrail.models.segments.MAX_STARTS", 1)
+    with pytest.raises(RuntimeError, match="converged"):
+        query(spark, awkward_data)
+
+
 def test_recommendations_beat_the_best_sellers(spark, large_data):
     seen, later = (clicked_products(large_data, f"{side} '2019-07-29'") for side in ("<", ">="))
     users = Counter(product for own in seen.values() for product in own)
@@ -149,10 +191,11 @@ def test_an_account_that_hops_between_cities_stands_out(spark, tmp_path):
     records = [record for user in range(30) for record in day_of_clicks(str(user), "Alton")]
     for user in ("hopper", "listed", "over-limit"):
         records += day_of_clicks(user, city=None)
-    records += [click("over-limit") for _ in range(101)]
+    records += [click("once", arrival=NOON + 2 * HOUR_MS), *[click("over-limit")] * 101]
     data_dir = write_tables(tmp_path, ads_log=records, blocked_users=[{"user_id": "listed"}])
     found = models.ad_click_anomalies(spark, data_dir)
-    assert_rows(found.select("user_id", "signal"), [("hopper", "city_hopping")])
+    assert_rows(found.where("is_unusual").select("user_id", "signal"), [("hopper", "city_hopping")])
+    assert {row.user_id for row in found.collect()} == {"hopper", "once", *map(str, range(30))}
 
 
 def test_the_forecast_beats_a_flat_one(spark, large_data):
