@@ -10,9 +10,9 @@ meet are checked against what was set aside. A group that holds a large part of
 largest for nearly all of them, and so yields next to no pairs.
 """
 
-from itertools import combinations
+import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.components import connected_components
@@ -28,6 +28,13 @@ MAX_TILES = 1024
 # Members of groups beyond this size are first tied together through their largest few groups.
 CROWD = 128
 CROWDS_PER_ITEM = 6
+# An item in at most this many groups always lists their combinations, and one in more than the
+# second number never does. In between it does if they are fewer than the members it would meet.
+FEW_GROUPS = 12
+MANY_GROUPS = 200
+
+# Within a group, a member meets those of a lower standing, and strangers also meet each other.
+_LISTED, _IN_CLAN, _STRANGER = range(3)
 
 
 def shared_groups(members: DataFrame, min_weight: int) -> DataFrame:
@@ -36,28 +43,52 @@ def shared_groups(members: DataFrame, min_weight: int) -> DataFrame:
     A pair appears either with all groups it shares or not at all, and it does appear if they weigh
     ``min_weight`` or more. ``members`` is read several times and should be a stored table.
     """
-    return _shared_groups(members.withColumn("settled", F.lit(False)), min_weight)
+    strangers = members.withColumn("standing", F.lit(_STRANGER))
+    return _shared_groups(strangers.withColumn("meets", F.array("standing")), min_weight)
 
 
 def linked_components(members: DataFrame, min_groups: int) -> DataFrame:
     """The connected components of the items that share at least ``min_groups`` groups of weight 1.
 
-    A crowd that moves in step has a number of links that grows with its square, but one link per
-    member is enough to connect it. Crowds are therefore connected first, and members that are
-    known to be connected are not compared with each other.
+    An ordinary item lists each combination of that many of its groups, and hangs on the least item
+    with the same one. That is exact, and costs the same however large the groups are. Only the
+    items in too many groups for this are paired with other members. Crowds of those that move in
+    step are connected first, and members that are known to be connected are not compared.
     """
-    crowded = members.where(F.col("size") > CROWD)
-    if crowded.isEmpty():
-        return connected_components(_links(shared_groups(members, min_groups), min_groups))
-    clans = connected_components(_crowd_links(crowded, min_groups))
-    settled = _largest_clan_members(crowded, clans).withColumn("settled", F.lit(True))
-    marked = members.join(settled, ["item", "group"], "left").fillna({"settled": False})
-    links = _links(_shared_groups(materialize(marked, "memberships"), min_groups), min_groups)
-    return connected_components(links.unionByName(clans.withColumnRenamed("component", "other")))
+    members = materialize(_with_listing(members, min_groups), "memberships")
+    crowded = members.where(~F.col("lists") & (F.col("size") > CROWD))
+    few = max(CROWDS_PER_ITEM, min_groups)
+    largest = top_per_group(crowded, ["item"], [F.desc("size"), "group"], few).drop("rank")
+    links = _combination_links(members.where("lists").unionByName(largest), min_groups)
+    standing = F.when(F.col("lists"), _LISTED)
+    if not crowded.isEmpty():
+        clans = connected_components(links)
+        links = clans.withColumnRenamed("component", "other")
+        in_clan = _largest_clan_members(crowded, clans).withColumn("in_clan", F.lit(True))
+        members = materialize(members.join(in_clan, ["item", "group"], "left"), "memberships")
+        standing = standing.when(F.col("in_clan"), _IN_CLAN)
+    members = members.withColumn("standing", standing.otherwise(_STRANGER))
+    shared = _shared_groups(members.withColumn("meets", _standings_met()), min_groups)
+    return connected_components(_links(shared, min_groups).unionByName(links))
+
+
+def _with_listing(members: DataFrame, min_groups: int) -> DataFrame:
+    """Add whether each member's item ``lists`` the combinations of its groups."""
+    groups = F.count("*")
+    combinations = math.prod((groups - taken) / (taken + 1) for taken in range(min_groups))
+    lists = (groups <= FEW_GROUPS) | ((groups <= MANY_GROUPS) & (combinations <= F.sum("size")))
+    items = members.groupBy("item").agg(groups.alias("groups"), lists.alias("lists"))
+    return lookup(members, items.where(F.col("groups") >= min_groups).drop("groups"), "item")
+
+
+def _standings_met() -> Column:
+    standing = F.col("standing")
+    everyone = F.lit([_LISTED, _IN_CLAN, _STRANGER])
+    return F.when(standing == _STRANGER, everyone).when(standing == _IN_CLAN, F.lit([_LISTED]))
 
 
 def _shared_groups(members: DataFrame, min_weight: int) -> DataFrame:
-    """As :func:`shared_groups`, but two ``settled`` members of a group do not meet in it."""
+    """As :func:`shared_groups`, but a member seeks out only the standings that it ``meets``."""
     in_large = members.where(F.col("size") > SMALL_GROUP)
     largest = top_per_group(in_large, ["item"], [F.desc("size"), "group"], min_weight - 1)
     by_size = Window.partitionBy("item").orderBy("rank")
@@ -95,17 +126,18 @@ def _meetings(members: DataFrame) -> DataFrame:
         "group",
         F.pmod(F.xxhash64("item"), tiles).alias("tile"),
         F.col("item").alias("host"),
-        "settled",
+        F.col("standing").alias("met"),
     )
-    guests = members.where(~F.col("settled")).select(
+    guests = members.withColumn("met", F.explode("meets")).select(
         "group",
+        "met",
         F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
         F.col("item").alias("guest"),
         "weight",
     )
     return (
-        guests.join(hosts.hint("merge"), ["group", "tile"])
-        .where(F.col("settled") | (F.col("guest") < F.col("host")))
+        guests.join(hosts.hint("merge"), ["group", "tile", "met"])
+        .where((F.col("met") != _STRANGER) | (F.col("guest") < F.col("host")))
         .select(
             F.least("guest", "host").alias("item"),
             F.greatest("guest", "host").alias("other"),
@@ -120,20 +152,19 @@ def _links(shared: DataFrame, min_groups: int) -> DataFrame:
     return materialize(counted.where(F.col("count") >= min_groups).drop("count"), "links")
 
 
-def _crowd_links(crowded: DataFrame, min_groups: int) -> DataFrame:
-    """True links, found in linear work: items with the same few groups hang on the least one."""
-    few = max(CROWDS_PER_ITEM, min_groups)
-    selections = [
-        F.when(F.size("groups") > places[-1], F.array(*(F.get("groups", at) for at in places)))
-        for places in combinations(range(few), min_groups)
-    ]
-    signed = (
-        top_per_group(crowded, ["item"], [F.desc("size"), "group"], few)
-        .groupBy("item")
-        .agg(F.sort_array(F.collect_list("group")).alias("groups"))
-        .select("item", F.explode(F.array_compact(F.array(*selections))).alias("selection"))
+def _combination_links(members: DataFrame, min_groups: int) -> DataFrame:
+    """Link each item to the least one that has the same ``min_groups`` among these groups."""
+    signed = members.groupBy("item").agg(F.sort_array(F.collect_list("group")).alias("rest"))
+    picks = [f"pick_{number}" for number in range(min_groups)]
+    for pick in picks:
+        signed = signed.select("*", F.posexplode("rest").alias("place", pick))
+        later = F.slice("rest", F.col("place") + 2, F.size("rest"))
+        signed = signed.withColumn("rest", later).drop("place")
+    signed = signed.select("item", F.struct(*picks).alias("selection"))
+    hubs = signed.groupBy("selection").agg(
+        F.min("item").alias("other"), F.count("*").alias("items")
     )
-    hubs = signed.groupBy("selection").agg(F.min("item").alias("other"))
+    hubs = hubs.where(F.col("items") > 1).drop("items")
     return materialize(lookup(signed, hubs, "selection").drop("selection").distinct(), "links")
 
 
