@@ -16,6 +16,7 @@ _COMMANDS = {
     "merge": (batch.merge, batch.merge_options),
     "validate": (batch.validate, batch.table_options),
     "reports": (batch.reports, batch.reports_options),
+    "restate": (batch.restate, batch.restate_options),
     "dashboard": (live.dashboard, live.dashboard_options),
     "ads": (live.ads, live.ads_options),
     "visits": (live.visits, live.visits_options),
@@ -31,7 +32,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     settings = dict(setting.split("=", 1) for setting in args.conf)
     try:
         args.run(spark or build_session(f"shoptrail {args.command}", settings), args)
-    except (SchemaError, FileNotFoundError) as error:
+    except (SchemaError, FileNotFoundError, NotADirectoryError) as error:
         raise SystemExit(str(error)) from error
 
 

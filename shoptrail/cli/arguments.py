@@ -1,9 +1,14 @@
-"""Types of command line arguments."""
+"""Arguments that several commands take."""
 
 import json
-from argparse import ArgumentTypeError
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
+from shoptrail.storage import Folder
+from shoptrail.streaming.blacklist import Blacklist
+
 
 def json_file(path: str) -> dict:
     """Read settings from a file, which keeps passwords out of the list of processes."""
@@ -11,3 +16,13 @@ def json_file(path: str) -> dict:
         return json.loads(Path(path).read_text("utf-8"))
     except (OSError, ValueError) as error:
         raise ArgumentTypeError(f"cannot read {path}: {error}") from error
+
+
+def blacklist_options(options: ArgumentParser) -> None:
+    options.add_argument("--blacklist", required=True, help="the folder of blocked users")
+    options.add_argument("--seed-list", help="a Parquet table of further ones, which is only read")
+
+
+def named_blacklist(spark: SparkSession, args: Namespace) -> Blacklist:
+    seed = Folder(spark, args.seed_list) if args.seed_list else None
+    return Blacklist(Folder(spark, args.blacklist), seed)

@@ -4,13 +4,15 @@ from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.cli.arguments import json_file
+from shoptrail.cli.arguments import blacklist_options, json_file, named_blacklist
 from shoptrail.conditions import STANDARD_CONDITION, Condition
 from shoptrail.functions.actions import KINDS
 from shoptrail.jobs.incremental import ActiveUsers, AdTotals, UserProfiles
 from shoptrail.jobs.reports import TableNames, run_reports
+from shoptrail.jobs.restatement import restate_counts
 from shoptrail.jobs.validation import validate_visits
 from shoptrail.jobs.warehouse import DailyVisitLog, load_warehouse
+from shoptrail.sinks.keyed_store import TableStore
 from shoptrail.sinks.results import DatabaseTables, ParquetTables, ResultTables, WarehouseTables
 from shoptrail.sources.schemas import AD_LOG, CITIES, PRODUCTS, USERS, VISITS, TableSchema
 from shoptrail.sources.tables import Tables, read_table
@@ -55,6 +57,18 @@ def merge_options(options: ArgumentParser) -> None:
     options.add_argument("--folder", required=True, help="the folder of the stored table")
 
 
+def restate(spark: SparkSession, args: Namespace) -> None:
+    """Take repeated deliveries and the clicks of blocked users out of the published ad counts."""
+    store = TableStore(Folder(spark, args.folder).required())
+    restate_counts(read_table(spark, args.input, AD_LOG), named_blacklist(spark, args), store)
+
+
+def restate_options(options: ArgumentParser) -> None:
+    options.add_argument("--input", required=True, help="all records that the dashboard has read")
+    options.add_argument("--folder", required=True, help="the dashboard's folder")
+    blacklist_options(options)
+
+
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Print how many visits fail each quality rule, and store those rows."""
     validate_visits(*_inputs(spark, args), _results(spark, args)).show()
@@ -69,7 +83,9 @@ def table_options(options: ArgumentParser) -> None:
     target.add_argument("--output", help="the folder for Parquet result tables")
     target.add_argument("--jdbc-url", help="the database for result tables")
     options.add_argument("--jdbc-options", type=json_file, help="a JSON file: user, password, ...")
-    options.add_argument("--keep-definition", action="store_true", help="empty tables, drop none")
+    options.add_argument(
+        "--refill", nargs="+", default=(), metavar="TABLE", help="empty these, do not drop them"
+    )
 
 
 def reports(spark: SparkSession, args: Namespace) -> None:
@@ -106,4 +122,4 @@ def _inputs(spark: SparkSession, args: Namespace) -> list[DataFrame]:
 def _results(spark: SparkSession, args: Namespace) -> ResultTables:
     if args.output:
         return ParquetTables(Folder(spark, args.output))
-    return DatabaseTables(spark, args.jdbc_url, args.jdbc_options or {}, args.keep_definition)
+    return DatabaseTables(spark, args.jdbc_url, args.jdbc_options or {}, args.refill)

@@ -1,15 +1,12 @@
 """The commands that run streams."""
 
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.cli.arguments import json_file
+from shoptrail.cli.arguments import blacklist_options, json_file, named_blacklist
 from shoptrail.conditions import BUYING_FLOW
-from shoptrail.functions.times import HOUR_MS
 from shoptrail.sinks.keyed_store import RedisStore, TableStore
 from shoptrail.sources.ad_log import DEFAULT_TOPIC, stream_topic
 from shoptrail.sources.schemas import AD_LOG, VISITS
@@ -17,12 +14,11 @@ from shoptrail.sources.tables import stream_files
 from shoptrail.sources.text import stream_socket, stream_text_files
 from shoptrail.storage import Folder
 from shoptrail.streaming import ad_records, ad_traffic, ad_users
-from shoptrail.streaming.ad_job import LIVE_INTERVAL, start_ad_job
-from shoptrail.streaming.blacklist import Blacklist, DailyLimit, FeedbackBlacklist
-from shoptrail.streaming.dashboard import start_dashboard
-from shoptrail.streaming.runner import start_console
+from shoptrail.streaming.ad_job import LIVE_INTERVAL, ClickGate, start_ad_job
+from shoptrail.streaming.daily_limit import DailyLimit, SlottedDailyLimit
+from shoptrail.streaming.dashboard import start_blocking_dashboard, start_dashboard
 from shoptrail.streaming.visits import DailyConversion, HotProducts, HourlyTopCategories
-from shoptrail.streaming.words import window_word_counts, word_totals
+from shoptrail.streaming.words import RunningWordCount, WindowedWordCount
 
 AD_REPORTS = {
     "clicks": ad_records.AdmittedClicks,
@@ -42,14 +38,19 @@ VISIT_REPORTS = {
     "hot-products": HotProducts,
     "conversion": partial(DailyConversion, flow=BUYING_FLOW),
 }
+WORD_REPORTS = {"words": RunningWordCount, "window-words": WindowedWordCount}
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Keep the dashboard's ad reports in a keyed store."""
     folder, records = Folder(spark, args.folder), _ad_records(spark, args)
     store = RedisStore.at(args.redis_url) if args.redis_url else TableStore(folder)
-    blacklist, streams = _start_blacklist(records, folder, args)
-    _await_all([*streams, start_dashboard(records, blacklist, store, folder, args.interval)])
+    if args.daily_limit is not None and args.block_within_batch:
+        start = partial(start_blocking_dashboard, limit=args.daily_limit)
+        job = start(records, named_blacklist(spark, args), store, folder, args.interval)
+    else:
+        job = start_dashboard(records, _gate(folder, args), store, folder, args.interval)
+    job.awaitTermination()
 
 
 def dashboard_options(options: ArgumentParser) -> None:
@@ -61,8 +62,7 @@ def ads(spark: SparkSession, args: Namespace) -> None:
     """Keep further reports on the ad clicks, all from one stream."""
     folder, records = Folder(spark, args.folder), _ad_records(spark, args)
     reports = [AD_REPORTS[name](folder) for name in set(args.reports)]
-    blacklist, streams = _start_blacklist(records, folder, args)
-    _await_all([*streams, start_ad_job(records, folder, reports, blacklist, args.interval)])
+    start_ad_job(records, folder, reports, _gate(folder, args), args.interval).awaitTermination()
 
 
 def ads_options(options: ArgumentParser) -> None:
@@ -73,7 +73,7 @@ def ads_options(options: ArgumentParser) -> None:
 def visits(spark: SparkSession, args: Namespace) -> None:
     """Keep a report on the visit log while it streams in."""
     report = VISIT_REPORTS[args.report](Folder(spark, args.folder))
-    _await_all([report.start(stream_files(spark, args.input, VISITS), args.interval)])
+    report.start(stream_files(spark, args.input, VISITS), args.interval).awaitTermination()
 
 
 def visits_options(options: ArgumentParser) -> None:
@@ -83,14 +83,15 @@ def visits_options(options: ArgumentParser) -> None:
 
 
 def words(spark: SparkSession, args: Namespace) -> None:
-    """Print the word counts of a text feed as they change, in total or in sliding windows."""
+    """Keep a text feed's word counts, in total or in sliding windows, and print the highest."""
     if args.socket:
         host, port = args.socket.rsplit(":", 1)
         lines = stream_socket(spark, host, int(port))
     else:
         lines = stream_text_files(spark, args.input)
-    counts = window_word_counts(lines, *args.window) if args.window else word_totals(lines)
-    _await_all([start_console(counts, Folder(spark, args.folder), args.interval)])
+    folder = Folder(spark, args.folder)
+    counts = WindowedWordCount(folder, *args.window) if args.window else RunningWordCount(folder)
+    counts.start(lines, args.interval, printed=args.rows).awaitTermination()
 
 
 def words_options(options: ArgumentParser) -> None:
@@ -98,6 +99,7 @@ def words_options(options: ArgumentParser) -> None:
     source.add_argument("--input", help="a folder in which text files land")
     source.add_argument("--socket", help="the HOST:PORT of a peer that sends lines")
     options.add_argument("--window", nargs=2, metavar=("LENGTH", "SLIDE"), help='like "4 seconds"')
+    options.add_argument("--rows", type=int, default=20, help="how many counts to print per batch")
     _stream_options(options)
 
 
@@ -107,11 +109,8 @@ def _ad_options(options: ArgumentParser) -> None:
     source.add_argument("--input", help="a folder in which Parquet files of the ad log land")
     options.add_argument("--topic", default=DEFAULT_TOPIC, help="the Kafka topic")
     options.add_argument("--kafka-options", type=json_file, help="a JSON file of source options")
-    options.add_argument("--blacklist", required=True, help="the Parquet table of blocked users")
+    blacklist_options(options)
     options.add_argument("--daily-limit", type=int, help="block users with more clicks on one ad")
-    options.add_argument(
-        "--horizon-hours", type=int, default=72, help="how late a click counts towards that limit"
-    )
     options.add_argument(
         "--block-within-batch", action="store_true", help="apply it even inside one batch"
     )
@@ -133,26 +132,9 @@ def _ad_records(spark: SparkSession, args: Namespace) -> DataFrame:
     return stream_files(spark, args.input, AD_LOG)
 
 
-def _start_blacklist(
-    records: DataFrame, folder: Folder, args: Namespace
-) -> tuple[Blacklist, list[StreamingQuery]]:
-    """The blacklist, and the stream that adds to it if there is a daily limit."""
-    listed = Folder(folder.spark, args.blacklist)
+def _gate(folder: Folder, args: Namespace) -> ClickGate:
+    blacklist = named_blacklist(folder.spark, args)
     if args.daily_limit is None:
-        return Blacklist(listed), []
-    if args.block_within_batch:
-        return FeedbackBlacklist(listed, folder, args.daily_limit), []
-    horizon_ms = args.horizon_hours * HOUR_MS
-    blacklist = DailyLimit(listed, folder / "daily_limit", args.daily_limit, horizon_ms)
-    return blacklist, [blacklist.start(records, args.interval)]
-
-
-def _await_all(streams: Sequence[StreamingQuery]) -> None:
-    """Wait until every stream has ended. If one fails, stop the others and raise its error."""
-    running = streams
-    try:
-        while running:
-            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
-    finally:
-        for stream in streams:
-            stream.stop()
+        return blacklist
+    limit = SlottedDailyLimit if args.block_within_batch else DailyLimit
+    return limit(blacklist, folder, args.daily_limit)

@@ -5,22 +5,30 @@ from argparse import ArgumentParser, Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.cli.batch import LOADED_TABLES
-from shoptrail.cli.live import AD_REPORTS, VISIT_REPORTS
+from shoptrail.cli.live import AD_REPORTS, VISIT_REPORTS, WORD_REPORTS
 from shoptrail.queries import all_queries
 from shoptrail.sinks.keyed_store import TableStore
 from shoptrail.storage import Folder
+from shoptrail.streaming.blacklist import Blacklist
 
-_STORED = {"dashboard": TableStore, **AD_REPORTS, **VISIT_REPORTS, **LOADED_TABLES}
+_STORED = {
+    "dashboard": TableStore,
+    "blacklist": Blacklist,
+    **AD_REPORTS,
+    **VISIT_REPORTS,
+    **WORD_REPORTS,
+    **LOADED_TABLES,
+}
 
 
 def show(spark: SparkSession, args: Namespace) -> None:
-    """Give a live report or a merged table as it stands."""
+    """Give a live report, the blacklist or a merged table as it stands."""
     _deliver(_STORED[args.name](Folder(spark, args.folder).required()).read(), args)
 
 
 def show_options(options: ArgumentParser) -> None:
     options.add_argument("name", choices=_STORED, metavar="name", help="one of %(choices)s")
-    options.add_argument("--folder", required=True, help="the folder of the job that keeps it")
+    options.add_argument("--folder", required=True, help="the folder in which it is kept")
     _delivery_options(options)
 
 

@@ -62,13 +62,13 @@ class DailyVisitLog:
         """Replace the days that ``visits`` holds and leave all other days alone.
 
         Rows without a real date are quarantined, unchanged, under the name of the ``delivery``,
-        so that loading it again does not double them.
+        in place of those that it held before.
         """
         visits = VISITS.check(visits)
         is_dated = F.coalesce(is_day(F.col("date")), F.lit(False))
-        undated = visits.where(~is_dated).withColumn("delivery", F.lit(delivery))
-        self._days.replace_partitions(visits.where(is_dated), "date")
-        self._quarantine.replace_partitions(undated, "delivery")
+        self._quarantine.replace_partition(visits.where(~is_dated), "delivery", delivery)
+        # Rebalanced, a day gets files by its size, and not one from every task.
+        self._days.replace_partitions(visits.where(is_dated).hint("rebalance", "date"), "date")
 
     def read(self) -> DataFrame:
         return self._days.read(VISITS.ddl).select(*VISITS.columns)

@@ -4,21 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import DAY_MS, HOUR_MS, day_start_ms, period
+from shoptrail.plans.ads import drop_blocked
 from shoptrail.storage import materialize
 
 
-def hourly_forecast(clicks: DataFrame, day: str, training_days: int = 5) -> DataFrame:
+def hourly_forecast(
+    clicks: DataFrame, blocked: DataFrame, day: str, training_days: int = 5
+) -> DataFrame:
     """For each area and hour of ``day``: the ``forecast``, and the ``actual_count`` so far.
 
     The forecast is the area's mean day over the ``training_days`` before, spread over the hours as
     the clicks of all areas were. Pooling the daily rhythm keeps the noise of small areas out of it.
+    The clicks of ``blocked`` users count on neither side.
     """
     start = day_start_ms(day)
     arrival = F.col("arrival_time")
     since = F.timestamp_millis(F.lit(start - training_days * DAY_MS))
     until = F.timestamp_millis(F.lit(start + DAY_MS))
     counts = materialize(
-        clicks.where((arrival >= since) & (arrival < until))
+        drop_blocked(clicks.where((arrival >= since) & (arrival < until)), blocked)
         .groupBy("area", (period(F.col("arrival_ms"), HOUR_MS) % 24).cast("int").alias("hour"))
         .agg(
             F.count_if(F.col("arrival_ms") < start).alias("learned"),

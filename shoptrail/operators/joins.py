@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.005
 SAMPLE_FRACTION = 0.01
 SALTS_PER_PARTITION = 4
-MAX_FILTER_VALUES = 100
+MAX_FILTER_VALUES = 10_000
 
 
 def salted_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -20,10 +20,13 @@ def salted_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner"
     their rows of the table are copied. The result does not depend on the sample.
 
     The salt is a row's input partition. That parts even identical rows, and unlike a random number
-    it comes out the same when a lost partition is computed again.
+    it comes out the same when a lost partition is computed again. The optimizer moves no filter
+    past it, though, so ``facts`` must be filtered beforehand.
     """
     if _is_broadcast(table):
         return facts.join(table, key, how)
+    if how in ("inner", "left_semi"):
+        facts = facts.where(F.col(key).isNotNull())
     sample = facts.select(key).sample(SAMPLE_FRACTION, seed=0)
     hot_keys = sample.stat.freqItems([key], HOT_SHARE).first()[0]
     is_hot = F.col(key).isin(hot_keys) | F.col(key).isNull()
@@ -49,13 +52,20 @@ def lookup(
     return facts.join(summary, on if isinstance(on, str) else list(on), how)
 
 
-def few_values(rows: DataFrame, value: Column | str) -> list | None:
-    """The different values in ``rows``, or ``None`` if there are too many to make a filter of.
+def scan_filter(rows: DataFrame, column: str) -> tuple[Column, bool]:
+    """A test that every value of a text or integer ``column`` passes, and whether no other does.
 
-    Such a filter is pushed into the scan of a join's other side, where it skips whole files.
+    Pushed into the scan of a join's other side, it skips whole groups of rows. It lists the values
+    while they are few, and otherwise gives their range.
     """
-    found = rows.select(value).distinct().limit(MAX_FILTER_VALUES + 1).collect()
-    return [row[0] for row in found] if len(found) <= MAX_FILTER_VALUES else None
+    values = rows.select(column).dropna()
+    found = [row[0] for row in values.distinct().take(MAX_FILTER_VALUES + 1)]
+    if len(found) > MAX_FILTER_VALUES:
+        return F.col(column).between(*values.agg(F.min(column), F.max(column)).first()), False
+    if found and isinstance(found[0], int):
+        # As SQL text, a long list takes one call into the JVM and not one for each number.
+        return F.expr(f"{column} IN ({', '.join(map(str, found))})"), True
+    return F.col(column).isin(found), True
 
 
 def _is_broadcast(rows: DataFrame) -> bool:

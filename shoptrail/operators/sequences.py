@@ -7,12 +7,20 @@ of a row or two each. What a task sees of one sequence is thus bounded by the ca
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import period
 
 
+def stops_in_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column
+) -> GroupedData:
+    """Group a row's copies, with their ``block``, by the shuffle that :func:`with_next` needs."""
+    in_blocks = rows.withColumn("block", block).repartition(*keys, "block")
+    return in_blocks.groupBy(*keys, "block", *order)
+
+
 def with_next(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: str
 ) -> DataFrame:
@@ -24,7 +32,8 @@ def with_next(
     in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
     linked = (
         rows.withColumn("_block", block)
-        # Without this, input that is partitioned by the keys alone would be left that way.
+        # Without this, input that is partitioned by the keys alone would be left that way. Spark
+        # skips it for input that is in blocks already.
         .repartition(*keys, "_block")
         .withColumn("next", F.lead(value).over(in_block))
         .withColumn("_opens_block", F.lag(value).over(in_block).isNull())

@@ -34,8 +34,9 @@ def request_audiences(requests: DataFrame, visits: DataFrame, users: DataFrame)
             .groupBy("user_id", "session_id", "mask")
             .agg(F.count("*").alias("actions"))
         )
+        joined = salted_join(materialize(sessions, "sessions"), group.accounts(users), "user_id")
         return (
-            group.expand(sessions.join(group.accounts(users), "user_id"))
+            group.expand(joined)
             .groupBy("condition_id")
             .agg(
                 F.sum("actions").alias("action_count"),
@@ -125,7 +126,7 @@ def _for_all(requests: DataFrame, report: Callable[[_RequestGroup], DataFrame])
         (row.condition_id, Condition.from_request(row.asDict()))
         for row in requests.toLocalIterator()
     )
-    result = report(_RequestGroup(dict(islice(pending, REQUESTS_PER_PASS))))
+    results = [report(_RequestGroup(dict(islice(pending, REQUESTS_PER_PASS))))]
     while conditions := dict(islice(pending, REQUESTS_PER_PASS)):
-        result = materialize(result, "requests").unionByName(report(_RequestGroup(conditions)))
-    return result
+        results.append(materialize(report(_RequestGroup(conditions)), "requests"))
+    return reduce(DataFrame.unionByName, results)

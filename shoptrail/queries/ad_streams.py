@@ -6,26 +6,57 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.jobs.restatement import restate_counts
 from shoptrail.sinks.keyed_store import TableStore
 from shoptrail.sources.schemas import AD_LOG, BLOCKED_USERS
 from shoptrail.sources.tables import Tables, stream_files
-from shoptrail.storage import Folder, scratch_folder
+from shoptrail.storage import Folder, materialize, scratch_folder
 from shoptrail.streaming import ad_traffic, ad_users, dashboard
 from shoptrail.streaming.ad_job import AdReport, start_ad_job
 from shoptrail.streaming.ad_records import AdmittedClicks, Archive, ParsedLog, Quarantine
-from shoptrail.streaming.blacklist import Blacklist, DailyLimit, FeedbackBlacklist
+from shoptrail.streaming.blacklist import Blacklist
+from shoptrail.streaming.daily_limit import DailyLimit, SlottedDailyLimit
 
 Report = TypeVar("Report", bound=dashboard.DashboardReport)
 
 
 def realtime_ads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the three dashboard reports in a keyed store, and return the store's entries."""
-    records, listed, folder = _job_inputs(spark, data_dir)
+    records, blacklist, folder = _job_inputs(spark, data_dir)
     store = TableStore(folder)
-    dashboard.start_dashboard(records, Blacklist(listed), store, folder, None).awaitTermination()
+    dashboard.start_dashboard(records, blacklist, store, folder, None).awaitTermination()
     return store.read()
 
 
+def ad_shared_blacklist_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the dashboard with the daily limit, and return the store with blacklist and counters."""
+    records, blacklist, folder = _job_inputs(spark, data_dir)
+    store = TableStore(folder)
+    dashboard.start_blocking_dashboard(records, blacklist, store, folder, None).awaitTermination()
+    return store.read()
+
+
+def ad_counts_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the daily counts, let another job block users, and correct the counts twice over.
+
+    Gives each field's first count, the repeats and blocked clicks taken out, and its final count.
+    """
+    records, blacklist, folder = _job_inputs(spark, data_dir)
+    store, reports = TableStore(folder), [dashboard.DailyAdCounts(folder)]
+
+    def stored_counts(name: str) -> DataFrame:
+        entries = store.read(dashboard.CITY_COUNTS_KEY)
+        return entries.select("field", F.col("content").cast("bigint").alias(name))
+
+    dashboard.start_dashboard(records, blacklist, store, folder, None, reports).awaitTermination()
+    published = materialize(stored_counts("published_count"), "published-counts")
+    _apply_daily_limit(records, blacklist, folder / "blocking")
+    log = Tables(spark, data_dir).ad_log
+    audit = restate_counts(log, blacklist, store).drop("valid_count")
+    restate_counts(log, blacklist, store)
+    return published.join(audit, "field").join(stored_counts("click_count"), "field", "left")
+
+
 def ad_clicks_day_area_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running click counts per day, area, city and ad."""
     return _published(spark, data_dir, dashboard.DailyAdCounts).read()
@@ -64,20 +95,22 @@ def ad_blacklist_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_blacklist_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blacklist, with every user added who clicks one ad over 100 times in a day."""
-    return _daily_limit(spark, data_dir).read()
+    records, blacklist, folder = _job_inputs(spark, data_dir)
+    _apply_daily_limit(records, blacklist, folder)
+    return blacklist.read()
 
 
 def ad_blacklist_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, the clicks kept and dropped when a block takes hold within two seconds."""
-    records, listed, folder = _job_inputs(spark, data_dir)
-    blacklist = FeedbackBlacklist(listed, folder)
-    start_ad_job(records, folder, [AdmittedClicks(folder)], blacklist).awaitTermination()
-    return blacklist.read()
+    records, blacklist, folder = _job_inputs(spark, data_dir)
+    limit = SlottedDailyLimit(blacklist, folder)
+    start_ad_job(records, folder, [AdmittedClicks(folder)], limit).awaitTermination()
+    return limit.read()
 
 
 def ad_user_daily_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click counters per day, user and ad on which blacklisting rests."""
-    return _daily_limit(spark, data_dir).counters()
+    return _apply_daily_limit(*_job_inputs(spark, data_dir)).read()
 
 
 def stream_ad_double_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,30 +163,29 @@ def stream_ad_log_archive(
     return Archive(folder).read()
 
 
-def _job_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Folder, Folder]:
-    """The ad log as a stream, the blacklist's location, and a new folder for the job."""
-    tables = Tables(spark, data_dir)
-    listed = Folder(spark, tables.path(BLOCKED_USERS))
-    return tables.stream(AD_LOG), listed, scratch_folder(spark, "ad-job")
+def _job_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Blacklist, Folder]:
+    """The ad log as a stream, a blacklist seeded by the stored one, and a new job folder."""
+    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "ad-job")
+    blacklist = Blacklist(folder / "blacklist", seed=Folder(spark, tables.path(BLOCKED_USERS)))
+    return tables.stream(AD_LOG), blacklist, folder
 
 
-def _daily_limit(spark: SparkSession, data_dir: str) -> DailyLimit:
-    records, listed, folder = _job_inputs(spark, data_dir)
-    blacklist = DailyLimit(listed, folder)
-    blacklist.start(records).awaitTermination()
-    return blacklist
+def _apply_daily_limit(records: DataFrame, blacklist: Blacklist, folder: Folder) -> DailyLimit:
+    limit = DailyLimit(blacklist, folder)
+    start_ad_job(records, folder, [], limit).awaitTermination()
+    return limit
 
 
 def _report(spark: SparkSession, data_dir: str, kind: Callable[[Folder], AdReport]) -> DataFrame:
-    records, listed, folder = _job_inputs(spark, data_dir)
+    records, blacklist, folder = _job_inputs(spark, data_dir)
     report = kind(folder)
-    start_ad_job(records, folder, [report], Blacklist(listed)).awaitTermination()
+    start_ad_job(records, folder, [report], blacklist).awaitTermination()
     return report.read()
 
 
 def _published(spark: SparkSession, data_dir: str, kind: Callable[[Folder], Report]) -> Report:
-    records, listed, folder = _job_inputs(spark, data_dir)
+    records, blacklist, folder = _job_inputs(spark, data_dir)
     report, store = kind(folder), TableStore(folder)
-    job = dashboard.start_dashboard(records, Blacklist(listed), store, folder, None, [report])
+    job = dashboard.start_dashboard(records, blacklist, store, folder, None, [report])
     job.awaitTermination()
     return report

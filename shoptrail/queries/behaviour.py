@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.conditions import BUYING_FLOW
 from shoptrail.plans import audience, pages, search, sessions
-from shoptrail.queries.common import scratch_results, standard_base
+from shoptrail.queries.common import scratch_results, standard_base, standard_flow_base
 from shoptrail.sources.tables import Tables
 
 SESSIONS = "sessions"
@@ -17,7 +17,7 @@ def page_conversion_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_flow_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions among the standard visits that get to each depth of the buying flow."""
-    return pages.flow_funnel(standard_base(spark, data_dir), BUYING_FLOW)
+    return pages.flow_funnel(standard_flow_base(spark, data_dir), BUYING_FLOW)
 
 
 def page_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,20 @@
 """What several of the ready-made queries start from."""
 
+import uuid
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.conditions import STANDARD_CONDITION
 from shoptrail.plans.ads import drop_blocked
 from shoptrail.plans.visits import filter_visits
-from shoptrail.sinks.results import ParquetTables
+from shoptrail.sinks.results import DatabaseTables, ParquetTables
 from shoptrail.sources.ad_log import ad_clicks
 from shoptrail.sources.tables import Tables
 from shoptrail.storage import scratch_folder
 
+JDBC_URL_SETTING = "spark.shoptrail.jdbc.url"
+
 
 def standard_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits that meet the standard condition."""
@@ -17,11 +22,29 @@ def standard_base(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_visits(tables.visits, tables.users, STANDARD_CONDITION)
 
 
+def standard_flow_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those of them that are on the buying flow. Other pages are dropped ahead of the join."""
+    tables = Tables(spark, data_dir)
+    on_flow = tables.visits.where(STANDARD_CONDITION.flow.has_page())
+    return filter_visits(on_flow, tables.users, STANDARD_CONDITION)
+
+
 def unlisted_clicks(tables: Tables) -> DataFrame:
     """The ad clicks of the users who are not on the blacklist."""
     return drop_blocked(ad_clicks(tables.ad_log), tables.blocked_users)
 
 
+def report_database(
+    spark: SparkSession, url: str | None = None, options: Mapping[str, str] | None = None
+) -> DatabaseTables:
+    """The database at the JDBC ``url``, by default the session's ``spark.shoptrail.jdbc.url``.
+
+    Without either it is a new in-memory Derby database, which only a local session can reach.
+    """
+    in_memory = f"jdbc:derby:memory:reports_{uuid.uuid4().hex};create=true"
+    return DatabaseTables(spark, url or spark.conf.get(JDBC_URL_SETTING, in_memory), options or {})
+
+
 def scratch_results(spark: SparkSession) -> ParquetTables:
     """A new, empty place for result tables."""
     return ParquetTables(scratch_folder(spark, "results"))

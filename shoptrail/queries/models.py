@@ -8,7 +8,6 @@ from shoptrail.models.ad_forecast import hourly_forecast
 from shoptrail.models.order_propensity import order_propensity
 from shoptrail.models.recommendations import recommend_products
 from shoptrail.models.segments import interest_segments
-from shoptrail.queries.common import unlisted_clicks
 from shoptrail.sources.ad_log import ad_clicks
 from shoptrail.sources.tables import Tables
 
@@ -43,11 +42,12 @@ def ad_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ad_click_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that click in unusual ways although they are unlisted and keep the limit."""
+    """How unusually each account clicks that is unlisted and keeps the daily limit."""
     tables = Tables(spark, data_dir)
     return unusual_accounts(ad_clicks(tables.ad_log), tables.blocked_users)
 
 
 def ad_click_forecast(spark: SparkSession, data_dir: str, day: str = "2019-07-27") -> DataFrame:
     """A day's hourly ad clicks per area, forecast from the five days before, and as they came."""
-    return hourly_forecast(unlisted_clicks(Tables(spark, data_dir)), day)
+    tables = Tables(spark, data_dir)
+    return hourly_forecast(ad_clicks(tables.ad_log), tables.blocked_users, day)

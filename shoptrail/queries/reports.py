@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.conditions import BUYING_FLOW
-from shoptrail.functions.actions import CLICK, KIND_COUNTS, KINDS, ORDER, PAY
-from shoptrail.jobs.reports import STANDARD_NAMES, ReportRun, run_reports
+from shoptrail.functions.actions import CLICK, KINDS, ORDER, PAY
+from shoptrail.jobs.reports import STANDARD_NAMES, ReportRun, report_lines, run_reports
 from shoptrail.plans import requests
-from shoptrail.plans.categories import top_categories, top_sessions
+from shoptrail.plans.categories import sessions_of_top_categories, top_categories
 from shoptrail.plans.pages import flow_conversion
 from shoptrail.plans.products import area_top_products
-from shoptrail.queries.common import scratch_results, standard_base
+from shoptrail.queries.common import scratch_results, standard_base, standard_flow_base
 from shoptrail.sources.tables import Tables
 from shoptrail.storage import materialize
 
@@ -47,7 +47,7 @@ def hot_category_click_sessions(spark: SparkSession, data_dir: str) -> DataFrame
 
 def page_conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish how often each page of the buying flow leads to the next, detours allowed."""
-    report = flow_conversion(standard_base(spark, data_dir), BUYING_FLOW)
+    report = flow_conversion(standard_flow_base(spark, data_dir), BUYING_FLOW)
     return ReportRun(scratch_results(spark)).publish(STANDARD_NAMES.conversion, report)
 
 
@@ -65,17 +65,11 @@ def offline_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = (tables.visits, tables.users, tables.cities, tables.products)
     run_reports(*inputs, results)
     run_reports(*inputs, results)
-    keys_and_result = [
-        ("category_id", F.lit(""), F.concat_ws(",", *KIND_COUNTS)),
-        ("category_id", "session_id", F.col("action_count").cast("string")),
-        ("flow", F.lit(""), "rate"),
-        ("area", "product_name", F.concat_ws("|", "click_count", "remark")),
-    ]
     lines = [
-        results.read(name).select(F.lit(name), *columns)
-        for name, columns in zip(STANDARD_NAMES, keys_and_result, strict=True)
+        table.select(F.lit(name).alias("report"), "key1", "key2", "result")
+        for name, table in zip(STANDARD_NAMES, report_lines(*map(results.read, STANDARD_NAMES)))
     ]
-    return reduce(DataFrame.union, lines).toDF("report", "key1", "key2", "result")
+    return reduce(DataFrame.union, lines)
 
 
 def condition_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,5 +91,4 @@ def condition_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hot_sessions(spark: SparkSession, data_dir: str, kinds: tuple[str, ...]) -> DataFrame:
-    base = standard_base(spark, data_dir)
-    return top_sessions(base, top_categories(base), kinds)
+    return sessions_of_top_categories(standard_base(spark, data_dir), kinds)

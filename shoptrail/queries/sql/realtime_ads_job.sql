@@ -6,7 +6,7 @@ FROM unlisted_clicks
 GROUP BY field
 UNION ALL
 SELECT
-    'area:ads:top3:' || day,
+    'area:ads:top3' || day,
     area,
     to_json(list(json_object(ad_id, click_count) ORDER BY rank))::VARCHAR
 FROM ad_day_area_top3

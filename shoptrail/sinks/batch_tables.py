@@ -1,108 +1,94 @@
 """Parquet tables that take numbered batches, each exactly once.
 
 They are the sinks of the streaming jobs and of the incremental loads, and stand in for a ``MERGE``,
-which plain Parquet lacks. A batch is written to a new folder of its own and counts from the moment
-Spark marks that folder complete. So a write costs what the batch holds and not what the table
-holds, a failed write leaves no trace in the table, and a batch that is run again is recognised by
-its number. Rows of one key are combined when the table is read, and whenever small folders are
-merged into a larger one.
+which plain Parquet lacks. A write costs what the batch holds and not what the table holds. Rows of
+one key are combined when the table is read, and whenever small folders are merged into a larger
+one.
 
 What is read from a live table should be used soon: its folders are gone two merges later.
 """
 
-import re
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.operators.joins import few_values, lookup
+from shoptrail.operators.joins import scan_filter
+from shoptrail.sinks.batch_folders import BatchFolders, Part
 from shoptrail.sources.literals import literal_rows
-from shoptrail.storage import Folder, hadoop_path
+from shoptrail.storage import Folder
 
 Measures = Mapping[str, Callable[[str], Column]]
 
 # Folders are merged once a table has this many.
-MAX_PARTS = 24
-
-_PART_NAME = re.compile(r"batches-(\d+)-(\d+)-[0-9a-f]+")
-
-
-class _Part(NamedTuple):
-    """A folder that holds the batches from ``first`` to ``last``."""
-
-    first: int
-    last: int
-    name: str
+MAX_PARTS = 16
+# A look-up in a clustered table reads or skips this many rows at a time.
+ROW_GROUP_ROWS = 10_000
 
 
 class BatchTable:
     """A table that keeps every row of every batch. It has one writer at a time.
 
-    ``cluster_by`` names a column, such as a day, of which one batch holds few values. Files are
-    sorted by it, so that looking up a batch's keys skips the files of other values.
+    ``cluster_by`` names a column, such as a time, of which one batch holds few values. Files are
+    sorted by it, so that looking up a batch's keys skips the rows of other values.
     """
 
     def __init__(self, folder: Folder, schema: str, cluster_by: str | None = None):
-        self._folder = folder
+        self._spark = folder.spark
+        self._folders = BatchFolders(folder)
         self._schema = schema
         self._struct = StructType.fromDDL(schema)
         self._cluster_by = cluster_by
-        self._own_parts: set[_Part] = set()
         self.columns = self._struct.names
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch is stored."""
-        return any(part.first <= batch_id <= part.last for part in self._parts())
+        return any(part.first <= batch_id <= part.last for part in self._folders.parts())
 
-    def add(self, rows: DataFrame, batch_id: int) -> bool:
-        """Store the next batch. If it is the newest one again, change nothing and return false.
+    def newest(self) -> int:
+        """The number of the newest batch; -1 if there is none."""
+        return max((part.last for part in self._folders.parts()), default=-1)
 
-        Any other number is refused. It means that a batch was lost or a checkpoint was reset.
-        """
-        parts = self._parts()
-        if parts and batch_id == parts[-1].last:
+    def add(self, rows: DataFrame, batch_id: int) -> bool:
+        """Store the next batch. If it is the newest one again, change nothing and return false."""
+        parts = self._folders.parts()
+        if not self._folders.is_due(batch_id, parts):
             return False
-        if parts and batch_id != parts[-1].last + 1:
-            raise ValueError(
-                f"{self._folder.path} expects batch {parts[-1].last + 1}, not {batch_id}."
-            )
         if len(parts) >= MAX_PARTS:
             self._merge_newest(parts)
         self._write(self._prepare(rows, batch_id), batch_id, batch_id)
         return True
 
     def read(
-        self, before: int | None = None, select: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        before: int | None = None,
+        select: Callable[[DataFrame], DataFrame] | None = None,
+        combined: bool = True,
     ) -> DataFrame:
         """The table as it is, or as it was ``before`` the batch that is being worked on.
 
-        ``select`` picks stored rows by their key, ahead of the shuffle that combines them.
+        ``select`` picks stored rows by their key, ahead of the shuffle that combines them. A caller
+        that adds the rows up anyway saves that shuffle by not having them ``combined``.
         """
-        parts = self._parts(before)
+        parts = self._folders.parts(before)
         rows = self._scan(parts)
         if parts and select:
             rows = select(rows).to(self._struct)
-        return self.combine(rows) if len(parts) > 1 else rows
+        return self.combine(rows) if combined and len(parts) > 1 else rows
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows that the newest batch, ``batch_id``, brought."""
-        return self._scan([part for part in self._parts() if part.first == batch_id])
+        return self._scan([part for part in self._folders.parts() if part.first == batch_id])
 
     def earlier(self, batch_id: int, keys: DataFrame) -> DataFrame:
         """The entries, as they were before the batch, that agree with some row of ``keys``."""
         return self.read(before=batch_id, select=partial(self._matching, keys))
 
     def touched(self, batch_id: int, keys: DataFrame, combined: bool = True) -> DataFrame:
-        """The same entries with the newest batch taken in. ``keys`` must cover all its rows.
-
-        A caller that adds the rows up anyway saves a shuffle by not having them ``combined``.
-        """
-        new, parts = self.batch(batch_id), self._parts(before=batch_id)
+        """The same entries with the newest batch taken in. ``keys`` must cover all its rows."""
+        new, parts = self.batch(batch_id), self._folders.parts(before=batch_id)
         if not parts:
             return new
         rows = new.unionByName(self._matching(keys, self._scan(parts)))
@@ -116,53 +102,32 @@ class BatchTable:
         return self.combine(rows)
 
     def _matching(self, keys: DataFrame, stored: DataFrame) -> DataFrame:
-        cluster = self._cluster_by
-        if cluster in keys.columns and (values := few_values(keys, cluster)) is not None:
-            stored = stored.where(F.col(cluster).isin(values))
-            if keys.columns == [cluster]:
+        if self._cluster_by in keys.columns:
+            test, is_exact = scan_filter(keys, self._cluster_by)
+            stored = stored.where(test)
+            if is_exact and keys.columns == [self._cluster_by]:
                 return stored
-        return lookup(stored, keys.distinct(), keys.columns, "left_semi")
-
-    def _parts(self, before: int | None = None) -> list[_Part]:
-        """The complete folders that no merged folder has replaced, oldest first."""
-        matches = filter(None, map(_PART_NAME.fullmatch, self._folder.names()))
-        found = [_Part(int(match[1]), int(match[2]), match[0]) for match in matches]
-        live: list[_Part] = []
-        for part in sorted(found, key=lambda part: (part.first, -part.last, part.name)):
-            is_new = not live or part.first > live[-1].last
-            if is_new and (before is None or part.last < before) and self._is_complete(part):
-                live.append(part)
-        return live
-
-    def _is_complete(self, part: _Part) -> bool:
-        return part in self._own_parts or (self._folder / part.name / "_SUCCESS").exists()
-
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        spark = self._folder.spark
+        return stored.join(keys, keys.columns, "left_semi")
+
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
         if not parts:
-            return literal_rows(spark, [], self._schema)
-        paths = [(self._folder / part.name).path for part in parts]
-        return spark.read.schema(self._schema).parquet(*paths)
+            return literal_rows(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*(part.path for part in parts))
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
-        part = _Part(first, last, f"batches-{first:09d}-{last:09d}-{uuid.uuid4().hex[:12]}")
-        rows = rows.to(self._struct)
+        rows, options = rows.to(self._struct), {}
         if self._cluster_by:
             rows = rows.sortWithinPartitions(self._cluster_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet((self._folder / part.name).path)
-        self._own_parts.add(part)
+            options = {"parquet.block.row.count.limit": ROW_GROUP_ROWS}
+        self._folders.write(rows, first, last, options)
 
-    def _merge_newest(self, parts: Sequence[_Part]) -> None:
+    def _merge_newest(self, parts: Sequence[Part]) -> None:
         """Merge the newest folders, back to one that holds more batches than all after it.
 
-        A row is thus rewritten only each time its folder doubles. Folders that this object wrote
-        and that the previous merge replaced are removed now, when their readers have moved on.
+        A row is thus rewritten only each time its folder doubles. The folders that the previous
+        merge replaced are removed now, when their readers have moved on.
         """
-        for replaced in self._own_parts.difference(parts):
-            file_system, path = hadoop_path(self._folder / replaced.name)
-            file_system.delete(path, True)
-            self._own_parts.remove(replaced)
+        self._folders.remove_replaced()
         newest = parts[-1].last
         small = (at for at, part in enumerate(parts) if part.last - part.first < newest - part.last)
         merged = parts[next(small, 0) :]

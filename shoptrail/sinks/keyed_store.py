@@ -30,15 +30,33 @@ class TableStore:
     """A keyed store that is kept as a Parquet table in the folder of the job that feeds it."""
 
     def __init__(self, folder: Folder):
-        self._table = UpsertTable(
-            folder / "store", "store_key string, field string", "content string"
+        key = "store_key string, field string"
+        self._table = UpsertTable(folder / "store", key, "content string")
+        self._corrections = UpsertTable(
+            folder / "store_corrections", key, "content string, after_batch bigint"
         )
 
     def upsert(self, entries: DataFrame, batch_id: int) -> None:
         self._table.add(entries, batch_id)
 
-    def read(self) -> DataFrame:
-        return self._table.read().where(F.col("content").isNotNull()).select(*ENTRY_COLUMNS)
+    def correct(self, entries: DataFrame) -> None:
+        """Set or remove entries from outside the stream. Each holds until a batch sets it again."""
+        dated = entries.withColumn("after_batch", F.lit(self._table.newest()))
+        self._corrections.add(dated, self._corrections.newest() + 1)
+
+    def read(self, store_key: str | None = None) -> DataFrame:
+        """All entries, or those under one key."""
+        entries = self._table.read()
+        if self._corrections.newest() >= 0:
+            age = F.coalesce(F.col("after_batch") + 0.5, "batch_id")
+            entries = (
+                entries.unionByName(self._corrections.read(), allowMissingColumns=True)
+                .groupBy("store_key", "field")
+                .agg(F.max_by("content", age).alias("content"))
+            )
+        if store_key is not None:
+            entries = entries.where(F.col("store_key") == store_key)
+        return entries.where(F.col("content").isNotNull()).select(*ENTRY_COLUMNS)
 
 
 @dataclass(frozen=True)

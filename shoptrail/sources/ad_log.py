@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import clock_text, day_text
 
 DEFAULT_TOPIC = "ads_log"
+POSITION_SCHEMA = "log_shard bigint, log_offset bigint"
+FIELD_SCHEMA = "ts bigint, area string, city string, user_id string, ad_id string"
+CLICK_SCHEMA = f"{POSITION_SCHEMA}, {FIELD_SCHEMA}"
 
 _TEXT_FIELDS = ("area", "city", "user_id", "ad_id")
 _TS_PATTERN = r"\A[0-9]{1,13},"

@@ -15,6 +15,4 @@ def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 
 def _stamped(lines: DataFrame) -> DataFrame:
-    # These times never go back, so a window can be let go as soon as it has ended.
-    stamped = lines.select(F.current_timestamp(), "value").toDF("arrival_time", "line")
-    return stamped.withWatermark("arrival_time", "0 seconds")
+    return lines.select(F.current_timestamp(), "value").toDF("arrival_time", "line")

@@ -1,12 +1,14 @@
 """Folders on shared storage, and intermediate results that outlive a lost executor."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.sources.literals import literal_rows
 
@@ -33,6 +35,11 @@ class Folder:
             raise FileNotFoundError(f"There is no folder {self.path}.")
         return self
 
+    def qualified(self) -> "Folder":
+        """The same folder by its full address."""
+        file_system, path = hadoop_path(self)
+        return Folder(self.spark, file_system.makeQualified(path).toString())
+
     def is_file(self) -> bool:
         file_system, path = hadoop_path(self)
         return file_system.getFileStatus(path).isFile()
@@ -42,7 +49,12 @@ class Folder:
         file_system, path = hadoop_path(self)
         if not file_system.exists(path):
             return []
-        return [status.getPath().getName() for status in file_system.listStatus(path)]
+        # The names are joined in the JVM, since every call into it is slow.
+        paths = _java(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(
+            file_system.listStatus(path)
+        )
+        joined = _java(self.spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [entry.rpartition("/")[2] for entry in joined.split("\0") if entry]
 
     def read(self, schema: str) -> DataFrame:
         """The Parquet rows in the folder; none if it does not exist yet."""
@@ -50,15 +62,32 @@ class Folder:
             return literal_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(self.path)
 
-    def replace_partitions(self, rows: DataFrame, *columns: str) -> None:
-        """Write ``rows`` in subfolders by ``columns``, replacing those and touching no others."""
-        writer = rows.write.partitionBy(*columns).mode("overwrite")
+    def replace_partitions(self, rows: DataFrame, column: str) -> None:
+        """Write ``rows`` in subfolders by ``column``, replacing those and touching no others.
+
+        Spark writes them beside the old ones, and switches over only when all tasks have succeeded.
+        """
+        writer = rows.write.partitionBy(column).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
+    def partition(self, column: str, value: str) -> "Folder":
+        """The subfolder of one value."""
+        if not re.fullmatch(r"[\w.-]+", value, re.ASCII):
+            raise ValueError(f"{value!r} is not a name of letters, digits, '_', '.' and '-'.")
+        return self / f"{column}={value}"
+
+    def replace_partition(self, rows: DataFrame, column: str, value: str) -> None:
+        """Replace one subfolder as :meth:`replace_partitions` does, even if there are no rows."""
+        partition = self.partition(column, value)
+        files_before = set(partition.names())
+        self.replace_partitions(rows.withColumn(column, F.lit(value)), column)
+        if set(partition.names()) == files_before:
+            rows.limit(0).write.mode("overwrite").parquet(partition.path)
+
 
 def hadoop_path(folder: Folder):
     """The Hadoop ``FileSystem`` and ``Path`` objects behind a folder."""
-    path = folder.spark._jvm.org.apache.hadoop.fs.Path(folder.path)
+    path = _java(folder.spark, "org.apache.hadoop.fs.Path")(folder.path)
     return path.getFileSystem(folder.spark._jsc.hadoopConfiguration()), path
 
 
@@ -68,7 +97,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     file_system, path = hadoop_path(folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    return Folder(spark, file_system.makeQualified(path).toString())
+    return folder.qualified()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -81,7 +110,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 class Workspace:
-    """Intermediate results that are removed when they are replaced or their ``with`` block ends."""
+    """Intermediate results that are removed once replaced, or when their ``with`` block ends."""
 
     def __init__(self) -> None:
         self._folders: dict[str, Folder] = {}
@@ -104,13 +133,16 @@ class Workspace:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, only_if: bool = True) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a ``with`` block. Lost blocks are computed again."""
-    rows.persist()
-    try:
+    with ExitStack() as stack:
+        if only_if:
+            stack.callback(rows.persist().unpersist)
         yield rows
-    finally:
-        rows.unpersist()
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
 
 
 def _write_and_scan(rows: DataFrame, folder: Folder, compression: str = "snappy") -> DataFrame:

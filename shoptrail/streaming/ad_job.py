@@ -6,31 +6,55 @@ can thus count for its own day however late it comes, while executors hold no st
 """
 
 from collections.abc import Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.concurrency import run_together
 from shoptrail.sources.ad_log import ad_clicks
 from shoptrail.sources.schemas import AD_LOG
 from shoptrail.storage import Folder, cached
-from shoptrail.streaming.blacklist import Blacklist
-from shoptrail.streaming.runner import start_stream
+from shoptrail.streaming.runner import KeepsLogs, compact_beside, start_stream
 
 LIVE_INTERVAL = "2 seconds"
 
 
+class Admission(NamedTuple):
+    """The clicks of a batch that go on, and any of earlier batches that should not have."""
+
+    clicks: DataFrame
+    recalled: DataFrame | None = None
+
+
+class ClickGate(Protocol):
+    """Decides whose clicks count: the blacklist, or a daily limit that adds to it."""
+
+    def admit(self, clicks: DataFrame, batch_id: int) -> Admission:
+        """Judge a batch's clicks. After a stop, the last batch may come again."""
+
+
 @dataclass(frozen=True)
 class AdBatch:
-    """One micro-batch: its number, its raw records, and its clicks that passed the blacklist."""
+    """One micro-batch: its number, its raw records, and the :class:`Admission` of its clicks.
+
+    The dashboard and the stored clicks take out what is ``recalled``. The other reports keep it.
+    """
 
     id: int
     records: DataFrame
     clicks: DataFrame
+    recalled: DataFrame | None = None
+
+    def changes(self) -> DataFrame:
+        """The clicks with a ``change`` of 1, and the recalled ones with -1."""
+        added = self.clicks.withColumn("change", F.lit(1))
+        if self.recalled is None:
+            return added
+        return added.unionByName(self.recalled.withColumn("change", F.lit(-1)))
 
 
 class AdSink(Protocol):
@@ -51,17 +75,21 @@ def start_ad_job(
     records: DataFrame,
     folder: Folder,
     sinks: Sequence[AdSink],
-    blacklist: Blacklist | None = None,
+    gate: ClickGate | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Feed a stream of ad log records to ``sinks``, which take each batch side by side."""
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        # A live batch is small and may come from a broker, so it is fetched only once. A backlog
-        # is faster to read again for each sink than to cache.
-        with cached(rows) if interval else nullcontext():
-            clicks = blacklist.admit(ad_clicks(rows), batch_id) if blacklist else ad_clicks(rows)
-            batch = AdBatch(batch_id, rows, clicks)
-            run_together(rows.sparkSession, [partial(sink.update, batch) for sink in sinks])
-
-    return start_stream(AD_LOG.check(records), on_batch, folder, interval)
+        # A live batch is small and may come from a broker, so it is fetched only once.
+        with cached(rows, only_if=interval is not None):
+            clicks = ad_clicks(rows)
+            admission = gate.admit(clicks, batch_id) if gate else Admission(clicks)
+            batch = AdBatch(batch_id, rows, *admission)
+            with cached(batch.clicks, only_if=len(sinks) > 1):
+                run_together(rows.sparkSession, [partial(sink.update, batch) for sink in sinks])
+
+    stream = start_stream(AD_LOG.check(records), on_batch, folder, interval)
+    if interval:
+        compact_beside(stream, [part for part in (gate, *sinks) if isinstance(part, KeepsLogs)])
+    return stream

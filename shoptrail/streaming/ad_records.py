@@ -6,57 +6,73 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.sketches import bitmap_bit, bitmap_word
 from shoptrail.operators.joins import lookup
-from shoptrail.sinks.batch_tables import BatchTable, MergeTable
-from shoptrail.sources.ad_log import ad_clicks, malformed_records, parse_records
+from shoptrail.sinks.batch_logs import BatchLog
+from shoptrail.sinks.batch_tables import MergeTable
+from shoptrail.sources.ad_log import (
+    CLICK_SCHEMA,
+    FIELD_SCHEMA,
+    POSITION_SCHEMA,
+    ad_clicks,
+    malformed_records,
+    parse_records,
+)
 from shoptrail.sources.schemas import AD_LOG
-from shoptrail.storage import Folder
+from shoptrail.storage import Folder, cached
 from shoptrail.streaming.ad_job import LIVE_INTERVAL, AdBatch, start_ad_job
 
-_POSITION = "log_shard bigint, log_offset bigint"
-_FIELDS = "ts bigint, area string, city string, user_id string, ad_id string"
-CLICK_SCHEMA = f"{_POSITION}, {_FIELDS}"
 # Offsets that agree in all but this many bits are looked up together.
 _SEGMENT_BITS = 26
 
 
-class Quarantine:
+class _RecordLog:
+    """A report that only ever adds rows."""
+
+    def __init__(self, folder: Folder, schema: str):
+        self._log = BatchLog(folder, schema)
+
+    def read(self) -> DataFrame:
+        return self._log.read()
+
+    def compact(self) -> None:
+        self._log.compact()
+
+
+class Quarantine(_RecordLog):
     """The malformed records, with their raw line and the reason."""
 
     def __init__(self, folder: Folder):
-        self._records = BatchTable(folder / "quarantine", f"{AD_LOG.ddl}, reason string")
+        super().__init__(folder / "quarantine", f"{AD_LOG.ddl}, reason string")
 
     def update(self, batch: AdBatch) -> None:
-        self._records.add(malformed_records(batch.records), batch.id)
+        self._log.add(malformed_records(batch.records), batch.id)
 
-    def read(self) -> DataFrame:
-        return self._records.read()
 
-
-class ParsedLog:
+class ParsedLog(_RecordLog):
     """Every record with its status, and with its typed fields if it is a click."""
 
     def __init__(self, folder: Folder):
-        schema = f"{_POSITION}, status string, {_FIELDS}, day string, minute string"
-        self._records = BatchTable(folder / "parsed", schema)
+        schema = f"{POSITION_SCHEMA}, status string, {FIELD_SCHEMA}, day string, minute string"
+        super().__init__(folder / "parsed", schema)
 
     def update(self, batch: AdBatch) -> None:
-        self._records.add(parse_records(batch.records), batch.id)
-
-    def read(self) -> DataFrame:
-        return self._records.read()
+        self._log.add(parse_records(batch.records), batch.id)
 
 
-class AdmittedClicks:
-    """The clicks that passed the blacklist, for jobs further down."""
+class AdmittedClicks(_RecordLog):
+    """The clicks that passed the blacklist and were not recalled, for jobs further down."""
 
     def __init__(self, folder: Folder):
-        self._clicks = BatchTable(folder / "admitted_clicks", CLICK_SCHEMA)
+        super().__init__(folder / "admitted_clicks", f"{CLICK_SCHEMA}, change int")
 
     def update(self, batch: AdBatch) -> None:
-        self._clicks.add(batch.clicks, batch.id)
+        self._log.add(batch.changes(), batch.id)
 
     def read(self) -> DataFrame:
-        return self._clicks.read()
+        changes, position = super().read(), ["log_shard", "log_offset"]
+        recalled = changes.where(F.col("change") < 0)
+        if recalled.isEmpty():
+            return changes.drop("change")
+        return changes.join(recalled.select(*position), position, "left_anti").drop("change")
 
 
 class TopicPositions:
@@ -103,7 +119,8 @@ class Archive:
     """
 
     def __init__(self, folder: Folder):
-        self._clicks = folder / "archive" / "clicks"
+        schema = f"{CLICK_SCHEMA}, arrival_time timestamp, day string"
+        self._clicks = BatchLog(folder / "archive" / "clicks", schema, folders_by="day")
         self.quarantine = Quarantine(folder / "archive")
         self._seen = MergeTable(
             folder / "archive" / "seen",
@@ -130,15 +147,16 @@ class Archive:
             .select(*batch.records.columns)
             .distinct()
         )
-        clicks = ad_clicks(new)
-        # A batch has its own folder within each day, so running it again replaces only that.
-        numbered = clicks.drop("arrival_ms").withColumn("batch_id", F.lit(batch.id))
-        self._clicks.replace_partitions(numbered, "day", "batch_id")
-        self.quarantine.update(AdBatch(batch.id, new, clicks))
+        with cached(new):
+            self._clicks.add(ad_clicks(new), batch.id)
+            self.quarantine.update(AdBatch(batch.id, new, ad_clicks(new)))
 
     def clicks(self) -> DataFrame:
-        schema = f"{CLICK_SCHEMA}, arrival_time timestamp, day string, batch_id bigint"
-        return self._clicks.read(schema).drop("batch_id")
+        return self._clicks.read()
+
+    def compact(self) -> None:
+        self._clicks.compact()
+        self.quarantine.compact()
 
     def read(self) -> DataFrame:
         """Per day, and for the quarantine as a null day, the records and their span of time."""

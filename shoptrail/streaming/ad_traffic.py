@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.sketches import distinct_estimate, distinct_sketch
 from shoptrail.functions.times import HOUR_MS, MINUTE_MS, minute_text, period
-from shoptrail.sinks.batch_tables import BatchTable, CounterTable, MergeTable
+from shoptrail.sinks.batch_logs import BatchLog
+from shoptrail.sinks.batch_tables import CounterTable, MergeTable
+from shoptrail.sources.ad_log import CLICK_SCHEMA
 from shoptrail.storage import Folder
 from shoptrail.streaming.ad_job import AdBatch
-from shoptrail.streaming.ad_records import CLICK_SCHEMA
 
 
 class MinuteCounts:
@@ -23,7 +24,7 @@ class MinuteCounts:
         self._counts = CounterTable(
             folder / "minute_counts", "ad_id string, minute bigint", "click_count", "late_count"
         )
-        self._late = BatchTable(folder / "late_clicks", f"{CLICK_SCHEMA}, arrival_time timestamp")
+        self._late = BatchLog(folder / "late_clicks", f"{CLICK_SCHEMA}, arrival_time timestamp")
 
     def update(self, batch: AdBatch) -> None:
         minute = period(F.col("ts"), MINUTE_MS) * MINUTE_MS
@@ -38,6 +39,9 @@ class MinuteCounts:
     def late_clicks(self) -> DataFrame:
         return self._late.read()
 
+    def compact(self) -> None:
+        self._late.compact()
+
 
 class TrailingCounts:
     """Each ad's clicks in windows of arrival time that last ``steps`` times ``step_ms``.

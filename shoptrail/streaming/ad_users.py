@@ -2,19 +2,22 @@
 
 They depend on the order of a user's clicks, and a late click takes its place by its own time. So
 a batch fetches the stored summaries that lie next to its clicks in time, and revises only those.
+The tables are sorted by time, so what a batch reads does not grow with their history.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.logic import any_of
-from shoptrail.functions.times import DAY_MS, MINUTE_MS, SECOND_MS, day_text, period
-from shoptrail.operators.joins import few_values, lookup
+from shoptrail.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, period
+from shoptrail.operators.joins import lookup
 from shoptrail.operators.sequences import assign_sessions, trailing_totals
 from shoptrail.sinks.batch_tables import CounterTable, MergeTable
 from shoptrail.storage import Folder, cached
 from shoptrail.streaming.ad_job import AdBatch
 
+MAX_STRETCHES = 100
+
 
 class DoubleClicks:
     """Per day and ad, the clicks that repeat the same user's within ``gap_ms``, and the rest.
@@ -33,7 +36,7 @@ class DoubleClicks:
             "day string, user_id string, ad_id string, period bigint, "
             "click_count bigint, first_ts bigint, last_ts bigint",
             {"click_count": F.sum, "first_ts": F.min, "last_ts": F.max},
-            cluster_by="day",
+            cluster_by="period",
         )
         self._totals = CounterTable(
             folder / "double_clicks", "day string, ad_id string", "click_count", "double_count"
@@ -45,10 +48,10 @@ class DoubleClicks:
         clicks = batch.clicks.withColumns({"period": period(ts, self._gap_ms), **measures})
         self._periods.add(clicks, batch.id)
         new = self._periods.batch(batch.id)
-        nearby = _adjacent_periods(new, ["user_id", "ad_id"], self._gap_ms)
-        before = self._tally(self._periods.earlier(batch.id, nearby))
-        after = self._tally(self._periods.touched(batch.id, nearby))
-        self._totals.revise(before, after, batch.id)
+        nearby = _adjacent_periods(new, ["user_id", "ad_id"])
+        with cached(self._periods.earlier(batch.id, nearby)) as known:
+            revised = self._periods.combine(known.unionByName(new))
+            self._totals.revise(self._tally(known), self._tally(revised), batch.id)
 
     def read(self) -> DataFrame:
         billable = F.col("click_count") - F.col("double_count")
@@ -80,9 +83,9 @@ class RateLimit:
         self._span_ms = span_ms
         self._moments = CounterTable(
             folder / "click_moments",
-            "day string, user_id string, period bigint, ts bigint",
+            "user_id string, period bigint, ts bigint",
             "click_count",
-            cluster_by="day",
+            cluster_by="period",
         )
         self._offenders = MergeTable(
             folder / "rate_offenders",
@@ -91,13 +94,9 @@ class RateLimit:
         )
 
     def update(self, batch: AdBatch) -> None:
-        clicks = (
-            batch.clicks.where(F.col("user_id") != "")
-            .withColumn("period", period(F.col("ts"), self._span_ms))
-            .withColumn("day", day_text(F.col("period") * self._span_ms))
-        )
-        self._moments.count(clicks, batch.id)
-        nearby = _adjacent_periods(self._moments.batch(batch.id), ["user_id"], self._span_ms)
+        clicks = batch.clicks.withColumn("period", period(F.col("ts"), self._span_ms))
+        self._moments.count(clicks.where(F.col("user_id") != ""), batch.id)
+        nearby = _adjacent_periods(self._moments.batch(batch.id), ["user_id"])
         moments = self._moments.touched(batch.id, nearby)
         offences = (
             trailing_totals(moments, "user_id", "ts", "click_count", self._span_ms)
@@ -121,9 +120,9 @@ class ClickSessions:
         self._gap_ms = gap_ms
         self._sessions = CounterTable(
             folder / "click_sessions",
-            "user_id string, start bigint, end bigint, last_day bigint, ad_id string",
+            "user_id string, start bigint, end bigint, ad_id string",
             "click_count",
-            cluster_by="last_day",
+            cluster_by="end",
         )
 
     def update(self, batch: AdBatch) -> None:
@@ -138,13 +137,8 @@ class ClickSessions:
             .drop("period")
         )
         with cached(spans), cached(self._within_reach(spans, batch.id)) as known:
-            pieces = spans.unionByName(known.drop("last_day"))
-            merged = assign_sessions(pieces, "user_id", self._gap_ms).withColumns(
-                {
-                    "start": F.col("session_start"),
-                    "end": F.col("session_end"),
-                    "last_day": period(F.col("session_end"), DAY_MS),
-                }
+            merged = assign_sessions(spans.unionByName(known), "user_id", self._gap_ms).withColumns(
+                {"start": F.col("session_start"), "end": F.col("session_end")}
             )
             self._sessions.revise(known, merged, batch.id)
 
@@ -163,9 +157,7 @@ class ClickSessions:
             return (start <= latest + self._gap_ms) & (end >= earliest - self._gap_ms)
 
         def select(stored: DataFrame) -> DataFrame:
-            own_days = F.sequence(period(start, DAY_MS), period(end, DAY_MS))
-            if days := few_values(spans, F.explode(own_days)):
-                stored = stored.where(any_of(near(d * DAY_MS, (d + 1) * DAY_MS) for d in days))
+            stored = stored.where(any_of(near(*times) for times in _busy_times(spans)))
             active = spans.groupBy("user_id").agg(
                 F.min(start).alias("from"), F.max(end).alias("to")
             )
@@ -174,7 +166,18 @@ class ClickSessions:
         return self._sessions.read(before=batch_id, select=select)
 
 
-def _adjacent_periods(rows: DataFrame, keys: list[str], length_ms: int) -> DataFrame:
+def _adjacent_periods(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys of the rows with their own period, the one before and the one after."""
     periods = F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)).alias("period")
-    return rows.select(*keys, periods).withColumn("day", day_text(F.col("period") * length_ms))
+    return rows.select(*keys, periods).distinct()
+
+
+def _busy_times(spans: DataFrame) -> list[Row]:
+    """A few stretches of time that together cover all spans: hours, or longer ones if need be."""
+    length = HOUR_MS
+    while True:
+        stretches = spans.groupBy(period(F.col("start"), length).alias("stretch"))
+        found = stretches.agg(F.min("start"), F.max("end")).drop("stretch").take(MAX_STRETCHES + 1)
+        if len(found) <= MAX_STRETCHES:
+            return found
+        length *= 24

@@ -1,175 +1,73 @@
-"""Who may click: the blacklist that people keep, and the users that the daily limit adds to it.
+"""Who may click: one stored blacklist, which people keep and to which jobs add whom they catch.
 
-The kept list is only ever read. Users who are caught are stored in the job's own folder, and the
-blacklist is the two together. Users are compared as exact text, and a block is for good.
+People put Parquet files of users into the blacklist's folder. Each job that catches users has a
+table of its own inside that folder, so jobs never write to the same files, and every job that is
+given the folder reads them all. Users are compared as exact text, and a block is for good.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import hashlib
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
-from shoptrail.functions.times import SECOND_MS, day_text, period, second_text
-from shoptrail.operators.joins import lookup, salted_join
-from shoptrail.operators.ranking import top_per_group
-from shoptrail.plans.ads import DAILY_CLICK_LIMIT, drop_blocked, mark_blocked
-from shoptrail.sinks.batch_tables import BatchTable, CounterTable, MergeTable, UpsertTable
-from shoptrail.sources.ad_log import ad_clicks
-from shoptrail.sources.schemas import AD_LOG, BLOCKED_USERS
+
+from shoptrail.plans.ads import drop_blocked
+from shoptrail.sinks.batch_tables import MergeTable
+from shoptrail.sources.schemas import BLOCKED_USERS
 from shoptrail.sources.tables import check_stored
 from shoptrail.storage import Folder
-from shoptrail.streaming.runner import start_aggregation
+from shoptrail.streaming.ad_job import Admission
 
-_COUNTER = ("day", "user_id", "ad_id")
-_COUNTER_SCHEMA = "day string, user_id string, ad_id string"
+# The leading underscore hides the jobs' tables from whoever reads the folder's own files.
+_CAUGHT = "_caught"
 
 
 class Blacklist:
-    """Drops the clicks of the users in a Parquet file or folder, read anew for every batch.
+    """The blocked users in a ``folder`` and in a read-only ``seed`` list, read anew at every use.
 
     Files may be added at any time. Removing one while a batch reads it fails that batch, which is
     then run again on restart.
     """
 
-    def __init__(self, listed: Folder):
-        self._listed = listed
-        if self.listed().inputFiles():
-            check_stored(listed.spark, listed.path, BLOCKED_USERS)
-
-    def listed(self) -> DataFrame:
-        """The users on the kept list at this moment."""
-        return self._listed.spark.read.schema(BLOCKED_USERS.ddl).parquet(self._listed.path)
-
-    def admit(self, clicks: DataFrame, batch_id: int) -> DataFrame:
-        """The clicks of the batch that go on to the reports."""
-        return drop_blocked(clicks, self.listed())
-
-
-class DailyLimit(Blacklist):
-    """A blacklist that grows by whoever clicks one ad more than ``limit`` times in a day.
-
-    A stream of its own keeps the counters in Spark's state store and stores the users it catches.
-    An ad job that is given this blacklist drops their clicks from its next batch on.
-
-    By default a click counts for its day however late it comes, so no counter is ever let go. With
-    ``horizon_ms``, only clicks that arrive within that time of their ``ts`` are counted, and the
-    state of a day is dropped once no such click can follow.
-    """
-
-    def __init__(
-        self,
-        listed: Folder,
-        folder: Folder,
-        limit: int = DAILY_CLICK_LIMIT,
-        horizon_ms: int | None = None,
-    ):
-        super().__init__(listed)
+    def __init__(self, folder: Folder, seed: Folder | None = None):
         self._folder = folder
-        self._limit = limit
-        self._horizon_ms = horizon_ms
-        self._counters = UpsertTable(folder / "counters", _COUNTER_SCHEMA, "click_count bigint")
-        self._caught = BatchTable(folder / "caught_users", BLOCKED_USERS.ddl)
-
-    def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Count the clicks in a stream of ad log records, and catch the users over the limit."""
-        clicks = ad_clicks(AD_LOG.check(records)).withColumn("time", F.timestamp_millis("ts"))
-        if self._horizon_ms is not None:
-            timely = F.abs(F.col("arrival_ms") - F.col("ts")) <= self._horizon_ms
-            # One clock may be ahead by the horizon while another click is late by as much.
-            delay = f"{2 * self._horizon_ms} milliseconds"
-            clicks = clicks.where(timely).withWatermark("time", delay)
-        counters = (
-            clicks.groupBy(F.window("time", "1 day"), "user_id", "ad_id")
-            .agg(F.count("*").alias("click_count"))
-            .withColumn("day", day_text(F.unix_millis("window.start")))
-        )
-        return start_aggregation(counters, self._counters, self._folder, interval, self._catch)
-
-    def admit(self, clicks: DataFrame, batch_id: int) -> DataFrame:
-        return drop_blocked(clicks, self.listed().union(self._caught.read()))
-
-    def read(self) -> DataFrame:
-        """The whole blacklist. ``is_new`` tells the caught users from the listed ones."""
-        listed = self.listed().withColumn("is_new", F.lit(False))
-        caught = self._caught.read().withColumn("is_new", F.lit(True))
-        return listed.union(caught).groupBy("user_id").agg(F.bool_and("is_new").alias("is_new"))
-
-    def counters(self) -> DataFrame:
-        """The counters of the users who are not on the kept list, and which are over the limit."""
-        over_limit = (F.col("click_count") > self._limit).alias("over_limit")
-        unlisted = self._counters.read().join(self.listed(), "user_id", "left_anti")
-        return unlisted.select(*_COUNTER, "click_count", over_limit)
+        self._kept_lists = [folder, seed.required()] if seed else [folder.required()]
+        for kept in filter(Folder.exists, self._kept_lists):
+            if kept.read(BLOCKED_USERS.ddl).inputFiles():
+                check_stored(kept.spark, kept.path, BLOCKED_USERS)
 
-    def _catch(self, batch_id: int) -> None:
-        exceeded = self._counters.batch(batch_id).where(F.col("click_count") > self._limit)
-        known = self.listed().union(self._caught.read(before=batch_id))
-        self._caught.add(exceeded.select("user_id").subtract(known), batch_id)
-
-
-class FeedbackBlacklist(Blacklist):
-    """Applies the daily limit inside the ad job: a block holds from the end of a slot of arrival.
-
-    A backlog that is worked off in one large batch then loses the same clicks as it would have
-    live, in batches of one slot. Should batches come out of arrival order, a block moves back to
-    where it belongs and :meth:`read` is exact, but clicks that were passed on are not recalled.
-    """
+    def admit(self, clicks: DataFrame, batch_id: int) -> Admission:
+        return Admission(drop_blocked(clicks, self.users()))
 
-    def __init__(
-        self,
-        listed: Folder,
-        folder: Folder,
-        limit: int = DAILY_CLICK_LIMIT,
-        slot_ms: int = 2 * SECOND_MS,
-    ):
-        super().__init__(listed)
-        self._limit = limit
-        self._slot_ms = slot_ms
-        self._slots = CounterTable(
-            folder / "slot_counters",
-            f"{_COUNTER_SCHEMA}, slot_end bigint, is_listed boolean",
-            "click_count",
-            cluster_by="day",
-        )
-        self._caught = MergeTable(
-            folder / "blocked_since", "user_id string, blocked_from bigint", {"blocked_from": F.min}
-        )
-
-    def admit(self, clicks: DataFrame, batch_id: int) -> DataFrame:
-        slot_end = (period(F.col("arrival_ms"), self._slot_ms) + 1) * self._slot_ms
-        slotted, listed = clicks.withColumn("slot_end", slot_end), self.listed()
-        counts = slotted.groupBy(*_COUNTER, "slot_end").agg(F.count("*").alias("click_count"))
-        self._slots.add(mark_blocked(counts, listed), batch_id)
-        self._caught.add(self._slots_over_limit(batch_id), batch_id)
-        marked = salted_join(drop_blocked(slotted, listed), self._caught.read(), "user_id", "left")
-        return marked.where(_before_block()).select(*clicks.columns)
+    def users(self, except_from: Folder | None = None) -> DataFrame:
+        """Every blocked ``user_id``, perhaps twice, without the entries of the job in a folder."""
+        return self._entries(except_from).select("user_id")
 
     def read(self) -> DataFrame:
-        """Per user, the clicks kept and dropped, and since when the job has blocked them."""
-        clicks = F.col("click_count")
-        kept = F.when(_before_block() & ~F.col("is_listed"), clicks).otherwise(0)
-        return (
-            lookup(self._slots.read(), self._caught.read(), "user_id", "left")
-            .groupBy("user_id")
-            .agg(
-                F.sum(kept).alias("kept_count"),
-                F.sum(clicks - kept).alias("dropped_count"),
-                second_text(F.min("blocked_from")).alias("blocked_from"),
-            )
-        )
-
-    def _slots_over_limit(self, batch_id: int) -> DataFrame:
-        counters = self._slots.batch(batch_id).select(*_COUNTER)
-        slots = self._slots.touched(batch_id, counters).where(~F.col("is_listed"))
-        totals = slots.groupBy(*_COUNTER).agg(F.sum("click_count").alias("total"))
-        suspect = lookup(slots, totals.where(F.col("total") > self._limit), _COUNTER, "left_semi")
-        # Every slot holds a click, so a counter passes the limit within this many.
-        earliest = top_per_group(suspect, _COUNTER, ["slot_end"], self._limit + 1)
-        so_far = F.sum("click_count").over(Window.partitionBy(*_COUNTER).orderBy("slot_end"))
-        return (
-            earliest.withColumn("so_far", so_far)
-            .where(F.col("so_far") > self._limit)
-            .select("user_id", F.col("slot_end").alias("blocked_from"))
-        )
-
-
-def _before_block() -> Column:
-    return F.col("blocked_from").isNull() | (F.col("slot_end") <= F.col("blocked_from"))
+        """Each blocked user once. ``is_new`` tells those who were caught from the listed ones."""
+        return self._entries().groupBy("user_id").agg(F.bool_and("is_new").alias("is_new"))
+
+    def catches_of(self, job: Folder) -> MergeTable:
+        """The part of the list that the job in a folder writes: users, and since when."""
+        if self._folder.exists() and self._folder.is_file():
+            raise NotADirectoryError(f"No user can be added to the file {self._folder.path}.")
+        return self._catches(_job_name(job))
+
+    def _catches(self, job_name: str) -> MergeTable:
+        schema = "user_id string, blocked_from bigint"
+        return MergeTable(self._folder / _CAUGHT / job_name, schema, {"blocked_from": F.min})
+
+    def _entries(self, except_from: Folder | None = None) -> DataFrame:
+        jobs = set((self._folder / _CAUGHT).names()) - {except_from and _job_name(except_from)}
+        listed = [kept.read(BLOCKED_USERS.ddl) for kept in self._kept_lists]
+        caught = [self._catches(name).read() for name in sorted(jobs)]
+        marked = [
+            users.select("user_id", F.lit(is_new).alias("is_new"))
+            for lists, is_new in [(listed, False), (caught, True)]
+            for users in lists
+        ]
+        return reduce(DataFrame.union, marked)
+
+
+def _job_name(job: Folder) -> str:
+    return "job-" + hashlib.sha256(job.qualified().path.encode()).hexdigest()[:16]

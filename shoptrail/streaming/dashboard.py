@@ -1,11 +1,13 @@
-"""The three live ad reports of the dashboard, and the job that keeps them in a keyed store.
+"""The live ad reports of the dashboard, and the jobs that keep them in a keyed store.
 
 ====================  ========================  ================================================
 store key             field                     content
 ====================  ========================  ================================================
 day:area:city:ads     <day>:<area>:<city>:<ad>  the number of clicks
-area:ads:top3:<day>   <area>                    the top ads, like ``[{"4":27},{"1":26}]``
+area:ads:top3<day>    <area>                    the top ads, like ``[{"4":27},{"1":26}]``
 last_hour_ads_click   <ad>                      clicks per minute, like ``[{"23:58":3}]``
+day:userID:adsId      <day>:<user>:<ad>         the number of clicks; only where users are blocked
+blacklist             <user>                    empty; only where users are blocked
 ====================  ========================  ================================================
 """
 
@@ -22,18 +24,25 @@ from shoptrail.concurrency import run_together
 from shoptrail.functions.text import counts_json
 from shoptrail.functions.times import HOUR_MS, SECOND_MS, clock_text, period
 from shoptrail.operators.ranking import top_per_group
+from shoptrail.plans.ads import DAILY_CLICK_LIMIT
 from shoptrail.sinks.batch_tables import BatchTable, CounterTable
 from shoptrail.sinks.keyed_store import KeyedStore
 from shoptrail.sources.literals import literal_rows
-from shoptrail.storage import Folder
-from shoptrail.streaming.ad_job import LIVE_INTERVAL, AdBatch, AdReport, start_ad_job
+from shoptrail.sources.schemas import BLOCKED_USERS
+from shoptrail.storage import Folder, cached
+from shoptrail.streaming.ad_job import LIVE_INTERVAL, AdBatch, AdReport, ClickGate, start_ad_job
 from shoptrail.streaming.ad_records import Quarantine
 from shoptrail.streaming.blacklist import Blacklist
+from shoptrail.streaming.daily_limit import COUNTER, SlottedDailyLimit
 
 # The keys under which the dashboard looks for the reports.
 CITY_COUNTS_KEY = "day:area:city:ads"
-AREA_TOP_KEY_PREFIX = "area:ads:top3:"
+AREA_TOP_KEY_PREFIX = "area:ads:top3"
 LAST_HOUR_KEY = "last_hour_ads_click"
+USER_COUNTS_KEY = "day:userID:adsId"
+BLACKLIST_KEY = "blacklist"
+
+CITY_COUNTER = ("day", "area", "city", "ad_id")
 
 
 class DashboardReport(AdReport, Protocol):
@@ -45,15 +54,40 @@ class DashboardReport(AdReport, Protocol):
 
 def start_dashboard(
     records: DataFrame,
-    blacklist: Blacklist,
+    blacklist: ClickGate,
     store: KeyedStore,
     folder: Folder,
     interval: str | None = LIVE_INTERVAL,
     reports: Sequence[DashboardReport] = (),
 ) -> StreamingQuery:
-    """Keep ``reports``, by default all, in ``store``. Malformed lines are quarantined."""
-    publisher = _Publisher(reports or [DailyAdCounts(folder), LastHourClicks(folder)], store)
-    return start_ad_job(records, folder, [publisher, Quarantine(folder)], blacklist, interval)
+    """Keep ``reports``, by default the three on ads, in ``store``. Bad lines are quarantined."""
+    reports = reports or [DailyAdCounts(folder), LastHourClicks(folder)]
+    publisher = _Publisher(reports, store, Quarantine(folder))
+    return start_ad_job(records, folder, [publisher], blacklist, interval)
+
+
+def start_blocking_dashboard(
+    records: DataFrame,
+    blacklist: Blacklist,
+    store: KeyedStore,
+    folder: Folder,
+    interval: str | None = LIVE_INTERVAL,
+    limit: int = DAILY_CLICK_LIMIT,
+) -> StreamingQuery:
+    """Run the dashboard with the daily limit, and publish the blacklist and the counters too."""
+    reports = [
+        DailyAdCounts(folder),
+        LastHourClicks(folder),
+        ClickCounts(folder / "user_counts", USER_COUNTS_KEY, COUNTER),
+        _BlacklistEntries(folder, blacklist),
+    ]
+    gate = SlottedDailyLimit(blacklist, folder, limit)
+    return start_dashboard(records, gate, store, folder, interval, reports)
+
+
+def counter_field(columns: Sequence[str]) -> Column:
+    """The ``field`` of a counter. Names that hold a colon can give two counters the same one."""
+    return F.concat_ws(":", *columns).alias("field")
 
 
 @dataclass(frozen=True)
@@ -62,59 +96,74 @@ class _Publisher:
 
     reports: Sequence[DashboardReport]
     store: KeyedStore
+    quarantine: Quarantine
 
     def update(self, batch: AdBatch) -> None:
+        steps = [self._publish, self.quarantine.update]
+        run_together(batch.records.sparkSession, [partial(step, batch) for step in steps])
+
+    def compact(self) -> None:
+        self.quarantine.compact()
+
+    def _publish(self, batch: AdBatch) -> None:
         def changes(report: DashboardReport) -> DataFrame:
             report.update(batch)
             return report.changed_entries(batch.id)
 
         spark = batch.records.sparkSession
-        entries = run_together(spark, [partial(changes, report) for report in self.reports])
+        with cached(batch.clicks, only_if=len(self.reports) > 1):
+            entries = run_together(spark, [partial(changes, report) for report in self.reports])
         self.store.upsert(reduce(DataFrame.unionByName, entries), batch.id)
 
 
-class DailyAdCounts:
-    """The clicks per day, area, city and ad, and from those the top ``n`` ads per day and area."""
+class ClickCounts:
+    """The clicks per value of ``columns``, of which the first is the day, under one store key."""
 
-    def __init__(self, folder: Folder, n: int = 3, top_key_prefix: str = AREA_TOP_KEY_PREFIX):
-        self._n = n
-        self._top_key_prefix = top_key_prefix
-        self._counts = CounterTable(
-            folder / "daily_counts",
-            "day string, area string, city string, ad_id string, field string",
-            "click_count",
-            cluster_by="day",
-        )
+    def __init__(self, folder: Folder, store_key: str, columns: Sequence[str]):
+        self._store_key = store_key
+        self._columns = columns
+        key = ", ".join(f"{column} string" for column in [*columns, "field"])
+        self._counts = CounterTable(folder, key, "click_count", cluster_by="day")
 
     def update(self, batch: AdBatch) -> None:
-        key = ["day", "area", "city", "ad_id"]
-        counts = batch.clicks.groupBy(*key).agg(F.count("*").alias("click_count"))
-        self._counts.add(counts.withColumn("field", F.concat_ws(":", *key)), batch.id)
+        counts = batch.changes().groupBy(*self._columns).agg(F.sum("change").alias("click_count"))
+        self._counts.add(counts.select("*", counter_field(self._columns)), batch.id)
 
     def read(self) -> DataFrame:
         return self._counts.read().drop("field")
 
+    def changed_entries(self, batch_id: int) -> DataFrame:
+        new = self._counts.batch(batch_id)
+        return self._entries(new, self._counts.touched(batch_id, new.select("day"), combined=False))
+
+    def _entries(self, new: DataFrame, of_its_days: DataFrame) -> DataFrame:
+        return (
+            of_its_days.join(new, "field", "left_semi")
+            .groupBy(F.lit(self._store_key).alias("store_key"), "field")
+            .agg(F.nullifzero(F.sum("click_count")).cast("string").alias("content"))
+        )
+
+
+class DailyAdCounts(ClickCounts):
+    """The clicks per day, area, city and ad, and from those the top ``n`` ads per day and area."""
+
+    def __init__(self, folder: Folder, n: int = 3, top_key_prefix: str = AREA_TOP_KEY_PREFIX):
+        super().__init__(folder / "daily_counts", CITY_COUNTS_KEY, CITY_COUNTER)
+        self._n = n
+        self._top_key_prefix = top_key_prefix
+
     def top_ads(self) -> DataFrame:
         """The leading ads with their rank. Ties go to the smaller ad as text."""
         return self._leaders(self._counts.read())
 
-    def changed_entries(self, batch_id: int) -> DataFrame:
-        new = self._counts.batch(batch_id)
-        counts = self._counts.touched(batch_id, new.select("day"), combined=False)
-        # Names that hold a colon can give two counters the same field.
-        city_entries = (
-            counts.join(new, "field", "left_semi")
-            .groupBy(F.lit(CITY_COUNTS_KEY).alias("store_key"), "field")
-            .agg(F.sum("click_count").cast("string").alias("content"))
-        )
-        day_key = F.concat(F.lit(self._top_key_prefix), "day")
+    def _entries(self, new: DataFrame, of_its_days: DataFrame) -> DataFrame:
         area_entries = (
-            self._leaders(counts)
+            self._leaders(of_its_days)
             .groupBy("day", "area")
             .agg(counts_json("ad_id", "click_count", order="rank").alias("content"))
-            .select(day_key, "area", "content")
+            .select(F.concat(F.lit(self._top_key_prefix), "day"), "area", "content")
         )
-        return city_entries.union(area_entries)
+        return super()._entries(new, of_its_days).union(area_entries)
 
     def _leaders(self, counts: DataFrame) -> DataFrame:
         totals = counts.groupBy("day", "area", "ad_id").agg(
@@ -127,48 +176,51 @@ class LastHourClicks:
     """Each ad's clicks that arrived in the last hour, by the ``HH:mm`` at which they were made.
 
     The window moves in steps of ``slide_ms`` and ends with the step of the latest arrival of any
-    record. Clicks are counted once, per step. A batch adds its own steps to the window and takes
-    out those that have left, where a sliding window would copy every click 600 times.
+    record. Clicks are counted once, per step, where a sliding window would copy each 600 times.
+
+    One table holds the counts of each step, their totals (no step), and the clock (no ad). A batch
+    adds its own steps and takes out those that have left in a single write, so the three always
+    agree, and a step that has left is gone with the next merge.
     """
 
     def __init__(self, folder: Folder, length_ms: int = HOUR_MS, slide_ms: int = 6 * SECOND_MS):
         if length_ms % slide_ms:
             raise ValueError("The window's length must be a multiple of its slide.")
-        key = "ad_id string, minute string"
         self._slide_ms = slide_ms
         self._steps_inside = length_ms // slide_ms
-        self._clock = BatchTable(folder / "last_hour_clock", "step bigint")
-        self._steps = CounterTable(
-            folder / "last_hour_steps", f"step bigint, {key}", "click_count", cluster_by="step"
-        )
-        self._window = CounterTable(folder / "last_hour", key, "click_count")
+        key = "step bigint, ad_id string, minute string"
+        self._counts = CounterTable(folder / "last_hour", key, "click_count", cluster_by="step")
 
     def update(self, batch: AdBatch) -> None:
         step = period(F.unix_millis("arrival_time"), self._slide_ms).alias("step")
-        clock = self._clock.read(before=batch.id).withColumn("was", F.col("step"))
+        stored = self._counts.read(before=batch.id, combined=False)
+        clock = stored.where(F.col("ad_id").isNull()).select("step", F.col("step").alias("was"))
         times = clock.unionByName(batch.records.select(step), allowMissingColumns=True)
         was, now = times.agg(F.max("was"), F.max("step")).first()
 
-        def move_window() -> None:
-            clicks = batch.clicks.select(step, "ad_id", clock_text(F.col("ts")).alias("minute"))
-            self._steps.count(clicks.where(self._inside(now)), batch.id)
-            # Only stored steps enter, so that the same counts leave, even after a crash in between.
-            entering, earlier = self._steps.batch(batch.id), self._steps.read(before=batch.id)
-            leaving = earlier.where(self._inside(was) & ~self._inside(now))
-            self._window.revise(leaving, entering, batch.id)
-
-        spark = batch.records.sparkSession
-        set_clock = partial(self._clock.add, literal_rows(spark, [(now,)], "step bigint"), batch.id)
-        run_together(spark, [set_clock, move_window])
+        minute = clock_text(F.col("ts")).alias("minute")
+        entering = batch.changes().select(step, "ad_id", minute, "change").where(self._inside(now))
+        leaving = stored.where(self._inside(was) & ~self._inside(now) & F.col("ad_id").isNotNull())
+        changes = entering.union(leaving.withColumn("click_count", -F.col("click_count")))
+        ticks = [(at, change) for at, change in [(was, -1), (now, 1)] if at is not None]
+        new_clock = literal_rows(batch.records.sparkSession, ticks, "step bigint, change bigint")
+        rows = (
+            changes.withColumn("step", F.explode(F.array("step", F.lit(None))))
+            .unionByName(new_clock, allowMissingColumns=True)
+            .withColumnRenamed("change", "click_count")
+        )
+        self._counts.add(rows, batch.id)
 
     def read(self) -> DataFrame:
-        return self._window.read()
+        return self._counts.read().where(F.col("step").isNull()).drop("step")
 
     def changed_entries(self, batch_id: int) -> DataFrame:
         # An ad whose last clicks have left the window gets no list, which removes its entry.
-        ads = self._window.batch(batch_id).select("ad_id")
+        is_total = F.col("step").isNull()
+        ads = self._counts.batch(batch_id).where(is_total).select("ad_id")
         return (
-            self._window.touched(batch_id, ads, combined=False)
+            self._counts.touched(batch_id, ads, combined=False)
+            .where(is_total)
             .groupBy("ad_id", "minute")
             .agg(F.sum("click_count").alias("click_count"))
             .groupBy(F.lit(LAST_HOUR_KEY).alias("store_key"), F.col("ad_id").alias("field"))
@@ -178,3 +230,22 @@ class LastHourClicks:
     def _inside(self, last_step: int | None) -> Column:
         """Whether a row's ``step`` is inside the window that ends with ``last_step``."""
         return F.col("step") > F.lit(last_step) - self._steps_inside
+
+
+class _BlacklistEntries:
+    """Publishes each blocked user once, whoever blocked them."""
+
+    def __init__(self, folder: Folder, blacklist: Blacklist):
+        self._blacklist = blacklist
+        self._published = BatchTable(folder / "published_users", BLOCKED_USERS.ddl)
+
+    def update(self, batch: AdBatch) -> None:
+        known = self._published.read(before=batch.id)
+        self._published.add(self._blacklist.users().subtract(known), batch.id)
+
+    def read(self) -> DataFrame:
+        return self._published.read()
+
+    def changed_entries(self, batch_id: int) -> DataFrame:
+        entries = self._published.batch(batch_id).select(F.lit(BLACKLIST_KEY), "user_id", F.lit(""))
+        return entries.toDF("store_key", "field", "content")

@@ -5,15 +5,32 @@ goes on where it stopped. With an ``interval`` such as ``"2 seconds"`` it runs u
 without one it works off the input that is there and ends.
 """
 
-from collections.abc import Callable
-from typing import Protocol
-
+import logging
+from collections.abc import Callable, Sequence
+from threading import Thread
+from time import sleep
+from typing import Protocol, runtime_checkable
+
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.sinks.batch_tables import UpsertTable
 from shoptrail.storage import Folder
 
+COMPACTION_SECONDS = 300
+
+_log = logging.getLogger(__name__)
+
+
+@runtime_checkable
+class KeepsLogs(Protocol):
+    """A part of a job whose append-only logs gather small files."""
+
+    def compact(self) -> None:
+        """Merge the files of the closed periods."""
+
 
 class LiveReport(Protocol):
     """A report that a stream of its own keeps up to date."""
@@ -34,7 +51,8 @@ def start_stream(
 ) -> StreamingQuery:
     """Hand each micro-batch and its number to ``on_batch``. The last may come again on restart."""
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
-    return _start(writer, folder, interval)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.trigger(**trigger).start(checkpointLocation=(folder / "checkpoint").path)
 
 
 def start_aggregation(
@@ -56,13 +74,16 @@ def start_aggregation(
     return start_stream(aggregate, on_batch, folder, interval, output_mode="update")
 
 
-def start_console(
-    aggregate: DataFrame, folder: Folder, interval: str | None = None
-) -> StreamingQuery:
-    """Run a streaming aggregate and print some of the groups that each batch changes."""
-    return _start(aggregate.writeStream.format("console").outputMode("update"), folder, interval)
+def compact_beside(stream: StreamingQuery, keepers: Sequence[KeepsLogs]) -> None:
+    """Compact logs every few minutes while ``stream`` runs, in a thread that no batch waits for."""
 
+    def keep_compacting() -> None:
+        while stream.isActive:
+            for keeper in keepers:
+                try:
+                    keeper.compact()
+                except (Py4JError, PySparkException):
+                    _log.exception("A compaction failed and will be tried again.")
+            sleep(COMPACTION_SECONDS)
 
-def _start(writer: DataStreamWriter, folder: Folder, interval: str | None) -> StreamingQuery:
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.trigger(**trigger).start(checkpointLocation=(folder / "checkpoint").path)
+    Thread(target=keep_compacting, name="log compaction", daemon=True).start()

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.conditions import PageFlow
 from shoptrail.functions.actions import KIND_COUNTS, is_product_click
 from shoptrail.functions.times import hour_label, is_time
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import lookup, scan_filter
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.plans.categories import category_counts, hottest_first
 from shoptrail.plans.pages import STOP_ORDER, page_moves, page_stops
@@ -17,6 +17,8 @@ from shoptrail.sinks.batch_tables import BatchTable, CounterTable, UpsertTable
 from shoptrail.storage import Folder, cached
 from shoptrail.streaming.runner import start_aggregation, start_stream
 
+_DATED_ORDER = (*STOP_ORDER, "date")
+
 
 class HourlyTopCategories:
     """The ``n`` hottest categories of each hour. A batch ranks only the hours it touches anew."""
@@ -86,7 +88,8 @@ class DailyConversion:
 
     A late row takes its place in its session and may undo a move that was counted. Each batch
     therefore counts the affected stretch of its sessions with and without the new rows, and adds
-    the difference to the totals.
+    the difference to the totals. Stops are stored in the order of time, so that a session's lie
+    together, and Parquet's dictionaries let a batch skip the groups of rows without its sessions.
     """
 
     def __init__(self, folder: Folder, flow: PageFlow):
@@ -94,7 +97,9 @@ class DailyConversion:
         self._flow = flow
         self._stops = BatchTable(
             folder / "flow_stops",
-            "date string, session_id string, action_time string, page_id bigint, views bigint",
+            "date string, session_id string, action_time string, page_id bigint, views bigint, "
+            "block string, session_key bigint",
+            cluster_by="block",
         )
         self._totals = CounterTable(
             folder / "flow_totals",
@@ -112,18 +117,18 @@ class DailyConversion:
         return self._totals.read().withColumn("rate", rate)
 
     def _update(self, visits: DataFrame, batch_id: int) -> None:
-        self._stops.add(page_stops(visits, by=["date"]), batch_id)
+        stops = page_stops(visits, order=_DATED_ORDER)
+        self._stops.add(stops.withColumn("session_key", F.xxhash64("session_id")), batch_id)
         new = self._stops.batch(batch_id)
         affected = self._stops.read(before=batch_id, select=partial(_affected_stops, new))
         with cached(affected) as known:
             self._totals.revise(self._tally(known), self._tally(known.union(new)), batch_id)
 
     def _tally(self, stops: DataFrame) -> DataFrame:
-        order = [*STOP_ORDER, "date"]
-        stops = stops.groupBy("session_id", *order).agg(F.sum("views").alias("views"))
+        stops = page_stops(stops, order=_DATED_ORDER, views=F.sum("views"))
         converted = F.when(self._flow.has_step(), F.col("moves")).otherwise(0)
         return (
-            page_moves(stops, order=order)
+            page_moves(stops, order=_DATED_ORDER)
             .where(F.col("from_page").isin([page for page, _ in self._flow.steps]))
             .withColumns({"view_count": F.col("moves"), "transition_count": converted})
         )
@@ -133,7 +138,7 @@ def _affected_stops(new: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored stops of the sessions in ``new``, from the last one before their new stops on."""
     time = F.col("action_time")
     starts = new.groupBy("session_id").agg(F.min(time).alias("start"))
-    known = lookup(stored, starts, "session_id")
+    known = lookup(stored.where(scan_filter(new, "session_key")[0]), starts, "session_id")
     before_start = known.where(time < F.col("start"))
     anchors = before_start.groupBy("session_id").agg(F.max(time).alias("anchor"))
     return lookup(known, anchors, "session_id", "left").where(time >= F.coalesce("anchor", "start"))

@@ -1,4 +1,11 @@
-"""Word counts of a text feed. Case matters. The counts work on batches and streams alike."""
+"""Word counts of a text feed. Case matters.
+
+Each batch's counts are added to a table. So executors hold no state, no watermark is needed, and a
+line counts for its own windows however late it is read.
+"""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,9 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.text import NON_WORD, WHITE_SPACE, tokens
 from shoptrail.functions.times import second_text
-from shoptrail.sinks.batch_tables import UpsertTable
+from shoptrail.sinks.batch_tables import CounterTable
 from shoptrail.storage import Folder
-from shoptrail.streaming.runner import start_aggregation
+from shoptrail.streaming.runner import start_stream
 
 
 def word_totals(lines: DataFrame) -> DataFrame:
@@ -21,48 +28,58 @@ def word_totals(lines: DataFrame) -> DataFrame:
 
 
 def window_word_counts(lines: DataFrame, length: str, slide: str) -> DataFrame:
-    """The count of every word in sliding windows of arrival time. A word is ``[A-Za-z0-9_]+``.
-
-    Give a live feed a watermark on ``arrival_time``, so that the state of past windows is let go.
-    Stored files are replayed without one, since they come in no particular order.
-    """
+    """The count of every word in sliding windows of arrival time. A word is ``[A-Za-z0-9_]+``."""
     window_start = second_text(F.unix_millis("window.start")).alias("window_start")
     return (
-        lines.select("arrival_time", F.explode(tokens("line", NON_WORD)).alias("word"))
-        .groupBy(F.window("arrival_time", length, slide), "word")
+        lines.select("arrival_time", tokens("line", NON_WORD).alias("words"))
+        .select(F.window("arrival_time", length, slide), "words")
+        .select(window_start, "words")
+        .select("window_start", F.explode("words").alias("word"))
+        .groupBy("window_start", "word")
         .agg(F.count("*").alias("word_count"))
-        .select(window_start, "word", "word_count")
     )
 
 
-class RunningWordCount:
-    """Keeps :func:`word_totals` since the start of the feed in a table."""
+class WordCount:
+    """Keeps the sum of what ``count`` finds in each batch."""
 
-    def __init__(self, folder: Folder):
+    def __init__(
+        self, folder: Folder, table: CounterTable, count: Callable[[DataFrame], DataFrame]
+    ):
         self._folder = folder
-        self._counts = UpsertTable(folder / "word_totals", "word string", "word_count bigint")
+        self._table = table
+        self._count = count
+
+    def start(
+        self, lines: DataFrame, interval: str | None = None, printed: int = 0
+    ) -> StreamingQuery:
+        """Start or resume the count. Each batch shows the ``printed`` highest totals it raises."""
 
-    def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_aggregation(word_totals(lines), self._counts, self._folder, interval)
+        def on_batch(rows: DataFrame, batch_id: int) -> None:
+            self._table.add(self._count(rows), batch_id)
+            if printed:
+                raised = self._table.batch(batch_id).select(*self._table.keys)
+                totals = self._table.touched(batch_id, raised)
+                totals.orderBy(F.desc("word_count"), *self._table.keys).show(printed, False)
+
+        return start_stream(lines, on_batch, self._folder, interval)
 
     def read(self) -> DataFrame:
-        return self._counts.read().drop("batch_id")
+        return self._table.read()
 
 
-class WindowedWordCount:
-    """Keeps :func:`window_word_counts` in a table."""
+class RunningWordCount(WordCount):
+    """Keeps :func:`word_totals` since the start of the feed."""
 
-    def __init__(self, folder: Folder, length: str, slide: str):
-        self._folder = folder
-        self._length = length
-        self._slide = slide
-        self._counts = UpsertTable(
-            folder / "window_words", "window_start string, word string", "word_count bigint"
-        )
+    def __init__(self, folder: Folder):
+        table = CounterTable(folder / "word_totals", "word string", "word_count")
+        super().__init__(folder, table, word_totals)
 
-    def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
-        counts = window_word_counts(lines, self._length, self._slide)
-        return start_aggregation(counts, self._counts, self._folder, interval)
 
-    def read(self) -> DataFrame:
-        return self._counts.read().drop("batch_id")
+class WindowedWordCount(WordCount):
+    """Keeps :func:`window_word_counts`."""
+
+    def __init__(self, folder: Folder, length: str = "12 seconds", slide: str = "4 seconds"):
+        key = "window_start string, word string"
+        table = CounterTable(folder / "window_words", key, "word_count", cluster_by="window_start")
+        super().__init__(folder, table, partial(window_word_counts, length=length, slide=slide))

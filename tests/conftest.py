@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's zone, so the tests use one with summer time.
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
     }
     session = build_session("shoptrail tests", settings)

@@ -1,11 +1,17 @@
+from itertools import permutations
+
 import pytest
 
-from shoptrail.functions.times import DAY_MS, HOUR_MS
+from shoptrail.functions.times import DAY_MS
+from shoptrail.jobs.restatement import restate_counts
+from shoptrail.sinks.keyed_store import TableStore
 from shoptrail.sources.ad_log import ad_clicks
 from shoptrail.sources.schemas import AD_LOG, BLOCKED_USERS, USERS, SchemaError
 from shoptrail.streaming.ad_job import start_ad_job
 from shoptrail.streaming.ad_records import AdmittedClicks
-from shoptrail.streaming.blacklist import Blacklist, DailyLimit, FeedbackBlacklist
+from shoptrail.streaming.blacklist import Blacklist
+from shoptrail.streaming.daily_limit import DailyLimit, SlottedDailyLimit
+from shoptrail.streaming.dashboard import CITY_COUNTS_KEY, start_blocking_dashboard, start_dashboard
 from tests.builders import NOON, click, deliver, table_of
 from tests.comparing import assert_rows
 from tests.feeding import Feed
@@ -19,7 +25,7 @@ def listed(folder):
 
 def admitted_users(spark, blacklist, *users):
     clicks = ad_clicks(table_of(spark, AD_LOG, [click(user) for user in users]))
-    return {row.user_id for row in blacklist.admit(clicks, batch_id=0).collect()}
+    return {row.user_id for row in blacklist.admit(clicks, batch_id=0).clicks.collect()}
 
 
 def test_users_are_compared_as_exact_text(spark, listed):
@@ -42,26 +48,33 @@ def test_only_one_counter_above_the_limit_blocks(spark, folder, listed):
         [click("two-ads", ad="2"), click("two-days", ts=NOON + DAY_MS), click("7")],
         [click("over", arrival=NOON + 30 * DAY_MS)],
     )
-    blacklist = DailyLimit(listed, folder, limit=2)
-    blacklist.start(feed.stream()).awaitTermination()
+    stream = start_ad_job(feed.stream(), folder, [], DailyLimit(Blacklist(listed), folder, limit=2))
+    stream.awaitTermination()
 
-    assert_rows(blacklist.read(), [("7", False), ("over", True)])
-    assert admitted_users(spark, blacklist, "at", "over", "7") == {"at"}
+    assert_rows(Blacklist(listed).read(), [("7", False), ("over", True)])
+    assert admitted_users(spark, Blacklist(listed), "at", "over", "7") == {"at"}
+    assert stream.lastProgress.stateOperators == []
 
 
-def test_a_horizon_bounds_the_state_and_withstands_a_fast_clock(folder, listed):
-    feed = Feed(folder, AD_LOG).add(
-        [click("ann"), click("fast", ts=NOON + 90 * DAY_MS, arrival=NOON)],
-        [click("bea", ts=NOON + 1)],
-        [click("ann", arrival=NOON + HOUR_MS)],
-        [click("bea", ts=NOON + 3 * DAY_MS)],
-    )
-    blacklist = DailyLimit(listed, folder, limit=1, horizon_ms=HOUR_MS)
-    stream = blacklist.start(feed.stream())
-    stream.awaitTermination()
+@pytest.mark.parametrize(("catcher", "other"), [*permutations([DailyLimit, SlottedDailyLimit])])
+def test_a_caught_user_is_dropped_by_other_jobs_and_in_other_modes(folder, listed, catcher, other):
+    def run(kind, *records):
+        gate = kind(Blacklist(listed), folder, limit=1)
+        stream = feed.add(list(records)).stream()
+        start_ad_job(stream, folder, [AdmittedClicks(folder)], gate).awaitTermination()
 
-    assert_rows(blacklist.read(), [("7", False), ("ann", True)])
-    assert stream.lastProgress.stateOperators[0].numRowsTotal == 1
+    feed = Feed(folder, AD_LOG)
+    run(catcher, click("ann"), click("ann"))
+    run(other, click("ann", ad="2"), click("bea", ad="2"))
+
+    assert_rows(AdmittedClicks(folder).read().where("ad_id = '2'").select("user_id"), [("bea",)])
+    for gate in (Blacklist(listed), catcher(Blacklist(listed), folder / "second-job")):
+        assert admitted_users(folder.spark, gate, "ann", "bea") == {"bea"}
+
+
+def test_nobody_can_be_added_to_a_single_file(folder, listed):
+    with pytest.raises(NotADirectoryError):
+        DailyLimit(Blacklist(listed / "delivery-0.parquet"), folder)
 
 
 def test_a_caught_user_keeps_the_slot_and_loses_all_later_clicks(folder, listed):
@@ -69,7 +82,7 @@ def test_a_caught_user_keeps_the_slot_and_loses_all_later_clicks(folder, listed)
         [click("ann", ts=NOON + wait) for wait in (0, 2_000, 2_001, 3_999, 4_000)],
         [click("ann", ad="2", ts=NOON + DAY_MS), click("bea", ts=NOON + DAY_MS), click("7")],
     )
-    blacklist, kept = FeedbackBlacklist(listed, folder, limit=2), AdmittedClicks(folder)
+    blacklist, kept = SlottedDailyLimit(Blacklist(listed), folder, limit=2), AdmittedClicks(folder)
     start_ad_job(feed.stream(), folder, [kept], blacklist).awaitTermination()
 
     assert_rows(
@@ -78,3 +91,45 @@ def test_a_caught_user_keeps_the_slot_and_loses_all_later_clicks(folder, listed)
     )
     passed_on = sorted(row.ts - NOON for row in kept.read().collect())
     assert passed_on == [0, 2_000, 2_001, 3_999, DAY_MS]
+
+
+def test_a_block_that_moves_back_takes_its_clicks_out_of_the_dashboard(folder, listed):
+    shards = [
+        [click("ann", ad="3", ts=NOON + 9_000, area="South")],
+        [click("ann", ad="2", ts=NOON + 5_000), click("ann", ad="2", ts=NOON + 5_000)],
+        [click("ann"), click("ann")],
+    ]
+    records, store = Feed(folder, AD_LOG).add(*shards).stream(), TableStore(folder)
+    job = start_blocking_dashboard(records, Blacklist(listed), store, folder, None, limit=1)
+    job.awaitTermination()
+
+    assert_rows(
+        store.read(),
+        [
+            ("blacklist", "7", ""),
+            ("blacklist", "ann", ""),
+            ("day:userID:adsId", "2019-07-22:ann:1", "2"),
+            ("day:area:city:ads", "2019-07-22:North:Alton:1", "2"),
+            ("area:ads:top32019-07-22", "North", '[{"1":2}]'),
+            ("last_hour_ads_click", "1", '[{"12:00":2}]'),
+        ],
+    )
+
+
+def test_a_restatement_corrects_counts_and_the_dashboard_goes_on(spark, folder, listed):
+    def publish(records):
+        stream = feed.add(records).stream()
+        start_dashboard(stream, Blacklist(listed), store, folder, None).awaitTermination()
+
+    def counts():
+        return {row.field[-1]: row.content for row in store.read(CITY_COUNTS_KEY).collect()}
+
+    feed, store, twice = Feed(folder, AD_LOG), TableStore(folder), click("bea")
+    log = [twice, twice, click("bea"), click("ann"), click("ann", ad="2"), click("bea", ad="3")]
+    publish(log)
+    deliver(listed.path, BLOCKED_USERS, [{"user_id": "ann"}])
+    for _ in range(2):
+        restate_counts(table_of(spark, AD_LOG, log), Blacklist(listed), store)
+        assert counts() == {"1": "2", "3": "1"}
+    publish([click("bea", ad="3")])
+    assert counts() == {"1": "2", "3": "2"}

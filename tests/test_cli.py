@@ -4,9 +4,9 @@ import uuid
 import pytest
 
 from shoptrail.cli import main
+from shoptrail.functions.times import DAY_MS
 from shoptrail.sinks.results import DatabaseTables
 from shoptrail.sources.schemas import AD_LOG, USERS, VISITS
-from shoptrail.streaming.blacklist import DailyLimit
 from tests.builders import NOON, click, deliver, visit, write_tables
 from tests.comparing import assert_as_defined, assert_rows
 
@@ -25,6 +25,12 @@ def shown(spark, run, tmp_path):
     return export
 
 
+def printed_rows(capsys):
+    """The cells of the table that was printed, without its header."""
+    lines = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    return [[cell.strip() for cell in line.split("|")[1:-1]] for line in lines[1:]]
+
+
 def test_load_the_warehouse_and_publish_reports_to_a_database(spark, run, awkward_data, tmp_path):
     warehouse = f"shop_{uuid.uuid4().hex}"
     url = f"jdbc:derby:memory:{warehouse};create=true"
@@ -57,7 +63,7 @@ def test_reports_on_the_log_that_is_stored_by_day(spark, run, tmp_path):
     day = deliver(tmp_path / "day", VISITS, [visit(click_category_id=4)])
     run(f"load-days --input {day} --delivery monday --folder {tmp_path}/log")
     run(f"reports --data {data} --daily-log {tmp_path}/log --output {tmp_path}/out")
-    hottest = spark.read.parquet(f"{tmp_path}/out/category_top10")
+    hottest = spark.read.parquet(f"{tmp_path}/out/table=category_top10")
     assert_rows(hottest.drop("task_id"), [(1, "4", 1, 0, 0)])
 
 
@@ -93,14 +99,27 @@ def test_dashboard(run, shown, awkward_data, folder):
     assert_as_defined(shown("dashboard"), "realtime_ads_job", awkward_data)
 
 
-def test_dashboard_with_a_daily_limit(run, tmp_path, folder):
-    data = write_tables(tmp_path, ads_log=[click("ann"), click("ann"), click("bea")])
+@pytest.mark.parametrize("mode", ["", "--block-within-batch"])
+def test_late_clicks_and_wrong_clocks_do_not_evade_the_daily_limit(run, tmp_path, capsys, mode):
+    times = {"late": NOON - 4 * DAY_MS, "seconds": NOON // 1000}
+    records = [click(user, ts=ts, arrival=NOON) for user, ts in times.items() for _ in range(101)]
+    data = write_tables(tmp_path, ads_log=[*records, *(click("at") for _ in range(100))])
     run(
-        f"dashboard --input {data}/ads_log.parquet --folder {folder.path} --catch-up "
-        f"--blacklist {data}/blocked_users.parquet --daily-limit 1"
+        f"dashboard --input {data}/ads_log.parquet --folder {tmp_path} --catch-up "
+        f"--blacklist {tmp_path}/list --seed-list {data}/blocked_users.parquet "
+        f"--daily-limit 100 {mode}"
     )
-    blacklist = DailyLimit(folder / "blocked_users.parquet", folder / "daily_limit")
-    assert_rows(blacklist.read(), [("ann", True)])
+    run(f"show blacklist --folder {tmp_path}/list")
+    assert sorted(printed_rows(capsys)) == [["late", "true"], ["seconds", "true"]]
+
+
+def test_published_counts_are_restated(run, shown, tmp_path):
+    data = write_tables(tmp_path, ads_log=[click()] * 2)
+    options = f"--input {data}/ads_log.parquet --folder {data}"
+    options += f" --blacklist {data}/blocked_users.parquet"
+    run(f"dashboard {options} --catch-up")
+    run(f"restate {options}")
+    assert ("day:area:city:ads", "2019-07-22:North:Alton:1", "1") in shown("dashboard").collect()
 
 
 def test_a_backlog_loses_the_clicks_that_follow_a_block(run, shown, tmp_path):
@@ -132,12 +151,24 @@ def test_a_missing_folder_is_not_shown_as_empty(run, tmp_path):
         run(f"show spikes --folder {tmp_path}/mistyped")
 
 
-@pytest.mark.parametrize("window", [(), ("--window", "12 seconds", "4 seconds")])
-def test_words_are_counted_with_a_checkpoint(run, tmp_path, window):
+def test_word_totals_are_stored_printed_and_resumed(run, shown, tmp_path, capsys):
+    def count(name, text):
+        (tmp_path / "feed").mkdir(exist_ok=True)
+        (tmp_path / "feed" / name).write_text(text)
+        run(f"words --input {tmp_path}/feed --folder {tmp_path} --catch-up --rows 2")
+        return printed_rows(capsys)
+
+    assert count("first.txt", "tea for two\ntea\n") == [["tea", "2"], ["for", "1"]]
+    assert count("second.txt", "two,\ttwo\n") == [["two", "2"], ["two,", "1"]]
+    assert_rows(shown("words"), [("tea", 2), ("for", 1), ("two", 2), ("two,", 1)])
+
+
+def test_each_word_is_counted_in_three_windows(run, shown, tmp_path):
     (tmp_path / "feed").mkdir()
-    (tmp_path / "feed" / "lines.txt").write_text("tea for two\ntea\n")
+    (tmp_path / "feed" / "lines.txt").write_text("tea-time\ntea\n")
+    window = ("--window", "12 seconds", "4 seconds")
     run(f"words --input {tmp_path}/feed --folder {tmp_path} --catch-up", *window)
-    assert (tmp_path / "checkpoint" / "commits" / "0").exists()
+    assert_rows(shown("window-words").drop("window_start"), [("tea", 2), ("time", 1)] * 3)
 
 
 def test_a_query_is_printed_or_written(spark, run, awkward_data, tmp_path, capsys):

@@ -36,15 +36,15 @@ def publish(folder):
 def test_entries_follow_the_batches(publish):
     assert publish(click(ad="4"), click(ad="4"), click(ad="9"), click("bot", ad="5")) == {
         "day:area:city:ads": {"2019-07-22:North:Alton:4": "2", "2019-07-22:North:Alton:9": "1"},
-        "area:ads:top3:2019-07-22": {"North": '[{"4":2},{"9":1}]'},
+        "area:ads:top32019-07-22": {"North": '[{"4":2},{"9":1}]'},
         "last_hour_ads_click": {"4": '[{"12:00":2}]', "9": '[{"12:00":1}]'},
     }
 
     store = publish(
         click(ad="10", city="Brig"), click(ad="2"), click(ad="4", ts=NOON - DAY_MS, arrival=NOON)
     )
-    assert store["area:ads:top3:2019-07-22"] == {"North": '[{"4":2},{"10":1},{"2":1}]'}
-    assert store["area:ads:top3:2019-07-21"] == {"North": '[{"4":1}]'}
+    assert store["area:ads:top32019-07-22"] == {"North": '[{"4":2},{"10":1},{"2":1}]'}
+    assert store["area:ads:top32019-07-21"] == {"North": '[{"4":1}]'}
     assert store["last_hour_ads_click"]["4"] == '[{"12:00":3}]'
 
 

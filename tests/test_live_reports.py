@@ -59,12 +59,12 @@ def test_hot_products_stand_out_of_far_more_products_than_counters(folder):
     assert all(abs(row.click_estimate - true_clicks[row.product_id]) <= 100 for row in found)
 
 
-def test_a_watermark_lets_past_windows_go_and_keeps_their_counts(folder):
-    lines = [[{"arrival_time": instant(NOON + wait), "line": "tea"}] for wait in (0, 60_000)]
-    feed = Feed(folder, TEXT_LINES).add(*lines)
+def test_a_late_line_counts_although_executors_keep_no_state(folder):
+    waits = (0, 10**10, 0)
+    lines = [[{"arrival_time": instant(NOON + wait), "line": "tea"}] for wait in waits]
     report = WindowedWordCount(folder, "12 seconds", "4 seconds")
-    stream = report.start(feed.stream().withWatermark("arrival_time", "10 seconds"))
+    stream = report.start(Feed(folder, TEXT_LINES).add(*lines).stream())
     stream.awaitTermination()
 
-    assert report.read().count() == 6
-    assert stream.lastProgress.stateOperators[0].numRowsTotal == 3
+    assert_rows(report.read().select("word_count"), [(2,), (1,)] * 3)
+    assert stream.lastProgress.stateOperators == []

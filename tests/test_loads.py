@@ -1,3 +1,5 @@
+from pathlib import Path
+
 from shoptrail.jobs.incremental import ActiveUsers, UserProfiles
 from shoptrail.jobs.validation import FAILED_VISITS, validate_visits
 from shoptrail.jobs.warehouse import DailyVisitLog
@@ -21,6 +23,19 @@ def test_reloading_replaces_only_the_days_and_the_delivery_that_it_holds(spark,
     assert log.read().dtypes == list(VISITS.columns.items())
 
 
+def test_a_corrected_delivery_empties_its_quarantine(spark, folder):
+    log = DailyVisitLog(folder)
+    log.load(table_of(spark, VISITS, [visit("a"), visit("b", date="22.07.2019")]), "monday")
+    log.load(table_of(spark, VISITS, [visit("a"), visit("b")]), "monday")
+    assert (log.read().count(), log.quarantined().count()) == (2, 0)
+
+
+def test_a_small_day_is_one_file_however_many_tasks_read_it(spark, folder):
+    visits = [visit(str(number), second=number % 2 * DAY) for number in range(100)]
+    DailyVisitLog(folder).load(table_of(spark, VISITS, visits).repartition(10), "history")
+    assert len(list(Path(folder.path).glob("by_date/*/part-*"))) == 2
+
+
 def test_failing_visits_are_set_aside_with_their_rules(spark, folder):
     visits = [
         visit("clean", order_product_ids=",".join(["12"] * 20_000)),

@@ -13,10 +13,11 @@ from shoptrail.functions.times import period
 from shoptrail.operators import overlap, random_walks, ranking, sequences
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.itemsets import frequent_itemsets
-from shoptrail.operators.joins import MAX_FILTER_VALUES, few_values, salted_join
+from shoptrail.operators.joins import MAX_FILTER_VALUES, salted_join, scan_filter
 from shoptrail.storage import materialize
 from tests.builders import frame
 from tests.comparing import assert_rows
+from tests.measuring import job_group, stages_of
 
 EVENTS = "key string, time bigint, value int"
 
@@ -62,9 +63,13 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     assert_rows(salted_join(facts, table, "key", how), expected)
 
 
-def test_few_values_gives_up_beyond_its_bound(spark):
-    assert sorted(few_values(spark.range(1_000), F.col("id") % 3)) == [0, 1, 2]
-    assert few_values(spark.range(MAX_FILTER_VALUES + 1), "id") is None
+@pytest.mark.parametrize(
+    ("values", "passing"), [(0, 0), (3, 3), (MAX_FILTER_VALUES + 1, 2 * MAX_FILTER_VALUES + 1)]
+)
+def test_a_scan_filter_lists_few_values_and_spans_many(spark, values, passing):
+    test, is_exact = scan_filter(spark.range(0, 2 * values, 2), "id")
+    assert spark.range(-5, 3 * MAX_FILTER_VALUES).where(test).count() == passing
+    assert is_exact == (values == passing)
 
 
 def test_top_lists_keep_ties_only_on_request(spark):
@@ -218,7 +223,10 @@ def test_a_group_of_everyone_yields_no_pairs(spark):
 
 
 @pytest.mark.usefixtures("all_groups_are_large")
-def test_linked_components_with_crowds(spark):
+@pytest.mark.parametrize("listed_groups", [0, 4, 100], ids=["paired", "mixed", "listed"])
+def test_linked_components_with_crowds(spark, monkeypatch, listed_groups):
+    monkeypatch.setattr(overlap, "FEW_GROUPS", listed_groups)
+    monkeypatch.setattr(overlap, "MANY_GROUPS", listed_groups)
     random = Random(0)
     crowds = [range(20), range(30, 45)] * 4
     groups = [{*random.sample(crowd, 13), *random.sample(range(70), 8)} for crowd in crowds]
@@ -228,6 +236,20 @@ def test_linked_components_with_crowds(spark):
     assert_rows(found, components_of(pair for pair, count in pairs.items() if count >= 3))
 
 
+def test_ten_times_the_members_of_the_same_groups_take_about_ten_times_the_rows(spark):
+    def rows_shuffled(items):
+        random, groups = Random(0), [[] for _ in range(300)]
+        for item in range(items):
+            for group in random.sample(groups, 5):
+                group.append(item)
+        members = memberships(spark, groups, [1] * len(groups))
+        with job_group(spark) as name:
+            overlap.linked_components(members, 3).count()
+        return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, name))
+
+    assert rows_shuffled(10_000) < 15 * rows_shuffled(1_000)
+
+
 def test_page_rank_with_a_hub_in_several_lanes(spark, monkeypatch):
     monkeypatch.setattr(random_walks, "EDGES_PER_LANE", 4)
     moves = [*((0, leaf, leaf) for leaf in range(1, 11)), (1, 0, 1), (2, 3, 5), (3, 2, 1)]
@@ -245,11 +267,21 @@ def test_page_rank_with_a_hub_in_several_lanes(spark, monkeypatch):
     assert dict(found.collect()) == pytest.approx(dict(enumerate(scores / scores.sum())), rel=1e-3)
 
 
-@pytest.mark.parametrize("direct_limit", [0, 100], ids=["iterated", "solved"])
-def test_goal_probability(spark, direct_limit):
+def test_goal_probability(spark):
     hopeful = [(1, 1, False, 40), (1, 2, False, 1), (2, 1, False, 1), (2, None, True, 3)]
     hopeless = [(1, 3, False, 3), (3, 4, False, 1), (4, 3, False, 1), (4, None, False, 1)]
     schema = "source bigint, target bigint, is_goal boolean, weight bigint"
     moves = frame(spark, schema, hopeful + hopeless)
-    found = random_walks.goal_probability(moves, 1e-3, direct_limit).drop("weight")
+    found = random_walks.goal_probability(moves, 1e-3).drop("weight")
     assert dict(found.collect()) == pytest.approx({1: 0.2, 2: 0.8, 3: 0, 4: 0}, rel=1e-3, abs=0)
+
+
+def test_goal_probability_of_long_walks_matches_the_linear_solution(spark):
+    weights = np.random.default_rng(0).integers(1, 1_000, (20, 20))
+    moves = [(*pair, False, int(weights[pair])) for pair in np.ndindex(weights.shape)]
+    moves += [(0, None, True, 5), (1, None, False, 50)]
+    totals = weights.sum(axis=1) + np.pad([5, 50], (0, 18))
+    exact = np.linalg.solve(np.diag(totals) - weights, np.pad([5], (0, 19)))
+    moves = frame(spark, "source bigint, target bigint, is_goal boolean, weight bigint", moves)
+    found = random_walks.goal_probability(moves, 1e-3).drop("weight")
+    assert dict(found.collect()) == pytest.approx(dict(enumerate(exact)), rel=1e-3)

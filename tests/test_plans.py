@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shoptrail.conditions import STANDARD_CONDITION, Condition
@@ -11,9 +12,10 @@ from shoptrail.jobs.warehouse import DailyVisitLog
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.sequences import with_next
 from shoptrail.plans.categories import top_categories, top_sessions
-from shoptrail.plans.pages import flow_conversion
+from shoptrail.plans.pages import flow_conversion, page_moves, page_stops
 from shoptrail.plans.products import area_top_products
 from shoptrail.plans.visits import filter_visits
+from shoptrail.queries import all_queries
 from shoptrail.sources.tables import Tables
 
 ROWS = 60_000
@@ -67,6 +69,49 @@ def test_filters_and_columns_reach_the_scan(reports, plan_of):
     assert "search_keyword" not in plan
 
 
+@pytest.fixture
+def plans_at_scale(spark, sample_data, no_broadcast, plan_of, monkeypatch):
+    """The plans of all that a query writes and returns, if no table can be broadcast."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    def explain(name):
+        result = all_queries()[name](spark, sample_data)
+        return "".join([*plans, plan_of(result)])
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return explain
+
+
+@pytest.mark.parametrize(
+    ("name", "filters"),
+    [
+        ("page_conversion_rate", ["In(page_id", "IsNotNull(user_id)"]),
+        ("page_flow_funnel", ["In(page_id", "IsNotNull(user_id)"]),
+        ("ad_click_forecast", ["GreaterThanOrEqual(arrival_time", "LessThan(arrival_time"]),
+    ],
+)
+def test_filters_reach_the_scan_below_a_salted_join(plans_at_scale, name, filters):
+    scans = re.findall("PushedFilters: .*", plans_at_scale(name))
+    assert any(all(wanted in scan for wanted in filters) for scan in scans)
+
+
+@pytest.mark.parametrize("kinds", ["", "buyer_", "click_"])
+def test_hot_sessions_join_the_log_once(plans_at_scale, kinds):
+    assert plans_at_scale(f"hot_category_{kinds}sessions").count("user_visit_action.parquet") == 1
+
+
+def test_one_shuffle_of_the_log_serves_counting_and_pairing(spark, sample_data):
+    moves = page_moves(page_stops(Tables(spark, sample_data).visits))
+    moves.collect()
+    plan = moves._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    # The second shuffle holds only the first and last stop of each block.
+    assert plan.count("- Exchange") == 2
+
+
 def test_top_lists_are_cut_before_their_shuffle(reports, plan_of):
     assert "TakeOrderedAndProject" in plan_of(reports["categories"])
     for name in ("sessions", "products"):

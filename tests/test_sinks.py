@@ -49,15 +49,27 @@ def test_a_name_cannot_reach_beyond_its_table(spark, results, name):
 
 def test_refilling_a_database_table_keeps_its_definition(spark, database):
     database.replace("report", frame(spark, "word string, note int", [("old", 1)]))
-    replace(database, keep_definition=True).replace("report", words(spark, "new"))
+    database.replace("other", database.read("report"))
+    for name in ("report", "other"):
+        replace(database, refilled=["report"]).replace(name, words(spark, "new"))
     assert_rows(database.read("report"), [("new", None)])
+    assert_rows(database.read("other"), [("new",)])
 
 
-def test_a_failing_report_leaves_the_database_table_standing(spark, database):
-    database.replace("report", words(spark, "old"))
+def test_a_failing_report_leaves_the_old_table_standing(spark, results):
+    results.replace("report", words(spark, "old"))
+    broken = spark.range(1).select(F.raise_error("broken").cast("string").alias("word"))
     with pytest.raises(PySparkException, match="broken"):
-        database.replace("report", spark.range(1).select(F.raise_error("broken").cast("string")))
-    assert_rows(database.read("report"), [("old",)])
+        results.replace("report", broken)
+    assert_rows(results.read("report"), [("old",)])
+
+
+def test_a_table_can_be_replaced_by_a_part_of_itself_or_by_nothing(spark, results):
+    results.replace("report", words(spark, "a", "b"))
+    results.replace("report", results.read("report").where("length(word || word) > 1").limit(1))
+    assert results.read("report").count() == 1
+    results.replace("report", words(spark))
+    assert (results.read("report").columns, results.read("report").count()) == (["word"], 0)
 
 
 def test_a_batch_is_taken_once_and_none_is_skipped(spark, folder):

@@ -1,9 +1,10 @@
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from shoptrail.concurrency import run_together
-from shoptrail.storage import CHECKPOINT_DIR_SETTING, materialize, scratch_folder
+from shoptrail.storage import CHECKPOINT_DIR_SETTING, Workspace, materialize, scratch_folder
 from tests.comparing import assert_rows
 
 
@@ -14,6 +15,17 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     assert_rows(stored, [(0,), (1,), (2,)])
 
 
+def test_a_workspace_frees_what_is_replaced_and_the_rest_at_its_end(spark):
+    def is_stored(rows):
+        return any(Path(file.removeprefix("file:")).exists() for file in rows.inputFiles())
+
+    with Workspace() as work:
+        first = work.store(spark.range(3), "numbers")
+        second = work.store(first.where("id > 0"), "numbers")
+        assert (is_stored(first), second.count()) == (False, 2)
+    assert not is_stored(second)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
