@@ -120,7 +120,7 @@ class BytePairTokenizer:
         return np.array(tokens, np.int32), np.array(ends, np.int64)
 
     def _stay_apart(self, left: int, right: int) -> bool:
-        """Whether no merge crosses the seam of two tokens. Undoes their merges, the latest first."""
+        """Whether no merge crosses the seam of two tokens. Undoes their merges, latest first."""
         limit = len(self._ranks)
         while self._ranks.get((left, right), limit) >= limit:
             left_rank, _, left_end = self._origins[left]
@@ -152,7 +152,8 @@ def encode_documents(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame
 def decode_documents(rows: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
     """Add the text of each row's ``token_ids`` as ``decoded``, special tokens included.
 
-    A null list gives an empty text, null and unknown ids are skipped, and broken UTF-8 gives U+FFFD.
+    A null list gives an empty text, null and unknown ids are skipped, and broken UTF-8 gives
+    U+FFFD.
     """
     shared = share(rows.sparkSession, tokenizer)
 

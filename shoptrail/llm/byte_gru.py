@@ -1,7 +1,7 @@
 """A bidirectional gated recurrent network that labels every byte, and its training.
 
-The cell is that of Cho et al. (2014). Sequences lie side by side in the last axis of every array, so
-that one step of all of them is two matrix products. ``codes`` are their bytes by position, and
+The cell is that of Cho et al. (2014). Sequences lie side by side in the last axis of every array,
+so that one step of all of them is two matrix products. ``codes`` are their bytes by position, and
 ``live`` is 1 where a sequence has a byte and 0 in its padding.
 """
 
@@ -60,7 +60,7 @@ def label_probabilities(weights: Weights, codes: np.ndarray, live: np.ndarray) -
 def loss_gradients(
     weights: Weights, codes: np.ndarray, live: np.ndarray, labels: np.ndarray
 ) -> Weights:
-    """Backpropagate through time the mean cross-entropy of all bytes with their sequence's label."""
+    """Backpropagate through time the mean cross-entropy of each byte with its sequence's label."""
     unrolled = [
         list(_unroll(weights, direction, codes[order], live[order]))
         for direction, order in enumerate(_DIRECTIONS)

@@ -36,7 +36,8 @@ class ContainmentIndex:
         entries = distinct(sets << 32 | tokens)
         sets, templates = np.divmod(self._candidates(entries), 1 << 32)
         sizes = self._sizes[templates]
-        wanted = np.repeat(sets, sizes) << 32 | self._tokens[ranges(self._offsets[templates], sizes)]
+        wanted = self._tokens[ranges(self._offsets[templates], sizes)]
+        wanted |= np.repeat(sets, sizes) << 32
         is_held = entries.take(np.searchsorted(entries, wanted), mode="clip") == wanted
         overlaps = list_sums(is_held, offsets_of(sizes))
         matches = overlaps >= self._needed[templates]

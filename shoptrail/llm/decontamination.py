@@ -5,7 +5,8 @@
 2. Documents are scanned against a bitmap of the seeds, and give up the passages around their hits.
 3. Passages are joined to items on the seeds, and each pair is scored by local alignment.
 
-Only tables of fixed size are broadcast, so the benchmark may be of any size. Texts are not shuffled.
+Only tables of fixed size are broadcast, so the benchmark may be of any size. Texts are not
+shuffled.
 """
 
 from collections.abc import Callable, Iterator
@@ -34,7 +35,8 @@ class Matching:
     """What makes a seed, and what makes a copy.
 
     A seed has ``seed_words`` whose frequencies multiply to at most ``seed_chance``. So that an item
-    of common words has seeds all along it too, the rarest n-gram in each of its ``sections`` is one.
+    of common words has seeds all along it too, the rarest n-gram in each of its ``sections`` is
+    one.
 
     An alignment is a copy if it scores ``share`` of what the whole item would, or as much as
     ``sure_words`` verbatim words. It must in any case score as much as ``least_words`` do, or the
@@ -53,7 +55,9 @@ class Matching:
         return MATCH * F.greatest(enough, F.least(item_words, F.lit(self.least_words)))
 
 
-def find_copies(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+def find_copies(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
     """One row for each ``doc_id`` and each ``item_id`` of which it holds a copy.
 
     Words are runs of letters and digits, with A to Z lower-cased. ``similarity`` is the best
@@ -70,7 +74,7 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matc
         margin = 3 * (items.agg(F.max(F.size("item_words"))).first()[0] or 0)
         passages = _seeded_passages(texts, _seed_bitmap(seeds), matching.seed_words, margin)
         passages = work.store(passages, "passages")
-        hits = passages.select("doc_id", "start", F.explode(F.array_distinct("seeds")).alias("seed"))
+        hits = passages.selectExpr("doc_id", "start", "explode(array_distinct(seeds)) AS seed")
         pairs = salted_join(hits, seeds, "seed").drop("seed").distinct()
         pairs = salted_join(pairs, items.drop("seeds"), "item_id")
         pairs = pairs.join(passages.drop("seeds"), ["doc_id", "start"])

@@ -94,7 +94,8 @@ def copied_regions(
     An anchor is matched to its first place in the document with the smallest id that has it, so a
     passage in a million documents gives a million rows and not their pairs. Matches with one
     ``source_id`` at one shift form a region: from ``start`` to before ``end`` in symbols, from
-    ``source_start`` there, with ``n_anchors``. Null ids and texts give none; repeated rows count once.
+    ``source_start`` there, with ``n_anchors``. Null ids and texts give none; repeated rows count
+    once.
     """
     places = (
         docs.dropna(subset="doc_id")

@@ -115,7 +115,8 @@ def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
         base = np.repeat(offsets[:-1], np.diff(first_spans))
         languages = pa.array(model.languages).take(labels[edges[:-1]])
         fields = [edges[:-1] - base, edges[1:] - base, languages]
-        return (as_lists(first_spans, pa.StructArray.from_arrays(fields, ["start", "end", "lang"])),)
+        spans = pa.StructArray.from_arrays(fields, ["start", "end", "lang"])
+        return (as_lists(first_spans, spans),)
 
     return annotate(docs, "spans array<struct<start: long, end: long, lang: string>>", find_spans)
 

@@ -68,8 +68,8 @@ def scan_licenses(
     """Add what each row's whole text says about its license.
 
     Words are runs of ASCII letters and digits and of other than ASCII characters, with A to Z
-    lower-cased; ``n_words`` counts them. ``n_base`` counts the places of phrases, ``first_word`` and
-    ``last_word`` are their least and greatest start or null, and ``base_labels`` their labels.
+    lower-cased; ``n_words`` counts them. ``n_base`` counts the places of phrases, ``first_word``
+    and ``last_word`` are their least and greatest start or null, and ``base_labels`` their labels.
     ``n_blocks`` counts the blocks that hold ``threshold`` of a template's different words, and
     ``labels`` adds those templates' labels. Labels are distinct, sorted and joined by commas.
     ``score`` is the best containment found, 1 for a phrase, and 0 without a label. A null text is

@@ -37,10 +37,10 @@ def near_duplicate_components(
     """One row per ``doc_id``, with its ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     Words are split at ASCII white space, with A to Z lower-cased. A text's set holds its different
-    runs of ``shingle_words``, or all its words as one if they are fewer. Documents are linked if the
-    Jaccard similarity of their sets reaches ``threshold``. A pair just at the threshold shares no
-    bucket with about ``miss_chance``, and a closer one far more rarely. A component is named for its
-    smallest id, and that document is kept.
+    runs of ``shingle_words``, or all its words as one if they are fewer. Documents are linked if
+    the Jaccard similarity of their sets reaches ``threshold``. A pair just at the threshold shares
+    no bucket with about ``miss_chance``, and a closer one far more rarely. A component is named for
+    its smallest id, and that document is kept.
 
     A null or wordless text is linked with nothing. Rows without an id are left out, and rows with
     one id are one document: should their texts differ, the one with most shingles stands for it.
@@ -202,7 +202,8 @@ def _unsettled_groups(members: DataFrame, components: DataFrame) -> DataFrame:
         )
         .where("is_unsettled")
     )
-    return lookup(labelled, hosts, "bucket").select("host", "doc_id", "component", "size").distinct()
+    grouped = lookup(labelled, hosts, "bucket")
+    return grouped.select("host", "doc_id", "component", "size").distinct()
 
 
 def _relabel(rows: DataFrame, components: DataFrame) -> DataFrame:

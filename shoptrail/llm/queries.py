@@ -99,7 +99,7 @@ def repeated_window_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word windows that an earlier one has."""
     cut = remove_repeated_passages(_texts(spark, data_dir), window=13)
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    return cut.withColumn("kept_sha256", F.sha2(kept_words, 256)).drop("text")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

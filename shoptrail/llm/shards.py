@@ -57,7 +57,7 @@ class ShardLayout:
         return slot // self.shard_sequences, slot % self.shard_sequences * self.stride
 
     def record_line(self, token_bytes: bytes) -> bytes:
-        """A record but for its last byte, a line feed. A short sequence is filled with end tokens."""
+        """A record without its last byte, a line feed. End tokens fill up a short sequence."""
         missing = self.sequence_length - len(token_bytes) // self.token_width
         filling = self.end_token.to_bytes(self.token_width, "little") * missing
         return token_bytes + filling + bytes(self.token_width - 1)
@@ -108,4 +108,5 @@ def _split_file(layout: ShardLayout, shard: int, content: pa.Buffer) -> Iterator
         slots = shard * layout.shard_sequences + start + np.arange(len(tokens))
         token_bytes = as_binaries(np.arange(len(tokens) + 1) * tokens.shape[1], tokens.tobytes())
         columns = [slots, layout.permutation.invert(slots), *layout.locate(slots), token_bytes]
-        yield pa.record_batch(columns, ["slot", "sequence_id", "shard", "byte_offset", "token_bytes"])
+        names = ["slot", "sequence_id", "shard", "byte_offset", "token_bytes"]
+        yield pa.record_batch(columns, names)

@@ -136,7 +136,8 @@ class _Bucket:
         )
         pass_along = partial(self._messages, _CLAIMS, [self.number % sketch.shards])
         lost = pass_along(starts=_one_list(starts[is_lost]))
-        led = pass_along(starts=_one_list(starts[follows]), leaders=_one_list(starts[leaders[follows]]))
+        followed = starts[leaders[follows]]
+        led = pass_along(starts=_one_list(starts[follows]), leaders=_one_list(followed))
         return pa.concat_tables([claims, lost, led])
 
     def cut(self, losses: pa.Table) -> pa.Table:

@@ -87,4 +87,4 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """
     shared = share(docs.sparkSession, model)
     fields = "n_pretokens long, n_tokens long, log_prob double"
-    return annotate_in_parts(docs, fields, lambda texts: shared.value.count(texts), TRIE_BLOCK_BYTES)
+    return annotate_in_parts(docs, fields, lambda some: shared.value.count(some), TRIE_BLOCK_BYTES)

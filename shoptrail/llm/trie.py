@@ -33,7 +33,9 @@ class WordTrie:
         self._words = words.take(order)
         self._forks = _shared_prefix_sizes(self._words)
 
-    def walk(self, root: State, child: Callable[[list[State], int], State]) -> Iterator[list[State]]:
+    def walk(
+        self, root: State, child: Callable[[list[State], int], State]
+    ) -> Iterator[list[State]]:
         """Visit every node once, depth first, and yield the path of states at each terminal.
 
         ``child`` computes a node's state from the states of its ancestors and its own byte.

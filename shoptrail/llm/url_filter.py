@@ -1,8 +1,8 @@
 """Allow or block pages by rules on their host and path.
 
 A URL is expanded into the expressions ``host suffix + path prefix`` that a rule could be. These are
-joined to the rules on the first four bytes of their SHA-256 digests, and a match is confirmed on the
-whole digest. So the cost of a URL does not depend on the number of rules.
+joined to the rules on the first four bytes of their SHA-256 digests, and a match is confirmed on
+the whole digest. So the cost of a URL does not depend on the number of rules.
 """
 
 import string
@@ -26,10 +26,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z lower-cased, and the
     path from there to ``?`` or ``#``. Both are empty for a null URL or one without ``://``.
 
-    A rule (``host``, ``path``, ``verdict``) fits its host and all subdomains if the path starts with
-    the rule's. The longest rule wins; of equally long ones a block, then the last by code point.
-    Without one, ``rule`` is null and the verdict is ``default``. A rule with a null path fits every
-    path, and one with a null host or verdict is ignored. Every page row is judged, repeated or not.
+    A rule (``host``, ``path``, ``verdict``) fits its host and all subdomains if the path starts
+    with the rule's. The longest rule wins; of equally long ones a block, then the last by code
+    point. Without one, ``rule`` is null and the verdict is ``default``. A rule with a null path
+    fits every path, and one with a null host or verdict is ignored. Every page row is judged,
+    repeated or not.
     """
     if default not in VERDICTS:
         raise ValueError(f"The default verdict must be one of {VERDICTS}.")
@@ -107,4 +108,5 @@ def _digest(expression: Column) -> Column:
 
 def _prefix(digest: Column) -> Column:
     """Never null, or the join would hash every expression once more to filter out nulls."""
-    return F.coalesce(F.conv(F.substring(digest, 1, 2 * PREFIX_BYTES), 16, 10).cast("long"), F.lit(0))
+    leading = F.conv(F.substring(digest, 1, 2 * PREFIX_BYTES), 16, 10)
+    return F.coalesce(leading.cast("long"), F.lit(0))

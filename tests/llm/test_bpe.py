@@ -2,6 +2,7 @@ import hashlib
 import os
 import random
 import struct
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -65,7 +66,7 @@ def test_any_merges_give_what_merging_one_pair_at_a_time_gives(seed):
     def brute_force(text):
         parts = [bytes([byte]) for byte in text.encode()]
         while found := [
-            (merges.index(pair), at) for at, pair in enumerate(zip(parts, parts[1:])) if pair in merges
+            (merges.index(pair), at) for at, pair in enumerate(pairwise(parts)) if pair in merges
         ]:
             _, at = min(found)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]

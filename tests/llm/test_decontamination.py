@@ -75,7 +75,7 @@ def test_a_common_phrase_in_an_item_condemns_nothing(spark):
 
 def test_ties_repeats_and_nulls(spark):
     item = as_text(prose(1, 20))
-    items = benchmark(spark, [item, item, item, item, None, "", "two words"], [5, 4, 4, None, 1, 2, 3])
+    items = benchmark(spark, [*[item] * 4, None, "", "two words"], [5, 4, 4, None, 1, 2, 3])
     docs = documents(spark, [item, item, item, None, "two words"], [1, 1, None, 2, 3])
     clean = [(doc_id, False, 0, 0.0, None, None, None) for doc_id in (None, 2, 3)]
     assert_rows(contamination_report(docs, items), [(1, True, 2, 1.0, 4, 0, 19)] * 2 + clean)
@@ -99,4 +99,5 @@ def test_the_sample_is_flagged_where_it_shares_long_runs(spark, sample_data, sam
     rows = by_id(benchmark_contamination(spark, sample_data))
     assert any(row.contaminated for row in rows)
     for row, doc in zip(rows, sample_documents, strict=True):
-        assert bool(runs(doc.text, 13) & long) <= row.contaminated <= bool(runs(doc.text, 4) & short)
+        must, may = bool(runs(doc.text, 13) & long), bool(runs(doc.text, 4) & short)
+        assert must <= row.contaminated <= may

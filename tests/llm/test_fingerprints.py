@@ -51,7 +51,8 @@ def test_a_short_passage_has_the_same_anchors_in_any_context(spark):
 
 
 def test_equal_texts_and_only_those_have_equal_fingerprints(spark):
-    prints = [row.fingerprint for row in by_id(fingerprint_documents(documents(spark, ODD_TEXTS * 2)))]
+    rows = by_id(fingerprint_documents(documents(spark, ODD_TEXTS * 2)))
+    prints = [row.fingerprint for row in rows]
     assert prints[: len(ODD_TEXTS)] == prints[len(ODD_TEXTS) :]
     assert prints[0] == prints[1] and len(set(prints)) == len(ODD_TEXTS) - 1
 

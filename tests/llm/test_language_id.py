@@ -64,7 +64,8 @@ def test_the_order_of_bytes_decides_and_the_whole_text_counts(spark, model):
 
 def test_texts_without_a_letter_are_undetermined_and_rejected(spark, model):
     docs = documents(spark, [None, "", "12 + 3 🙂", RISING * 3])
-    assert [tuple(row)[2:] for row in by_id(identify_languages(docs, model))][:3] == [("und", 0)] * 3
+    rows = by_id(identify_languages(docs, model))
+    assert [(row.lang_pred, row.score) for row in rows[:3]] == [("und", 0)] * 3
     assert_rows(keep_identified(docs, model), [(3, RISING * 3)])
 
 

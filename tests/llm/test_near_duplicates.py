@@ -32,7 +32,7 @@ def word_sets(word_lists):
 
 
 def tangled_corpus():
-    """Copies near the threshold, chains that drift apart, and documents with a passage in common."""
+    """Copies near the threshold, chains that drift apart, and texts with a passage in common."""
     rng, texts = random.Random(0), [*ODD_TEXTS, *ODD_TEXTS, "One", "a b", "A\tb", "b a"]
     original, passage = prose(1, 120), prose(2, 60)
     texts += [edited(original, rng.randint(1, 4), seed) for seed in range(120)]

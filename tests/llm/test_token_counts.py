@@ -29,7 +29,8 @@ def segmentations(word, pieces):
 def test_the_best_of_all_segmentations_counts_and_ties_go_to_the_longer_last_piece():
     rng = random.Random(0)
     scores = {bytes([byte]): -3.0 for byte in range(256)}
-    scores |= {bytes(rng.choices(b"ab", k=rng.randint(2, 5))): -rng.randint(3, 12) for _ in range(30)}
+    for _ in range(30):
+        scores[bytes(rng.choices(b"ab", k=rng.randint(2, 5)))] = -rng.randint(3, 12)
     words = [bytes(rng.choices(b"ab", k=rng.randint(1, 10))) for _ in range(200)]
     [(_, counts, log_probs)] = UnigramModel(scores).count(pa.array(words).cast(pa.string()))
     for word, count, log_prob in zip(words, counts, log_probs, strict=True):
@@ -38,7 +39,7 @@ def test_the_best_of_all_segmentations_counts_and_ties_go_to_the_longer_last_pie
         assert (count, log_prob) == (len(sizes), best)
 
 
-def test_odd_texts_are_counted_as_by_the_library_from_its_own_file(spark, library_unigram, tmp_path):
+def test_odd_texts_are_counted_as_by_the_library_from_its_file(spark, library_unigram, tmp_path):
     library_unigram.save(str(tmp_path / "unigram.json"))
     model = UnigramModel.from_file(str(tmp_path / "unigram.json"))
     rows, scores = by_id(count_tokens(documents(spark, ODD_TEXTS), model)), piece_scores()

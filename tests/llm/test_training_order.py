@@ -57,7 +57,8 @@ def test_the_files_hold_the_whole_corpus_at_a_fixed_stride(folder, tokenizer, li
 
 
 def test_reading_resumes_at_any_slot(folder, tokenizer):
-    layout = write_training_order(documents(folder.spark, TEXTS[10:]), tokenizer, folder, "k", 64, 9)
+    docs = documents(folder.spark, TEXTS[10:])
+    layout = write_training_order(docs, tokenizer, folder, "key", 64, 9)
     everything, rest = sorted(read_sequences(folder).collect()), read_sequences(folder, 31)
     assert [row.slot for row in everything] == list(range(layout.sequence_count))
     assert sorted(rest.collect()) == everything[31:]

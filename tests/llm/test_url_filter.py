@@ -19,7 +19,7 @@ def test_the_longest_fitting_rule_decides(spark):
     deep, long = "a." * 5000 + "net", "/fr/" + "x/" * 5000
     expected = [
         ("http://example.com/en/a?b/#c", "example.com", "/en/a", "example.com/en/", "block"),
-        ("ftp://A.WWW.Example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("x://A.WWW.Example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("http://example.com/en", "example.com", "/en", "com/", "allow"),

@@ -43,7 +43,8 @@ def test_runs_hash_alike_exactly_if_their_words_are_alike(texts, size):
 @settings(deadline=None)
 def test_packing_loses_nothing(lists):
     numbers, offsets = np.array(sum(lists, []), np.int64), offsets_of(list(map(len, lists)))
-    assert all(map(np.array_equal, unpack_numbers(pack_numbers(numbers, offsets)), (numbers, offsets)))
+    unpacked = unpack_numbers(pack_numbers(numbers, offsets))
+    assert all(map(np.array_equal, unpacked, (numbers, offsets)))
     assert np.array_equal(unpack_flags(pack_flags(numbers > 0, offsets), offsets), numbers > 0)
 
 
@@ -66,4 +67,4 @@ def test_documents_are_picked_exactly_however_full_the_bitmap(spark, monkeypatch
     docs = documents(spark, ["t"] * len(ids), ids).select("text", "doc_id")
     listed = documents(spark, ["t"] * 601, [None, *wanted, *wanted])
     assert_rows(with_ids(docs, listed), [("t", doc_id) for doc_id in wanted])
-    assert_rows(without_ids(docs, listed), [("t", doc_id) for doc_id in ids if doc_id not in wanted])
+    assert_rows(without_ids(docs, listed), [("t", doc_id) for doc_id in set(ids) - set(wanted)])
