@@ -31,6 +31,7 @@ class BatchFolders:
     def __init__(self, folder: Folder):
         self._folder = folder
         self._own: set[Part] = set()
+        self.allows_gaps = False
 
     def parts(self, before: int | None = None) -> list[Part]:
         """The complete folders that no merged folder has replaced, oldest first."""
@@ -46,12 +47,12 @@ class BatchFolders:
     def is_due(self, batch_id: int, parts: Sequence[Part]) -> bool:
         """Whether the batch is the one after ``parts``, and not the newest of them again.
 
-        Any other number is refused. It means that a batch was lost or a checkpoint was reset.
+        An older number means that a checkpoint was reset, and a gap that a batch was lost.
         """
         due = parts[-1].last + 1 if parts else batch_id
-        if batch_id not in (due, due - 1):
+        if batch_id < due - 1 or (batch_id > due and not self.allows_gaps):
             raise ValueError(f"{self._folder.path} expects batch {due}, not {batch_id}.")
-        return batch_id == due
+        return batch_id >= due
 
     def write(
         self,

@@ -1,5 +1,7 @@
 """Append-only Parquet logs that take numbered batches, each exactly once."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,9 +29,15 @@ class BatchLog:
         self._schema = schema
         self._struct = StructType.fromDDL(schema)
         self._folders_by = folders_by
+        self._allows_gaps = False
         self._periods: dict[int, BatchFolders] = {}
         self._compacted: set[int] = set()
 
+    def allowing_gaps(self) -> Self:
+        """Let batches be left out, for a part of a job that can be switched off for a while."""
+        self._allows_gaps = True
+        return self
+
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store the next batch. The newest one may come again, and changes nothing."""
         period = self._period(batch_id // BATCHES_PER_PERIOD)
@@ -70,6 +78,7 @@ class BatchLog:
 
     def _period(self, number: int) -> BatchFolders:
         folders = BatchFolders(self._folder / f"{_PERIOD_PREFIX}{number:07d}")
+        folders.allows_gaps = self._allows_gaps
         return self._periods.setdefault(number, folders)
 
     def _newest_parts(self) -> list[Part]:

@@ -10,6 +10,7 @@ What is read from a live table should be used soon: its folders are gone two mer
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,11 @@ class BatchTable:
         self._cluster_by = cluster_by
         self.columns = self._struct.names
 
+    def allowing_gaps(self) -> Self:
+        """Let batches be left out, for a part of a job that can be switched off for a while."""
+        self._folders.allows_gaps = True
+        return self
+
     def has(self, batch_id: int) -> bool:
         """Whether the batch is stored."""
         return any(part.first <= batch_id <= part.last for part in self._folders.parts())

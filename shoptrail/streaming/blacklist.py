@@ -51,7 +51,7 @@ class Blacklist:
         """The part of the list that the job in a folder writes: users, and since when."""
         if self._folder.exists() and self._folder.is_file():
             raise NotADirectoryError(f"No user can be added to the file {self._folder.path}.")
-        return self._catches(_job_name(job))
+        return self._catches(_job_name(job)).allowing_gaps()
 
     def _catches(self, job_name: str) -> MergeTable:
         schema = "user_id string, blocked_from bigint"
@@ -60,7 +60,7 @@ class Blacklist:
     def _entries(self, except_from: Folder | None = None) -> DataFrame:
         jobs = set((self._folder / _CAUGHT).names()) - {except_from and _job_name(except_from)}
         listed = [kept.read(BLOCKED_USERS.ddl) for kept in self._kept_lists]
-        caught = [self._catches(name).read() for name in sorted(jobs)]
+        caught = [self._catches(name).read(combined=False) for name in sorted(jobs)]
         marked = [
             users.select("user_id", F.lit(is_new).alias("is_new"))
             for lists, is_new in [(listed, False), (caught, True)]

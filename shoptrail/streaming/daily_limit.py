@@ -1,7 +1,7 @@
 """Add to the blacklist whoever clicks one ad more than a limit of times in a day.
 
 A click counts for the day of its ``ts``, however late it comes. The counters are kept in tables, so
-executors hold no state and none has to be let go.
+executors hold no state and none has to be let go. A limit counts the batches for which it is on.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,7 +31,7 @@ class DailyLimit:
         self._limit = limit
         self._counters = CounterTable(
             self._folder / "counters", _COUNTER_SCHEMA, "click_count", cluster_by="day"
-        )
+        ).allowing_gaps()
         self._caught = blacklist.catches_of(self._folder)
 
     def admit(self, clicks: DataFrame, batch_id: int) -> Admission:
@@ -77,11 +77,11 @@ class SlottedDailyLimit:
             "click_count bigint, first_batch bigint",
             {"click_count": F.sum, "first_batch": F.min},
             cluster_by="day",
-        )
+        ).allowing_gaps()
         self._admitted = BatchLog(
             self._folder / "admitted",
             f"{CLICK_SCHEMA}, arrival_time timestamp, arrival_ms bigint, day string",
-        )
+        ).allowing_gaps()
         self._caught = blacklist.catches_of(self._folder)
 
     def admit(self, clicks: DataFrame, batch_id: int) -> Admission:
@@ -132,7 +132,7 @@ class SlottedDailyLimit:
 
     def _recalled(self, batch_id: int) -> DataFrame | None:
         """The clicks of earlier batches that a block of this one is the first to cover."""
-        if not self._slots.has(batch_id - 1):
+        if batch_id == 0:
             return None
         blocks = self._caught.batch(batch_id).withColumnRenamed("blocked_from", "moved_to")
         blocks = blocks.join(self._caught.read(before=batch_id), "user_id", "left")

@@ -78,7 +78,7 @@ def start_blocking_dashboard(
     reports = [
         DailyAdCounts(folder),
         LastHourClicks(folder),
-        ClickCounts(folder / "user_counts", USER_COUNTS_KEY, COUNTER),
+        _UserCounts(folder),
         _BlacklistEntries(folder, blacklist),
     ]
     gate = SlottedDailyLimit(blacklist, folder, limit)
@@ -144,6 +144,14 @@ class ClickCounts:
         )
 
 
+class _UserCounts(ClickCounts):
+    """The kept clicks per day, user and ad, of the batches for which the daily limit is on."""
+
+    def __init__(self, folder: Folder):
+        super().__init__(folder / "user_counts", USER_COUNTS_KEY, COUNTER)
+        self._counts.allowing_gaps()
+
+
 class DailyAdCounts(ClickCounts):
     """The clicks per day, area, city and ad, and from those the top ``n`` ads per day and area."""
 
@@ -237,7 +245,7 @@ class _BlacklistEntries:
 
     def __init__(self, folder: Folder, blacklist: Blacklist):
         self._blacklist = blacklist
-        self._published = BatchTable(folder / "published_users", BLOCKED_USERS.ddl)
+        self._published = BatchTable(folder / "published_users", BLOCKED_USERS.ddl).allowing_gaps()
 
     def update(self, batch: AdBatch) -> None:
         known = self._published.read(before=batch.id)

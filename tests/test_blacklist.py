@@ -66,6 +66,7 @@ def test_a_caught_user_is_dropped_by_other_jobs_and_in_other_modes(folder, liste
     feed = Feed(folder, AD_LOG)
     run(catcher, click("ann"), click("ann"))
     run(other, click("ann", ad="2"), click("bea", ad="2"))
+    run(catcher, click("ann", ad="2", ts=NOON + 2_000))
 
     assert_rows(AdmittedClicks(folder).read().where("ad_id = '2'").select("user_id"), [("bea",)])
     for gate in (Blacklist(listed), catcher(Blacklist(listed), folder / "second-job")):
