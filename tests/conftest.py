@@ -10,6 +10,13 @@ from tests.builders import write_tables
 pytest.register_assert_rewrite("tests.comparing")
 
 
+def path_from(variable: str, name: str) -> str:
+    """A path inside the folder that an environment variable names. Without it, skip the test."""
+    if variable not in os.environ:
+        pytest.skip(f"{variable} is not set.")
+    return os.path.join(os.environ[variable], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
@@ -57,12 +64,12 @@ def no_broadcast(configure):
 
 @pytest.fixture(scope="session")
 def sample_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return path_from("TEST_DATA_DIR", "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return path_from("TEST_DATA_DIR", "sf0.1")
 
 
 @pytest.fixture(scope="session")
