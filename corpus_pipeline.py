@@ -1,10 +1,12 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode a corpus.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns that they were given. No stage fails on nulls, empty texts, repeated rows
-or an empty table; its operator says what becomes of them.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. All
+but the last return the columns that they were given. No stage fails on nulls, empty texts, repeated
+rows or an empty table; its operator says what becomes of them.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from shoptrail.llm.language_id import fit_language_model, keep_identified
 from shoptrail.llm.near_duplicates import drop_near_duplicates
 from shoptrail.llm.queries import read_corpus_table
 from shoptrail.llm.substring_dedup import drop_repeated_passages
+from shoptrail.session import build_session
 from shoptrail.storage import Workspace
 
 
@@ -70,10 +73,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``.
 
-    Each stage's result is written as Parquet under ``spark.checkpoint.dir`` and read by the next, so
-    a lost executor costs part of one stage. It is removed once the next result is written.
+    Each stage's result is written as Parquet under ``spark.checkpoint.dir`` and read by the next,
+    so a lost executor costs part of one stage. It is removed once the next result is written.
     """
     docs, results = read_corpus_table(spark, sf_dir, "documents"), Workspace()
     for _, stage in STAGES:
         docs = results.store(stage(spark, docs, sf_dir), "corpus")
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
