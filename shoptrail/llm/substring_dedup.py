@@ -19,7 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoptrail.llm.arrays import as_binaries, list_sums, offsets_of, run_offsets
@@ -76,7 +76,11 @@ def remove_repeated_passages(
 
     def by_bucket(messages: DataFrame, step: Callable, schema: StructType) -> DataFrame:
         both = buckets.cogroup(_grouped(messages, "bucket", bucket_count))
-        return both.applyInArrow(lambda rows, sent: step(_Bucket(rows, window), sent), schema)
+        # Times arrive labelled with the session's zone, but must leave labelled as UTC.
+        leaving = to_arrow_schema(schema)
+        return both.applyInArrow(
+            lambda rows, sent: step(_Bucket(rows, window), sent).cast(leaving), schema
+        )
 
     sketches = buckets.applyInArrow(
         lambda rows: _Bucket(rows, window).add_to(sketch), from_arrow_schema(_CELLS)

@@ -13,7 +13,7 @@ from shoptrail.llm.near_duplicates import near_duplicate_components
 from shoptrail.llm.substring_dedup import remove_repeated_passages
 from shoptrail.llm.token_counts import UnigramModel, count_tokens
 from tests.comparing import assert_rows
-from tests.llm.corpus import documents
+from tests.llm.corpus import by_id, documents
 
 ANNOTATORS = {
     "languages": lambda docs, _: identify_languages(docs, LanguageModel()),
@@ -39,6 +39,17 @@ def test_outputs_replace_their_namesakes_and_every_row_stays(spark, tokenizer, n
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, rows))
 
 
+def test_columns_of_any_type_pass_through_the_cutting_tasks(spark):
+    docs = documents(spark, ["some words", None]).selectExpr(
+        "*",
+        "timestamp_micros(1234567) AS fetched",
+        "map('sizes', array(1.50, NULL)) AS notes",
+        "named_struct('at', array(timestamp_micros(1)), 'day', DATE '2020-02-29') AS nested",
+        "NULL AS nothing",
+    )
+    assert by_id(remove_repeated_passages(docs).select(*docs.columns)) == by_id(docs)
+
+
 @pytest.mark.parametrize("name", ANNOTATORS)
 def test_an_empty_table_is_annotated(spark, tokenizer, name):
     assert ANNOTATORS[name](documents(spark, []), tokenizer).collect() == []
