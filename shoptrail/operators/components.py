@@ -13,6 +13,13 @@ from shoptrail.storage import Workspace
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``item`` linked to an ``other`` the smallest item of its ``component``."""
+    leaves = absorbed_items(links)
+    centres = leaves.select(F.col("component").alias("item"), "component").distinct()
+    return leaves.unionByName(centres)
+
+
+def absorbed_items(links: DataFrame) -> DataFrame:
+    """The same without the smallest items themselves, as a stored table."""
     edges = links.where(F.col("item") != F.col("other")).select(
         F.greatest("item", "other").alias("high"), F.least("item", "other").alias("low")
     )
@@ -20,10 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         edges = steps.store(_small_star(_large_star(edges)), "component-edges")
         if _only_stars(edges):
-            break
-    leaves = edges.select(F.col("high").alias("item"), F.col("low").alias("component"))
-    centres = leaves.select(F.col("component").alias("item"), "component").distinct()
-    return leaves.unionByName(centres)
+            return edges.toDF("item", "component")
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

@@ -86,12 +86,11 @@ class BatchLog:
         return next(filter(None, newest_first), [])
 
     def _write(self, period: BatchFolders, rows: DataFrame, first: int, last: int) -> None:
-        if not self._folders_by:
-            return period.write(rows, first, last)
         # The folders are named by a copy, so that the column itself stays in the files.
-        copy = f"of_{self._folders_by}"
-        rows = rows.withColumn(copy, F.col(self._folders_by)).hint("rebalance", copy)
-        return period.write(rows, first, last, folders_by=copy)
+        copy = self._folders_by and f"of_{self._folders_by}"
+        if copy:
+            rows = rows.withColumn(copy, F.col(self._folders_by)).hint("rebalance", copy)
+        period.write(rows, first, last, folders_by=copy)
 
     def _scan(self, parts: list[Part]) -> DataFrame:
         spark = self._folder.spark
