@@ -1,3 +1,5 @@
+"""All addresses here are made up."""
+
 import random
 
 import pytest
