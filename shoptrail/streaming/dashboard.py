@@ -165,8 +165,9 @@ class DailyAdCounts(ClickCounts):
         return self._leaders(self._counts.read())
 
     def _entries(self, new: DataFrame, of_its_days: DataFrame) -> DataFrame:
+        # The rows are counts already, so one shuffle serves adding up, ranking and listing.
         area_entries = (
-            self._leaders(of_its_days)
+            self._leaders(of_its_days.repartition("day", "area"))
             .groupBy("day", "area")
             .agg(counts_json("ad_id", "click_count", order="rank").alias("content"))
             .select(F.concat(F.lit(self._top_key_prefix), "day"), "area", "content")
@@ -229,6 +230,7 @@ class LastHourClicks:
         return (
             self._counts.touched(batch_id, ads, combined=False)
             .where(is_total)
+            .repartition("ad_id")
             .groupBy("ad_id", "minute")
             .agg(F.sum("click_count").alias("click_count"))
             .groupBy(F.lit(LAST_HOUR_KEY).alias("store_key"), F.col("ad_id").alias("field"))
