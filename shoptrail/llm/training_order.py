@@ -1,31 +1,33 @@
 """Store a corpus as token ids, in the shuffled order in which a model will be trained on it.
 
-The texts are encoded once and kept as one stream of tokens. Once its length is known, a keyed
-permutation tells every task the slots of its own sequences, with no sort and no table of slots. One
-shuffle then brings each range of slots to the task that writes its shard.
+The texts are encoded once, and their sizes alone are sorted to place them in one stream of tokens.
+A keyed permutation then tells every task the slots of its own sequences, with no table of slots,
+and one shuffle brings each range of slots to the task that writes its shard.
 """
 
 from collections.abc import Iterator
-from itertools import accumulate, groupby, islice
+from itertools import count, groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.llm.arrays import as_lists, ranges
 from shoptrail.llm.bpe import BytePairTokenizer
 from shoptrail.llm.shards import ShardLayout, write_shards
 from shoptrail.llm.sharing import share
 from shoptrail.llm.texts import blocks, text_or_empty
 from shoptrail.llm.trie import TRIE_BLOCK_BYTES
-from shoptrail.storage import Folder, Workspace
+from shoptrail.storage import Folder, Workspace, materialize
 
 END_OF_TEXT = "<|endoftext|>"
 
-_DICTIONARY_BYTES = 1 << 18
+_DICTIONARY_BYTES = 1 << 16
+_COMPRESSION_LEVEL = 6
 _RECORDS_AT_ONCE = 512
 
 
@@ -41,9 +43,11 @@ def write_training_order(
     """Write the shards of :mod:`shoptrail.llm.shards` into a folder that has none yet.
 
     Every row's whole text is followed by the ``end_of_text`` token, so a null or empty text is that
-    token alone and a repeated row comes twice. The stream follows the order of the rows and is cut
-    into sequences; the last is filled with end tokens. The same rows in the same order with the same
-    ``key`` give the same bytes. An empty table gives a layout without shards.
+    token alone and a repeated row comes twice. The stream is ordered by ``doc_id``, nulls first,
+    then by a hash of the text, and is cut into sequences; the last is filled with end tokens. So
+    the same rows and ``key`` give the same bytes, however the rows are stored. The Parquet table
+    ``documents`` in the folder gives each row's ``start`` and ``size`` in the stream. An empty
+    table gives a layout without shards.
     """
     if min(sequence_length, shard_sequences) < 1:
         raise ValueError("Sequences and shards cannot be empty.")
@@ -51,15 +55,14 @@ def write_training_order(
     width = 2 if tokenizer.size <= 1 << 16 else 4
     with Workspace() as workspace:
         runs = workspace.store(_token_runs(docs, tokenizer, end_token, width), "tokens", "zstd")
-        totals = dict(sorted(runs.groupBy("task").agg(F.sum("size")).collect()))
-        task_starts = dict(zip(totals, accumulate(totals.values(), initial=0)))
-        layout = ShardLayout(
-            sum(totals.values()), width, sequence_length, shard_sequences, end_token, key
-        )
-        # A sequence is too short to compress well alone, so the stream's start serves as context.
+        placed = workspace.store(_placed_documents(runs, workspace), "places")
+        placed.select("doc_id", "start", "size").write.parquet((folder / "documents").path)
+        token_count = placed.agg(F.sum("size")).first()[0] or 0
+        layout = ShardLayout(token_count, width, sequence_length, shard_sequences, end_token, key)
+        # A sequence is too short to compress well alone, so some other tokens serve as context.
         openings = runs.select(F.substring("tokens", 1, _DICTIONARY_BYTES)).take(1)
         dictionary = b"".join(row[0] for row in openings)
-        pieces = _slotted_pieces(runs, task_starts, layout, dictionary)
+        pieces = _slotted_pieces(_with_stretches(runs, placed), layout, dictionary)
         by_range = pieces.repartitionById(max(1, layout.shard_count), "shard")
         write_shards(_record_lines(by_range, layout, dictionary), layout, folder)
     return layout
@@ -68,44 +71,90 @@ def write_training_order(
 def _token_runs(
     docs: DataFrame, tokenizer: BytePairTokenizer, end_token: int, width: int
 ) -> DataFrame:
-    """Stretches of the token stream, each with its task and its ``start`` among that task's."""
+    """The ``tokens`` of a few ``documents`` at a time, with each one's offset and size in them."""
     shared = share(docs.sparkSession, tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, start = TaskContext.get().partitionId(), 0
+        numbers = count(TaskContext.get().partitionId() << 32)
         for batch in batches:
-            for texts in blocks(batch.column(0), TRIE_BLOCK_BYTES):
+            keys = batch["key"]
+            for texts in blocks(batch["text"], TRIE_BLOCK_BYTES):
                 for offsets, ids in shared.value.encode(texts):
-                    run = np.insert(ids.astype(f"<u{width}"), offsets[1:], end_token)
-                    row = {"task": task, "start": start, "size": len(run), "tokens": run.tobytes()}
-                    yield pa.RecordBatch.from_pylist([row])
-                    start += len(run)
+                    tokens = np.insert(ids.astype(f"<u{width}"), offsets[1:], end_token)
+                    yield _run_row(next(numbers), keys, offsets + np.arange(len(offsets)), tokens)
+                    keys = keys[len(offsets) - 1 :]
 
-    schema = "task long, start long, size long, tokens binary"
-    return docs.select(text_or_empty().alias("text")).mapInArrow(encode, schema)
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash"))
+    document = "struct<key: struct<doc_id: long, hash: long>, offset: long, size: long>"
+    keyed = docs.select(key.alias("key"), text_or_empty().alias("text"))
+    return keyed.mapInArrow(encode, f"run long, documents array<{document}>, tokens binary")
 
 
-def _slotted_pieces(
-    runs: DataFrame, task_starts: dict[int, int], layout: ShardLayout, dictionary: bytes
-) -> DataFrame:
-    """Cut the runs where sequences end, and address each compressed piece to its slot."""
-    shared_starts = runs.sparkSession.sparkContext.broadcast(task_starts)
+def _run_row(run: int, keys: pa.Array, offsets: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
+    fields = {"key": keys[: len(offsets) - 1], "offset": offsets[:-1], "size": np.diff(offsets)}
+    documents = pa.record_batch(fields).to_struct_array()
+    listed = as_lists(np.array([0, len(documents)]), documents)
+    return pa.record_batch({"run": [run], "documents": listed, "tokens": [tokens.tobytes()]})
+
+
+def _placed_documents(runs: DataFrame, workspace: Workspace) -> DataFrame:
+    """Each document's ``start`` in the stream: a running sum within and across ranges of keys."""
+    order = ["doc_id", "hash", "run", "offset"]
+    documents = runs.select("run", F.inline("documents")).select("key.*", "run", "offset", "size")
+    ranged = documents.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    ranged = workspace.store(ranged, "ranges")
+
+    def sum_before(window: Window) -> Column:
+        return F.sum("size").over(window) - F.col("size")
+
+    # There is one range for each shuffle partition at most.
+    totals = ranged.groupBy("range").agg(F.sum("size").alias("size"))
+    range_starts = totals.select("range", sum_before(Window.orderBy("range")).alias("start"))
+    start = F.col("start") + sum_before(Window.partitionBy("range").orderBy(*order))
+    return ranged.join(F.broadcast(range_starts), "range").withColumn("start", start).drop("hash")
+
+
+def _with_stretches(runs: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each run's tokens, with the ``offsets`` of its stretches and their ``shifts`` to the stream.
+
+    A run of consecutive ids is one stretch. Spark broadcasts the stretches while they are small,
+    and the tokens then need no shuffle for this join.
+    """
+    stretch = F.struct("offset", (F.col("start") - F.col("offset")).alias("shift"))
+
+    def opens(one: Column, at: Column) -> Column:
+        return ~one["shift"].eqNullSafe(F.get("stretches", at - 1)["shift"])
+
+    stretches = (
+        placed.groupBy("run")
+        .agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))
+        .select("run", F.filter("stretches", opens).alias("stretches"))
+        .selectExpr("run", "stretches.offset AS offsets", "stretches.shift AS shifts")
+    )
+    joined = runs.join(materialize(stretches, "stretches"), "run")
+    return joined.select("tokens", "offsets", "shifts")
+
+
+def _slotted_pieces(runs: DataFrame, layout: ShardLayout, dictionary: bytes) -> DataFrame:
+    """Cut the stretches where sequences end, and address each compressed piece to its slot."""
     length = layout.sequence_length
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor(dict_data=_as_dictionary(dictionary)).compress
-        for task, start, size, tokens in _rows(batches):
-            start += shared_starts.value[task]
-            sequences = np.arange(start // length, -(-(start + size) // length))
-            positions = np.maximum(sequences * length, start)
-            edges = (np.append(positions - start, size) * layout.token_width).tolist()
+        compress = zstandard.ZstdCompressor(_COMPRESSION_LEVEL, _as_dictionary(dictionary)).compress
+        for tokens, offsets, shifts in _rows(batches):
+            starts = np.add(offsets, shifts)
+            ends = np.add([*offsets[1:], len(tokens) // layout.token_width], shifts)
+            counts = -(-ends // length) - starts // length
+            sequences = ranges(starts // length, counts)
+            positions = np.maximum(sequences * length, np.repeat(starts, counts))
+            edges = [*(positions - np.repeat(shifts, counts)) * layout.token_width, len(tokens)]
             slots = layout.permutation.apply(sequences)
             yield pa.record_batch(
                 {
                     "shard": layout.locate(slots)[0].astype(np.int32),
                     "slot": slots,
                     "position": positions % length,
-                    "piece": [compress(tokens[low:high]) for low, high in zip(edges, edges[1:])],
+                    "piece": [compress(tokens[low:high]) for low, high in pairwise(edges)],
                 }
             )
 

@@ -9,6 +9,7 @@ from shoptrail.llm.feistel import FeistelPermutation
 from shoptrail.llm.queries import training_sequences
 from shoptrail.llm.shards import read_layout, read_sequences
 from shoptrail.llm.training_order import write_training_order
+from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, as_text, documents, prose
 
 END = 50_256
@@ -65,13 +66,21 @@ def test_reading_resumes_at_any_slot(folder, tokenizer):
     assert read_sequences(folder, layout.sequence_count).isEmpty()
 
 
-def test_the_bytes_do_not_depend_on_how_the_rows_are_split(folder, tokenizer):
-    docs = documents(folder.spark, TEXTS[10:])
+def test_the_bytes_do_not_depend_on_how_the_rows_are_ordered_or_split(folder, tokenizer):
+    docs = documents(folder.spark, TEXTS[10:], [None, None, 7, 7, 7, *range(25)])
     write_training_order(docs, tokenizer, folder / "many", "key", 64, 40)
-    write_training_order(docs.coalesce(1), tokenizer, folder / "one", "key", 64, 40)
+    write_training_order(docs.orderBy("text").coalesce(1), tokenizer, folder / "one", "key", 64, 40)
     assert shard_files(folder / "many") == shard_files(folder / "one") != {}
 
 
+def test_documents_are_placed_by_id_across_ranges(folder, tokenizer, configure, no_broadcast):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = documents(folder.spark, ["word"] * 50, [doc_id * 7 % 50 for doc_id in range(50)])
+    write_training_order(docs, tokenizer, folder, "key")
+    places = folder.spark.read.parquet((folder / "documents").path)
+    assert_rows(places, [(doc_id, 2 * doc_id, 2) for doc_id in range(50)])
+
+
 def test_a_large_vocabulary_takes_four_bytes_a_token(folder):
     wide = BytePairTokenizer({bytes([byte]): byte for byte in range(256)}, [], {b"$": 70_000})
     write_training_order(documents(folder.spark, ["a\n"]), wide, folder, "key", 4, end_of_text="$")
