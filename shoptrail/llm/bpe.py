@@ -74,7 +74,7 @@ class BytePairTokenizer:
             {text.encode(): token for text, token in special.items()},
         )
 
-    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def encode(self, texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Encode texts over one trie. Yields, for a few texts at a time, their offsets and ids."""
         split = self._splitter.split(texts)
         trie = WordTrie(split.words)
@@ -142,7 +142,7 @@ def encode_documents(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame
     """
     shared = share(docs.sparkSession, tokenizer)
 
-    def encode(texts: pa.Array) -> Iterator[tuple]:
+    def encode(texts: pa.ChunkedArray) -> Iterator[tuple]:
         for offsets, ids in shared.value.encode(texts):
             yield (as_lists(offsets, ids),)
 
@@ -176,7 +176,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFram
     """
     shared = share(docs.sparkSession, tokenizer)
 
-    def there_and_back(texts: pa.Array) -> Iterator[tuple]:
+    def there_and_back(texts: pa.ChunkedArray) -> Iterator[tuple]:
         for offsets, ids in shared.value.encode(texts):
             packed = as_binaries(4 * offsets, ids.astype("<u4"))
             yield np.diff(offsets), packed, shared.value.decode(offsets, ids)

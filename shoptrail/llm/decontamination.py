@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.alignment import MATCH, align
 from shoptrail.llm.arrays import as_lists, offsets_of, ranges, run_starts
 from shoptrail.llm.selection import without_ids
-from shoptrail.llm.texts import annotate, blocks, text_or_empty
+from shoptrail.llm.texts import annotate, blocks, scan_texts, text_or_empty
 from shoptrail.llm.words import ALPHANUMERIC, Words, run_hashes
 from shoptrail.operators.joins import salted_join
 from shoptrail.storage import Workspace, materialize
@@ -132,7 +132,7 @@ def _word_chances(texts: DataFrame) -> np.ndarray:
         used = np.flatnonzero(counts)
         yield pa.record_batch({"slot": used, "value": counts[used]})
 
-    partial = texts.select("text").mapInArrow(count, "slot long, value long")
+    partial = scan_texts(texts.select("text"), count, "slot long, value long")
     counts = _merged_table(partial, F.sum, FREQUENCY_SLOTS) + 1
     return counts / counts.sum()
 
@@ -182,7 +182,7 @@ def _seeded_passages(
                 yield _block_passages(ids[: len(block)], block, shared.value, seed_words, margin)
                 ids = ids[len(block) :]
 
-    return texts.mapInArrow(scan, "doc_id long, start long, words array<long>, seeds array<long>")
+    return scan_texts(texts, scan, "doc_id long, start long, words array<long>, seeds array<long>")
 
 
 def _block_passages(

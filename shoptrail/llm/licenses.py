@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from shoptrail.llm.arrays import distinct, offsets_of, owners
 from shoptrail.llm.containment import ContainmentIndex
-from shoptrail.llm.texts import annotate, blocks, text_or_empty
+from shoptrail.llm.texts import annotate, blocks, scan_texts, text_or_empty
 from shoptrail.llm.words import ALPHANUMERIC, Words
 
 # Phrases that mark a license when their words stand in a row, with their labels.
@@ -140,7 +140,8 @@ def _rarest_first(docs: DataFrame, words: list[bytes]) -> pa.Array:
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"token": seen, "count": counts[seen]})
 
-    partial = docs.select(text_or_empty().alias("text")).mapInArrow(count, "token long, count long")
+    texts = docs.select(text_or_empty().alias("text"))
+    partial = scan_texts(texts, count, "token long, count long")
     counts = dict(partial.groupBy("token").sum("count").collect())
     order = sorted(range(len(words)), key=lambda token: counts.get(token, 0))
     return vocabulary.take(pa.array(order, pa.int64()))

@@ -43,7 +43,7 @@ class PreTokenizer:
         self._kinds = np.full(0x110000, _UNKNOWN, np.uint8)
         self._ascii_kinds = self._kinds_of(np.arange(128)).tobytes() + bytes(128)
 
-    def split(self, texts: pa.Array) -> PreTokens:
+    def split(self, texts: pa.Array | pa.ChunkedArray) -> PreTokens:
         pieces, text_offsets = [], []
         for block in blocks(texts):
             data, offsets = text_bytes(block)

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,9 @@ from shoptrail.llm.arrays import offsets_of
 
 # Small enough for a block's working arrays to stay in the processor's cache.
 BLOCK_BYTES = 1 << 19
+ARROW_BATCH_BYTES = 4 << 20
+
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def annotate(
@@ -27,26 +30,50 @@ def annotate(
 
     Only the text goes to Python, as :func:`text_or_empty` gives it, and nothing is shuffled.
     """
-    return annotate_in_parts(docs, fields, lambda texts: [describe(texts)], block_bytes)
+
+    def describe_all(batches: Iterator[pa.Array]) -> Iterator[Sequence]:
+        return (describe(block) for texts in batches for block in blocks(texts, block_bytes))
+
+    return _with_described(docs, fields, describe_all)
 
 
 def annotate_in_parts(
     docs: DataFrame,
     fields: str,
-    describe: Callable[[pa.Array], Iterable[Sequence]],
-    block_bytes: int,
+    describe: Callable[[pa.ChunkedArray], Iterable[Sequence]],
+    gathered_bytes: int,
 ) -> DataFrame:
-    """Like :func:`annotate`, for a function that answers a large block a few texts at a time."""
+    """Like :func:`annotate`, for a function that takes many texts and answers a few at a time."""
+
+    def describe_all(batches: Iterator[pa.Array]) -> Iterator[Sequence]:
+        for some in gathered(batches, gathered_bytes):
+            yield from describe(pa.chunked_array(some))
+
+    return _with_described(docs, fields, describe_all)
+
+
+def scan_texts(docs: DataFrame, scan: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts."""
+    _bound_arrow_batches(docs.sparkSession)
+    return docs.mapInArrow(scan, schema)
+
+
+def _bound_arrow_batches(spark: SparkSession) -> None:
+    """Send Python small batches, unless the session names a size. Tasks hold several copies."""
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
+def _with_described(docs: DataFrame, fields: str, describe_all: Callable) -> DataFrame:
+    _bound_arrow_batches(docs.sparkSession)
     schema = StructType.fromDDL(fields)
     outputs = list(to_arrow_schema(schema))
 
     @F.arrow_udf(schema)
     def describe_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for block in blocks(texts, block_bytes):
-                for columns in describe(block):
-                    typed = [pa.array(column, to.type) for column, to in zip(columns, outputs)]
-                    yield pa.StructArray.from_arrays(typed, fields=outputs)
+        for columns in describe_all(batches):
+            typed = [pa.array(column, output.type) for column, output in zip(columns, outputs)]
+            yield pa.StructArray.from_arrays(typed, fields=outputs)
 
     # The mark keeps the optimizer from running the function again for a filter on its result.
     described = describe_texts.asNondeterministic()(text_or_empty())
@@ -65,15 +92,32 @@ def spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
+def blocks(texts: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of at most ``block_bytes``. A longer text is a slice of its own."""
-    offsets = offsets_of(pc.binary_length(texts).to_numpy())
-    start = 0
-    while start < len(texts):
-        fitting = np.searchsorted(offsets, offsets[start] + block_bytes, "right") - 1
-        end = max(start + 1, int(fitting))
-        yield texts[start:end]
-        start = end
+    for chunk in texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]:
+        offsets, start = offsets_of(pc.binary_length(chunk).to_numpy()), 0
+        while start < len(chunk):
+            fitting = np.searchsorted(offsets, offsets[start] + block_bytes, "right") - 1
+            end = max(start + 1, int(fitting))
+            yield chunk[start:end]
+            start = end
+
+
+def gathered(batches: Iterable[pa.Array | pa.RecordBatch], least_bytes: int) -> Iterator[list]:
+    """Lists of consecutive batches, all but the last just reaching ``least_bytes``.
+
+    A list is emptied when the next is asked for, so that only one is in memory.
+    """
+    some, size = [], 0
+    for batch in batches:
+        some.append(batch)
+        size += batch.nbytes
+        if size >= least_bytes:
+            yield some
+            some.clear()
+            size = 0
+    if some:
+        yield some
 
 
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -36,7 +36,7 @@ class UnigramModel:
     def from_file(cls, path: str | None = None) -> "UnigramModel":
         return cls({piece_bytes(piece): score for piece, score in piece_scores(path).items()})
 
-    def count(self, texts: pa.Array) -> Iterator[tuple]:
+    def count(self, texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple]:
         """Yields, for a few texts at a time, their pre-tokens, tokens and log probabilities."""
         split = self._splitter.split(texts)
         trie = WordTrie(split.words)

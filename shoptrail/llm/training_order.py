@@ -20,7 +20,7 @@ from shoptrail.llm.arrays import as_lists, ranges
 from shoptrail.llm.bpe import BytePairTokenizer
 from shoptrail.llm.shards import ShardLayout, write_shards
 from shoptrail.llm.sharing import share
-from shoptrail.llm.texts import blocks, text_or_empty
+from shoptrail.llm.texts import gathered, scan_texts, text_or_empty
 from shoptrail.llm.trie import TRIE_BLOCK_BYTES
 from shoptrail.storage import Folder, Workspace, materialize
 
@@ -76,18 +76,17 @@ def _token_runs(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = count(TaskContext.get().partitionId() << 32)
-        for batch in batches:
-            keys = batch["key"]
-            for texts in blocks(batch["text"], TRIE_BLOCK_BYTES):
-                for offsets, ids in shared.value.encode(texts):
-                    tokens = np.insert(ids.astype(f"<u{width}"), offsets[1:], end_token)
-                    yield _run_row(next(numbers), keys, offsets + np.arange(len(offsets)), tokens)
-                    keys = keys[len(offsets) - 1 :]
+        for rows in map(pa.Table.from_batches, gathered(batches, TRIE_BLOCK_BYTES)):
+            keys = rows["key"].combine_chunks()
+            for offsets, ids in shared.value.encode(rows["text"]):
+                tokens = np.insert(ids.astype(f"<u{width}"), offsets[1:], end_token)
+                yield _run_row(next(numbers), keys, offsets + np.arange(len(offsets)), tokens)
+                keys = keys[len(offsets) - 1 :]
 
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash"))
     document = "struct<key: struct<doc_id: long, hash: long>, offset: long, size: long>"
     keyed = docs.select(key.alias("key"), text_or_empty().alias("text"))
-    return keyed.mapInArrow(encode, f"run long, documents array<{document}>, tokens binary")
+    return scan_texts(keyed, encode, f"run long, documents array<{document}>, tokens binary")
 
 
 def _run_row(run: int, keys: pa.Array, offsets: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:

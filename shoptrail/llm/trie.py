@@ -2,16 +2,17 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
+from itertools import chain
 from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shoptrail.llm.texts import text_bytes
+from shoptrail.llm.texts import blocks, text_bytes
 
 # The more text shares one trie, the fewer words are worked on twice.
-TRIE_BLOCK_BYTES = 48 << 20
+TRIE_BLOCK_BYTES = 32 << 20
 CACHE_ENTRIES = 1 << 17
 
 State = TypeVar("State")
@@ -41,7 +42,8 @@ class WordTrie:
         ``child`` computes a node's state from the states of its ancestors and its own byte.
         """
         path = [root]
-        for word, fork in zip(self._words.to_numpy(zero_copy_only=False), self._forks.tolist()):
+        words = (block.to_numpy(zero_copy_only=False) for block in blocks(self._words))
+        for word, fork in zip(chain.from_iterable(words), memoryview(self._forks)):
             del path[fork + 1 :]
             for byte in word[fork:]:
                 path.append(child(path, byte))

@@ -16,7 +16,7 @@ from shoptrail.llm.queries import bpe_digests
 from shoptrail.llm.trie import WordTrie
 from shoptrail.llm.vocabulary import piece_bytes
 from tests.builders import frame
-from tests.llm.corpus import ODD_TEXTS, by_id, documents
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 FRAGMENTS = [*"'' stmdS1!é٣\n\t\x1c\x85\u00a0\u3000🙂", "  ", "re", "ve", "ll", "<|endoftext|>"]
 TEXTS = st.lists(
@@ -96,6 +96,16 @@ def test_odd_texts_survive_the_way_there_and_back(spark, tokenizer, library_toke
         assert row.decoded == (row.text or "")
 
 
+def test_texts_that_arrive_in_many_batches_share_several_tries(
+    spark, tokenizer, library_tokenizer, configure, monkeypatch
+):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    monkeypatch.setattr("shoptrail.llm.bpe.TRIE_BLOCK_BYTES", 1000)
+    docs = documents(spark, [prose(seed, seed % 9) for seed in range(100)]).coalesce(1)
+    rows = encode_documents(docs, tokenizer).collect()
+    assert [row.token_ids for row in rows] == [library_tokenizer.encode(row[1]).ids for row in rows]
+
+
 def test_any_ids_are_decoded_as_by_the_library(spark, tokenizer, library_tokenizer):
     rng = random.Random(0)
     lists = [rng.choices([*range(90, 260), 50_256, 60_000], k=8) for _ in range(600)]
