@@ -22,7 +22,7 @@ from shoptrail.llm.selection import split_by_ids, with_ids
 from shoptrail.llm.set_links import TILE_ELEMENTS, component_links, is_similar
 from shoptrail.llm.similarity_sketch import Banding, ShingleSets
 from shoptrail.llm.texts import annotate, spare_name
-from shoptrail.operators.components import connected_components
+from shoptrail.operators.components import absorbed_items
 from shoptrail.operators.joins import lookup
 from shoptrail.storage import Workspace, materialize
 
@@ -57,12 +57,12 @@ def near_duplicate_components(
         sets = work.store(_shingle_sets(with_ids(texts, buckets), shingle_words), "sets")
         members = work.store(_linkable_members(buckets, sets, exact_threshold), "members")
         links = work.store(_centre_links(members, sets, exact_threshold), "centre-links")
-        stars = connected_components(links)
+        stars = absorbed_items(links)
         groups = work.store(_unsettled_groups(members, stars), "groups")
         result = _relabel(classes.withColumn("component", F.col("first")), stars)
         if not groups.isEmpty():
             links = component_links(groups, sets, exact_threshold, tile_elements)
-            result = _relabel(result, connected_components(work.store(links, "further-links")))
+            result = _relabel(result, absorbed_items(work.store(links, "further-links")))
         result = result.select(
             "doc_id",
             F.col("size").alias("n_shingles"),
