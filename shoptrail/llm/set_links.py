@@ -1,8 +1,8 @@
 """Find exactly which components of a group of sets are linked, without listing its pairs.
 
-Most of a group is usually one component already, its host, whose members need no comparing with each
-other. The others are its guests. Guests and hosts are cut into tiles of bounded size, a task gets
-two tiles of which at least one holds guests, and it returns only links that join components.
+Most of a group is usually one component already, its host, whose members need no comparing with
+each other. The others are its guests. Guests and hosts are cut into tiles of bounded size, a task
+gets two tiles of which at least one holds guests, and it returns only links that join components.
 """
 
 from fractions import Fraction
@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import distinct, offsets_of, owners, ranges
+from shoptrail.llm.texts import shuffle_partitions
 from shoptrail.operators.joins import lookup
 
+# A tile holds about this many elements, or fewer if that is needed to give all tasks work.
 TILE_ELEMENTS = 1 << 20
+MIN_TILE_ELEMENTS = 1 << 13
 
 
 def is_similar(shared, size, other_size, threshold: Fraction):
@@ -31,6 +34,8 @@ def component_links(
     ``members`` has a group's ``host`` and a member's ``doc_id``, ``component`` and ``size``, and
     ``sets`` the ``shingles`` of each ``doc_id``.
     """
+    even_share = (members.agg(F.sum("size")).first()[0] or 0) // shuffle_partitions(members)
+    tile_elements = min(tile_elements, max(even_share, MIN_TILE_ELEMENTS))
     is_guest = F.col("component") != F.col("host")
     guest_tiles, host_tiles, tile = F.col("guest_tiles"), F.col("host_tiles"), F.col("tile")
     tile_counts = members.groupBy("host").agg(
@@ -40,7 +45,8 @@ def component_links(
         )
     )
     draw = F.xxhash64("doc_id")
-    own = F.when(is_guest, F.pmod(draw, guest_tiles)).otherwise(guest_tiles + F.pmod(draw, host_tiles))
+    host_tile = guest_tiles + F.pmod(draw, host_tiles)
+    own = F.when(is_guest, F.pmod(draw, guest_tiles)).otherwise(host_tile)
     partners = guest_tiles + F.when(is_guest, host_tiles).otherwise(0)
     dealt = (
         lookup(members, tile_counts, "host")
@@ -94,7 +100,8 @@ def spanning_links(
         own = by_holder[holder_starts[probe] : holder_starts[probe + 1]]
         alike = by_element[ranges(posting_starts[own], postings[own])]
         distances = len(own) + differences - 2 * np.bincount(alike, minlength=len(sizes))
-        similar = is_similar((sizes[probe] + sizes - distances) // 2, sizes[probe], sizes, threshold)
+        shared = (sizes[probe] + sizes - distances) // 2
+        similar = is_similar(shared, sizes[probe], sizes, threshold)
         reached = distinct(components[similar & (components != components[probe])])
         if len(reached):
             links += [(components[probe], other) for other in reached]
@@ -103,7 +110,7 @@ def spanning_links(
 
 
 def _differences_from_majority(elements: np.ndarray, sizes: np.ndarray) -> tuple:
-    """Pairs of a set and a numbered element: the uncommon that it holds, the common that it lacks."""
+    """Pairs of a set and a numbered element: uncommon ones it holds, and common ones it lacks."""
     numbers = pa.array(elements).dictionary_encode().indices.to_numpy()
     holder = owners(sizes).astype(np.int32)
     is_common = np.bincount(numbers) * 2 > len(sizes)
