@@ -10,6 +10,7 @@ its path. Tasks work alone and nothing is shuffled.
 from array import array
 from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.arrays import as_binaries, as_lists, offsets_of, ranges
+from shoptrail.llm.arrays import as_binaries, as_lists, offsets_of
 from shoptrail.llm.pretokens import PreTokenizer
 from shoptrail.llm.sharing import share
 from shoptrail.llm.texts import annotate_in_parts, text_bytes
@@ -28,6 +29,29 @@ _UNSUPPORTED_OPTIONS = "dropout", "continuing_subword_prefix", "end_of_word_suff
 _UNSUPPORTED_MATCHING = "single_word", "lstrip", "rstrip"
 _DECODED_ROWS_AT_ONCE = 256
 
+# A tokenizer remembers the first words that it encodes, up to this many bytes of them.
+REMEMBERED_BYTES = 6 << 20
+
+
+class _Encodings(NamedTuple):
+    """Words, their tokens end to end, and the offsets of those."""
+
+    words: pa.BinaryArray
+    tokens: np.ndarray
+    offsets: np.ndarray
+
+    def followed_by(self, other: "_Encodings") -> "_Encodings":
+        return _Encodings(
+            pa.concat_arrays([self.words, other.words]),
+            np.append(self.tokens, other.tokens),
+            np.append(self.offsets[:-1], other.offsets + len(self.tokens)),
+        )
+
+    def leading(self, word_bytes: int) -> "_Encodings":
+        count = int(np.searchsorted(text_bytes(self.words)[1], word_bytes, "right")) - 1
+        offsets = self.offsets[: count + 1]
+        return _Encodings(self.words[:count], self.tokens[: offsets[-1]], offsets)
+
 
 class BytePairTokenizer:
     """The ids of byte strings, the merges in their order, and the ids of special strings."""
@@ -56,6 +80,11 @@ class BytePairTokenizer:
             self._ranks[pair], self._origins[token] = rank, (rank, *pair)
         self._finder = PieceFinder(made)
         self._splitter = PreTokenizer(list(self.special))
+        self._remembered = _Encodings(
+            pa.array(list(self.special), pa.binary()),
+            np.array(list(self.special.values()), np.int32),
+            np.arange(len(self.special) + 1),
+        )
 
     @classmethod
     def from_file(cls, path: str | None = None) -> "BytePairTokenizer":
@@ -75,18 +104,19 @@ class BytePairTokenizer:
         )
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Encode texts over one trie. Yields, for a few texts at a time, their offsets and ids."""
+        """Encode the new words over one trie. Yields offsets and ids, a few texts at a time."""
         split = self._splitter.split(texts)
-        trie = WordTrie(split.words)
-        tokens, ends = self._encode_terminals(trie)
-        starts, sizes = ends[trie.terminals], np.diff(ends)[trie.terminals]
-        for word, token in self.special.items():
-            if (number := pc.index(split.words, word).as_py()) >= 0:
-                starts[number], sizes[number] = len(tokens), 1
-                tokens = np.append(tokens, np.int32(token))
+        known = self._remembered
+        places = pc.index_in(split.words, known.words).fill_null(-1).to_numpy().copy()
+        trie = WordTrie(split.words.filter(places < 0))
+        places[places < 0] = len(known.words) + trie.terminals
+        known = known.followed_by(self._encode_terminals(trie))
+        self._remembered = known.leading(REMEMBERED_BYTES)
+        # Taken as byte strings, a word's tokens are copied in one go.
+        by_word = as_binaries(known.offsets * known.tokens.itemsize, known.tokens).take(places)
         for words, offsets in split.parts:
-            counts = sizes[words]
-            yield offsets_of(counts)[offsets], tokens[ranges(starts[words], counts)]
+            data, word_offsets = text_bytes(by_word.take(words))
+            yield word_offsets[offsets] // known.tokens.itemsize, data.view(known.tokens.dtype)
 
     def decode(self, offsets: np.ndarray, ids: np.ndarray) -> list[str]:
         """The text of each list of ids. Unknown ids are skipped, and broken UTF-8 gives U+FFFD."""
@@ -95,8 +125,7 @@ class BytePairTokenizer:
         texts = as_binaries(piece_offsets[offsets], data).to_pylist()
         return [text.decode(errors="replace") for text in texts]
 
-    def _encode_terminals(self, trie: WordTrie) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all words of the trie, end to end, and their offsets."""
+    def _encode_terminals(self, trie: WordTrie) -> _Encodings:
         step, stay_apart = self._finder.stepper(), lru_cache(CACHE_ENTRIES)(self._stay_apart)
 
         def last_token(path: list[tuple], byte: int) -> tuple:
@@ -117,7 +146,7 @@ class BytePairTokenizer:
                 backwards.append(token)
             tokens.fromlist(backwards[::-1])
             ends.append(len(tokens))
-        return np.array(tokens, np.int32), np.array(ends, np.int64)
+        return _Encodings(trie.words, np.array(tokens, np.int32), np.array(ends, np.int64))
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether no merge crosses the seam of two tokens. Undoes their merges, latest first."""

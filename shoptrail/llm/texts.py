@@ -118,6 +118,8 @@ def gathered(batches: Iterable[pa.Array | pa.RecordBatch], least_bytes: int) ->
             size = 0
     if some:
         yield some
+        some.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

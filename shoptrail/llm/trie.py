@@ -31,8 +31,8 @@ class WordTrie:
         order = pc.sort_indices(words).to_numpy()
         self.terminals = np.empty(len(words), np.int32)
         self.terminals[order] = np.arange(len(words))
-        self._words = words.take(order)
-        self._forks = _shared_prefix_sizes(self._words)
+        self.words = words.take(order)
+        self._forks = _shared_prefix_sizes(self.words)
 
     def walk(
         self, root: State, child: Callable[[list[State], int], State]
@@ -41,8 +41,10 @@ class WordTrie:
 
         ``child`` computes a node's state from the states of its ancestors and its own byte.
         """
+        # The walk takes its memory from Python, which cannot reuse what Arrow's pool holds back.
+        pa.default_memory_pool().release_unused()
         path = [root]
-        words = (block.to_numpy(zero_copy_only=False) for block in blocks(self._words))
+        words = (block.to_numpy(zero_copy_only=False) for block in blocks(self.words))
         for word, fork in zip(chain.from_iterable(words), memoryview(self._forks)):
             del path[fork + 1 :]
             for byte in word[fork:]:

@@ -76,6 +76,14 @@ def test_any_merges_give_what_merging_one_pair_at_a_time_gives(seed):
     assert encode(BytePairTokenizer(ids, merges), texts) == list(map(brute_force, texts))
 
 
+def test_a_full_memory_of_words_changes_no_id(library_tokenizer, monkeypatch):
+    monkeypatch.setattr("shoptrail.llm.bpe.REMEMBERED_BYTES", 300)
+    tokenizer = BytePairTokenizer.from_file()
+    for length in 10, 50, 90:
+        text = " ".join([*prose(0, length), "<|endoftext|>"])
+        assert encode(tokenizer, [text]) == [library_tokenizer.encode(text).ids]
+
+
 def test_a_shared_prefix_is_visited_once():
     words, visited = [b"tea", b"to", b"team", b"t", b"ten"], []
 
