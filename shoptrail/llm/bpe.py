@@ -9,7 +9,6 @@ its path. Tasks work alone and nothing is shuffled.
 
 from array import array
 from collections.abc import Iterator, Mapping, Sequence
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +21,7 @@ from shoptrail.llm.arrays import as_binaries, as_lists, offsets_of
 from shoptrail.llm.pretokens import PreTokenizer
 from shoptrail.llm.sharing import share
 from shoptrail.llm.texts import annotate_in_parts, text_bytes
-from shoptrail.llm.trie import CACHE_ENTRIES, TRIE_BLOCK_BYTES, PieceFinder, WordTrie
+from shoptrail.llm.trie import TRIE_BLOCK_BYTES, PieceFinder, WordTrie
 from shoptrail.llm.vocabulary import piece_bytes, read_tokenizer_file
 
 _UNSUPPORTED_OPTIONS = "dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"
@@ -31,6 +30,8 @@ _DECODED_ROWS_AT_ONCE = 256
 
 # A tokenizer remembers the first words that it encodes, up to this many bytes of them.
 REMEMBERED_BYTES = 6 << 20
+# It also remembers for this many pairs of tokens whether they stay apart.
+REMEMBERED_SEAMS = 340_000
 
 
 class _Encodings(NamedTuple):
@@ -80,6 +81,7 @@ class BytePairTokenizer:
             self._ranks[pair], self._origins[token] = rank, (rank, *pair)
         self._finder = PieceFinder(made)
         self._splitter = PreTokenizer(list(self.special))
+        self._seams: dict[int, bool] = {}
         self._remembered = _Encodings(
             pa.array(list(self.special), pa.binary()),
             np.array(list(self.special.values()), np.int32),
@@ -126,18 +128,26 @@ class BytePairTokenizer:
         return [text.decode(errors="replace") for text in texts]
 
     def _encode_terminals(self, trie: WordTrie) -> _Encodings:
-        step, stay_apart = self._finder.stepper(), lru_cache(CACHE_ENTRIES)(self._stay_apart)
+        seams, vocabulary_size = self._seams, self.size
 
         def last_token(path: list[tuple], byte: int) -> tuple:
             """A node's context, its last token, and the state of the node before that token."""
-            context, candidates = step(path[-1][0], byte)
-            for size, token in candidates:
+            context = path[-1][0][byte]
+            for size, token in context.pieces:
                 before = path[-size]
                 # One candidate always fits, so the shortest needs no test.
-                if size == 1 or before is root or stay_apart(before[1], token):
-                    return context, token, before
-
-        root = b"", None, None
+                if size == 1 or before is root:
+                    break
+                seam = before[1] * vocabulary_size + token
+                if (is_apart := seams.get(seam)) is None:
+                    if len(seams) >= REMEMBERED_SEAMS:
+                        seams.clear()
+                    is_apart = seams[seam] = self._stay_apart(before[1], token)
+                if is_apart:
+                    break
+            return context, token, before
+
+        root = self._finder.context(), None, None
         tokens, ends = array("i"), array("q", [0])
         for path in trie.walk(root, last_token):
             state, backwards = path[-1], []

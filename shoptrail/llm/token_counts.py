@@ -46,19 +46,17 @@ class UnigramModel:
             yield np.diff(offsets), counts, list_sums(terminals["score"][words], offsets)
 
     def _score_terminals(self, trie: WordTrie) -> np.ndarray:
-        step = self._finder.stepper()
-
         def forward(path: list[tuple], byte: int) -> tuple:
             """A node's best score, the number of pieces that reach it, and its context."""
-            context, pieces = step(path[-1][2], byte)
+            context = path[-1][2][byte]
             best, count = -math.inf, 0
-            for size, score in pieces:
+            for size, score in context.pieces:
                 before = path[-size]
                 if before[0] + score > best:
                     best, count = before[0] + score, before[1]
             return best, count + 1, context
 
-        ends = (path[-1][:2] for path in trie.walk((0.0, 0, b""), forward))
+        ends = (path[-1][:2] for path in trie.walk((0.0, 0, self._finder.context()), forward))
         return np.fromiter(ends, [("score", np.float64), ("count", np.int64)])
 
 

@@ -1,7 +1,8 @@
 """A trie of words, over which a left-to-right computation is done once for each shared prefix."""
 
+import gc
 from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache
+from contextlib import contextmanager
 from itertools import chain
 from typing import Generic, TypeVar
 
@@ -13,7 +14,6 @@ from shoptrail.llm.texts import blocks, text_bytes
 
 # The more text shares one trie, the fewer words are worked on twice.
 TRIE_BLOCK_BYTES = 32 << 20
-CACHE_ENTRIES = 1 << 17
 
 State = TypeVar("State")
 Value = TypeVar("Value")
@@ -45,11 +45,12 @@ class WordTrie:
         pa.default_memory_pool().release_unused()
         path = [root]
         words = (block.to_numpy(zero_copy_only=False) for block in blocks(self.words))
-        for word, fork in zip(chain.from_iterable(words), memoryview(self._forks)):
-            del path[fork + 1 :]
-            for byte in word[fork:]:
-                path.append(child(path, byte))
-            yield path
+        with _collector_paused():
+            for word, fork in zip(chain.from_iterable(words), memoryview(self._forks)):
+                del path[fork + 1 :]
+                for byte in word[fork:]:
+                    path.append(child(path, byte))
+                yield path
 
 
 class PieceFinder(Generic[Value]):
@@ -58,24 +59,47 @@ class PieceFinder(Generic[Value]):
     def __init__(self, pieces: Mapping[bytes, Value]):
         self._pieces = dict(pieces)
         self._beginnings = {piece[:size] for piece in pieces for size in range(len(piece) + 1)}
+        self._contexts: dict[bytes, _Context] = {}
 
-    def stepper(self) -> Callable[[bytes, int], tuple[bytes, tuple[tuple[int, Value], ...]]]:
-        """A function from a parent's context and a byte to the child's context and pieces.
+    def context(self, path: bytes = b"") -> "_Context":
+        """The context of a path: its longest end with which some piece begins."""
+        while path not in self._beginnings:
+            path = path[1:]
+        if path not in self._contexts:
+            ends = (path[start:] for start in range(len(path)))
+            pieces = tuple((len(end), self._pieces[end]) for end in ends if end in self._pieces)
+            self._contexts[path] = _Context(self, path, pieces)
+        return self._contexts[path]
 
-        A context is the longest end of the path with which a piece begins, and is empty at the
-        root. Pieces come as their size and value, longest first.
-        """
+    def __getstate__(self) -> dict:
+        return {**vars(self), "_contexts": {}}
+
+
+class _Context(dict):
+    """Has the ``pieces`` that end here, as size and value, longest first.
+
+    Indexed by a byte, it gives the next context, which is worked out the first time only.
+    """
+
+    __slots__ = ("_finder", "_path", "pieces")
+
+    def __init__(self, finder: PieceFinder, path: bytes, pieces: tuple):
+        self._finder, self._path, self.pieces = finder, path, pieces
+
+    def __missing__(self, byte: int) -> "_Context":
+        return self.setdefault(byte, self._finder.context(self._path + bytes([byte])))
 
-        @lru_cache(CACHE_ENTRIES)
-        def step(context: bytes, byte: int) -> tuple:
-            context += bytes([byte])
-            while context not in self._beginnings:
-                context = context[1:]
-            ends = (context[start:] for start in range(len(context)))
-            found = ((len(end), self._pieces[end]) for end in ends if end in self._pieces)
-            return context, tuple(found)
 
-        return step
+@contextmanager
+def _collector_paused() -> Iterator[None]:
+    """States form no cycles, but making millions of them keeps the garbage collector searching."""
+    was_running = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_running:
+            gc.enable()
 
 
 def _shared_prefix_sizes(words: pa.BinaryArray) -> np.ndarray:
