@@ -8,7 +8,10 @@ Documents are dealt into buckets of bounded size by one shuffle, which three pas
    claim for a window, so a passage in a third of all documents is no hot key.
 3. It cuts the words under the windows that lost.
 
-The sketch is as wide as the corpus needs and stays spread over the cluster. Nothing is broadcast.
+The sketch is as wide as the corpus needs and stays spread over the cluster.
+
+Rows equal in both id and text fall into one bucket. Where they would overfill it, the passes see
+each different row once, and a salted join hands the result to its copies.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,6 +30,8 @@ from shoptrail.llm.count_min import CountMin
 from shoptrail.llm.packing import pack_numbers, unpack_numbers
 from shoptrail.llm.texts import shuffle_partitions, spare_name, text_bytes
 from shoptrail.llm.words import VERBATIM, Words, run_hashes
+from shoptrail.operators.joins import salted_join
+from shoptrail.storage import materialize
 
 BUCKET_BYTES = 4 << 20
 # A task works on one bucket or shard at a time, and on about this many at most.
@@ -55,19 +60,54 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("A window needs a word.")
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _BYTES_PER_ROW
-    total_bytes = docs.agg(F.sum(size)).first()[0] or 0
-    least_tasks = shuffle_partitions(docs)
-    bucket_count = max(least_tasks, -(-total_bytes // bucket_bytes))
-    sketch = CountMin.for_items(total_bytes // _BYTES_PER_WORD, least_tasks)
-
-    others = [_quoted(name) for name in docs.drop(*_CUT.names).columns]
-    dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), bucket_count).alias("bucket"),
+    rows = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(np.iinfo(np.int64).max)).alias("doc_id"),
         F.col("text").cast("string"),
-        F.struct(*others).alias("others"),
+        F.struct(*map(_quoted, docs.drop(*_CUT.names).columns)).alias("others"),
     )
+    all_bytes, different_bytes, most_copied_bytes = _measure(rows)
+    if most_copied_bytes <= bucket_bytes:
+        cut = _cut_in_buckets(rows, window, all_bytes, bucket_bytes)
+    else:
+        cut = _cut_copies_once(rows, window, different_bytes, bucket_bytes)
+    kept_order = [_quoted(name) for name in docs.drop("n_words", "n_removed").columns]
+    return cut.select("others.*", *_CUT.names).select(*kept_order, "n_words", "n_removed")
+
+
+def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+    """:func:`remove_repeated_passages` with the columns of ``docs``. A text cut to nothing goes."""
+    row = spare_name()
+    others = F.struct(*map(_quoted, docs.drop("text").columns)).alias(row)
+    cut = remove_repeated_passages(docs.select("doc_id", "text", others), window)
+    left = cut.where("n_removed = 0 OR n_removed < n_words").select(f"{row}.*", "text")
+    return left.select(*map(_quoted, docs.columns))
+
+
+def _measure(rows: DataFrame) -> list[int]:
+    """The bytes of all rows, of the different rows, and of the further copies of any one row."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _BYTES_PER_ROW
+    copies = rows.groupBy(_row_hash()).agg(F.sum(size).alias("all"), F.max(size).alias("one"))
+    sizes = copies.agg(F.sum("all"), F.sum("one"), F.max(F.col("all") - F.col("one"))).first()
+    return [size or 0 for size in sizes]
+
+
+def _cut_copies_once(
+    rows: DataFrame, window: int, different_bytes: int, bucket_bytes: int
+) -> DataFrame:
+    """What :func:`_cut_in_buckets` gives, however often a row is repeated."""
+    key = F.concat_ws(":", "doc_id", F.sha2("text", 256))
+    different = rows.select("doc_id", "text").distinct().withColumn("others", key)
+    cut = _cut_in_buckets(different, window, different_bytes, bucket_bytes)
+    by_key = materialize(cut.withColumnRenamed("others", "key"), "cut-texts")
+    return salted_join(rows.select(key.alias("key"), "others"), by_key, "key")
+
+
+def _cut_in_buckets(rows: DataFrame, window: int, total_bytes: int, bucket_bytes: int) -> DataFrame:
+    """Run the three passes over ``doc_id`` and ``text``. The column ``others`` is passed on."""
+    least_tasks = shuffle_partitions(rows)
+    bucket_count = max(least_tasks, -(-total_bytes // bucket_bytes))
+    sketch = CountMin.for_items(total_bytes // _BYTES_PER_WORD, least_tasks)
+    dealt = rows.withColumn("bucket", F.pmod(_row_hash(), bucket_count))
     buckets = _grouped(dealt, "bucket", bucket_count)
 
     def by_shard(messages: DataFrame, step: Callable, schema: pa.Schema) -> DataFrame:
@@ -88,18 +128,7 @@ def remove_repeated_passages(
     estimates = by_shard(sketches, partial(_merge_sketches, sketch), _CELLS)
     claims = by_bucket(estimates, partial(_Bucket.claim, sketch=sketch), from_arrow_schema(_CLAIMS))
     losses = by_shard(claims, _judge_claims, _LOSSES)
-    cut = by_bucket(losses, _Bucket.cut, from_arrow_schema(_CUT).add(dealt.schema["others"]))
-    kept_order = [_quoted(name) for name in docs.drop("n_words", "n_removed").columns]
-    return cut.select("others.*", *_CUT.names).select(*kept_order, "n_words", "n_removed")
-
-
-def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
-    """:func:`remove_repeated_passages` with the columns of ``docs``. A text cut to nothing goes."""
-    row = spare_name()
-    others = F.struct(*map(_quoted, docs.drop("text").columns)).alias(row)
-    cut = remove_repeated_passages(docs.select("doc_id", "text", others), window)
-    left = cut.where("n_removed = 0 OR n_removed < n_words").select(f"{row}.*", "text")
-    return left.select(*map(_quoted, docs.columns))
+    return by_bucket(losses, _Bucket.cut, from_arrow_schema(_CUT).add(rows.schema["others"]))
 
 
 class _Bucket:
@@ -210,6 +239,10 @@ def _least_of_equals(digests: np.ndarray, values: np.ndarray) -> np.ndarray:
     return least[groups]
 
 
+def _row_hash() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
 def _grouped(rows: DataFrame, key: str, groups: int) -> GroupedData:
     tasks = max(shuffle_partitions(rows), groups // GROUPS_PER_TASK)
     return rows.repartition(tasks, key).groupBy(key)

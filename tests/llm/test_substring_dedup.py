@@ -53,6 +53,20 @@ def test_the_words_that_go_are_those_of_brute_force(spark, window, bucket_bytes)
     assert bag(found) == bag(brute_force(ids, texts, window))
 
 
+def test_a_much_repeated_row_is_cut_once_and_every_copy_comes_back(spark, no_broadcast):
+    passage = prose(0, 30)
+    texts = [passage, None, "", passage] + [passage + prose(1, 20)] * 3000
+    ids = [0, 1, 1, None] + [2] * 3000
+    docs = documents(spark, texts, ids).withColumn("key", F.col("doc_id") + 1)
+    cut = remove_repeated_passages(docs, window=13, bucket_bytes=10**4)
+    rows = cut.collect()
+    found = [(row.doc_id, tuple(split_words(row.text)), row.n_words, row.n_removed) for row in rows]
+    assert bag(found) == bag(brute_force(ids, texts, 13))
+    assert {(row.text, row.key) for row in rows if row.doc_id == 1} == {(None, 2), ("", 2)}
+    stored = [path for path in cut.inputFiles() if "cut-texts" in path]
+    assert spark.read.parquet(*stored).count() == 5
+
+
 def test_what_stays_keeps_its_white_space_and_its_other_columns(spark):
     texts = ["a b c", " x\n\na  b\tc\ny é\n", "z a b c ", "a b c", None, ""]
     extras = {"bucket": F.lit(1), "n_words": F.lit(2), "odd.`name": F.lit(None).cast("int")}
