@@ -3,13 +3,14 @@
 1. The corpus's word frequencies say which n-grams of the items are unlikely to occur by chance.
    These are the seeds. An n-gram's own count would not do: a much copied item's are all frequent.
 2. Documents are scanned against a bitmap of the seeds, and give up the passages around their hits.
-3. Passages are joined to items on the seeds, and each pair is scored by local alignment.
+3. Passages are joined to items on the seeds, and each item is aligned with the words around its
+   own seeds. So neither a long item nor a page full of items makes the other alignments longer.
 
 Only tables of fixed size are broadcast, so the benchmark may be of any size. Texts are not
 shuffled.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.alignment import MATCH, align
 from shoptrail.llm.arrays import as_lists, offsets_of, ranges, run_starts
 from shoptrail.llm.selection import without_ids
+from shoptrail.llm.sharing import share
 from shoptrail.llm.texts import annotate, blocks, scan_texts, text_or_empty
 from shoptrail.llm.words import ALPHANUMERIC, Words, run_hashes
 from shoptrail.operators.joins import salted_join
@@ -28,6 +30,8 @@ from shoptrail.storage import Workspace, materialize
 # Words are counted in this many hashed slots. Sharing one only makes a word seem more common.
 FREQUENCY_SLOTS = 1 << 16
 BITMAP_BITS = 1 << 26
+# An alignment with a positive score spans fewer than this many words for each word of its item.
+REACH_PER_WORD = 3
 
 
 @dataclass(frozen=True)
@@ -69,15 +73,9 @@ def find_copies(
     texts = texts.dropna(subset="doc_id")
     with Workspace() as work:
         items = work.store(_seeded_items(benchmark, _word_chances(texts), matching), "items")
-        seeds = items.select("item_id", F.explode("seeds").alias("seed"))
-        # An alignment with a positive score spans under three words for each word of its item.
-        margin = 3 * (items.agg(F.max(F.size("item_words"))).first()[0] or 0)
-        passages = _seeded_passages(texts, _seed_bitmap(seeds), matching.seed_words, margin)
-        passages = work.store(passages, "passages")
-        hits = passages.selectExpr("doc_id", "start", "explode(array_distinct(seeds)) AS seed")
-        pairs = salted_join(hits, seeds, "seed").drop("seed").distinct()
-        pairs = salted_join(pairs, items.drop("seeds"), "item_id")
-        pairs = pairs.join(passages.drop("seeds"), ["doc_id", "start"])
+        seeds = items.select("item_id", F.explode(F.array_distinct("seeds")).alias("seed"))
+        passages = _seeded_passages(texts, _SeedFilter.of(items), matching.seed_words)
+        pairs = _pairs_to_align(work.store(passages, "passages"), seeds, items)
         return materialize(_best_copies(pairs, matching), "copies")
 
 
@@ -133,7 +131,8 @@ def _word_chances(texts: DataFrame) -> np.ndarray:
         yield pa.record_batch({"slot": used, "value": counts[used]})
 
     partial = scan_texts(texts.select("text"), count, "slot long, value long")
-    counts = _merged_table(partial, F.sum, FREQUENCY_SLOTS) + 1
+    merged = partial.groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
+    counts = _by_slot(merged, "value", FREQUENCY_SLOTS) + 1
     return counts / counts.sum()
 
 
@@ -161,56 +160,104 @@ def _seeded_items(benchmark: DataFrame, word_chances: np.ndarray, matching: Matc
     return annotate(items, "item_words array<long>, seeds array<long>", describe).drop("text")
 
 
-def _seed_bitmap(seeds: DataFrame) -> np.ndarray:
-    """A Bloom filter in which each half of a seed sets a bit."""
-    halves = F.explode(F.array("seed", F.shiftrightunsigned("seed", 32))).alias("half")
-    bits = seeds.select(halves).select(F.pmod("half", BITMAP_BITS).cast("int").alias("bit"))
-    partial = bits.selectExpr("bit div 64 AS slot", "shiftleft(1L, bit % 64) AS value")
-    return _merged_table(partial, F.bit_or, BITMAP_BITS // 64).astype("<i8").view(np.uint8)
+@dataclass(frozen=True)
+class _SeedFilter:
+    """A Bloom filter in which each half of a seed sets a bit.
 
+    Every 64 bits also have the greatest reach of the items whose seeds set one of them.
+    """
 
-def _seeded_passages(
-    texts: DataFrame, bitmap: np.ndarray, seed_words: int, margin: int
-) -> DataFrame:
-    """The stretches within ``margin`` of a hit: their ``start``, hashed ``words`` and ``seeds``."""
-    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+    bits: np.ndarray
+    reaches: np.ndarray
+
+    @classmethod
+    def of(cls, items: DataFrame) -> "_SeedFilter":
+        halves = F.explode(F.array("seed", F.shiftrightunsigned("seed", 32)))
+        merged = (
+            items.select(_reach().alias("reach"), F.explode("seeds").alias("seed"))
+            .withColumn("half", halves)
+            .withColumn("bit", F.pmod("half", BITMAP_BITS).cast("int"))
+            .groupBy(F.expr("bit div 64 AS slot"))
+            .agg(F.expr("bit_or(shiftleft(1L, bit % 64)) AS bits"), F.max("reach").alias("reach"))
+            .toArrow()
+        )
+        return cls(*(_by_slot(merged, name, BITMAP_BITS // 64) for name in ("bits", "reach")))
+
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the n-grams that may be seeds, and at least the reach of their items."""
+        places, halves = np.arange(len(grams)), (0, 32)
+        for shift in halves:
+            bit = grams >> shift & BITMAP_BITS - 1
+            is_set = self.bits[bit >> 6] >> (bit & 63) & 1 == 1
+            places, grams = places[is_set], grams[is_set]
+        reaches = [self.reaches[(grams >> shift & BITMAP_BITS - 1) >> 6] for shift in halves]
+        return places, np.minimum(*reaches)
+
+
+def _seeded_passages(texts: DataFrame, seeds: _SeedFilter, seed_words: int) -> DataFrame:
+    """The stretches within reach of a hit: their ``start``, hashed ``words`` and ``hits``."""
+    shared = share(texts.sparkSession, seeds)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"]
             for block in blocks(batch["text"]):
-                yield _block_passages(ids[: len(block)], block, shared.value, seed_words, margin)
+                yield _block_passages(ids[: len(block)], block, shared.value, seed_words)
                 ids = ids[len(block) :]
 
-    return scan_texts(texts, scan, "doc_id long, start long, words array<long>, seeds array<long>")
+    hit = "struct<seed: long, place: long>"
+    return scan_texts(texts, scan, f"doc_id long, start long, words array<long>, hits array<{hit}>")
 
 
 def _block_passages(
-    ids: pa.Array, texts: pa.Array, bitmap: np.ndarray, seed_words: int, margin: int
+    ids: pa.Array, texts: pa.Array, seeds: _SeedFilter, seed_words: int
 ) -> pa.RecordBatch:
     words = Words(texts, ALPHANUMERIC)
-    hashes, hits = words.hashes(), words.windows(seed_words)
-    seeds = run_hashes(hashes, hits, seed_words).view(np.int64)
-    for shift in 0, 32:
-        bits = seeds >> shift & BITMAP_BITS - 1
-        is_set = bitmap[bits >> 3] >> (bits & 7).astype(np.uint8) & 1 == 1
-        hits, seeds = hits[is_set], seeds[is_set]
+    hashes, windows = words.hashes(), words.windows(seed_words)
+    grams = run_hashes(hashes, windows, seed_words).view(np.int64)
+    found, reaches = seeds.find(grams)
+    hits = windows[found]
     text = words.text_of(hits)
-    opens = run_starts(text) | (np.diff(hits, prepend=0) > 2 * margin)
+    # A passage opens where nothing from here on reaches back into what came before.
+    lows = np.minimum.accumulate(np.maximum(hits - reaches, words.offsets[text])[::-1])[::-1]
+    highs = np.maximum.accumulate(np.minimum(hits + reaches, words.offsets[text + 1]))
+    opens = lows >= np.append(0, highs)[:-1]
     first_hits = np.flatnonzero(np.append(opens, True))
-    text = text[opens]
-    starts = np.maximum(hits[opens] - margin, words.offsets[text])
-    sizes = np.minimum(hits[first_hits[1:] - 1] + margin, words.offsets[text + 1]) - starts
+    starts, text = lows[opens], text[opens]
+    sizes = highs[first_hits[1:] - 1] - starts
+    described = {"seed": grams[found], "place": hits - np.repeat(starts, np.diff(first_hits))}
     return pa.record_batch(
         {
             "doc_id": ids.take(text),
             "start": starts - words.offsets[text],
             "words": as_lists(offsets_of(sizes), hashes[ranges(starts, sizes)].view(np.int64)),
-            "seeds": as_lists(first_hits, seeds),
+            "hits": as_lists(first_hits, pa.record_batch(described).to_struct_array()),
         }
     )
 
 
+def _pairs_to_align(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
+    """Each item with the ``words`` of a passage that its seeds there reach, and their ``start``."""
+    hits = passages.select("doc_id", "start", F.inline("hits"))
+    spans = (
+        salted_join(hits, seeds, "seed")
+        .groupBy("doc_id", "start", "item_id")
+        .agg(F.min("place").alias("first_hit"), F.max("place").alias("last_hit"))
+    )
+    skipped = F.greatest(F.col("first_hit") - _reach(), F.lit(0))
+    reached = F.slice("words", skipped + 1, F.col("last_hit") + _reach() - skipped)
+    return (
+        salted_join(spans, items.drop("seeds"), "item_id")
+        .join(passages.drop("hits"), ["doc_id", "start"])
+        .withColumns({"words": reached, "start": F.col("start") + skipped})
+    )
+
+
+def _reach() -> Column:
+    """How far from one of its seeds an item's alignment can extend, in words."""
+    return REACH_PER_WORD * F.size("item_words")
+
+
 def _best_copies(pairs: DataFrame, matching: Matching) -> DataFrame:
     @F.arrow_udf("score long, start long, end long")
     def align_all(items: pa.Array, passages: pa.Array) -> pa.Array:
@@ -237,9 +284,9 @@ def _slots(word_hashes: np.ndarray) -> np.ndarray:
     return word_hashes.view(np.int64) & FREQUENCY_SLOTS - 1
 
 
-def _merged_table(partial: DataFrame, merge: Callable[[str], Column], size: int) -> np.ndarray:
-    """An array of fixed ``size``, from rows that each give a ``value`` for a ``slot``."""
-    merged = partial.groupBy("slot").agg(merge("value").alias("value")).toArrow()
-    table = np.zeros(size, np.int64)
-    table[merged["slot"].to_numpy()] = merged["value"].to_numpy()
+def _by_slot(rows: pa.Table, column: str, size: int) -> np.ndarray:
+    """An array of fixed ``size`` with each row's ``column`` at its ``slot``, and zeros between."""
+    values = rows[column].to_numpy()
+    table = np.zeros(size, values.dtype)
+    table[rows["slot"].to_numpy()] = values
     return table

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from shoptrail.llm import decontamination
 from shoptrail.llm.alignment import GAP, MATCH, MISMATCH, align
 from shoptrail.llm.decontamination import contamination_report, drop_contaminated, find_copies
 from shoptrail.llm.queries import benchmark_contamination, read_corpus_table
@@ -67,6 +68,27 @@ def test_an_item_in_a_third_of_the_documents_is_found_in_each(spark):
     assert_rows(found.select("doc_id"), [(doc,) for doc in range(0, 3000, 3)])
 
 
+def test_long_items_and_pages_of_items_lengthen_no_other_alignment(spark, monkeypatch):
+    items, long_item = [prose(item, 20) for item in range(50)], prose(50, 2000)
+    texts = [sum(items, []), prose(51, 5000) + items[3] + prose(52, 5000), items[4] + long_item]
+    pair_up, passages, pairs = decontamination._pairs_to_align, {}, []
+
+    def recording(found, *others):
+        paired = pair_up(found, *others)
+        passages.update(found.groupBy("doc_id").agg(F.sum(F.size("words"))).collect())
+        pairs.extend(paired.select("item_id", F.size("words")).collect())
+        return paired
+
+    monkeypatch.setattr(decontamination, "_pairs_to_align", recording)
+    assert_rows(
+        find_copies(documents(spark, texts), benchmark(spark, [*items, long_item])),
+        [(0, item, 1.0, 20 * item, 20 * item + 19) for item in range(50)]
+        + [(1, 3, 1.0, 5000, 5019), (2, 4, 1.0, 0, 19), (2, 50, 1.0, 20, 2019)],
+    )
+    assert passages[1] <= 7 * 20
+    assert max(size for item, size in pairs if item < 50) <= 7 * 20
+
+
 def test_a_common_phrase_in_an_item_condemns_nothing(spark):
     phrase = "which of the following is".split()
     texts = [prose(doc + 1, 5) + phrase * 3 for doc in range(300)]
