@@ -115,13 +115,17 @@ def _equal_set_classes(sketches: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(sketches: DataFrame, classes: DataFrame) -> DataFrame:
-    """The ``doc_id`` of every member of every ``bucket`` that holds different sets."""
+    """The ``doc_id`` of every member of every ``bucket`` that holds different sets.
+
+    A member is listed once, so that a much repeated row is no hot key of the later joins.
+    """
     firsts = classes.where("doc_id = first AND size > 0")
     entries = sketches.join(firsts, ["doc_id", "digest"], "left_semi").select(
         "doc_id", F.explode("keys").alias("bucket")
     )
-    shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
-    return lookup(entries, shared, "bucket", "left_semi")
+    is_shared = (F.min("doc_id") < F.max("doc_id")).alias("is_shared")
+    shared = entries.groupBy("bucket").agg(is_shared).where("is_shared").select("bucket")
+    return lookup(entries, shared, "bucket", "left_semi").distinct()
 
 
 def _shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:

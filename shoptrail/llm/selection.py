@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.joins import lookup
+
 # The broadcast bitmap has at most this many rows of 64 bits, however many ids there are.
 FILTER_WORDS = 1 << 20
 
@@ -23,16 +25,15 @@ def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``ids``."""
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, with that column first."""
     return _join_ids(split_by_ids(docs, ids)[0], ids, "left_semi")
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The other rows."""
     likely, others = split_by_ids(docs, ids)
-    return others.union(_join_ids(likely, ids, "left_anti"))
+    return others.unionByName(_join_ids(likely, ids, "left_anti"))
 
 
 def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    listed = ids.select(F.col("doc_id").alias("listed")).distinct()
-    return docs.join(listed, docs["doc_id"] == listed["listed"], how)
+    return lookup(docs, ids.select("doc_id").distinct(), "doc_id", how)

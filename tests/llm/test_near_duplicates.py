@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.llm import near_duplicates
 from shoptrail.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
 from shoptrail.llm.similarity_sketch import EMPTY_BIN, Banding, ShingleSets, sketch
 from tests.comparing import assert_rows
@@ -88,3 +89,18 @@ def test_one_row_of_each_group_stays_with_its_other_columns(spark):
     kept = drop_near_duplicates(docs.withColumns({"kept": F.lit(1), "size": F.lit(2)}))
     expected = [(-5, copy), (None, copy), (7, lone), (8, None), (9, None)]
     assert_rows(kept, [(*row, 1, 2) for row in expected])
+
+
+def test_a_much_repeated_row_is_one_member_of_its_buckets(spark, monkeypatch, no_broadcast):
+    original, alone = prose(1, 200), prose(2, 200)
+    texts, ids = [original, alone] * 500 + [edited(original, 1, seed=0)], [1, 2] * 500 + [3]
+    narrow_down, members = near_duplicates._linkable_members, []
+
+    def recording(buckets, *others):
+        members.extend(buckets.collect())
+        return narrow_down(buckets, *others)
+
+    monkeypatch.setattr(near_duplicates, "_linkable_members", recording)
+    left = drop_near_duplicates(documents(spark, texts, ids))
+    assert sorted(row.doc_id for row in left.collect()) == [1, 2]
+    assert len(members) == len(set(members)) and {row.doc_id for row in members} == {1, 3}
