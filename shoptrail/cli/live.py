@@ -14,7 +14,7 @@ from shoptrail.sources.tables import stream_files
 from shoptrail.sources.text import stream_socket, stream_text_files
 from shoptrail.storage import Folder
 from shoptrail.streaming import ad_records, ad_traffic, ad_users
-from shoptrail.streaming.ad_job import LIVE_INTERVAL, ClickGate, start_ad_job
+from shoptrail.streaming.ad_job import LIVE_INTERVAL, ClickGate, run_ad_job
 from shoptrail.streaming.daily_limit import DailyLimit, SlottedDailyLimit
 from shoptrail.streaming.dashboard import start_blocking_dashboard, start_dashboard
 from shoptrail.streaming.visits import DailyConversion, HotProducts, HourlyTopCategories
@@ -62,7 +62,7 @@ def ads(spark: SparkSession, args: Namespace) -> None:
     """Keep further reports on the ad clicks, all from one stream."""
     folder, records = Folder(spark, args.folder), _ad_records(spark, args)
     reports = [AD_REPORTS[name](folder) for name in set(args.reports)]
-    start_ad_job(records, folder, reports, _gate(folder, args), args.interval).awaitTermination()
+    run_ad_job(records, folder, reports, _gate(folder, args), args.interval)
 
 
 def ads_options(options: ArgumentParser) -> None:

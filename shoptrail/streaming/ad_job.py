@@ -91,5 +91,23 @@ def start_ad_job(
 
     stream = start_stream(AD_LOG.check(records), on_batch, folder, interval)
     if interval:
-        compact_beside(stream, [part for part in (gate, *sinks) if isinstance(part, KeepsLogs)])
+        compact_beside(stream, _log_keepers(gate, *sinks))
     return stream
+
+
+def run_ad_job(
+    records: DataFrame,
+    folder: Folder,
+    sinks: Sequence[AdSink],
+    gate: ClickGate | None = None,
+    interval: str | None = None,
+) -> None:
+    """Run :func:`start_ad_job` to its end. A job that only catches up then compacts its logs."""
+    start_ad_job(records, folder, sinks, gate, interval).awaitTermination()
+    if not interval:
+        for keeper in _log_keepers(gate, *sinks):
+            keeper.compact()
+
+
+def _log_keepers(*parts: object) -> list[KeepsLogs]:
+    return [part for part in parts if isinstance(part, KeepsLogs)]

@@ -11,7 +11,7 @@ from shoptrail.sinks import batch_logs, batch_tables
 from shoptrail.sinks.batch_logs import BatchLog
 from shoptrail.sources.schemas import AD_LOG, VISITS
 from shoptrail.streaming import ad_users, runner
-from shoptrail.streaming.ad_job import start_ad_job
+from shoptrail.streaming.ad_job import run_ad_job, start_ad_job
 from shoptrail.streaming.ad_records import ParsedLog
 from shoptrail.streaming.dashboard import LastHourClicks
 from shoptrail.streaming.visits import DailyConversion
@@ -72,6 +72,13 @@ def test_a_live_job_compacts_its_logs_beside_the_stream(folder, monkeypatch):
     assert (len(data_files(folder / "parsed")), log.read().count()) == (2, 3)
 
 
+def test_a_job_that_only_catches_up_compacts_its_logs_at_the_end(folder, monkeypatch):
+    monkeypatch.setattr(batch_logs, "BATCHES_PER_PERIOD", 2)
+    feed, log = Feed(folder, AD_LOG).add([click()], [click()], [click()]), ParsedLog(folder)
+    run_ad_job(feed.stream(), folder, [log])
+    assert (len(log.read().inputFiles()), log.read().count()) == (2, 3)
+
+
 @pytest.mark.parametrize(
     "kind", [ad_users.DoubleClicks, ad_users.RateLimit, ad_users.ClickSessions, DailyConversion]
 )
