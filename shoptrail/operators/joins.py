@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.partitions import spread, task_count
+
 # A key is salted if it may hold this share of the rows, going by a sample of this fraction.
 HOT_SHARE = 0.005
 SAMPLE_FRACTION = 0.01
@@ -30,11 +32,12 @@ def salted_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner"
     sample = facts.select(key).sample(SAMPLE_FRACTION, seed=0)
     hot_keys = sample.stat.freqItems([key], HOT_SHARE).first()[0]
     is_hot = F.col(key).isin(hot_keys) | F.col(key).isNull()
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = task_count(facts)
+    partitions = max(tasks, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     salts = F.when(is_hot, SALTS_PER_PARTITION * partitions).otherwise(1)
     dealt = facts.withColumn("_salt", F.spark_partition_id() % salts)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+    return spread(dealt, key, "_salt", tasks=tasks).join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def lookup(
