@@ -14,7 +14,7 @@ from shoptrail.operators.ranking import top_per_group
 from shoptrail.plans.categories import category_counts, hottest_first
 from shoptrail.plans.pages import STOP_ORDER, page_moves, page_stops
 from shoptrail.sinks.batch_tables import BatchTable, CounterTable, UpsertTable
-from shoptrail.storage import Folder, cached
+from shoptrail.storage import Folder, Workspace
 from shoptrail.streaming.runner import start_aggregation, start_stream
 
 _DATED_ORDER = (*STOP_ORDER, "date")
@@ -121,7 +121,9 @@ class DailyConversion:
         self._stops.add(stops.withColumn("session_key", F.xxhash64("session_id")), batch_id)
         new = self._stops.batch(batch_id)
         affected = self._stops.read(before=batch_id, select=partial(_affected_stops, new))
-        with cached(affected) as known:
+        with Workspace() as work:
+            # Once stored, they get tasks for their own size and not for that of all earlier stops.
+            known = work.store(affected, "affected-stops")
             self._totals.revise(self._tally(known), self._tally(known.union(new)), batch_id)
 
     def _tally(self, stops: DataFrame) -> DataFrame:
