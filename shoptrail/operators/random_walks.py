@@ -10,6 +10,8 @@ from shoptrail.storage import Workspace, cached, materialize
 
 # A node's outgoing edges are divided into lanes of about this many, so a hub fills many tasks.
 EDGES_PER_LANE = 200_000
+# A task adds up what its edges send to one node, so few large tasks shuffle less than many small.
+EDGES_PER_TASK = 4_000_000
 # Steps of the power iteration between two stored results.
 STEPS_PER_SWEEP = 6
 
@@ -49,26 +51,37 @@ def page_rank(moves: DataFrame, nodes: DataFrame, damping: float, tolerance: flo
     # A residual reaches a node along paths of at most about this length, and scaling the scores
     # to a sum of 1 can double the error.
     horizon = math.log(state.nodes / (1 - damping), 1 / damping) + 1 / (1 - damping)
-    with cached(edges.repartition(*key).sortWithinPartitions(*key)) as edges:
+    tasks = _edge_tasks(moves, state.nodes)
+    with cached(edges.repartition(tasks, *key).sortWithinPartitions(*key)) as edges:
+        # Until the cache is filled, Spark does not know its partitioning and would shuffle it anew.
+        edges.count()
         while 2 * horizon * state.change > tolerance:
             jump = ((1 - damping) * state.total + damping * state.stranded) / state.nodes
             # In units of the jump, every sweep runs the code that Spark generated for the first.
             scores = scores.withColumn("score", F.col("score") / jump)
             for _ in range(STEPS_PER_SWEEP):
-                scores = _step(scores, edges, key)
+                scores = _step(scores, edges, key, tasks)
             scores = sweeps.store(scores, "scores")
             state = _sweep_summary(scores)
     return scores.select("node", (F.col("score") / state.total).alias("score"))
 
 
-def _step(scores: DataFrame, edges: DataFrame, key: list[str]) -> DataFrame:
+def _edge_tasks(moves: DataFrame, nodes: int) -> int:
+    """As few tasks as hold the edges and keep the session's cores busy."""
+    spark = moves.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    busy = min(partitions, spark.sparkContext.defaultParallelism)
+    return max(busy, math.ceil((moves.count() + nodes) / EDGES_PER_TASK))
+
+
+def _step(scores: DataFrame, edges: DataFrame, key: list[str], tasks: int) -> DataFrame:
     """Each node's new ``score``: 1 for the jump plus what it is sent. Keeps the ``previous``."""
     if "lane" in key:
         lanes = F.sequence(F.lit(0), F.greatest(F.col("lanes") - 1, F.lit(0)))
         scores = scores.withColumn("lane", F.explode(lanes))
     is_loop = F.col("share").isNull()
     return (
-        edges.join(scores.hint("merge"), key)
+        edges.join(scores.repartition(tasks, *key).hint("merge"), key)
         .groupBy(F.col("target").alias("node"))
         .agg(
             F.max(F.when(is_loop, F.col("lanes"))).alias("lanes"),
