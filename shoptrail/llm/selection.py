@@ -25,8 +25,8 @@ def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, with that column first."""
-    return _join_ids(split_by_ids(docs, ids)[0], ids, "left_semi")
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``."""
+    return _join_ids(split_by_ids(docs, ids)[0], ids, "left_semi").select(*docs.columns)
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
