@@ -8,11 +8,14 @@ much, so the best new products are among the first that the user has not seen on
 work thus follows the number of clicks, and the result is that of scoring the whole catalogue.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import NO_CLICK, is_product_click
 from shoptrail.operators.joins import lookup, salted_join
+from shoptrail.operators.partitions import spread
 from shoptrail.operators.ranking import number_rows, top_per_group
 from shoptrail.storage import materialize
 
@@ -21,6 +24,8 @@ _WHOLE_SHOP = "all"
 _SHOP_PULL = 1.0
 # Places are listed in runs of this many, so a user who saw a whole shelf needs no huge array.
 _PLACES_PER_RUN = 1000
+# A task scores the products in about this many of the users' places.
+PLACES_PER_TASK = 1_000_000
 
 
 def recommend_products(visits: DataFrame, n: int = 10) -> DataFrame:
@@ -35,14 +40,25 @@ def recommend_products(visits: DataFrame, n: int = 10) -> DataFrame:
         "product-clicks",
     )
     shelves = materialize(_shelves(clicks), "shelves")
-    places = _places_to_look(clicks, shelves, n).select("user_id", "pull", _position())
+    interests = materialize(_interests(clicks, shelves, n), "interests")
+    tasks = math.ceil((interests.agg(F.sum("depth")).first()[0] or 0) / PLACES_PER_TASK)
+    places = _places_to_look(interests).select("user_id", "pull", "run", _position())
+    stock = shelves.select(_position(), "product_id", "share")
     scores = (
-        salted_join(places, shelves.select(_position(), "product_id", "share"), "position")
+        salted_join(places, stock, "position", tasks=tasks)
+        .withColumn("score", F.col("pull") * F.col("share"))
+        .transform(spread, "user_id", "product_id", tasks=tasks)
         .groupBy("user_id", "product_id")
-        .agg(F.max(F.col("pull") * F.col("share")).alias("score"))
+        .agg(F.max("score").alias("score"), F.min("run").alias("run"))
         .join(clicks, ["user_id", "product_id"], "left_anti")
     )
-    return top_per_group(scores, ["user_id"], [F.desc("score"), "product_id"], n)
+
+    def best(rows: DataFrame, *groups: str) -> DataFrame:
+        order = [F.desc("score"), "product_id"]
+        return top_per_group(spread(rows, *groups, tasks=tasks), groups, order, n)
+
+    # Of a user who saw much of the catalogue, only the best of each run meet in one task.
+    return best(best(scores, "user_id", "run").drop("run", "rank"), "user_id")
 
 
 def _position() -> Column:
@@ -66,17 +82,18 @@ def _shelves(clicks: DataFrame) -> DataFrame:
     )
 
 
-def _places_to_look(clicks: DataFrame, shelves: DataFrame, n: int) -> DataFrame:
-    """Per user and shelf, enough leading places to hold ``n`` products that they have not seen."""
+def _interests(clicks: DataFrame, shelves: DataFrame, n: int) -> DataFrame:
+    """Per user and shelf, its ``pull`` and a ``depth`` that holds ``n`` products new to them."""
     pull = F.when(F.col("shelf") == _WHOLE_SHOP, _SHOP_PULL).otherwise(F.sum("clicks"))
-    run_end = F.least(F.col("run") + _PLACES_PER_RUN - 1, "depth")
-    interests = (
+    return (
         salted_join(clicks, shelves, "product_id")
         .groupBy("user_id", "shelf")
         .agg(pull.alias("pull"), (F.count("*") + n).alias("depth"))
     )
-    return (
-        materialize(interests, "interests")
-        .withColumn("run", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PLACES_PER_RUN))))
-        .select("user_id", "shelf", "pull", F.explode(F.sequence("run", run_end)).alias("place"))
-    )
+
+
+def _places_to_look(interests: DataFrame) -> DataFrame:
+    """Every ``place`` down to the depth of an interest, with the first place of its ``run``."""
+    runs = F.sequence(F.lit(1), "depth", F.lit(_PLACES_PER_RUN))
+    places = F.sequence("run", F.least(F.col("run") + _PLACES_PER_RUN - 1, "depth"))
+    return interests.withColumn("run", F.explode(runs)).withColumn("place", F.explode(places))

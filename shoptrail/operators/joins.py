@@ -14,7 +14,9 @@ SALTS_PER_PARTITION = 4
 MAX_FILTER_VALUES = 10_000
 
 
-def salted_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, table: DataFrame, key: str, how: str = "inner", tasks: int | None = None
+) -> DataFrame:
     """Join the rows of a log to a lookup ``table``; ``how`` is inner or one of the left joins.
 
     While the table is small, Spark broadcasts it. Beyond that, a sample names the hot keys of
@@ -24,6 +26,8 @@ def salted_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner"
     The salt is a row's input partition. That parts even identical rows, and unlike a random number
     it comes out the same when a lost partition is computed again. The optimizer moves no filter
     past it, though, so ``facts`` must be filtered beforehand.
+
+    The number of ``tasks`` follows the size of the log. Give it for rows that were multiplied.
     """
     if _is_broadcast(table):
         return facts.join(table, key, how)
@@ -32,7 +36,7 @@ def salted_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner"
     sample = facts.select(key).sample(SAMPLE_FRACTION, seed=0)
     hot_keys = sample.stat.freqItems([key], HOT_SHARE).first()[0]
     is_hot = F.col(key).isin(hot_keys) | F.col(key).isNull()
-    tasks = task_count(facts)
+    tasks = task_count(facts) if tasks is None else tasks
     partitions = max(tasks, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     salts = F.when(is_hot, SALTS_PER_PARTITION * partitions).otherwise(1)
     dealt = facts.withColumn("_salt", F.spark_partition_id() % salts)

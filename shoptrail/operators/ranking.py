@@ -6,6 +6,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.operators.partitions import partition_by
+
 # Rows that tie in a numbering are spread over this many tasks.
 TIE_BUCKETS = 256
 
@@ -58,7 +60,9 @@ def number_rows(rows: DataFrame, group: str, count: str, tie_break: str) -> Data
         .select(*run, (F.sum("_length").over(runs_in_order) - F.col("_length")).alias("_offset"))
     )
     place = F.col("_offset") + F.row_number().over(Window.partitionBy(*run).orderBy(tie_break))
-    return rows.join(offsets, run).withColumn("place", place).drop("_bucket", "_offset")
+    # If Spark broadcasts the rows, the join leaves them partitioned by group, like the offsets.
+    in_runs = partition_by(rows.join(offsets, run), *run)
+    return in_runs.withColumn("place", place).drop("_bucket", "_offset")
 
 
 def share_within(count: str, groups: Sequence[str]) -> Column:
