@@ -26,3 +26,14 @@ def stages_of(spark: SparkSession, group: str) -> list:
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
     return [context.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def most_rows_in_a_task(spark: SparkSession, group: str) -> int:
+    """The most shuffled rows that any one task of a job group read."""
+    store = spark._jsc.sc().statusStore()
+    lists = [
+        store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+        for stage in stages_of(spark, group)
+    ]
+    tasks = [listed.apply(place) for listed in lists for place in range(listed.size())]
+    return max(task.taskMetrics().get().shuffleReadMetrics().recordsRead() for task in tasks)
