@@ -38,11 +38,13 @@ class BatchLog:
         self._allows_gaps = True
         return self
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the next batch. The newest one may come again, and changes nothing."""
+    def add(self, rows: DataFrame, batch_id: int) -> bool:
+        """Store the next batch. If it is the newest one again, change nothing and return false."""
         period = self._period(batch_id // BATCHES_PER_PERIOD)
-        if period.is_due(batch_id, period.parts() or self._newest_parts()):
-            self._write(period, rows.to(self._struct), batch_id, batch_id)
+        if not period.is_due(batch_id, period.parts() or self._newest_parts()):
+            return False
+        self._write(period, rows.to(self._struct), batch_id, batch_id)
+        return True
 
     def read(self, since: int = 0) -> DataFrame:
         """All rows, or those from the period of batch ``since`` on."""

@@ -42,12 +42,14 @@ class AdBatch:
     """One micro-batch: its number, its raw records, and the :class:`Admission` of its clicks.
 
     The dashboard and the stored clicks take out what is ``recalled``. The other reports keep it.
+    ``last_arrival_ms`` is the latest arrival of any record, if a pass over them has noted it.
     """
 
     id: int
     records: DataFrame
     clicks: DataFrame
     recalled: DataFrame | None = None
+    last_arrival_ms: int | None = None
 
     def changes(self) -> DataFrame:
         """The clicks with a ``change`` of 1, and the recalled ones with -1."""

@@ -43,8 +43,9 @@ class Quarantine(_RecordLog):
     def __init__(self, folder: Folder):
         super().__init__(folder / "quarantine", f"{AD_LOG.ddl}, reason string")
 
-    def update(self, batch: AdBatch) -> None:
-        self._log.add(malformed_records(batch.records), batch.id)
+    def update(self, batch: AdBatch) -> bool:
+        """Take in a batch. If it came before, read none of its records and return false."""
+        return self._log.add(malformed_records(batch.records), batch.id)
 
 
 class ParsedLog(_RecordLog):

@@ -12,11 +12,11 @@ blacklist             <user>                    empty; only where users are bloc
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -99,19 +99,28 @@ class _Publisher:
     quarantine: Quarantine
 
     def update(self, batch: AdBatch) -> None:
-        steps = [self._publish, self.quarantine.update]
-        run_together(batch.records.sparkSession, [partial(step, batch) for step in steps])
+        self._publish(replace(batch, last_arrival_ms=self._quarantine(batch)))
 
     def compact(self) -> None:
         self.quarantine.compact()
 
+    def _quarantine(self, batch: AdBatch) -> int | None:
+        """Set malformed records aside. Gives the last arrival of any record, if they were read."""
+        seen = Observation()
+        records = batch.records.observe(seen, F.max(F.unix_millis("arrival_time")).alias("last"))
+        was_read = self.quarantine.update(replace(batch, records=records))
+        return seen.get["last"] if was_read else None
+
     def _publish(self, batch: AdBatch) -> None:
         def changes(report: DashboardReport) -> DataFrame:
             report.update(batch)
             return report.changed_entries(batch.id)
 
         spark = batch.records.sparkSession
-        with cached(batch.clicks, only_if=len(self.reports) > 1):
+        with cached(batch.clicks, only_if=len(self.reports) > 1) as clicks:
+            if clicks.is_cached:
+                # Reports that start together on an empty cache would each compute it.
+                clicks.count()
             entries = run_together(spark, [partial(changes, report) for report in self.reports])
         self.store.upsert(reduce(DataFrame.unionByName, entries), batch.id)
 
@@ -134,13 +143,14 @@ class ClickCounts:
 
     def changed_entries(self, batch_id: int) -> DataFrame:
         new = self._counts.batch(batch_id)
-        return self._entries(new, self._counts.touched(batch_id, new.select("day"), combined=False))
-
-    def _entries(self, new: DataFrame, of_its_days: DataFrame) -> DataFrame:
-        return (
-            of_its_days.join(new, "field", "left_semi")
-            .groupBy(F.lit(self._store_key).alias("store_key"), "field")
-            .agg(F.nullifzero(F.sum("click_count")).cast("string").alias("content"))
+        of_its_days = self._counts.touched(batch_id, new.select("day"), combined=False)
+        # The first batch, which holds the backlog, has changed every count there is.
+        changed = new if batch_id == 0 else of_its_days.join(new, "field", "left_semi")
+        return self._entries(changed, of_its_days)
+
+    def _entries(self, changed: DataFrame, of_its_days: DataFrame) -> DataFrame:
+        return changed.groupBy(F.lit(self._store_key).alias("store_key"), "field").agg(
+            F.nullifzero(F.sum("click_count")).cast("string").alias("content")
         )
 
 
@@ -164,7 +174,7 @@ class DailyAdCounts(ClickCounts):
         """The leading ads with their rank. Ties go to the smaller ad as text."""
         return self._leaders(self._counts.read())
 
-    def _entries(self, new: DataFrame, of_its_days: DataFrame) -> DataFrame:
+    def _entries(self, changed: DataFrame, of_its_days: DataFrame) -> DataFrame:
         # The rows are counts already, so one shuffle serves adding up, ranking and listing.
         area_entries = (
             self._leaders(of_its_days.repartition("day", "area"))
@@ -172,7 +182,7 @@ class DailyAdCounts(ClickCounts):
             .agg(counts_json("ad_id", "click_count", order="rank").alias("content"))
             .select(F.concat(F.lit(self._top_key_prefix), "day"), "area", "content")
         )
-        return super()._entries(new, of_its_days).union(area_entries)
+        return super()._entries(changed, of_its_days).union(area_entries)
 
     def _leaders(self, counts: DataFrame) -> DataFrame:
         totals = counts.groupBy("day", "area", "ad_id").agg(
@@ -204,7 +214,7 @@ class LastHourClicks:
         step = period(F.unix_millis("arrival_time"), self._slide_ms).alias("step")
         stored = self._counts.read(before=batch.id, combined=False)
         clock = stored.where(F.col("ad_id").isNull()).select("step", F.col("step").alias("was"))
-        times = clock.unionByName(batch.records.select(step), allowMissingColumns=True)
+        times = clock.unionByName(_arrivals(batch).select(step), allowMissingColumns=True)
         was, now = times.agg(F.max("was"), F.max("step")).first()
 
         minute = clock_text(F.col("ts")).alias("minute")
@@ -259,3 +269,11 @@ class _BlacklistEntries:
     def changed_entries(self, batch_id: int) -> DataFrame:
         entries = self._published.batch(batch_id).select(F.lit(BLACKLIST_KEY), "user_id", F.lit(""))
         return entries.toDF("store_key", "field", "content")
+
+
+def _arrivals(batch: AdBatch) -> DataFrame:
+    """The ``arrival_time`` of a batch's records, or only the last one if that is known."""
+    if batch.last_arrival_ms is None:
+        return batch.records.select("arrival_time")
+    last = literal_rows(batch.records.sparkSession, [(batch.last_arrival_ms,)], "millis bigint")
+    return last.select(F.timestamp_millis("millis").alias("arrival_time"))

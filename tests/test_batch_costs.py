@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 from shoptrail.conditions import BUYING_FLOW
 from shoptrail.sinks import batch_logs, batch_tables
 from shoptrail.sinks.batch_logs import BatchLog
+from shoptrail.sinks.keyed_store import TableStore
 from shoptrail.sources.schemas import AD_LOG, VISITS
+from shoptrail.sources.tables import stream_files
 from shoptrail.streaming import ad_users, runner
 from shoptrail.streaming.ad_job import run_ad_job, start_ad_job
 from shoptrail.streaming.ad_records import ParsedLog
-from shoptrail.streaming.dashboard import LastHourClicks
+from shoptrail.streaming.blacklist import Blacklist
+from shoptrail.streaming.dashboard import LastHourClicks, start_blocking_dashboard
 from shoptrail.streaming.visits import DailyConversion
 from tests.builders import NOON, click, visit
 from tests.comparing import assert_rows
-from tests.feeding import Feed, running
+from tests.feeding import Feed, cut, running
 from tests.measuring import stages_of
 
 
@@ -105,6 +108,18 @@ def test_a_batch_reads_no_more_after_ten_times_the_history(spark, folder, monkey
     assert 500 < rows_read(20_000) <= 1.3 * rows_read(2_000)
 
 
+def test_a_backlog_is_not_read_again_for_the_clock_or_to_find_its_own_counters(spark, folder):
+    files, each = 10, 400
+    clicks = [click(str(number), ts=NOON + 1_000 * number) for number in range(files * each)]
+    Feed(folder, AD_LOG).add(*cut(clicks, files))
+    records, store = stream_files(spark, (folder / "inbox").path, AD_LOG), TableStore(folder)
+    Path((listed := folder / "listed").path).mkdir()
+    job = start_blocking_dashboard(records, Blacklist(listed), store, folder, None)
+    # Three passes over the log, two over its slots, one each over kept clicks and their counters.
+    assert rows_read_by(job, spark) < 7.5 * len(clicks)
+    assert store.read("day:userID:adsId").count() == len(clicks)
+
+
 def test_steps_that_have_left_the_last_hour_are_gone_after_a_merge(folder, monkeypatch):
     monkeypatch.setattr(batch_tables, "MAX_PARTS", 3)
     feed = Feed(folder, AD_LOG).add(*([click(ts=NOON + 7_200_000 * step)] for step in range(4)))

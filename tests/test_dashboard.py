@@ -7,6 +7,7 @@ from shoptrail.sinks.keyed_store import TableStore
 from shoptrail.sources.ad_log import ad_clicks
 from shoptrail.sources.schemas import AD_LOG, BLOCKED_USERS
 from shoptrail.streaming.ad_job import AdBatch
+from shoptrail.streaming.ad_records import Quarantine
 from shoptrail.streaming.blacklist import Blacklist
 from shoptrail.streaming.dashboard import LastHourClicks, start_dashboard
 from tests.builders import NOON, click, deliver, record, table_of
@@ -58,6 +59,34 @@ def test_ads_leave_the_last_hour_as_any_record_moves_the_clock(publish):
     assert len(store["day:area:city:ads"]) == 2
 
 
+@pytest.mark.parametrize("line", [None, "", f"{NOON},North,Alton,bot,1"])
+def test_a_record_after_the_last_click_of_its_batch_moves_the_clock(publish, line):
+    twice = click("", ad="2", arrival=NOON + 6_000.5)
+    store = publish(record(line, NOON + HOUR_MS), click(ad="1"), twice, twice)
+    assert store["last_hour_ads_click"] == {"2": '[{"12:00":2}]'}
+
+
+def test_batches_without_an_arrival_leave_the_clock_as_it_is(publish):
+    assert publish() == {}
+    last_hour = publish(click())["last_hour_ads_click"]
+    assert publish()["last_hour_ads_click"] == last_hour
+    store = publish({**click(), "arrival_time": None})
+    assert store["last_hour_ads_click"] == last_hour
+    assert store["day:area:city:ads"] == {"2019-07-22:North:Alton:1": "2"}
+
+
+def test_a_batch_that_was_quarantined_before_a_crash_still_moves_the_clock(spark, folder):
+    records = [click(ad="1"), click(ad="2", arrival=NOON + 6_000), record(None, NOON + HOUR_MS)]
+    rows, store, listed = table_of(spark, AD_LOG, records), TableStore(folder), folder / "listed"
+    deliver(listed.path, BLOCKED_USERS, [])
+    Quarantine(folder).update(AdBatch(0, rows, ad_clicks(rows)))
+
+    stream = Feed(folder, AD_LOG).add(records).stream()
+    start_dashboard(stream, Blacklist(listed), store, folder, None).awaitTermination()
+    assert_rows(LastHourClicks(folder).read(), [("2", "12:00", 1)])
+    assert Quarantine(folder).read().count() == 1
+
+
 def test_a_change_to_the_blacklist_applies_without_a_restart(publish, folder):
     publish(click("ann"), click("bea"))
     deliver((folder / "listed").path, BLOCKED_USERS, [{"user_id": "ann"}])
