Find both steps of a path on the same shuffles in top_page_paths

Symptom: top_page_paths wrote 310 MB and read 463 MB of shuffle for a visit log of 51 MB.
Evidence: It looked up the next page twice. The first look-up ends in a union that loses the partitioning, so the second shuffled 3.0 million moves back into their hours (77 MB, read twice) and the hours' edges once more (29 MB).
Fix: with_next can look several steps ahead and skip stays on a page, so one shuffle of the log and one of the edges serve both steps. Sessions are still cut into hours, and the paths are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 669 -> 589 s, shuffle 3.38 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 159 -> 159 MB; at 6 GB of input CPU 2881 -> 2279 s, shuffle 20.95 -> 14.72 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 606 -> 551 s, shuffle 3.37 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 159 -> 159 MB.

@@ -2,11 +2,12 @@
 
 A window over a whole sequence would sort all of it in one task. These operators cut each sequence
 into blocks of time, work on the blocks in parallel, and then connect the blocks through a summary
-of a row or two each. What a task sees of one sequence is thus bounded by the calendar.
+of a few rows each. What a task sees of one sequence is thus bounded by the calendar.
 The number of tasks follows the size of the input, which bounds how many sequences a task sees.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -24,32 +25,49 @@ def stops_in_blocks(
 
 
 def with_next(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    value: str,
+    names: Sequence[str] = ("next",),
+    changes_only: bool = False,
 ) -> DataFrame:
     """Add ``next``: the ``value`` of the following row with the same keys, null after the last.
 
     Count copies into one row first: ``rows`` must be unique in ``keys`` and ``order``. ``value``
     must not be null, and ``block`` must never fall as ``order`` rises.
+
+    Several ``names`` look further ahead on the same two shuffles: each adds a column with the next
+    of the one before it. With ``changes_only``, each step keeps the rows whose next is different.
     """
+    steps = list(pairwise([value, *names]))
     in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
     linked = (
         rows.withColumn("_block", block)
         # Without this, input that is partitioned by the keys alone would be left that way. Spark
         # skips it for input that is in blocks already.
         .transform(partition_by, *keys, "_block")
-        .withColumn("next", F.lead(value).over(in_block))
-        .withColumn("_opens_block", F.lag(value).over(in_block).isNull())
-    )
-    closes_block = F.col("next").isNull()
-    across_blocks = F.lead(value).over(Window.partitionBy(*keys).orderBy(*order))
-    block_ends = (
-        linked.where(F.col("_opens_block") | closes_block)
-        .transform(spread, *keys)
-        .withColumn("_across", across_blocks)
-        .where(closes_block)
-        .select(*rows.columns, F.col("_across").alias("next"))
+        .withColumn("_at_edge", F.lit(False))
     )
-    return linked.where(~closes_block).select(*rows.columns, "next").unionByName(block_ends)
+    for own, name in steps:
+        at_edge = F.col("_at_edge") | F.lag(own).over(in_block).isNull() | F.col(name).isNull()
+        linked = linked.withColumn(name, F.lead(own).over(in_block)).withColumn("_at_edge", at_edge)
+        if changes_only:
+            # Another block may need a row at the edge, so that one stays until they are connected.
+            linked = linked.withColumn(name, F.when(F.col(name) != F.col(own), F.col(name)))
+            linked = linked.where(F.col("_at_edge") | F.col(name).isNotNull())
+
+    is_open = F.col(names[-1]).isNull()
+    across_blocks = Window.partitionBy(*keys).orderBy(*order)
+    edges = spread(linked.where("_at_edge"), *keys).withColumn("_was_open", is_open)
+    for own, name in steps:
+        edges = edges.withColumn(name, F.coalesce(name, F.lead(own).over(across_blocks)))
+        if changes_only:
+            edges = edges.where(F.col(name) != F.col(own))
+
+    columns = [*rows.columns, *names]
+    return linked.where(~is_open).select(columns).union(edges.where("_was_open").select(columns))
 
 
 def funnel_depth(

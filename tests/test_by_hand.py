@@ -144,6 +144,13 @@ def test_paths_overlap_and_skip_repeats_of_a_page_even_hours_apart(run):
     assert_rows(run("top_page_paths", user_visit_action=visits), expected)
 
 
+def test_paths_through_repeated_rows_and_rows_without_a_session_time_or_page(run):
+    visits = 2 * walk(None, 1, 2, 3) + 2 * walk("", 1, 2, 3) + walk("a", 7, 7, None, 8, 9)
+    visits += [visit("b", 4, action_time=None), visit("b", 5, action_time=""), visit("b", 6)]
+    expected = [(1, 1, 2, 3, 2, 1), (2, 4, 5, 6, 1, 1), (3, 7, 8, 9, 1, 1)]
+    assert_rows(run("top_page_paths", user_visit_action=visits), expected)
+
+
 def test_staying_on_a_page_is_a_move(run):
     visits = walk("", 1, 2, 1, 2, pause=4000) + walk("b", 2, 1, 1, pause=0)
     expected = [(1, 1, 1, 1, 0.25), (1, 2, 3, 2, 0.75), (2, 1, 1, 1, 1.0)]

@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations, pairwise, zip_longest
+from itertools import combinations, groupby, pairwise, zip_longest
 from random import Random
 
 import numpy as np
@@ -116,6 +116,23 @@ def test_next_values_do_not_depend_on_the_blocks(spark, block):
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("changes_only", [False, True])
+@pytest.mark.parametrize("block", [1, 25, 10_000])
+def test_looking_two_values_ahead_does_not_depend_on_the_blocks(spark, block, changes_only):
+    rows, expected = list(set(events(300))), []
+    for key, own in by_key(rows).items():
+        if changes_only:
+            own = [max(run) for _, run in groupby(own, lambda row: row[1])]
+        values = [value for _, value in own]
+        ahead = (zip if changes_only else zip_longest)(own, values[1:], values[2:])
+        expected += [(key, *row, second, third) for row, second, third in ahead]
+    table, blocks = frame(spark, EVENTS, rows), period(F.col("time"), block)
+    found = sequences.with_next(
+        table, ["key"], ["time", "value"], blocks, "value", ["second", "third"], changes_only
+    )
+    assert_rows(found, expected)
+
+
 @pytest.mark.parametrize("steps", [(1, 2, 3, 4), (4, 3, 4, 1, 1, 2)])
 def test_funnel_depth(spark, steps):
     rows = events(50) * 2

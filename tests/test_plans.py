@@ -12,7 +12,7 @@ from shoptrail.jobs.warehouse import DailyVisitLog
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.sequences import with_next
 from shoptrail.plans.categories import top_categories, top_sessions
-from shoptrail.plans.pages import flow_conversion, page_moves, page_stops
+from shoptrail.plans.pages import flow_conversion, page_moves, page_stops, top_paths
 from shoptrail.plans.products import area_top_products
 from shoptrail.plans.visits import filter_visits
 from shoptrail.queries import all_queries
@@ -57,6 +57,14 @@ def largest_share(rows):
     return max(size for _, size, _ in sizes) / ROWS
 
 
+def shuffle_keys(rows):
+    """Run ``rows`` and give the names in the key of each shuffle that was written."""
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    keys = re.findall(r"- Exchange hashpartitioning\((.*)", plan)
+    return [re.findall(r"(\w+)#", key) for key in keys]
+
+
 @pytest.mark.parametrize("name", ["categories", "sessions", "conversion", "products"])
 def test_reports_stay_in_the_jvm_and_join_on_keys(reports, plan_of, name):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan_of(reports[name]))
@@ -112,6 +120,12 @@ def test_one_shuffle_of_the_log_serves_counting_and_pairing(spark, sample_data):
     assert plan.count("- Exchange") == 2
 
 
+def test_both_steps_of_a_path_share_their_shuffles(spark, awkward_data):
+    keys = shuffle_keys(top_paths(Tables(spark, awkward_data).visits))
+    # The log into blocks, the blocks' edges, and the passages whose sessions are counted.
+    assert sum("session_id" in key for key in keys) == 3
+
+
 def test_top_lists_are_cut_before_their_shuffle(reports, plan_of):
     assert "TakeOrderedAndProject" in plan_of(reports["categories"])
     for name in ("sessions", "products"):
