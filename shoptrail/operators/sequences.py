Match searches to their clicks without a join in search_click_through

Symptom: search_click_through wrote 356 MB and read 471 MB of shuffle for a visit log of 51 MB.
Evidence: Grouping by session and time shuffled 107 MB and hardly merged a row, the same rows then went into their hours (115 MB, read twice), and a second scan fetched the keywords for a join that took another 105 MB.
Fix: Keywords stay on their rows, and with_next lets rows at one time share the click that follows, so one scan and one shuffle of the log are enough. A task now gets a session's hour unmerged, as in the page reports. The counts are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 502 -> 325 s, shuffle 4.34 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.31 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 470 -> 109 MB; at 6 GB of input CPU 2019 -> 1254 s, shuffle 26.53 -> 6.02 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 1.87 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 552 -> 360 s, shuffle 4.45 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.31 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 470 -> 109 MB.

@@ -9,7 +9,7 @@ The number of tasks follows the size of the input, which bounds how many sequenc
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import period
@@ -32,6 +32,7 @@ def with_next(
     value: str,
     names: Sequence[str] = ("next",),
     changes_only: bool = False,
+    allow_ties: bool = False,
 ) -> DataFrame:
     """Add ``next``: the ``value`` of the following row with the same keys, null after the last.
 
@@ -40,9 +41,22 @@ def with_next(
 
     Several ``names`` look further ahead on the same two shuffles: each adds a column with the next
     of the one before it. With ``changes_only``, each step keeps the rows whose next is different.
+
+    With ``allow_ties``, which is for a single step, rows need not be unique. All rows at one place
+    in the ``order`` then get the greatest value at the following place.
     """
-    steps = list(pairwise([value, *names]))
-    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
+
+    def in_order(*groups: str) -> WindowSpec:
+        return Window.partitionBy(*groups).orderBy(*order, *([F.desc(value)] if allow_ties else []))
+
+    def following(own: str, *groups: str) -> Column:
+        lead = F.lead(own).over(in_order(*groups))
+        if not allow_ties:
+            return lead
+        of_last_row = F.max_by(lead, F.row_number().over(in_order(*groups)))
+        return of_last_row.over(Window.partitionBy(*groups, *order))
+
+    steps, in_block = list(pairwise([value, *names])), [*keys, "_block"]
     linked = (
         rows.withColumn("_block", block)
         # Without this, input that is partitioned by the keys alone would be left that way. Spark
@@ -51,18 +65,19 @@ def with_next(
         .withColumn("_at_edge", F.lit(False))
     )
     for own, name in steps:
-        at_edge = F.col("_at_edge") | F.lag(own).over(in_block).isNull() | F.col(name).isNull()
-        linked = linked.withColumn(name, F.lead(own).over(in_block)).withColumn("_at_edge", at_edge)
+        opens_block = F.lag(own).over(in_order(*in_block)).isNull()
+        linked = linked.withColumns({name: following(own, *in_block), "_opens": opens_block})
+        at_edge = F.col("_at_edge") | F.col("_opens") | F.col(name).isNull()
+        linked = linked.withColumn("_at_edge", at_edge)
         if changes_only:
             # Another block may need a row at the edge, so that one stays until they are connected.
             linked = linked.withColumn(name, F.when(F.col(name) != F.col(own), F.col(name)))
             linked = linked.where(F.col("_at_edge") | F.col(name).isNotNull())
 
     is_open = F.col(names[-1]).isNull()
-    across_blocks = Window.partitionBy(*keys).orderBy(*order)
     edges = spread(linked.where("_at_edge"), *keys).withColumn("_was_open", is_open)
     for own, name in steps:
-        edges = edges.withColumn(name, F.coalesce(name, F.lead(own).over(across_blocks)))
+        edges = edges.withColumn(name, F.coalesce(name, following(own, *keys)))
         if changes_only:
             edges = edges.where(F.col(name) != F.col(own))
 

@@ -30,28 +30,17 @@ def click_through(visits: DataFrame) -> DataFrame:
     A session is reduced to its moments with a search or a click. A search then counts as clicked
     exactly if the next moment holds a click.
     """
-    moment = ["session_id", "action_time"]
-    moments = (
-        visits.where(is_product_click() | _is_search())
-        .groupBy(*moment)
-        .agg(
-            (F.count_if(is_product_click()) > 0).alias("has_click"),
-            F.bool_or(_is_search()).alias("has_search"),
-        )
-    )
-    linked = with_next(
-        moments, ["session_id"], ["action_time"], hour_label("action_time"), "has_click"
+    actions = (
+        _searches(visits, along_with=is_product_click())
+        .dropna(subset=["session_id", "action_time"])
+        .withColumn("is_click", F.coalesce(is_product_click(), F.lit(False)))
     )
+    hour = hour_label("action_time")
     return (
-        _searches(visits)
-        .groupBy(*moment, "keyword")
-        .agg(F.count("*").alias("searches"))
-        .join(linked.where("has_search"), moment)
+        with_next(actions, ["session_id"], ["action_time"], hour, "is_click", allow_ties=True)
+        .where(F.col("keyword") != "")
         .groupBy("keyword")
-        .agg(
-            F.sum("searches").alias("search_count"),
-            F.sum(F.when(F.col("next"), F.col("searches")).otherwise(0)).alias("clicked_count"),
-        )
+        .agg(F.count("*").alias("search_count"), F.count_if("next").alias("clicked_count"))
         .withColumn("click_rate", F.col("clicked_count") / F.col("search_count"))
     )
 
@@ -60,5 +49,7 @@ def _is_search() -> Column:
     return F.trim("search_keyword") != ""
 
 
-def _searches(visits: DataFrame) -> DataFrame:
-    return visits.where(_is_search()).withColumn("keyword", normal_keyword("search_keyword"))
+def _searches(visits: DataFrame, along_with: Column | bool = False) -> DataFrame:
+    """The searches with their ``keyword``, which is null or empty in rows kept ``along_with``."""
+    rows = visits.where(_is_search() | along_with)
+    return rows.withColumn("keyword", normal_keyword("search_keyword"))

@@ -205,6 +205,23 @@ def test_a_click_belongs_to_the_searches_strictly_before_it(run):
     assert_rows(run("search_click_through", user_visit_action=visits), expected)
 
 
+def test_searches_share_a_click_days_later_but_need_a_session_and_a_time(run):
+    visits = [visit("", search_keyword=keyword) for keyword in ("tea", "tea", "cup")]
+    visits += [
+        visit("", second=1, search_keyword=" ", click_product_id=None),
+        visit("", second=DAY, search_keyword="mug", click_product_id=None),
+        visit("", second=DAY, search_keyword="pot", click_product_id=0),
+        visit("a", search_keyword="jar", action_time=""),
+        visit("a", search_keyword="no time", action_time=None),
+        visit("a", search_keyword="", click_product_id=0),
+        visit(None, search_keyword="no session"),
+        visit(None, second=1, click_product_id=0),
+    ]
+    expected = [("tea", 2, 2, 1.0), ("cup", 1, 1, 1.0), ("jar", 1, 1, 1.0)]
+    expected += [("mug", 1, 0, 0.0), ("pot", 1, 0, 0.0)]
+    assert_rows(run("search_click_through", user_visit_action=visits), expected)
+
+
 def test_traffic_counts_sessions_and_users_anew_at_every_level(run):
     found = run(
         "daily_area_traffic",

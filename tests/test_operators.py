@@ -116,6 +116,19 @@ def test_next_values_do_not_depend_on_the_blocks(spark, block):
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("block", [1, 25, 10_000])
+def test_rows_that_tie_share_the_greatest_value_that_follows(spark, block):
+    rows = events(600) + events(100)
+    expected = []
+    for key, own in by_key(rows).items():
+        greatest = dict(own)
+        following = {time: greatest[later] for time, later in pairwise(greatest)}
+        expected += [(key, time, value, following.get(time)) for time, value in own]
+    table, blocks = frame(spark, EVENTS, rows), period(F.col("time"), block)
+    found = sequences.with_next(table, ["key"], ["time"], blocks, "value", allow_ties=True)
+    assert_rows(found, expected)
+
+
 @pytest.mark.parametrize("changes_only", [False, True])
 @pytest.mark.parametrize("block", [1, 25, 10_000])
 def test_looking_two_values_ahead_does_not_depend_on_the_blocks(spark, block, changes_only):

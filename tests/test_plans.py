@@ -14,6 +14,7 @@ from shoptrail.operators.sequences import with_next
 from shoptrail.plans.categories import top_categories, top_sessions
 from shoptrail.plans.pages import flow_conversion, page_moves, page_stops, top_paths
 from shoptrail.plans.products import area_top_products
+from shoptrail.plans.search import click_through
 from shoptrail.plans.visits import filter_visits
 from shoptrail.queries import all_queries
 from shoptrail.sources.tables import Tables
@@ -126,6 +127,11 @@ def test_both_steps_of_a_path_share_their_shuffles(spark, awkward_data):
     assert sum("session_id" in key for key in keys) == 3
 
 
+def test_searches_meet_their_clicks_without_a_join(spark, awkward_data, no_broadcast):
+    keys = shuffle_keys(click_through(Tables(spark, awkward_data).visits))
+    assert sorted(keys) == [["keyword"], ["session_id"], ["session_id", "_block"]]
+
+
 def test_top_lists_are_cut_before_their_shuffle(reports, plan_of):
     assert "TakeOrderedAndProject" in plan_of(reports["categories"])
     for name in ("sessions", "products"):
